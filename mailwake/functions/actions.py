@@ -3,29 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailwake.functions import ColumnOrName
 from mailwake.vocabulary import ACTIONS
 
 
 def is_type(*activity_types: str) -> Column:
     """Whether the row's ``activity_type`` is exactly one of those given."""
-    return F.col("activity_type").isin(*activity_types)
+    return F.expr(_type_test(activity_types))
 
 
 def time_if(*activity_types: str) -> Column:
     """The time of a stored event of one of these types, and null for other events."""
-    return F.when(is_type(*activity_types), F.col("sent_at"))
+    return F.expr(f"CASE WHEN {_type_test(activity_types)} THEN sent_at END")
 
 
-def action_code(event_type: ColumnOrName) -> Column:
+def action_code(type_column: str) -> Column:
     """The response feed's two-letter code for a type; null for a type that has none."""
-    return _translated(event_type, {name: code for name, (code, _) in ACTIONS.items()})
+    return _translated(type_column, {name: code for name, (code, _) in ACTIONS.items()})
 
 
-def action_description(event_type: ColumnOrName) -> Column:
+def action_description(type_column: str) -> Column:
     """The response feed's wording for a type; null for a type that has none."""
-    return _translated(event_type, {name: description for name, (_, description) in ACTIONS.items()})
+    return _translated(type_column, {name: description for name, (_, description) in ACTIONS.items()})
 
 
-def _translated(column: ColumnOrName, words: dict[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*(F.lit(word) for pair in words.items() for word in pair)), column)
+def _type_test(activity_types: tuple[str, ...]) -> str:
+    return f"activity_type IN ({', '.join(map(repr, activity_types))})"
+
+
+def _translated(column: str, words: dict[str, str]) -> Column:
+    cases = " ".join(f"WHEN {word!r} THEN {translation!r}" for word, translation in words.items())
+    return F.expr(f"CASE {column} {cases} END")

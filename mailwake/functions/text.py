@@ -3,16 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailwake.functions import ColumnOrName, as_column
+from mailwake.functions import ColumnOrName
 
 # What the provider sends, besides null, when it has no value. White space is a value.
 EMPTY_TEXTS = ("", "0")
 
 
-def has_value(column: ColumnOrName) -> Column:
+def has_value(column: str) -> Column:
     """True unless the text is null or one of the provider's ways to say "nothing". Never null."""
-    text = as_column(column)
-    return text.isNotNull() & ~text.isin(*EMPTY_TEXTS)
+    return F.expr(f"{column} IS NOT NULL AND {column} NOT IN {EMPTY_TEXTS}")
 
 
 def or_blank(column: ColumnOrName) -> Column:

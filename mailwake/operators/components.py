@@ -7,11 +7,11 @@ join, so a huge component is spread over the cluster like any other.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwake.operators.joins import lookup
-from mailwake.scratch import materialize, scratch_path, temporary_folder
+from mailwake.scratch import materialize, materialize_measured, scratch_path, temporary_folder
 from mailwake.sources.locations import Location
 
 
@@ -26,10 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     with temporary_folder(spark, "component-passes") as passes:
         edges = materialize(edges.where(F.col("node") != F.col("parent")), (passes / "links").path)
         for number in count():
-            progress, folder = Observation(), passes / str(number)
-            stars = _small_star(_large_star(edges)).observe(progress, F.bool_or("moved").alias("moved"))
-            edges = materialize(stars.drop("moved"), folder.path)
-            if not progress.get["moved"]:
+            folder = passes / str(number)
+            stars, seen = materialize_measured(_small_star(_large_star(edges)), folder.path, moved=F.bool_or("moved"))
+            edges = stars.drop("moved")
+            if not seen["moved"]:
                 folder.move_to(result)
                 return spark.read.schema(edges.schema).parquet(result.path)
 

@@ -27,13 +27,12 @@ def filter_forwards(
 
 def explode_recipients(deliveries: DataFrame) -> DataFrame:
     """One row in stored form per subscriber recipient with an id, plus ``seq`` and ``recipient_no`` to order by."""
-    recipients = deliveries.select("*", F.posexplode("recipients").alias("_position", "_recipient"))
-    contact = F.col("_recipient.recipient_id")
-    return recipients.where((F.col("_recipient.recipient_type") == SUBSCRIBER) & has_value(contact)).select(
+    entries = deliveries.select("*", F.posexplode("recipients").alias("_position", "_entry")).select("*", "_entry.*")
+    return entries.where((F.col("recipient_type") == SUBSCRIBER) & has_value("recipient_id")).select(
         "delivery_id",
         whole_seconds("start_ts").alias("start_ts"),
         *(or_blank(name).alias(name) for name in ("message_id", "status", "delivery_type")),
-        contact.alias("contact_id"),
+        F.col("recipient_id").alias("contact_id"),
         "seq",
         (F.col("_position") + 1).alias("recipient_no"),
     )

@@ -45,8 +45,7 @@ class DateWindow:
 
     def holds(self, column: str) -> Column:
         """Whether a time or date column lies in the window, in a form that reaches the scan."""
-        value = F.col(column)
-        return (value >= self.start.isoformat()) & (value < self.end.isoformat())
+        return F.expr(f"{column} >= '{self.start}' AND {column} < '{self.end}'")
 
 
 def parse_day(value: Day) -> date:

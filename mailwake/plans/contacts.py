@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailwake import schemas
 from mailwake.operators.contacts import look_up_contacts, missing_contact_ids, new_contacts, upsert_contacts
 from mailwake.periods import DateWindow
 from mailwake.plans.warehouse import Warehouse
-from mailwake.scratch import materialize, temporary_folder
-from mailwake.session import cached
+from mailwake.scratch import materialize_measured, temporary_folder
 from mailwake.sources.remote import Fetch, lookup_in_batches
 
 logger = logging.getLogger(__name__)
@@ -31,29 +29,34 @@ def resolve_contacts(warehouse: Warehouse, profiles: DataFrame | Fetch, window:
 
     ``profiles`` is the provider's table of profiles, or a function that fetches them in small batches.
     """
-    deliveries = warehouse.deliveries.read()
-    forwards = deliveries.where(window.holds("start_ts")) if window else deliveries
-    return store_contacts_of(warehouse, profiles, warehouse.activities.read(window), forwards)
+    return store_contacts_of(warehouse, profiles, warehouse.activities.read(window), warehouse.read_forwards(window))
 
 
 def store_contacts_of(warehouse: Warehouse, profiles: DataFrame | Fetch, *fact_tables: DataFrame) -> Resolution:
     """Look up and store the contacts that the facts mention and the warehouse lacks. Stored rows never change."""
-    missing = missing_contact_ids(warehouse.contacts.read(), *fact_tables)
-    with cached(missing), temporary_folder(warehouse.spark, "profiles") as scratch:
-        wanted, fact_rows = missing.agg(F.count("*"), F.sum("fact_rows")).first()
-        logger.info("%d fact rows of %d contacts lack a contact row", fact_rows or 0, wanted)
-        if not wanted:
-            return Resolution()
-        if not isinstance(profiles, DataFrame):
-            fetched = lookup_in_batches(missing, profiles).where("found").select(schemas.CONTACT_PROFILES.names)
-            profiles = materialize(fetched, (scratch / "fetched").path)
-        with cached(look_up_contacts(missing, profiles, warehouse.campaign_fields)) as answers:
-            found = answers.where("found").count()
-            rows = new_contacts(answers, warehouse.clock())
-            # Another job may have stored some of them since the facts were checked.
-            warehouse.contacts.append(lambda stored: rows.join(stored, "contact_id", "left_anti"))
-    logger.info("%d contacts found, %d not found", found, wanted - found)
-    return Resolution(fact_rows, found, wanted - found)
+    resolution = Resolution()
+
+    def look_up_missing(stored: DataFrame) -> DataFrame | None:
+        nonlocal resolution
+        missing = missing_contact_ids(stored, *fact_tables)
+        wanted, backlog = materialize_measured(missing, f"{scratch.path}/wanted", fact_rows=F.sum("fact_rows"))
+        logger.info("%d fact rows lack a contact", backlog["fact_rows"] or 0)
+        if not backlog["fact_rows"]:
+            return None
+        known = profiles if isinstance(profiles, DataFrame) else lookup_in_batches(wanted, profiles).where("found")
+        answers, outcome = materialize_measured(
+            look_up_contacts(wanted, known, warehouse.campaign_fields),
+            f"{scratch.path}/answers",
+            found=F.count_if("found"),
+            not_found=F.count_if(~F.col("found")),
+        )
+        resolution = Resolution(**backlog, **outcome)
+        logger.info("%d contacts found, %d not found", resolution.found, resolution.not_found)
+        return new_contacts(answers, warehouse.clock())
+
+    with temporary_folder(warehouse.spark, "contact-lookup") as scratch:
+        warehouse.contacts.append(look_up_missing)
+    return resolution
 
 
 def upsert_profiles(warehouse: Warehouse, profiles: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Jobs that write the response feed, one output per calendar month of the window."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,7 +17,6 @@ from mailwake.plans.warehouse import Warehouse
 from mailwake.session import cached, concurrently
 from mailwake.sources.delimited import read_delimited, write_response_feed, write_unescaped_file
 from mailwake.sources.tables import Provider
-from mailwake.vocabulary import CAMPAIGN_FIELDS
 
 logger = logging.getLogger(__name__)
 
@@ -70,34 +69,26 @@ def export_next_ready(warehouse: Warehouse, style: FeedStyle = STANDARD) -> list
     return export(warehouse, window.start, window.end, style)
 
 
-def backfill(
-    provider: Provider,
-    contacts: DataFrame,
-    folder: str,
-    start: Day,
-    end: Day,
-    style: FeedStyle = STANDARD,
-    campaign_fields: Mapping[str, str] = CAMPAIGN_FIELDS,
-) -> list[Output]:
+def backfill(warehouse: Warehouse, provider: Provider, start: Day, end: Day, style: FeedStyle = STANDARD) -> list[Output]:
     """Write the feed of a long window straight from the provider's raw data, storing no table.
 
     Each month scans only its own events. Forwards and contacts are settled once, across the whole window.
     """
     window = load_window(start, end)
     forwards = responses.forward_responses(to_deliveries(provider.delivery_feed, window))
-    directory = contact_directory(contacts, provider.contact_profiles, campaign_fields)
+    directory = contact_directory(warehouse.contacts.read(), provider.contact_profiles, warehouse.campaign_fields)
 
     def raw_responses(part: DateWindow) -> DataFrame:
         events = responses.raw_event_responses(provider.activity_feed, provider.contact_profiles, part)
         return attach_contacts(events.union(forwards.where(part.holds("event_time"))), directory)
 
     with cached(forwards), cached(directory):
-        return write_feed_slices(contacts.sparkSession, raw_responses, folder, window, style)
+        return write_feed_slices(warehouse.spark, raw_responses, warehouse.exports, window, style)
 
 
 def stored_responses(warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """The stored events and forwards of a window with their contacts' values."""
-    facts = responses.union_responses(warehouse.activities.read(window), warehouse.deliveries.read())
+    facts = responses.union_responses(warehouse.activities.read(window), warehouse.read_forwards(window))
     return responses.responses_of_contacts(facts, warehouse.contacts.read(), window)
 
 

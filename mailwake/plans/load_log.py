@@ -5,7 +5,7 @@ follows the calendar and not the volume of events.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import UTC, date, datetime
 from itertools import count
 from threading import Lock
@@ -127,11 +127,11 @@ class LoadLog:
         return self.read().where(F.col("event_type").isin(*types))
 
     def _taken(self, loads: Sequence[Load]) -> Column:
-        new = [(load.event_type, load.window.start, load.window.end) for load in loads if load.log_id is None]
+        new = [(load.feed, load.event_type, *astuple(load.window)) for load in loads if load.log_id is None]
         logged = F.col("id").isin([load.log_id for load in loads if load.log_id is not None])
         state = audit.load_state(F.col("window_to"), self.clock())
         in_hand = state.isin(LoadState.RUNNING.value, LoadState.COMPLETED.value)
-        return _is_one_of(["event_type", *audit.WINDOW_KEY], new) | (logged & in_hand)
+        return _is_one_of(["feed", "event_type", *audit.WINDOW_KEY], new) | (logged & in_hand)
 
     def _with_progress(
         self, log: DataFrame, loads: Sequence[Load], finished: bool = False, error: str | None = None

@@ -3,19 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
-from pyspark.sql import DataFrame
-
-from mailwake.functions.times import is_plausible
 from mailwake.operators.audit import LoadState
 from mailwake.operators.events import check_types, filter_load_window, to_activities
 from mailwake.periods import DEFAULT_LOAD_LENGTH, DateWindow, Day, load_window
 from mailwake.plans.fetching import carry_out
 from mailwake.plans.load_log import ACTIVITY_FEED, Load, LoadBlocked
-from mailwake.plans.quarantine import set_aside
 from mailwake.plans.warehouse import Warehouse
-from mailwake.session import concurrently
 from mailwake.sources.tables import Provider
 from mailwake.vocabulary import EVENT_TYPES, FORWARD, LOADED_TYPES
 
@@ -143,15 +137,6 @@ def reload_days(warehouse: Warehouse, provider: Provider, start: Day, end: Day)
     warehouse.activities.replace_window(to_activities(fetched, provider.messages, provider.contact_profiles), window)
 
 
-def import_history(warehouse: Warehouse, activities: DataFrame) -> int:
-    """Lay existing events out by month and day. Returns how many were set aside for a missing or unreal time."""
-    plausible = is_plausible("sent_at")
-    store = partial(warehouse.activities.put_days, activities.where(plausible))
-    refuse = partial(set_aside, activities.where(~plausible), warehouse.quarantine_path("events_without_time"))
-    _, refused = concurrently(warehouse.spark, [store, refuse])
-    return refused
-
-
 def _run(
     warehouse: Warehouse, provider: Provider, report: LoadReport, stored_within: DateWindow | None = None
 ) -> LoadReport:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mailwake import schemas
 from mailwake.operators.forwards import FORWARD_KEY, explode_recipients, filter_forwards, upsert_deliveries
+from mailwake.periods import DateWindow
 from mailwake.plans.load_log import LoadLog
 from mailwake.sources.partitioned import EventTable
 from mailwake.sources.versioned import Split, VersionedTable
@@ -53,6 +54,13 @@ class Warehouse:
         """A new folder for rows that one run sets aside."""
         return f"{self.root}/quarantine/{kind}/run={self.clock():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
+    def read_forwards(self, window: DateWindow | None = None) -> DataFrame:
+        """All stored forwards, or those of a window, read from its months alone."""
+        if window is None:
+            return self.deliveries.read()
+        months = (f"{part.start:%Y-%m}" for part in window.month_slices())
+        return self.deliveries.read_parts(months).where(window.holds("start_ts"))
+
     def upsert_forwards(self, delivery_feed: DataFrame) -> None:
         """Store the forwards among raw deliveries, rewriting only the months that gain, change or lose a row."""
         recipients = explode_recipients(filter_forwards(delivery_feed))

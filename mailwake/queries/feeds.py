@@ -70,7 +70,7 @@ DAILY_RESPONSE_RUN_SQL = _raw_feed("2024-03-03", "2024-03-04")
 def backfill_response_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the backlog's feed month by month, straight from the raw data, and read it back."""
     tables = open_tables(spark, folder)
-    outputs = exports.backfill(tables, tables.contacts, scratch_path(spark, "backfill"), BACKLOG.start, BACKLOG.end)
+    outputs = exports.backfill(new_warehouse(spark, contacts=tables.contacts), tables, BACKLOG.start, BACKLOG.end)
     return delimited.read_delimited(spark, [output.path for output in outputs], schemas.RESPONSE_FEED)
 
 

@@ -7,6 +7,7 @@ from mailwake import schemas
 from mailwake.operators.forwards import FORWARD_KEY, explode_recipients, filter_forwards
 from mailwake.periods import DateWindow
 from mailwake.plans import loads
+from mailwake.plans.adoption import import_history
 from mailwake.plans.fetching import covered_rows
 from mailwake.queries import shared_sql as sql
 from mailwake.queries.common import new_warehouse, open_tables
@@ -142,7 +143,7 @@ def partition_activity_history(spark: SparkSession, folder: str) -> DataFrame:
     """Lay all stored events out by month and day, then read eight weeks back from their own days' files."""
     tables = open_tables(spark, folder)
     warehouse = new_warehouse(spark)
-    loads.import_history(warehouse, tables.activities)
+    import_history(warehouse, tables.activities)
     rows = warehouse.activities.read_own(DateWindow.of("2023-11-15", "2024-01-10"))
     return rows.select("id", *PARTITION_COLUMNS, "sent_at", "activity_type", *MAIL_KEY)
 

@@ -50,7 +50,8 @@ SELECT DISTINCT {", ".join(MAIL_KEY)}, activity_type, date_trunc('second', activ
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into a table of totals for the days that have closed."""
     path = scratch_path(spark, "daily-totals")
-    replay(open_tables(spark, folder).activity_feed, "received_at", partial(jobs.append_daily_totals, path=path))
+    feed = open_tables(spark, folder).activity_feed
+    replay(feed, "received_at", partial(jobs.append_daily_totals, path=path), flush=True)
     return spark.read.parquet(path)
 
 

@@ -13,7 +13,7 @@ from mailwake.functions.times import month_label, month_of, seconds_between, wee
 from mailwake.reports.campaigns import cells_of
 from mailwake.reports.mails import timed_events
 from mailwake.reports.volumes import measurable_arrivals
-from mailwake.scratch import materialize
+from mailwake.scratch import materialize_measured
 from mailwake.vocabulary import CLICK, OPEN, SEND
 
 # A sketch keeps 2**15 hashes: at most 256 KB, exact up to that many contacts, then off by 0.55% as a rule.
@@ -60,9 +60,9 @@ def audience_overlap(activities: DataFrame) -> DataFrame:
     those, so the second step depends on the calendar alone.
     """
     engaged = timed_events(activities, OPEN, CLICK)
-    weeks = materialize(engaged.groupBy(week_of("sent_at").alias("week")).agg(_audience()))
-    last_week = F.lit(weeks.agg(F.max("week")).first()[0]).cast("date")
-    later = F.explode(F.sequence("week_a", last_week, F.expr("INTERVAL 7 DAYS")))
+    audiences = engaged.groupBy(week_of("sent_at").alias("week")).agg(_audience())
+    weeks, span = materialize_measured(audiences, last=F.max("week"))
+    later = F.explode(F.sequence("week_a", F.lit(span["last"]).cast("date"), F.expr("INTERVAL 7 DAYS")))
     pairs = (
         weeks.toDF("week_a", "audience_a")
         .withColumn("week_b", later)

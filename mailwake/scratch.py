@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from mailwake.sources.locations import Location
 
@@ -46,3 +46,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, path: str | None = None, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and compute some aggregates of the rows in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return materialize(observed, path), observation.get

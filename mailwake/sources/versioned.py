@@ -7,8 +7,8 @@ file exists, readers and reruns see the table as it was.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from uuid import uuid4
 
@@ -65,6 +65,11 @@ class VersionedTable:
         """The table as it is now. Later changes do not disturb the frame."""
         return self._rows(self._latest())
 
+    def read_parts(self, labels: Iterable[str]) -> DataFrame:
+        """At least the rows of a split table that have one of these labels. Other parts are not opened."""
+        latest = self._latest()
+        return self._rows(replace(latest, folders=self._folders_of(latest, labels)))
+
     def rewrite(self, change: Change, batch: str | None = None) -> bool:
         """Replace the table by ``change`` of it. A named ``batch`` is applied once; False means it already was."""
         latest = self._latest()
@@ -73,14 +78,20 @@ class VersionedTable:
         self._publish(latest, change(self._rows(latest)), kept=[], batch=batch)
         return True
 
-    def append(self, additions: Change, compact: Change = lambda rows: rows) -> None:
-        """Add ``additions`` of the table to it, writing only those. ``compact`` shrinks an occasional full rewrite."""
+    def append(self, additions: Callable[[DataFrame], DataFrame | None], compact: Change = lambda rows: rows) -> None:
+        """Add the ``additions`` to the table, if there are any, and write only those.
+
+        Now and then the whole table is rewritten instead, and ``compact`` may shrink it on the way.
+        """
         latest = self._latest()
         stored = self._rows(latest)
+        added = additions(stored)
+        if added is None:
+            return
         if 0 < len(latest.folders) < MAX_APPENDED_FOLDERS:
-            self._publish(latest, additions(stored), kept=latest.folders)
+            self._publish(latest, added, kept=latest.folders)
         else:
-            self._publish(latest, compact(stored.unionByName(additions(stored))), kept=[])
+            self._publish(latest, compact(stored.unionByName(added)), kept=[])
 
     def merge(
         self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], moving_keys: Sequence[str] = ()
@@ -99,9 +110,8 @@ class VersionedTable:
                 keys = changes.select(*moving_keys).distinct()
                 moving = lookup(self._rows(latest), keys, moving_keys, "left_semi")
                 labels = labels.union(moving.select(self.split.label()))
-            names = {f"{self.split.name}={label}" for (label,) in labels.distinct().collect()}
-            touched = [folder for folder in latest.folders if folder.rpartition("/")[2] in names]
-            if names:
+            if changed := [label for (label,) in labels.distinct().collect()]:
+                touched = self._folders_of(latest, changed)
                 kept = [folder for folder in latest.folders if folder not in touched]
                 self._publish(latest, apply(self._scan(touched), changes), kept)
 
@@ -118,6 +128,10 @@ class VersionedTable:
     def _version_file(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"
 
+    def _folders_of(self, version: _Version, labels: Iterable[str]) -> list[str]:
+        names = {f"{self.split.name}={label}" for label in labels}
+        return [folder for folder in version.folders if folder.rpartition("/")[2] in names]
+
     def _rows(self, version: _Version) -> DataFrame:
         if not version.number and self.initial is not None:
             return self.initial.select(self.schema.names)

@@ -1,28 +1,47 @@
 """Feeding the streaming jobs and running them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from mailwake.scratch import temporary_folder
+from mailwake.session import settings
 from mailwake.sources.landed import read_options
 from mailwake.sources.locations import Location
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
 # State is kept on the executors' disks rather than in their heaps, and only its changes go to the checkpoint.
+# None of this is applied to a session that names a state store of its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A replay's checkpoint is private and short-lived, and the next pull is always at hand to move the watermark.
+_REPLAY_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# On a mounted file system, Hadoop's default way to rename a file starts several processes each time.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# Adaptive execution cannot merge state partitions, so a small replay gets one for this much compressed input.
+_BYTES_PER_STATE_PARTITION = 1 << 20
+
 
 def read_pulls(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The files that are landed anywhere under ``path``, as a stream.
@@ -35,7 +54,8 @@ def read_pulls(spark: SparkSession, path: str, schema: StructType, file_format:
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a job, or continue it from where ``checkpoint`` says it stopped."""
-    with _settings(spark, STATE_SETTINGS):
+    has_own_store = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is not None
+    with settings(spark, {} if has_own_store else STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -44,18 +64,22 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
-def replay(feed: DataFrame, order_by: str, job: Job, pulls: int = 3) -> None:
+def replay(feed: DataFrame, order_by: str, job: Job, pulls: int = 3, flush: bool = False) -> None:
     """Play a stored feed through a job, in pulls of about equal size that follow the column ``order_by``.
 
     This builds a streaming job's output for the time before it was switched on. Each pull is only shown to the job
-    when the one before is done, so the order does not rest on file times.
+    when the one before is done, so the order does not rest on file times. ``flush`` adds an empty pull, in which a
+    job emits the windows that the last one closed.
     """
     spark = feed.sparkSession
     with temporary_folder(spark, "replay") as folder:
         waiting, landed = folder / "waiting", folder / "landed"
-        _write_pulls(feed, order_by, pulls, waiting)
+        feed.withColumn("pull", _pull_number(feed, order_by, pulls)).write.partitionBy("pull").parquet(waiting.path)
+        if flush or not waiting.names():
+            feed.limit(0).write.parquet((waiting / f"pull={pulls}").path)
         landed.make_folder()
-        query = start(spark, job(read_pulls(spark, landed.path, feed.schema)), (folder / "checkpoint").path)
+        with settings(spark, _replay_settings(waiting)):
+            query = start(spark, job(read_pulls(spark, landed.path, feed.schema)), (folder / "checkpoint").path)
         try:
             for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
                 (waiting / name).move_to(landed / name)
@@ -64,24 +88,15 @@ def replay(feed: DataFrame, order_by: str, job: Job, pulls: int = 3) -> None:
             query.stop()
 
 
-def _write_pulls(feed: DataFrame, order_by: str, pulls: int, folder: Location) -> None:
+def _pull_number(feed: DataFrame, order_by: str, pulls: int) -> Column:
     position = F.col(order_by).cast("bigint")
-    (ends,) = feed.agg(F.percentile_approx(position, [number / pulls for number in range(1, pulls + 1)], 100)).first()
-    if ends is None:
-        feed.write.parquet((folder / "pull=0").path)
-    else:
-        pull = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-        feed.withColumn("pull", pull).write.partitionBy("pull").parquet(folder.path)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open. A stream keeps the ones it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    shares = [number / pulls for number in range(1, pulls + 1)]
+    ends = feed.agg(F.percentile_approx(position, shares, accuracy=100)).first()[0] or []
+    return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
+def _replay_settings(pulls: Location) -> dict[str, str]:
+    most = int(pulls.spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = {"spark.sql.shuffle.partitions": str(min(most, pulls.size() // _BYTES_PER_STATE_PARTITION + 2))}
+    is_mounted = pulls.file_system.getUri().getScheme() == "file"
+    return _REPLAY_SETTINGS | partitions | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})

@@ -1,6 +1,8 @@
 """Comparing a DataFrame with what DuckDB makes of the same tables."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -8,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from mailwake.session import settings
+
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
@@ -19,6 +23,17 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    return sorted(_tuples(run_sql(folder, statement)))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on ``rows``, the plan that really ran."""
+    with redirect_stdout(StringIO()) as text, settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "9999"}):
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows. Only fractions may differ, in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

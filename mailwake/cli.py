@@ -22,7 +22,7 @@ from mailwake.sources.delimited import write_quoted_extract
 from mailwake.sources.tables import TableFolder
 from mailwake.sources.versioned import ConcurrentChange
 from mailwake.streaming import jobs, running
-from mailwake.vocabulary import CAMPAIGN_FIELDS, LOADED_TYPES
+from mailwake.vocabulary import CAMPAIGN_FIELDS, CLICK, LOADED_TYPES
 
 logger = logging.getLogger(__name__)
 
@@ -73,6 +73,11 @@ def repair(run: Run) -> None:
     loads.load_missing_types(run.warehouse, run.tables)
 
 
+def topup(run: Run) -> None:
+    """Add the events that arrived after their days had been loaded."""
+    loads.load_late_arrivals(run.warehouse, run.tables, run.options.start, run.options.end)
+
+
 def reload(run: Run) -> None:
     """Replace the stored events of some days by a fresh load."""
     loads.reload_days(run.warehouse, run.tables, run.options.start, run.options.end)
@@ -163,7 +168,9 @@ _STREAMS = {
     "distinct-events": lambda feed, run, path: jobs.append_distinct_events(feed, path),
     "daily-totals": lambda feed, run, path: jobs.append_daily_totals(feed, path),
     "engagement-totals": lambda feed, run, path: jobs.update_engagement_totals(feed, path),
-    "click-matches": lambda feed, run, path: jobs.append_send_click_matches(feed, path, run.options.heavy_clickers),
+    "click-matches": lambda feed, run, path: jobs.append_send_click_matches(
+        feed, path, dict.fromkeys(run.options.heavy_clickers, CLICK)
+    ),
     "bounce-alerts": lambda feed, run, path: jobs.update_bounce_alerts(feed, path),
 }
 
@@ -193,6 +200,7 @@ _COMMANDS: dict[Callable[[Run], None], dict[str, dict]] = {
     load: _WAREHOUSE | _TABLES | _WINDOW | _TYPES | {"--retry-failed": {"action": "store_true"}},
     resume: _WAREHOUSE | _TABLES | _TYPES,
     repair: _WAREHOUSE | _TABLES,
+    topup: _WAREHOUSE | _TABLES | _FULL_WINDOW,
     reload: _WAREHOUSE | _TABLES | _FULL_WINDOW,
     resolve: _WAREHOUSE | _TABLES,
     refresh: _WAREHOUSE | _TABLES,

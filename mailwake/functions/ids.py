@@ -1,17 +1,22 @@
-"""The provider's hexadecimal ids in binary form, which takes less than half the space."""
+"""The provider's hexadecimal ids in binary form, which takes about half the space."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailwake.functions import ColumnOrName
 
+# Where each group of digits in the dashed 8-4-4-4-12 form starts, and how long it is.
+_DASHED_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+
 
 def pack_id(text: ColumnOrName) -> Column:
     """The 16 or 18 bytes that an id of 32 or 36 hexadecimal digits spells, dashes aside. Other text is null."""
     digits = F.replace(text, F.lit("-"))
-    return F.when(digits.rlike(r"\A\p{XDigit}{32}(\p{XDigit}{4})?\z"), F.unhex(digits))
+    return F.when(F.octet_length(digits).isin(32, 36), F.unhex(digits))
 
 
 def unpack_id(packed: ColumnOrName) -> Column:
-    """A packed id as lower-case text: dashed 8-4-4-4-12 for 16 bytes, plain digits otherwise."""
-    return F.regexp_replace(F.lower(F.hex(packed)), r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5")
+    """A packed id as lower-case text: dashed for 16 bytes, plain digits otherwise."""
+    digits = F.lower(F.hex(packed))
+    dashed = F.concat_ws("-", *(F.substring(digits, start, length) for start, length in _DASHED_GROUPS))
+    return F.when(F.octet_length(digits) == 32, dashed).otherwise(digits)

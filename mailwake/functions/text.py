@@ -19,10 +19,14 @@ def or_blank(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def is_address(email: ColumnOrName) -> Column:
+    """Whether an e-mail value, outer spaces aside, has exactly one ``@`` with text on both sides."""
+    return F.trim(email).rlike(r"\A[^@]+@[^@]+\z")
+
+
 def address_of(email: ColumnOrName) -> Column:
-    """The e-mail value without outer spaces and in lower case; null unless it is ``something@something``."""
-    address = F.lower(F.trim(email))
-    return F.when(address.rlike(r"\A[^@]+@[^@]+\z"), address)
+    """The e-mail value without outer spaces and in lower case; null if it is no address."""
+    return F.when(is_address(email), F.lower(F.trim(email)))
 
 
 def domain_of(email: ColumnOrName) -> Column:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailwake import schemas
 from mailwake.periods import DateWindow
 from mailwake.reports.mails import timed_events
+from mailwake.schemas import DAY, TEXT, record
 from mailwake.session import literal_rows
 from mailwake.vocabulary import CLICK, OPEN, SEND
 
@@ -42,7 +42,7 @@ def daily_volume_forecast(
         .agg(((quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4).alias("usual"))
     )
     days = ({"activity_type": name, "event_date": day} for name in types for day in period.days())
-    calendar = literal_rows(activities.sparkSession, days, schemas.record(activity_type=schemas.TEXT, event_date=schemas.DAY))
+    calendar = literal_rows(activities.sparkSession, days, record(activity_type=TEXT, event_date=DAY))
     forecast = F.coalesce("usual", F.avg("usual").over(Window.partitionBy("activity_type")), F.lit(0.0))
     return (
         calendar.select("*", weekday)

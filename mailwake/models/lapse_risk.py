@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,6 @@ from mailwake.functions.actions import is_type
 from mailwake.models import logistic
 from mailwake.periods import DateWindow
 from mailwake.reports.mails import timed_events
-from mailwake.session import cached
 from mailwake.vocabulary import BOUNCE, CLICK, EVENT_TYPES, OPEN, SEND, UNSUBSCRIBE
 
 PERIOD = timedelta(days=28)
@@ -19,14 +17,14 @@ PERIOD = timedelta(days=28)
 _LOOKBACK_DAYS = 2 * PERIOD.days
 
 
-def train(activities: DataFrame, today: date) -> LogisticRegressionModel:
+def train(activities: DataFrame, today: date) -> logistic.Model:
     """Learn from the contacts that were engaged one period ago, whose outcome is known by ``today``."""
     then = today - PERIOD
-    with cached(with_outcome(_engaged_contacts(activities, then), activities, then)) as examples:
-        return logistic.fit(examples, "lapsed", len(_features()))
+    examples = with_outcome(_engaged_contacts(activities, then), activities, then)
+    return logistic.fit(examples, "lapsed", len(_features()))
 
 
-def score(model: LogisticRegressionModel, activities: DataFrame, today: date) -> DataFrame:
+def score(model: logistic.Model, activities: DataFrame, today: date) -> DataFrame:
     """The ``lapse_probability`` of each contact that opened or clicked in the period before ``today``."""
     return logistic.with_probability(_engaged_contacts(activities, today), model, "lapse_probability")
 

@@ -1,30 +1,35 @@
 """Fitting and applying a logistic regression to rows that carry their ``features`` as an array of numbers."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailwake.session import cached
 
-def fit(examples: DataFrame, label: str, feature_count: int) -> LogisticRegressionModel:
+# Saved with ``model.save(path)`` and brought back with ``Model.load(path)``.
+Model = GeneralizedLinearRegressionModel
+
+
+def fit(examples: DataFrame, label: str, feature_count: int) -> Model:
     """Learn the chance of the boolean column ``label``.
 
-    One featureless example of each outcome is added, so that an empty or one-sided history still gives a model,
-    and one that is not certain.
+    With few features, reweighted least squares needs a handful of passes where a gradient method needs dozens. One
+    featureless example of each outcome is added, so that an empty or one-sided history still gives a model.
     """
     rows = examples.select(F.col("features").cast("array<double>"), F.col(label).cast("double").alias("label"))
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.array_repeat(F.lit(0.0), feature_count), "id")
-    training = rows.union(prior).withColumn("features", array_to_vector("features"))
-    return LogisticRegression(maxIter=50, regParam=1e-3, tol=1e-4, family="binomial").fit(training)
+    with cached(rows.union(prior).withColumn("features", array_to_vector("features"))) as training:
+        return GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=1e-3).fit(training)
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, model: Model, name: str) -> DataFrame:
     """Replace ``features`` by the model's chance that the label is true, as a plain expression without vectors."""
-    features = F.col("features")
-    margin = sum((features[at] * float(weight) for at, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    terms = (f"features[{index}] * {weight!r}d" for index, weight in enumerate(model.coefficients.tolist()))
+    margin = F.expr(" + ".join(terms)) + model.intercept
     return rows.withColumn(name, 1 / (1 + F.exp(-margin))).drop("features")
 
 
-def log_odds(hits: Column, tries: Column, prior: Column | float = 0.5, prior_weight: float = 2.0) -> Column:
-    """The log odds of a hit, drawn towards ``prior`` as if it had been seen in ``prior_weight`` further tries."""
-    return F.log((hits + prior * prior_weight) / (tries - hits + (1 - prior) * prior_weight))
+def log_odds(hits: str, tries: str, prior: float, prior_tries: float) -> Column:
+    """The log odds of a hit, drawn towards the rate ``prior`` as if that had been seen in some further tries."""
+    return F.expr(f"ln(({hits} + {prior * prior_tries}d) / ({tries} - {hits} + {(1 - prior) * prior_tries}d))")

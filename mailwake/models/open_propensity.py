@@ -1,19 +1,16 @@
-"""The chance that a mail is opened within a week of being sent."""
+"""The chance that a mail is opened within a week of being sent, judged by how its contact treated earlier mails."""
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailwake.functions.actions import is_type
-from mailwake.functions.text import domain_of, or_blank
+from mailwake.functions.text import is_address
 from mailwake.functions.times import shifted
 from mailwake.models import logistic
 from mailwake.operators.joins import lookup
 from mailwake.periods import DateWindow
-from mailwake.reports.mails import OUTCOMES, RESPONSE_TIME, mails, responses_to
-from mailwake.scratch import materialize, temporary_folder
+from mailwake.reports.mails import RESPONSE_TIME, mail_times, responses_to
 from mailwake.vocabulary import BOUNCE, CLICK, MAIL_KEY, OPEN, UNSUBSCRIBE
 
 # The model is trained to look this far ahead of the history it is given.
@@ -23,73 +20,63 @@ HORIZON = timedelta(days=14)
 HALF_LIFE_DAYS = 21
 
 
-def mail_outcomes(activities: DataFrame) -> DataFrame:
-    """Every mail with the times of its first open, click and stop in the week after it, and whether it was ``opened``.
+def mail_history(activities: DataFrame) -> DataFrame:
+    """Every mail with the times of its first open, click and stop.
 
-    Training and scoring both work from this table and read it several times, so it is worth storing.
+    Keeping times rather than flags lets one table show what was known on any day. Training and scoring both read
+    it, so it is worth storing.
     """
-    sent = mails(activities)
-    kinds = {"opened_at": [OPEN], "clicked_at": [CLICK], "stopped_at": [BOUNCE, UNSUBSCRIBE]}
-    firsts = (F.min(F.when(is_type(*types), F.col("sent_at"))).alias(name) for name, types in kinds.items())
-    responses = responses_to(sent, activities, *OUTCOMES.values(), within=RESPONSE_TIME).groupBy(*MAIL_KEY).agg(*firsts)
-    return lookup(sent, responses, MAIL_KEY, "left").withColumn("opened", F.isnotnull("opened_at"))
+    return mail_times(activities, opened_at=[OPEN], clicked_at=[CLICK], stopped_at=[BOUNCE, UNSUBSCRIBE])
 
 
-def train(outcomes: DataFrame, contacts: DataFrame, today: date) -> LogisticRegressionModel:
+def train(history: DataFrame, contacts: DataFrame, today: date) -> logistic.Model:
     """Learn from the latest mails whose week had run out by ``today``, each seen from before it was sent."""
     settled = DateWindow(today - RESPONSE_TIME - HORIZON, today - RESPONSE_TIME)
-    examples = _with_features(outcomes.where(settled.holds("mailed_at")), outcomes, contacts, settled.start)
-    with temporary_folder(outcomes.sparkSession, "open-examples") as scratch:
-        stored = materialize(examples.select("features", "opened"), (scratch / "rows").path)
-        return logistic.fit(stored, "opened", len(_features(today)))
+    in_time = F.isnotnull("opened_at") & (F.col("opened_at") <= shifted("mailed_at", RESPONSE_TIME))
+    examples = history.where(settled.holds("mailed_at")).select("contact_id", in_time.alias("opened"))
+    return logistic.fit(_with_features(examples, history, contacts, settled.start), "opened", len(_features()))
 
 
-def score(
-    model: LogisticRegressionModel, new_mails: DataFrame, outcomes: DataFrame, contacts: DataFrame, today: date
-) -> DataFrame:
-    """Add ``open_probability`` to mails, given by their ids and ``mailed_at``, from what was known before ``today``."""
-    return logistic.with_probability(_with_features(new_mails, outcomes, contacts, today), model, "open_probability")
+def score(model: logistic.Model, mails: DataFrame, history: DataFrame, contacts: DataFrame, today: date) -> DataFrame:
+    """Add ``open_probability`` to mails, sent or only planned, from what was known before ``today``."""
+    return logistic.with_probability(_with_features(mails, history, contacts, today), model, "open_probability")
 
 
-def _with_features(rows: DataFrame, outcomes: DataFrame, contacts: DataFrame, today: date) -> DataFrame:
+def with_outcome(history: DataFrame, activities: DataFrame, period: DateWindow) -> DataFrame:
+    """The mails of a period, and whether each was ``opened`` from the moment it was sent to a week later."""
+    sent = history.where(period.holds("mailed_at")).select(*MAIL_KEY, "mailed_at")
+    events = activities.where(DateWindow(period.start, period.end + RESPONSE_TIME).holds("sent_at"))
+    opens = responses_to(sent, events, OPEN, within=RESPONSE_TIME).select(*MAIL_KEY).distinct()
+    return lookup(sent, opens.withColumn("opened", F.lit(True)), MAIL_KEY, "left").fillna({"opened": False})
+
+
+def _with_features(mails: DataFrame, history: DataFrame, contacts: DataFrame, today: date) -> DataFrame:
     def known(time_column: str) -> Column:
-        return F.col(time_column) < today.isoformat()
+        return F.expr(f"{time_column} < '{today}'")
 
-    past = outcomes.where(known("mailed_at"))
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(today), "mailed_at") / HALF_LIFE_DAYS)
-    by_contact = past.groupBy("contact_id").agg(
-        F.count("*").alias("_mails"),
-        F.count_if(known("opened_at")).alias("_opens"),
-        F.count_if(known("clicked_at")).alias("_clicks"),
-        F.count_if(known("stopped_at")).alias("_stops"),
-        F.sum(weight).alias("_recent_mails"),
-        F.sum(F.when(known("opened_at"), weight)).alias("_recent_opens"),
-    )
-    by_message = past.groupBy("message_id").agg(
-        F.count("*").alias("_message_mails"), F.count_if(known("opened_at")).alias("_message_opens")
-    )
-    domains = contacts.select("contact_id", or_blank(domain_of("contact_email")).alias("_domain"))
-    by_domain = (
-        by_contact.join(domains, "contact_id")
-        .groupBy("_domain")
-        .agg(F.sum("_mails").alias("_domain_mails"), F.sum("_opens").alias("_domain_opens"))
-    )
-    described = rows
-    for table, key in [(by_contact, "contact_id"), (domains, "contact_id"), (by_domain, "_domain"), (by_message, "message_id")]:
-        described = lookup(described, table, key, "left")
-    return described.select(*rows.columns, F.array(*_features(today)).alias("features"))
-
-
-def _features(today: date) -> list[Column]:
-    def count(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
+    figures = {
+        "past_mails": F.count("*"),
+        "past_opens": F.count_if(known("opened_at")),
+        "past_clicks": F.count_if(known("clicked_at")),
+        "past_stops": F.count_if(known("stopped_at")),
+        "recent_mails": F.sum(weight),
+        "recent_opens": F.sum(F.when(known("opened_at"), weight)),
+    }
+    past = history.where(known("mailed_at")).groupBy("contact_id")
+    habits = past.agg(*(figure.alias(name) for name, figure in figures.items()))
+    addressed = contacts.select("contact_id", is_address("contact_email").cast("int").alias("has_address"))
+    described = lookup(mails, habits.join(addressed, "contact_id", "full"), "contact_id", "left")
+    features = F.array(*_features()).alias("features")
+    return described.fillna(0, [*figures, "has_address"]).select(*mails.columns, features)
+
+
+def _features() -> list[Column]:
     return [
-        logistic.log_odds(count("_opens"), count("_mails"), prior=0.3),
-        logistic.log_odds(count("_recent_opens"), count("_recent_mails"), prior=0.3, prior_weight=1.0),
-        logistic.log_odds(count("_clicks"), count("_mails"), prior=0.1),
-        logistic.log_odds(count("_message_opens"), count("_message_mails"), prior=0.3, prior_weight=100.0),
-        logistic.log_odds(count("_domain_opens"), count("_domain_mails"), prior=0.3, prior_weight=100.0),
-        F.log1p(count("_mails")),
-        F.signum(count("_stops")),
+        logistic.log_odds("past_opens", "past_mails", prior=0.3, prior_tries=2),
+        logistic.log_odds("recent_opens", "recent_mails", prior=0.3, prior_tries=1),
+        logistic.log_odds("past_clicks", "past_mails", prior=0.1, prior_tries=2),
+        F.log1p("past_mails"),
+        F.signum("past_stops"),
+        F.col("has_address"),
     ]

@@ -13,11 +13,10 @@ from mailwake.functions.actions import is_type
 from mailwake.operators.events import attach_message_names
 from mailwake.operators.joins import lookup
 from mailwake.operators.ordering import number_rows
-from mailwake.scratch import materialize, shared_folder
 from mailwake.vocabulary import CLICK, OPEN
 
 # The most messages that are sent to the executors at once. A larger catalogue is scored shelf by shelf.
-SHELF_SIZE = 5000
+SHELF_SIZE = 2000
 
 # How much a message's appeal to everyone counts beside a contact's own taste.
 APPEAL_WEIGHT = 0.1
@@ -35,13 +34,9 @@ def next_message_recommendations(
     ``score`` is the match of contact and message plus a little of the message's general appeal, which alone decides
     for contacts who never responded. Each task scores its own contacts, so the pairs are never laid out as rows.
     """
-    strength = F.max(F.when(is_type(CLICK), 2.0).when(is_type(OPEN), 1.0).otherwise(0.0)).alias("strength")
-    history = materialize(activities.groupBy("contact_id", "message_id").agg(strength))
-    contacts = number_rows(history.select("contact_id").distinct(), ["contact_id"], "user")
     catalogue = number_rows(messages.select("message_id"), ["message_id"], "item")
-    ratings = materialize(
-        lookup(lookup(history, catalogue, "message_id"), contacts, "contact_id").select("user", "item", "strength")
-    )
+    contacts = _histories(activities, catalogue)
+    ratings = contacts.select("user", F.inline("had"))
     tastes, traits = _factorize(ratings.where(F.col("strength") > 0), rank)
 
     appeal = F.count_if(F.col("strength") > 0) / (F.count("*") + _UNPROVEN_RECIPIENTS)
@@ -53,31 +48,35 @@ def next_message_recommendations(
         .fillna({"appeal": 0.0})
     )
     audience = contacts.join(tastes.withColumnRenamed("id", "user"), "user", "left").withColumns(no_factors)
-    shelves = (range(first, first + shelf_size) for first in range(0, max(catalogue.count(), 1), shelf_size))
-    candidates = reduce(DataFrame.union, (_best_of_shelf(audience, offer, ratings, shelf, places) for shelf in shelves))
+    shelves = (range(first, first + shelf_size) for first in range(0, max(messages.count(), 1), shelf_size))
+    candidates = reduce(DataFrame.union, (_best_of_shelf(audience, offer, shelf, places) for shelf in shelves))
 
     best_first = Window.partitionBy("contact_id").orderBy(F.desc("score"), "message_id")
     best = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
     return attach_message_names(best, messages).select("contact_id", "place", "message_id", "message_name", "score")
 
 
+def _histories(activities: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each contact with a number and the listed messages it has ``had``, each once, with its strongest response."""
+    strength = F.max(F.when(is_type(CLICK), 2.0).when(is_type(OPEN), 1.0).otherwise(0.0)).alias("strength")
+    had = F.collect_list(F.when(F.isnotnull("item"), F.struct("item", "strength"))).alias("had")
+    per_message = lookup(activities, catalogue, "message_id", "left").groupBy("contact_id", "item").agg(strength)
+    return number_rows(per_message.groupBy("contact_id").agg(had), [], "user")
+
+
 def _factorize(responses: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
     """The ``features`` by ``id`` of the contacts and of the messages that have a response."""
-    spark = responses.sparkSession
     if responses.isEmpty():
         nothing = responses.selectExpr("user AS id", "CAST(NULL AS ARRAY<FLOAT>) AS features")
         return nothing, nothing
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     blocks = responses.rdd.getNumPartitions()
     als = ALS(rank=rank, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=5.0, ratingCol="strength", seed=1)
     model = als.setNumBlocks(blocks).fit(responses)
     return model.userFactors, model.itemFactors
 
 
-def _best_of_shelf(audience: DataFrame, offer: DataFrame, ratings: DataFrame, shelf: range, places: int) -> DataFrame:
-    on_shelf = F.col("item").between(shelf.start, shelf.stop - 1)
-    items = sorted(offer.where(on_shelf).collect(), key=lambda row: row.item)
+def _best_of_shelf(audience: DataFrame, offer: DataFrame, shelf: range, places: int) -> DataFrame:
+    items = sorted(offer.where(F.col("item").between(shelf.start, shelf.stop - 1)).collect(), key=lambda row: row.item)
     message_ids = np.array([row.message_id for row in items], dtype=object)
     traits = np.array([row.features for row in items])
     appeal = APPEAL_WEIGHT * np.array([row.appeal for row in items])
@@ -87,8 +86,9 @@ def _best_of_shelf(audience: DataFrame, offer: DataFrame, ratings: DataFrame, sh
             if batch.empty or not len(message_ids):
                 continue
             scores = np.stack(batch["features"]) @ traits.T + appeal
-            had = batch["had"].explode().dropna()
-            scores[had.index, had.to_numpy(dtype=int)] = -np.inf
+            had = batch["item"].explode().dropna().astype(int)
+            had = had[had.between(shelf.start, shelf.stop - 1)]
+            scores[had.index, had - shelf.start] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
             chosen = pd.DataFrame(
                 {
@@ -99,6 +99,5 @@ def _best_of_shelf(audience: DataFrame, offer: DataFrame, ratings: DataFrame, sh
             )
             yield chosen[np.isfinite(chosen["score"])]
 
-    had = ratings.where(on_shelf).groupBy("user").agg(F.collect_list(F.col("item") - shelf.start).alias("had"))
-    rows = audience.join(had, "user", "left").select("contact_id", "features", "had")
+    rows = audience.select("contact_id", "features", "had.item")
     return rows.mapInPandas(choose, "contact_id string, message_id string, score double")

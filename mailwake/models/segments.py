@@ -1,7 +1,5 @@
 """Segments of contacts that are mailed, open and click about as much as each other."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,6 +11,9 @@ from mailwake.session import cached
 
 Centre = list[float]
 
+# An unlucky start can leave a centre without contacts, and is then followed by another.
+_ATTEMPTS = 25
+
 
 def engagement_segments(activities: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each contact's volumes and its k-means ``segment``, numbered from the least responsive upwards.
@@ -33,11 +34,11 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
     if len(few) <= segments:
         return [row.point for row in few] or [[0.0] * len(VOLUMES)]
     vectors = points.withColumn("features", array_to_vector("point"))
-    for attempt in count():
+    for attempt in range(_ATTEMPTS):
         model = KMeans(k=segments, weightCol="weight", seed=seed + attempt, maxIter=50, tol=0.005).fit(vectors)
-        # An unlucky start can leave a centre without contacts.
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"no start of k-means filled all {segments} segments")
 
 
 def _point() -> Column:

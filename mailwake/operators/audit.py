@@ -118,6 +118,15 @@ def exportable_windows(log: DataFrame, expected_types: Sequence[str] = LOADED_TY
     return ready_windows(log, expected_types).withColumn("queue_no", queue_no)
 
 
+def interrupted_exports(log: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AFTER) -> DataFrame:
+    """The windows whose latest export began long ago and never finished. They have left the queue for good."""
+    stamps = ("export_started_at", "export_finished_at")
+    latest = (F.max(name).alias(name) for name in stamps)
+    exports = log.where(F.isnotnull("window_to")).groupBy(*WINDOW_KEY).agg(*latest)
+    started, finished = map(F.col, stamps)
+    return exports.where((started < F.lit(as_of - stale_after)) & (finished.isNull() | (finished < started)))
+
+
 def mark_exported(log: DataFrame, windows: Sequence[DateWindow], phase: str, as_of: datetime) -> DataFrame:
     """Stamp every log row of these windows with the time at which their export ``"started"`` or ``"finished"``."""
     if phase not in ("started", "finished"):

@@ -59,7 +59,7 @@ def missing_contact_ids(contacts: DataFrame, *fact_tables: DataFrame) -> DataFra
 
 def unresolved_contact_ids(requested: DataFrame, returned: DataFrame) -> DataFrame:
     """The requested contact ids for which no profile came back."""
-    return requested.select("contact_id").distinct().join(returned, "contact_id", "left_anti")
+    return _distinct_ids(requested).join(_distinct_ids(returned), "contact_id", "left_anti")
 
 
 def page_contact_ids(ids: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
@@ -116,7 +116,7 @@ def upsert_contacts(
 
 def mark_contacts_not_found(contacts: DataFrame, ids: DataFrame, as_of: datetime) -> DataFrame:
     """Store the not-found marker as the address of ``ids``, so that their events are exported all the same."""
-    markers = ids.select("contact_id").distinct().withColumn("contact_email", F.lit(NOT_FOUND))
+    markers = _distinct_ids(ids).withColumn("contact_email", F.lit(NOT_FOUND))
     return _upsert_addresses(contacts, markers, as_of)
 
 
@@ -126,7 +126,7 @@ def refresh_campaign_codes(
     """Every contact's campaign and cell as the provider has them now, stamped only where they really changed."""
     codes = ["contact_id", "campaign_cd", "cell_cd"]
     present = pivot_contact_fields(profiles, fields).select(codes).distinct()
-    without_profile = contacts.select(codes).join(profiles, "contact_id", "left_anti")
+    without_profile = contacts.select(codes).join(_distinct_ids(profiles), "contact_id", "left_anti")
     return stamp_changes(contacts, present.union(without_profile), ["contact_id"], as_of)
 
 
@@ -144,6 +144,10 @@ def contact_directory(
     return contacts.select(unstored.columns).union(unstored)
 
 
+def _distinct_ids(rows: DataFrame) -> DataFrame:
+    return rows.select("contact_id").distinct()
+
+
 def _upsert_addresses(contacts: DataFrame, values: DataFrame, as_of: datetime) -> DataFrame:
     addresses = values.select("contact_id", F.col("contact_email").alias("_address"))
     updated = contacts.join(addresses, "contact_id", "left").withColumns(

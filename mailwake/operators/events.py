@@ -71,7 +71,7 @@ def reject_events(feed: DataFrame, profiles: DataFrame) -> DataFrame:
             _first_empty_id(),
         ),
     )
-    addressable = _addressable(profiles).distinct().withColumn("_addressable", F.lit(True))
+    addressable = _addressable(profiles).withColumn("_addressable", F.lit(True))
     bounces = lookup(checked.where(_is_bounce() & F.isnull("reject_reason")), addressable, "contact_id", "left")
     bounce_reason = F.coalesce(
         _unless(F.col("_addressable"), "bounce_without_email"),
@@ -132,4 +132,4 @@ def _is_bounce() -> Column:
 
 
 def _addressable(profiles: DataFrame) -> DataFrame:
-    return profiles.where(has_value("email")).select("contact_id")
+    return profiles.where(has_value("email")).select("contact_id").distinct()

@@ -1,5 +1,6 @@
 """Order-dependent operators that never put a whole table, or a whole key, into one task."""
 
+import json
 from collections.abc import Sequence
 from datetime import timedelta
 from itertools import accumulate
@@ -7,30 +8,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailwake import schemas
 from mailwake.functions.times import MICROSECOND, shifted, time_block
 from mailwake.operators.joins import lookup
 from mailwake.scratch import materialize
-from mailwake.session import literal_rows
 
 # A block is this many times as long as the span looked across, so only a quarter of the rows is copied next door.
 SPANS_PER_BLOCK = 4
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position in the order of ``order_by``, counted from 0. No two rows may tie.
+    """Add each row's position, counted from 0, in the order of ``order_by``, or in any order if that is empty.
 
     A distributed sort numbers the rows within each range. The ranges are written down, so that a retried task
     cannot cut them differently, and only their sizes are collected.
     """
-    ranges = materialize(
-        rows.orderBy(*order_by).withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    sizes = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
-    rows_before = accumulate((size for _, _, size in sizes), initial=0)
-    shifts = [{"_range": number, "_shift": before - first} for (number, first, _), before in zip(sizes, rows_before)]
-    offsets = literal_rows(rows.sparkSession, shifts, schemas.record(_range=schemas.NUMBER, _shift=schemas.NUMBER))
-    return ranges.join(offsets, "_range").select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    ordered = rows.orderBy(*order_by) if order_by else rows
+    ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    extents = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    rows_before = accumulate((size for _, _, size in extents), initial=0)
+    shifts = {number: before - first for (number, first, _), before in zip(extents, rows_before)}
+    by_range = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.get(F.from_json(F.lit(by_range), "array<bigint>"), "_range")
+    return ranges.withColumn(name, F.col(name) + shift).drop("_range")
 
 
 def sliding_sum(

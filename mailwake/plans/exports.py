@@ -69,7 +69,9 @@ def export_next_ready(warehouse: Warehouse, style: FeedStyle = STANDARD) -> list
     return export(warehouse, window.start, window.end, style)
 
 
-def backfill(warehouse: Warehouse, provider: Provider, start: Day, end: Day, style: FeedStyle = STANDARD) -> list[Output]:
+def backfill(
+    warehouse: Warehouse, provider: Provider, start: Day, end: Day, style: FeedStyle = STANDARD
+) -> list[Output]:
     """Write the feed of a long window straight from the provider's raw data, storing no table.
 
     Each month scans only its own events. Forwards and contacts are settled once, across the whole window.

@@ -1,8 +1,8 @@
 """Carrying out loads once they have been chosen: fetch their rows, store them, and keep the log in step."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import UTC
 from functools import partial
 from itertools import batched
@@ -14,7 +14,7 @@ from mailwake.functions.text import has_value
 from mailwake.functions.times import whole_seconds
 from mailwake.operators.events import has_mail_key, to_activities, validate_activities
 from mailwake.periods import DateWindow
-from mailwake.plans.load_log import ACTIVITY_FEED, DELIVERY_FEED, Load
+from mailwake.plans.load_log import ACTIVITY_FEED, DELIVERY_FEED, Load, LoadLog
 from mailwake.plans.quarantine import set_aside
 from mailwake.plans.warehouse import Warehouse
 from mailwake.session import concurrently
@@ -25,22 +25,11 @@ logger = logging.getLogger(__name__)
 # Event loads share one scan, filtered by their time ranges. A longer list takes several passes.
 LOADS_PER_PASS = 100
 
+# The columns of each feed that hold a row's type and time.
+_FEED_COLUMNS = {ACTIVITY_FEED: ("activity_type", "activity_ts"), DELIVERY_FEED: ("delivery_type", "start_ts")}
 
-@dataclass(frozen=True)
-class _Fetched:
-    """The feed rows that some loads cover, and per log id their count, last time and range of ``seq``."""
-
-    rows: DataFrame
-    tallies: dict[int, Row]
-
-    def advance(self, load: Load) -> Load:
-        if tally := self.tallies.get(load.log_id):
-            return replace(load, total=load.total + tally.total, position=tally.last_event_at.astimezone(UTC))
-        return load
-
-    def seq_range(self) -> tuple[int, int]:
-        tallies = self.tallies.values()
-        return min(tally.first_seq for tally in tallies), max(tally.last_seq for tally in tallies)
+# By log id: how many rows a load fetched, the last time among them, and their range of ``seq``.
+Tallies = dict[int, Row]
 
 
 def carry_out(
@@ -53,67 +42,75 @@ def carry_out(
     """
     if not loads:
         return []
-    started = warehouse.load_log.start(loads)
+    log = warehouse.load_log
+    started = log.start(loads)
     events = [load for load in started if load.feed == ACTIVITY_FEED]
     forwards = [load for load in started if load.feed == DELIVERY_FEED]
+    store_events = partial(_store_events, warehouse, provider, stored_within)
+    feeds = [partial(_run_passes, log, store_events, batched(events, LOADS_PER_PASS))]
+    if forwards:
+        # Which pull of a forward came last can only be told among all of them, so they take a single pass.
+        feeds.append(partial(_run_passes, log, partial(_store_forwards, warehouse, provider), [forwards]))
+    return [load for finished in concurrently(warehouse.spark, feeds) for load in finished]
 
-    def load_events(group: Sequence[Load]) -> _Fetched:
-        fetched = _fetch(provider.activity_feed, "activity_type", "activity_ts", group)
-        if fetched.tallies:
-            rows = to_activities(fetched.rows, provider.messages, provider.contact_profiles)
-            skipped = validate_activities(fetched.rows.where(~has_mail_key()))
-            store = partial(warehouse.activities.add, rows, fetched.seq_range(), stored_within)
-            report = partial(set_aside, skipped, warehouse.quarantine_path("events_without_ids"))
-            concurrently(warehouse.spark, [store, report])
-        return fetched
-
-    def load_forwards(group: Sequence[Load]) -> _Fetched:
-        fetched = _fetch(provider.delivery_feed, "delivery_type", "start_ts", group)
-        if fetched.tallies:
-            skipped = fetched.rows.where(~has_value("delivery_id"))
-            store = partial(warehouse.upsert_forwards, fetched.rows)
-            report = partial(set_aside, skipped, warehouse.quarantine_path("forwards_without_ids"))
-            concurrently(warehouse.spark, [store, report])
-        return fetched
-
-    def run_passes(load_group, groups: Sequence[Sequence[Load]]) -> list[Load]:
-        done = []
-        for group in groups:
-            try:
-                fetched = load_group(group)
-            except Exception as error:
-                warehouse.load_log.fail(group, error)
-                raise
-            finished = [fetched.advance(load) for load in group]
-            warehouse.load_log.finish(finished)
-            done += finished
-        return done
-
-    # Forwards take a single pass: which pull of a forward came last can only be told among all of them.
-    passes = [(load_events, list(batched(events, LOADS_PER_PASS))), (load_forwards, [forwards] if forwards else [])]
-    by_feed = concurrently(warehouse.spark, [partial(run_passes, *feed) for feed in passes])
-    done = [load for finished in by_feed for load in finished]
-    for load in done:
-        logger.info("loaded %s: %d rows fetched", load, load.total)
+
+def covered_rows(feed: DataFrame, loads: Sequence[Load]) -> DataFrame:
+    """The rows of a feed that any of its loads has yet to read, each once. The filter reaches the scan."""
+    return feed.where(" OR ".join(map(_covers, loads)) or "false")
+
+
+def _run_passes(
+    log: LoadLog, store: Callable[[Sequence[Load]], Tallies], passes: Iterable[Sequence[Load]]
+) -> list[Load]:
+    done = []
+    for loads in passes:
+        try:
+            tallies = store(loads)
+        except Exception as error:
+            log.fail(loads, error)
+            raise
+        finished = [_advanced(load, tallies.get(load.log_id)) for load in loads]
+        log.finish(finished)
+        for load in finished:
+            logger.info("loaded %s: %d rows fetched", load, load.total)
+        done += finished
     return done
 
 
-def covered_rows(feed: DataFrame, type_column: str, time_column: str, loads: Sequence[Load]) -> DataFrame:
-    """The feed rows that any of the loads has yet to read, each once, with the ``log_ids`` of those loads."""
-    covers = {
-        load.log_id: f"{type_column} = '{load.event_type}'"
-        f" AND {time_column} >= '{load.read_from.isoformat()}' AND {time_column} < '{load.window.end}'"
-        for load in loads
-    }
-    log_ids = ", ".join(f"if({condition}, {log_id}, NULL)" for log_id, condition in covers.items())
-    rows = feed.where(" OR ".join(covers.values()) or "false")
-    return rows.withColumn("log_ids", F.expr(f"array_compact(array({log_ids}))"))
+def _store_events(
+    warehouse: Warehouse, provider: Provider, within: DateWindow | None, loads: Sequence[Load]
+) -> Tallies:
+    fetched = covered_rows(provider.activity_feed, loads)
+    if tallies := _tally(fetched, loads):
+        ids = min(row.first_seq for row in tallies.values()), max(row.last_seq for row in tallies.values())
+        rows = to_activities(fetched, provider.messages, provider.contact_profiles)
+        skipped = validate_activities(fetched.where(~has_mail_key()))
+        report = partial(set_aside, skipped, warehouse.quarantine_path("events_without_ids"))
+        concurrently(warehouse.spark, [partial(warehouse.activities.add, rows, within, ids), report])
+    return tallies
 
 
-def _fetch(feed: DataFrame, type_column: str, time_column: str, loads: Sequence[Load]) -> _Fetched:
-    rows = covered_rows(feed, type_column, time_column, loads)
+def _store_forwards(warehouse: Warehouse, provider: Provider, loads: Sequence[Load]) -> Tallies:
+    fetched = covered_rows(provider.delivery_feed, loads)
+    if tallies := _tally(fetched, loads):
+        skipped = fetched.where(~has_value("delivery_id"))
+        report = partial(set_aside, skipped, warehouse.quarantine_path("forwards_without_ids"))
+        concurrently(warehouse.spark, [partial(warehouse.upsert_forwards, fetched), report])
+    return tallies
+
+
+def _covers(load: Load) -> str:
+    kind, time = _FEED_COLUMNS[load.feed]
+    return f"{kind} = '{load.event_type}' AND {time} >= '{load.read_from.isoformat()}' AND {time} < '{load.window.end}'"
+
+
+def _tally(fetched: DataFrame, loads: Sequence[Load]) -> Tallies:
+    """A row that lies in the windows of two loads counts for both."""
+    _, time_column = _FEED_COLUMNS[loads[0].feed]
+    log_ids = ", ".join(f"if({_covers(load)}, {load.log_id}, NULL)" for load in loads)
     tallies = (
-        rows.withColumn("log_id", F.explode("log_ids"))
+        fetched.selectExpr("seq", time_column, f"explode(array({log_ids})) AS log_id")
+        .where(F.isnotnull("log_id"))
         .groupBy("log_id")
         .agg(
             F.count("*").alias("total"),
@@ -122,4 +119,10 @@ def _fetch(feed: DataFrame, type_column: str, time_column: str, loads: Sequence[
             F.max("seq").alias("last_seq"),
         )
     )
-    return _Fetched(rows.drop("log_ids"), {tally.log_id: tally for tally in tallies.collect()})
+    return {row.log_id: row for row in tallies.collect()}
+
+
+def _advanced(load: Load, tally: Row | None) -> Load:
+    if tally is None:
+        return load
+    return replace(load, total=load.total + tally.total, position=tally.last_event_at.astimezone(UTC))

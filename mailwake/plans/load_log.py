@@ -6,7 +6,7 @@ follows the calendar and not the volume of events.
 
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from threading import Lock
 
@@ -55,9 +55,12 @@ class Load:
 
 
 class LoadLog:
-    def __init__(self, table: VersionedTable, clock: Callable[[], datetime]):
+    """Reads and updates the log. ``stale_after`` must be longer than any load takes, or live ones seem dead."""
+
+    def __init__(self, table: VersionedTable, clock: Callable[[], datetime], stale_after: timedelta):
         self.table = table
         self.clock = clock
+        self.stale_after = stale_after
         self._writing = Lock()
 
     def read(self) -> DataFrame:
@@ -74,14 +77,12 @@ class LoadLog:
         wanted_end = F.create_map(*(F.lit(part) for pair in ends.items() for part in pair))[F.col("event_type")]
         same_start = _is_one_of(audit.LOAD_KEY, [(load.event_type, load.window.start) for load in loads])
         governing = audit.governing_loads(self.read().where(same_start))
-        rows = governing.withColumn("state", audit.load_state(wanted_end, self.clock())).collect()
+        rows = governing.withColumn("state", self._state(wanted_end)).collect()
         return {row.event_type: _logged_load(row) for row in rows}
 
     def unfinished(self, types: Sequence[str]) -> list[tuple[Load, LoadState]]:
         """The governing loads of these types that did not complete, oldest first."""
-        states = audit.governing_loads(self._of_types(types)).withColumn(
-            "state", audit.load_state(F.col("window_to"), self.clock())
-        )
+        states = audit.governing_loads(self._of_types(types)).withColumn("state", self._state(F.col("window_to")))
         rows = states.where(F.col("state") != LoadState.COMPLETED.value).collect()
         return [_logged_load(row) for row in sorted(rows, key=lambda row: row.id)]
 
@@ -126,11 +127,13 @@ class LoadLog:
     def _of_types(self, types: Sequence[str]) -> DataFrame:
         return self.read().where(F.col("event_type").isin(*types))
 
+    def _state(self, wanted_end: Column) -> Column:
+        return audit.load_state(wanted_end, self.clock(), self.stale_after)
+
     def _taken(self, loads: Sequence[Load]) -> Column:
         new = [(load.feed, load.event_type, *astuple(load.window)) for load in loads if load.log_id is None]
         logged = F.col("id").isin([load.log_id for load in loads if load.log_id is not None])
-        state = audit.load_state(F.col("window_to"), self.clock())
-        in_hand = state.isin(LoadState.RUNNING.value, LoadState.COMPLETED.value)
+        in_hand = self._state(F.col("window_to")).isin(LoadState.RUNNING.value, LoadState.COMPLETED.value)
         return _is_one_of(["feed", "event_type", *audit.WINDOW_KEY], new) | (logged & in_hand)
 
     def _with_progress(

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 from mailwake.operators.audit import LoadState
 from mailwake.operators.events import check_types, filter_load_window, to_activities
 from mailwake.periods import DEFAULT_LOAD_LENGTH, DateWindow, Day, load_window
@@ -130,11 +132,21 @@ def load_missing_types(warehouse: Warehouse, provider: Provider) -> LoadReport:
     return _run(warehouse, provider, LoadReport(warehouse.load_log.never_attempted(ACTIVITY_FEED, EVENT_TYPES)))
 
 
+def load_late_arrivals(warehouse: Warehouse, provider: Provider, start: Day, end: Day) -> None:
+    """Add the events of days already loaded that reached the feed only after their load had run."""
+    window = load_window(start, end, today=warehouse.clock().date())
+    warehouse.activities.add(_activities_of(provider, window), window)
+
+
 def reload_days(warehouse: Warehouse, provider: Provider, start: Day, end: Day) -> None:
     """Replace the stored events of a few days by what the feed has for them now, late arrivals included."""
     window = load_window(start, end, today=warehouse.clock().date())
+    warehouse.activities.replace_window(_activities_of(provider, window), window)
+
+
+def _activities_of(provider: Provider, window: DateWindow) -> DataFrame:
     fetched = filter_load_window(provider.activity_feed, "activity_ts", window)
-    warehouse.activities.replace_window(to_activities(fetched, provider.messages, provider.contact_profiles), window)
+    return to_activities(fetched, provider.messages, provider.contact_profiles)
 
 
 def _run(

@@ -1,13 +1,14 @@
 """The stored tables and output folders that the jobs share."""
 
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwake import schemas
+from mailwake.operators.audit import STALE_AFTER
 from mailwake.operators.forwards import FORWARD_KEY, explode_recipients, filter_forwards, upsert_deliveries
 from mailwake.periods import DateWindow
 from mailwake.plans.load_log import LoadLog
@@ -23,7 +24,8 @@ class Warehouse:
 
     The table arguments adopt existing data, which is only ever read. ``activities`` stays attached as history; the
     others are what their tables hold until first changed. ``clock`` gives the present time in the session's zone,
-    and ``campaign_fields`` the provider account's ids of the three campaign fields.
+    ``campaign_fields`` the provider account's ids of the three campaign fields, and ``stale_after`` the time after
+    which an unfinished load counts as dead.
     """
 
     def __init__(
@@ -38,6 +40,7 @@ class Warehouse:
         message_totals: DataFrame | None = None,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
         campaign_fields: Mapping[str, str] = CAMPAIGN_FIELDS,
+        stale_after: timedelta = STALE_AFTER,
     ):
         self.spark = spark
         self.root = root = str(root).rstrip("/")
@@ -47,7 +50,8 @@ class Warehouse:
         self.deliveries = VersionedTable(spark, f"{root}/deliveries", schemas.DELIVERIES, deliveries, BY_START_MONTH)
         self.contacts = VersionedTable(spark, f"{root}/contacts", schemas.CONTACTS, contacts)
         self.message_totals = VersionedTable(spark, f"{root}/message_totals", schemas.MESSAGE_TOTALS, message_totals)
-        self.load_log = LoadLog(VersionedTable(spark, f"{root}/load_log", schemas.LOAD_LOG, load_log), clock)
+        log_table = VersionedTable(spark, f"{root}/load_log", schemas.LOAD_LOG, load_log)
+        self.load_log = LoadLog(log_table, clock, stale_after)
         self.exports = f"{root}/exports"
 
     def quarantine_path(self, kind: str) -> str:

@@ -96,6 +96,18 @@ GROUP BY window_from, window_to HAVING count(DISTINCT event_type) = 6
 """
 
 
+def interrupted_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows whose export began and never finished, which must be exported again by their dates."""
+    return audit.interrupted_exports(open_tables(spark, folder).load_log, NOW)
+
+
+INTERRUPTED_EXPORTS_SQL = """
+SELECT *
+FROM (SELECT window_from, window_to, max(COLUMNS('export_.*')) FROM load_log WHERE window_to IS NOT NULL GROUP BY ALL)
+WHERE export_started_at < '2024-03-04 00:00:00' AND (export_finished_at >= export_started_at) IS NOT TRUE
+"""
+
+
 def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Where an incremental pull of each of the provider's types would continue."""
     return audit.high_water_marks(open_tables(spark, folder).load_log)

@@ -92,7 +92,8 @@ with_click AS (
                       WHERE {sql.SAME_MAIL} AND activity_type = 'click'
                         AND sent_at BETWEEN opened_at AND mailed_at + INTERVAL 7 DAYS) AS was_clicked
     FROM with_open m)
-SELECT message_id, message_name, count(*) AS mails, count(opened_at) AS opened, count(*) FILTER (was_clicked) AS clicked,
+SELECT message_id, message_name, count(*) AS mails, count(opened_at) AS opened,
+       count(*) FILTER (was_clicked) AS clicked,
        opened / count(*) AS open_rate, clicked / nullif(opened, 0) AS click_to_open_rate
 FROM with_click LEFT JOIN messages USING (message_id) GROUP BY 1, 2
 """

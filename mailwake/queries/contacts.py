@@ -115,7 +115,9 @@ FROM deliveries d LEFT JOIN contacts USING (contact_id)
 def resolve_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Store every contact that the stored events and forwards mention, and read the contact table back."""
     tables = open_tables(spark, folder)
-    warehouse = new_warehouse(spark, activities=tables.activities, deliveries=tables.deliveries, contacts=tables.contacts)
+    warehouse = new_warehouse(
+        spark, activities=tables.activities, deliveries=tables.deliveries, contacts=tables.contacts
+    )
     jobs.resolve_contacts(warehouse, tables.contact_profiles)
     return warehouse.contacts.read().select(*_MAINTAINED_COLUMNS)
 

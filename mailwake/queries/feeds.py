@@ -43,7 +43,9 @@ FROM responses LEFT JOIN directory USING (contact_id) JOIN actions USING (event_
 def _stored_warehouse(spark: SparkSession, folder: str, with_log: bool = False) -> Warehouse:
     tables = open_tables(spark, folder)
     log = {"load_log": tables.load_log} if with_log else {}
-    return new_warehouse(spark, activities=tables.activities, deliveries=tables.deliveries, contacts=tables.contacts, **log)
+    return new_warehouse(
+        spark, activities=tables.activities, deliveries=tables.deliveries, contacts=tables.contacts, **log
+    )
 
 
 def response_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +219,8 @@ def with_action_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 WITH_ACTION_CODES_SQL = f"""
 WITH {sql.FACTS}, {sql.ACTIONS}
-SELECT facts.*, description AS action_type_desc, code AS action_type_code FROM facts LEFT JOIN actions USING (event_type)
+SELECT facts.*, description AS action_type_desc, code AS action_type_code
+FROM facts LEFT JOIN actions USING (event_type)
 """
 
 
@@ -226,7 +229,9 @@ def format_feed_times(spark: SparkSession, folder: str) -> DataFrame:
     return columns.format_feed_times(union_responses(spark, folder), ["event_time"], clock="12h")
 
 
-FORMAT_FEED_TIMES_SQL = f"WITH {sql.FACTS} SELECT * REPLACE ({sql.printed('event_time', '%I')} AS event_time) FROM facts"
+FORMAT_FEED_TIMES_SQL = f"""
+WITH {sql.FACTS} SELECT * REPLACE ({sql.printed("event_time", "%I")} AS event_time) FROM facts
+"""
 
 
 def with_month_slices(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,8 @@ WHERE contact_id IN (SELECT contact_id FROM activity_feed)
 def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile's run date as typed in, and as a time if it is one."""
     fields = pivot_contact_fields(open_tables(spark, folder).contact_profiles)
-    return columns.normalize_timestamps(fields.selectExpr("contact_id", "rundate AS rundate_text", "rundate"), ["rundate"])
+    texts = fields.selectExpr("contact_id", "rundate AS rundate_text", "rundate")
+    return columns.normalize_timestamps(texts, ["rundate"])
 
 
 NORMALIZE_TIMESTAMPS_SQL = f"""
@@ -78,7 +79,8 @@ def read_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 READ_ACTIVITY_LINES_SQL = f"""
 WITH {_lines("activity")}
-SELECT line_id, CASE WHEN body IS NULL THEN 'bad_json' WHEN activity_ts IS NULL THEN 'bad_time' ELSE 'ok' END AS outcome,
+SELECT line_id,
+       CASE WHEN body IS NULL THEN 'bad_json' WHEN activity_ts IS NULL THEN 'bad_time' ELSE 'ok' END AS outcome,
        body ->> 'id' AS activity_id, activity_ts, body ->> 'trackingType' AS activity_type,
        body ->> 'contactId' AS contact_id, body ->> 'messageId' AS message_id, body ->> 'deliveryId' AS delivery_id,
        body ->> 'bounceType' AS bounce_type

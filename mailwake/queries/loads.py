@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from mailwake import schemas
 from mailwake.operators.forwards import FORWARD_KEY, explode_recipients, filter_forwards
+from mailwake.operators.joins import lookup
 from mailwake.periods import DateWindow
 from mailwake.plans import loads
 from mailwake.plans.adoption import import_history
 from mailwake.plans.fetching import covered_rows
 from mailwake.queries import shared_sql as sql
-from mailwake.queries.common import new_warehouse, open_tables
+from mailwake.queries.common import HISTORY, new_warehouse, open_tables
 from mailwake.session import literal_rows
 from mailwake.sources.partitioned import PARTITION_COLUMNS
 from mailwake.vocabulary import EVENT_TYPES, FORWARD, MAIL_KEY
@@ -63,7 +64,8 @@ def catch_up_activity_load(spark: SparkSession, folder: str) -> DataFrame:
         ({"activity_type": x.event_type, "window_from": x.window.start, "window_to": x.window.end} for x in finished),
         schemas.record(activity_type=schemas.TEXT, window_from=schemas.DAY, window_to=schemas.DAY),
     )
-    return warehouse.activities.read().join(windows, "activity_type").select(*_ADDED_COLUMNS, "window_from", "window_to")
+    added = lookup(warehouse.activities.read(), windows, "activity_type")
+    return added.select(*_ADDED_COLUMNS, "window_from", "window_to")
 
 
 CATCH_UP_ACTIVITY_LOAD_SQL = f"""
@@ -103,17 +105,18 @@ def resume_forward_load(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     warehouse = new_warehouse(spark, deliveries=tables.deliveries, load_log=tables.load_log)
     resumed = loads.resume(warehouse, tables, [FORWARD]).chosen
-    fetched = covered_rows(tables.delivery_feed, "delivery_type", "start_ts", resumed)
+    recipients = explode_recipients(filter_forwards(covered_rows(tables.delivery_feed, resumed)))
     return (
         warehouse.deliveries.read()
-        .join(explode_recipients(filter_forwards(fetched)), list(FORWARD_KEY), "left_semi")
+        .join(recipients.select(*FORWARD_KEY).distinct(), list(FORWARD_KEY), "left_semi")
         .join(tables.deliveries.select(*FORWARD_KEY, F.lit(True).alias("was_stored")), list(FORWARD_KEY), "left")
         .select(*schemas.DELIVERIES.names, F.isnotnull("was_stored").alias("was_stored"))
     )
 
 
 _IN_RESUMED_LOAD = """EXISTS (
-    FROM resumable WHERE event_type = 'forwardtoafriend' AND exact_start >= last_event_at AND exact_start < window_to)"""
+    FROM resumable
+    WHERE event_type = 'forwardtoafriend' AND exact_start >= last_event_at AND exact_start < window_to)"""
 
 RESUME_FORWARD_LOAD_SQL = f"""
 WITH {_RESUMABLE}, {sql.upserted_forwards(_IN_RESUMED_LOAD)}
@@ -132,13 +135,31 @@ def load_missing_types(spark: SparkSession, folder: str) -> DataFrame:
 
 LOAD_MISSING_TYPES_SQL = f"""
 WITH {sql.ACCEPTED},
-windows AS (SELECT window_from, window_to, list(event_type) AS logged FROM load_log WHERE feed = 'activity' GROUP BY ALL)
+windows AS (
+    SELECT window_from, window_to, list(event_type) AS logged FROM load_log WHERE feed = 'activity' GROUP BY ALL)
 SELECT DISTINCT id, contact_id, message_id, delivery_id, activity_type, sent_at
 FROM accepted JOIN windows ON activity_ts >= window_from AND activity_ts < window_to
 WHERE NOT list_contains(logged, activity_type) AND seq NOT IN (SELECT id FROM activities)
 """
 
 
+def load_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Top the stored history up with the events that arrived after their day was loaded, and list them."""
+    tables = open_tables(spark, folder)
+    warehouse = new_warehouse(spark, activities=tables.activities)
+    loads.load_late_arrivals(warehouse, tables, HISTORY.start, HISTORY.end)
+    return warehouse.activities.read_own().select(*_ADDED_COLUMNS)
+
+
+LOAD_LATE_ARRIVALS_SQL = f"""
+WITH {sql.ACCEPTED}
+SELECT id, contact_id, message_id, delivery_id, activity_type, sent_at
+FROM accepted
+WHERE {sql.within("activity_ts", "2023-10-01", "2024-01-22")}
+  AND seq NOT IN (SELECT id FROM activities WHERE {sql.within("sent_at", "2023-10-01", "2024-01-22")})
+"""
+
+
 def partition_activity_history(spark: SparkSession, folder: str) -> DataFrame:
     """Lay all stored events out by month and day, then read eight weeks back from their own days' files."""
     tables = open_tables(spark, folder)

@@ -15,11 +15,11 @@ def open_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the open model on New Year's Day, and score the mails of the next two weeks."""
     tables = open_tables(spark, folder)
     fortnight = DateWindow(date(2024, 1, 1), date(2024, 1, 15))
-    outcomes = materialize(open_propensity.mail_outcomes(tables.activities))
-    model = open_propensity.train(outcomes, tables.contacts, fortnight.start)
+    history = materialize(open_propensity.mail_history(tables.activities))
+    model = open_propensity.train(history, tables.contacts, fortnight.start)
     model.save(scratch_path(spark, "open-propensity-model"))
-    new_mails = outcomes.where(fortnight.holds("mailed_at"))
-    scored = open_propensity.score(model, new_mails, outcomes, tables.contacts, fortnight.start)
+    mails = open_propensity.with_outcome(history, tables.activities, fortnight)
+    scored = open_propensity.score(model, mails, history, tables.contacts, fortnight.start)
     return scored.select(*MAIL_KEY, "opened", "open_probability")
 
 

@@ -1,5 +1,6 @@
 """Reports on contacts: who is engaged, for how long, and who is the same person."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -62,7 +63,7 @@ def contact_engagement_profile(contacts: DataFrame, activities: DataFrame, today
     )
 
 
-def rolling_active_contacts(activities: DataFrame, period: DateWindow, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+def rolling_active_contacts(activities: DataFrame, period: DateWindow, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each day of ``period``, the exact number of contacts that engaged in each trailing span of days.
 
     On any day a contact is counted through its latest active day only. So each active day stands for the days up to

@@ -1,5 +1,6 @@
 """The unit most reports count: a mail, which is one message in one delivery to one contact, with a stored send."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,11 +23,18 @@ def timed_events(activities: DataFrame, *types: str) -> DataFrame:
     return activities.where(is_type(*types) & F.isnotnull("sent_at"))
 
 
+def mail_times(activities: DataFrame, **firsts: Sequence[str]) -> DataFrame:
+    """One row per mail with ``mailed_at``, its earliest send, and the earliest event of each named set of types."""
+    firsts = {"mailed_at": [SEND], **firsts}
+    events = timed_events(activities, *(name for types in firsts.values() for name in types))
+    times = (F.min(time_if(*types)).alias(name) for name, types in firsts.items())
+    return events.groupBy(*MAIL_KEY).agg(*times).where(F.isnotnull("mailed_at"))
+
+
 def mails(activities: DataFrame, *outcomes: str) -> DataFrame:
-    """One row per mail with ``mailed_at``, its earliest send, and a flag for each outcome, whenever it happened."""
-    events = timed_events(activities, SEND, *(OUTCOMES[name] for name in outcomes))
-    flags = (F.bool_or(is_type(OUTCOMES[name])).alias(name) for name in outcomes)
-    return events.groupBy(*MAIL_KEY).agg(F.min(time_if(SEND)).alias("mailed_at"), *flags).where(F.isnotnull("mailed_at"))
+    """One row per mail with ``mailed_at`` and a flag for each of these outcomes, whenever it happened."""
+    times = mail_times(activities, **{name: [OUTCOMES[name]] for name in outcomes})
+    return times.withColumns({name: F.isnotnull(name) for name in outcomes})
 
 
 def responses_to(sent: DataFrame, activities: DataFrame, *types: str, within: timedelta | None = None) -> DataFrame:

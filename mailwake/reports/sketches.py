@@ -71,7 +71,8 @@ def audience_overlap(activities: DataFrame) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
-    return pairs.select("week_a", "week_b", either.alias("either_estimate"), F.least(both, either).alias("both_estimate"))
+    estimates = {"either_estimate": either, "both_estimate": F.least(both, either)}
+    return pairs.withColumns(estimates).select("week_a", "week_b", *estimates)
 
 
 def arrival_lag(feed: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:

@@ -74,7 +74,7 @@ def export_reconciliation(activities: DataFrame, deliveries: DataFrame, contacts
 
 def measurable_arrivals(feed: DataFrame) -> DataFrame:
     """The tracked raw events whose time is real and not after their own arrival, so that they have a lag."""
-    return filter_activity_types(feed).where(is_plausible("activity_ts") & (F.col("activity_ts") <= F.col("received_at")))
+    return filter_activity_types(feed).where(is_plausible("activity_ts")).where("activity_ts <= received_at")
 
 
 def late_event_report(feed: DataFrame, load_time: timedelta = timedelta(hours=2)) -> DataFrame:

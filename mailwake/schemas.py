@@ -2,12 +2,23 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import ArrayType, DataType, DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 TEXT = StringType()
 NUMBER = LongType()
 TIME = TimestampType()
 DAY = DateType()
+FLAG = BooleanType()
 
 
 def record(**columns: DataType) -> StructType:

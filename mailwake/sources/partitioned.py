@@ -1,15 +1,16 @@
 """Parquet tables split by event month and day, and the event table that is kept that way."""
 
 from datetime import date
+from secrets import randbits
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwake import schemas
 from mailwake.functions.times import month_of
 from mailwake.periods import DateWindow
-from mailwake.session import no_rows
+from mailwake.session import cached, no_rows
 from mailwake.sources.locations import Location
 
 PARTITION_COLUMNS = ("event_month", "event_date")
@@ -40,7 +41,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, window:
 
 
 class EventTable:
-    """The ``activities`` table.
+    """The ``activities`` table, which one job at a time may write.
 
     ``history`` is an existing table of events that is read as part of this one and never written, which spares a
     new warehouse from copying its largest table before the first load.
@@ -65,15 +66,18 @@ class EventTable:
         """The events that were written here, with their month and day, and without the attached history."""
         return read_partitioned(self.spark, self.path, schemas.ACTIVITIES, window)
 
-    def add(self, rows: DataFrame, ids: tuple[int, int], window: DateWindow | None = None) -> None:
+    def add(self, rows: DataFrame, window: DateWindow | None = None, ids: tuple[int, int] | None = None) -> None:
         """Append the rows whose id is not stored yet, which makes it safe to offer rows again.
 
-        ``ids`` are the lowest and highest id on offer. They, and the ``window`` if the rows can only be stored in
-        one, narrow the search to a sliver of the table.
+        The ``window`` in which the rows lie, and their lowest and highest ``ids``, narrow the search for stored
+        ones to a sliver of the table.
         """
-        stored = self.read(window).where(F.col("id").between(*ids)).select("id")
-        fresh = rows.join(stored, "id", "left_anti")
-        _day_writer(fresh, "sent_at", *self.FILE_ORDER).mode("append").parquet(self.path)
+        stored = self.read(window).select("id")
+        if ids:
+            stored = stored.where(F.col("id").between(*ids))
+        writer = _day_writer(rows.join(stored, "id", "left_anti"), "sent_at", *self.FILE_ORDER)
+        # Under the usual attempt number, 0, this write would also publish the hidden files of one that was killed.
+        writer.option("mapreduce.job.application.attempt.id", randbits(31)).parquet(self.path, mode="append")
 
     def put_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in ``rows``."""
@@ -83,10 +87,10 @@ class EventTable:
 
     def replace_window(self, rows: DataFrame, window: DateWindow) -> None:
         """Make ``rows`` the whole content of the window's days, so that a day without rows ends up empty."""
-        written = Observation()
-        rows = rows.where(window.holds("sent_at"))
-        self.put_days(rows.observe(written, F.collect_set(F.to_date("sent_at")).alias("days")))
-        for day in set(window.days()) - set(written.get["days"]):
+        with cached(rows.where(window.holds("sent_at"))) as fresh:
+            filled = {day for (day,) in fresh.select(F.to_date("sent_at")).distinct().collect()}
+            self.put_days(fresh)
+        for day in set(window.days()) - filled:
             folder = f"{self.path}/{_month_folder(day)}/event_date={day}"
             if Location(self.spark, folder).exists():
                 no_rows(self.spark, schemas.ACTIVITIES).write.mode("overwrite").parquet(folder)

@@ -6,7 +6,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from mailwake import schemas
 
@@ -32,7 +32,7 @@ def lookup_in_batches(
     """
     if batch_size < 1:
         raise ValueError("a request must hold at least one id")
-    answer_schema = schemas.extended(schema, found=BooleanType(), request_id=schemas.TEXT)
+    answer_schema = schemas.extended(schema, found=schemas.FLAG, request_id=schemas.TEXT)
     arrow_schema = to_arrow_schema(answer_schema)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,9 @@ class _Table:
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
 
-    def __get__(self, folder: "TableFolder", owner: type) -> DataFrame:
+    def __get__(self, folder: "TableFolder | None", owner: type) -> "DataFrame | _Table":
+        if folder is None:
+            return self
         return folder.spark.read.schema(self.schema).parquet(folder.path_of(self.name))
 
 

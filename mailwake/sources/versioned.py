@@ -19,7 +19,7 @@ from mailwake.operators.joins import lookup
 from mailwake.session import cached, no_rows
 from mailwake.sources.locations import Location
 
-# Appending beyond this many folders rewrites the table as one, so that small files do not pile up.
+# Appending beyond this many folders joins them, so that small files do not pile up.
 MAX_APPENDED_FOLDERS = 32
 
 Change = Callable[[DataFrame], DataFrame]
@@ -81,17 +81,22 @@ class VersionedTable:
     def append(self, additions: Callable[[DataFrame], DataFrame | None], compact: Change = lambda rows: rows) -> None:
         """Add the ``additions`` to the table, if there are any, and write only those.
 
-        Now and then the whole table is rewritten instead, and ``compact`` may shrink it on the way.
+        Now and then the small folders are joined into one, which ``compact`` may shrink. The first and largest
+        folder is only rewritten once the others have outgrown it.
         """
         latest = self._latest()
-        stored = self._rows(latest)
-        added = additions(stored)
+        added = additions(self._rows(latest))
         if added is None:
             return
-        if 0 < len(latest.folders) < MAX_APPENDED_FOLDERS:
-            self._publish(latest, added, kept=latest.folders)
+        kept = latest.folders
+        if len(kept) >= MAX_APPENDED_FOLDERS:
+            first, *others = ((self.location / folder).size() for folder in kept)
+            kept = kept[:1] if first > sum(others) else []
+        if kept and kept == latest.folders:
+            self._publish(latest, added, kept)
         else:
-            self._publish(latest, compact(stored.unionByName(added)), kept=[])
+            joined = self._rows(replace(latest, folders=latest.folders[len(kept) :]))
+            self._publish(latest, compact(joined.unionByName(added)), kept)
 
     def merge(
         self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], moving_keys: Sequence[str] = ()

@@ -5,7 +5,7 @@ push it past everything else. So whether a row is on time is decided from the ro
 tells Spark when no on-time row can need a piece of state any more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,9 @@ MAX_DELAY = timedelta(hours=48)
 # Into how many parts the rows of a hot key are split.
 SALTS = 16
 
+# A key with fewer rows than this is not worth splitting.
+_HOT_ROWS = 1000
+
 # Spark drops a row that lies exactly on the watermark; this much slack keeps the last on-time instant.
 _SLACK = timedelta(seconds=1)
 
@@ -82,37 +85,47 @@ def send_click_matches(
     events: DataFrame,
     delay: timedelta = MAX_DELAY,
     within: timedelta = timedelta(hours=24),
-    heavy_clickers: Sequence[str] = (),
+    hot_contacts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Every on-time click with each on-time send of its mail that lies at most ``within`` before it.
 
-    Adaptive execution does not reach a stateful join. The clicks of ``heavy_clickers`` are therefore salted, and
-    their few sends copied to every salt. The list must stay the same for the life of a checkpoint.
+    Adaptive execution does not reach a stateful join. ``hot_contacts`` therefore names, by contact, the type that
+    floods in. Those rows are salted, and the contact's few rows of the other type are copied to every salt. The
+    choice must stay the same for the life of a checkpoint.
     """
-    usable = on_time(events, delay).where(is_type(SEND, CLICK) & has_mail_key())
-    is_heavy = F.col("contact_id").isin(list(heavy_clickers))
-
-    def side(activity_type: str, salt: Column) -> DataFrame:
+    usable = on_time(events, delay).where(has_mail_key())
+    flooding = F.lit(None)
+    for contact, activity_type in (hot_contacts or {}).items():
+        flooding = F.when(F.col("contact_id") == contact, activity_type).otherwise(flooding)
+
+    def side(activity_type: str) -> DataFrame:
+        copies = F.sequence(F.lit(0), F.when(flooding.isNull(), 0).otherwise(SALTS - 1))
+        salt = F.explode(F.when(flooding == activity_type, F.array(_salt())).otherwise(copies)).alias("salt")
         time = f"{activity_type}_at"
         rows = usable.where(is_type(activity_type)).select(
-            *MAIL_KEY, salt.alias("salt"), F.col("seq").alias(f"{activity_type}_seq"), F.col("activity_ts").alias(time)
+            *MAIL_KEY, salt, F.col("seq").alias(f"{activity_type}_seq"), F.col("activity_ts").alias(time)
         )
         return _with_watermark(rows, time, delay + _SLACK)
 
-    sends = side(SEND, F.explode(F.sequence(F.lit(0), F.when(is_heavy, SALTS - 1).otherwise(0))))
-    clicks = side(CLICK, F.when(is_heavy, _salt()).otherwise(0))
     answers = F.expr(f"click_at >= send_at AND click_at <= send_at + INTERVAL {_duration(within)}")
     wait = seconds_between("send_at", "click_at").alias("seconds_to_click")
-    pairs = sends.join(clicks, [*MAIL_KEY, "salt"]).where(answers)
+    pairs = side(SEND).join(side(CLICK), [*MAIL_KEY, "salt"]).where(answers)
     return pairs.select("send_seq", "click_seq", "contact_id", "message_id", wait)
 
 
-def find_heavy_clickers(events: DataFrame, at_most: int = 20) -> list[str]:
-    """From stored or landed events, the top contacts with so many clicks per send that salting them pays."""
-    counts = events.where(is_type(SEND, CLICK) & has_value("contact_id")).groupBy("contact_id")
+def find_hot_contacts(events: DataFrame, at_most: int = 8) -> dict[str, str]:
+    """From landed events, the contacts whose clicks so outnumber their sends, or the reverse, that salting pays."""
     clicks, sends = F.count_if(is_type(CLICK)), F.count_if(is_type(SEND))
-    gains = counts.agg((clicks - SALTS * (sends + 1)).alias("gain")).where(F.col("gain") > 0)
-    return [row.contact_id for row in gains.orderBy(F.desc("gain"), "contact_id").head(at_most)]
+    gain = F.greatest(clicks, sends) - SALTS * F.least(clicks, sends)
+    return dict(
+        events.where(is_type(SEND, CLICK) & has_value("contact_id"))
+        .groupBy("contact_id")
+        .agg(F.when(clicks > sends, CLICK).otherwise(SEND), gain.alias("gain"))
+        .where(F.col("gain") >= _HOT_ROWS)
+        .orderBy(F.desc("gain"), "contact_id")
+        .drop("gain")
+        .head(at_most)
+    )
 
 
 def _salt() -> Column:

@@ -3,12 +3,12 @@
 After a stop Spark offers the last batch again. Every sink here is written so that this changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from mailwake import schemas
 from mailwake.functions.times import is_plausible
@@ -20,7 +20,7 @@ from mailwake.operators.upsert import Rule
 from mailwake.periods import DateWindow
 from mailwake.plans.contacts import store_contacts_of
 from mailwake.plans.warehouse import Warehouse
-from mailwake.schemas import DAY, NUMBER, TEXT, TIME
+from mailwake.schemas import DAY, FLAG, NUMBER, TEXT, TIME
 from mailwake.session import cached
 from mailwake.sources.delimited import PIPE_DELIMITED, read_delimited
 from mailwake.sources.tables import Provider
@@ -39,7 +39,7 @@ MAIL_TOTALS = schemas.extended(
     clicked_at_last=TIME,
 )
 
-BOUNCE_ALERTS = schemas.record(message_id=TEXT, window_start=TIME, sends=NUMBER, hard_bounces=NUMBER, alert=BooleanType())
+BOUNCE_ALERTS = schemas.record(message_id=TEXT, window_start=TIME, sends=NUMBER, hard_bounces=NUMBER, alert=FLAG)
 
 STREAMED_FEED = schemas.extended(
     StructType(schemas.record(seq=NUMBER).fields + schemas.RESPONSE_FEED.fields), event_date=DAY, batch_id=NUMBER
@@ -54,7 +54,7 @@ def ingest_activities(feed: DataFrame, warehouse: Warehouse, provider: Provider)
         first, last, start, end = batch.agg(F.min("seq"), F.max("seq"), F.min(day), F.max(day) + 1).first()
         if first is not None:
             rows = to_activities(batch, provider.messages, provider.contact_profiles)
-            warehouse.activities.add(rows, (first, last), DateWindow(start, end))
+            warehouse.activities.add(rows, DateWindow(start, end), ids=(first, last))
 
     return feed.where(is_plausible("activity_ts")).writeStream.foreachBatch(store)
 
@@ -90,15 +90,20 @@ def read_response_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_distinct_events(feed: DataFrame, path: str) -> DataStreamWriter:
+    """Append each on-time event the first time it is seen."""
     return _append_to(events.distinct_events(feed), path)
 
 
 def append_daily_totals(feed: DataFrame, path: str) -> DataStreamWriter:
+    """Append each day's totals once, when no on-time event can change them any more."""
     return _append_to(events.daily_totals(feed), path)
 
 
-def append_send_click_matches(feed: DataFrame, path: str, heavy_clickers: Sequence[str] = ()) -> DataStreamWriter:
-    return _append_to(events.send_click_matches(feed, heavy_clickers=heavy_clickers), path)
+def append_send_click_matches(
+    feed: DataFrame, path: str, hot_contacts: Mapping[str, str] | None = None
+) -> DataStreamWriter:
+    """Append each pair of a send and a click that answers it, as soon as both have arrived."""
+    return _append_to(events.send_click_matches(feed, hot_contacts=hot_contacts), path)
 
 
 def update_engagement_totals(feed: DataFrame, path: str) -> DataStreamWriter:

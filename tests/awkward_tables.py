@@ -184,11 +184,12 @@ class _Maker(Random):
         ]
 
     def legacy_reporting(self) -> list[dict]:
+        times = ("bounced_at", "opened_at", "clicked_at")
         return [
             {
                 **{"contact_id": who, "message_id": message, "sent_at": at("2023-11-01"), "added_at": NOW},
                 **{name: self.choice([0, 1, 255]) for name in ("opened_count", "clicked_count")},
-                **{name: self.maybe(self.time(STORED_BOUNDS), 0.5) for name in ("bounced_at", "opened_at", "clicked_at")},
+                **{name: self.maybe(self.time(STORED_BOUNDS), 0.5) for name in times},
                 **{name: self.choice(TEXTS) for name in ("contact_email", "message_name")},
             }
             for who in [*CONTACTS[::2], "gone"]

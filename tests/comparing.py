@@ -29,7 +29,8 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action on ``rows``, the plan that really ran."""
-    with redirect_stdout(StringIO()) as text, settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "9999"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "9999"}
+    with redirect_stdout(StringIO()) as text, settings(rows.sparkSession, unabridged):
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -17,7 +18,7 @@ def reading_paths(feed: list[dict]) -> list[list]:
     for row in feed:
         has_ids = not {row["contact_id"], row["message_id"]} & {None, "", "0"}
         if has_ids and row["activity_ts"] and row["activity_ts"] >= at("2000-01-01"):
-            by_contact[row["contact_id"]].append((row["activity_ts"], row["seq"], row["activity_type"], row["message_id"]))
+            by_contact[row["contact_id"]].append(itemgetter("activity_ts", "seq", "activity_type", "message_id")(row))
     paths = []
     for rows in by_contact.values():
         end = min((time for time, _, kind, _ in rows if kind == "conversion"), default=None)

@@ -18,6 +18,7 @@ def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_pat
         ["adopt", *both],
         ["resume", *both],
         ["repair", *both],
+        ["topup", *both, "--from", "2024-01", "--to", "2024-01-22"],
         ["reload", *both, "--from", "2024-01-23", "--to", "2024-01-27"],
         ["load", *both, "--from", "2024-02", "--types", "open", "click"],
         ["daily", *both, "--run-date", "2024-03-04"],

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from mailwake import schemas
 from mailwake.plans.contacts import Resolution, resolve_contacts, upsert_profiles
 from mailwake.plans.warehouse import Warehouse
 from mailwake.sources.remote import lookup_in_batches
@@ -23,7 +22,11 @@ NEWCOMER = contact("C2", "", campaign_cd="0", cell_cd="", rundate=at("2023-12-01
 @pytest.mark.parametrize("source", ["table", "service"])
 def test_resolving_adds_full_rows_once_and_never_touches_stored_ones(spark, frames, tmp_path, source):
     known = PROFILES
-    profiles = frames.profiles(*known) if source == "table" else lambda ids: [x for x in known if x["contact_id"] in ids]
+
+    def service(ids: list[str]) -> list[dict]:
+        return [row for row in known if row["contact_id"] in ids]
+
+    profiles = frames.profiles(*known) if source == "table" else service
     warehouse = Warehouse(
         spark,
         tmp_path,

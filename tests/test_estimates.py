@@ -23,7 +23,8 @@ def crowd_folder(spark, tmp_path_factory) -> str:
         "timestamp_seconds(1700000000 + id * 2) AS sent_at",
     )
     rows.write.parquet(f"{folder}/activities.parquet")
-    arrivals = rows.selectExpr("*", "sent_at AS activity_ts", "sent_at + pow(10, 5 * rand(3)) * INTERVAL 1 SECOND AS received_at")
+    lag = "pow(10, 5 * rand(3)) * INTERVAL 1 SECOND"
+    arrivals = rows.selectExpr("*", "sent_at AS activity_ts", f"sent_at + {lag} AS received_at")
     arrivals.write.parquet(f"{folder}/activity_feed.parquet")
     contacts = spark.range(260_000).selectExpr("string(id) AS contact_id", "if(id % 9 = 0, NULL, 'BIG') AS campaign_cd")
     contacts.write.parquet(f"{folder}/contacts.parquet")
@@ -44,14 +45,16 @@ def test_reach_is_within_five_percent(spark, folder):
            WHERE activity_type IN ('send', 'open', 'click') AND sent_at IS NOT NULL
            GROUP BY campaign, activity_type, ROLLUP (event_month)""",
     )
-    for (*key, estimate), (*exact_key, truth) in zip(values(estimates.approx_campaign_reach(spark, folder)), exact, strict=True):
+    rows = values(estimates.approx_campaign_reach(spark, folder))
+    for (*key, estimate), (*exact_key, truth) in zip(rows, exact, strict=True):
         assert key == exact_key
         assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
 def test_stored_summaries_answer_any_set_of_months(spark, sample_folder):
     tables = TableFolder(spark, sample_folder)
-    reach = sketches.reach_in_months(sketches.reach_summaries(tables.activities, tables.contacts), ["2023-10", "2024-01"])
+    summaries = sketches.reach_summaries(tables.activities, tables.contacts)
+    reach = sketches.reach_in_months(summaries, ["2023-10", "2024-01"])
     assert values(reach) == sql_rows(
         sample_folder,
         """SELECT coalesce(campaign_cd, ''), activity_type, count(*), count(DISTINCT contact_id)

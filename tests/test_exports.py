@@ -12,8 +12,22 @@ from mailwake.plans.archives import archive_months
 from mailwake.plans.contacts import Resolution
 from mailwake.plans.daily import run_daily
 from mailwake.plans.warehouse import Warehouse
+from mailwake.queries.extracts import compressed_monthly_extracts
 from mailwake.vocabulary import LOADED_TYPES
-from tests.builders import NOW, at, contact, data_files, event, forward, log_row, profile, raw_event, raw_forward, values
+from tests.builders import (
+    NOW,
+    at,
+    contact,
+    data_files,
+    event,
+    forward,
+    log_row,
+    profile,
+    raw_event,
+    raw_forward,
+    values,
+)
+from tests.comparing import assert_same_rows, run_sql
 
 HEADER = "contact_id|contact_email|campaign_cd|cell_cd|rundate|action_type_desc|action_type_code|action_date"
 
@@ -154,6 +168,16 @@ def test_the_legacy_style_is_one_unescaped_file(stocked):
     assert Path(output.path).read_text() == f"{HEADER}\nC1|a@shop.example||A|B||Open|OP|2023-12-31 01:05:00\n"
 
 
+def test_archives_hold_one_record_per_event_whatever_its_text(spark, awkward_folder):
+    expected = """
+        SELECT first_day::DATE AS event_month, if(count(id) > 0, 'written', 'refused') AS outcome,
+               count(id) AS row_count
+        FROM range(DATE '2023-10-01', DATE '2024-03-01', INTERVAL 1 MONTH) AS months(first_day)
+        LEFT JOIN activities ON date_trunc('month', sent_at) = first_day GROUP BY 1"""
+    listing = compressed_monthly_extracts(spark, awkward_folder)
+    assert_same_rows(listing.drop("archive_bytes"), run_sql(awkward_folder, expected))
+
+
 def test_archives_are_kept_unless_restarted_and_an_empty_month_leaves_nothing(stocked):
     listing = values(archive_months(stocked, "2023-12-15", "2024-03"))
     files = data_files(stocked.exports)

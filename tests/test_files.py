@@ -12,7 +12,7 @@ from mailwake.vocabulary import EVENT_TYPES
 from tests.builders import data_files, values
 from tests.comparing import assert_same_rows
 
-PIECES = ["a", " ", "|", '"', '""', "\\", "\n", "\r", "\r\n", "#", "\t", "é", "冬", "\0", "﻿", ",", "'", "\\N"]
+PIECES = ["a", " ", "|", '"', '""', "\\", "\n", "\r", "\r\n", "#", "\t", "é", "冬", "\0", "\ufeff", ",", "'", "\\N"]
 THREE_TEXTS = schemas.text_record("abc")
 
 
@@ -49,10 +49,12 @@ def test_landed_events_keep_their_microseconds(spark, awkward_folder, tmp_path,
 
 def test_nested_lists_survive_json(spark, awkward_folder, tmp_path):
     tables = TableFolder(spark, awkward_folder)
-    for name, read in (("delivery_feed", landed.read_delivery_feed), ("contact_profiles", landed.read_contact_profiles)):
+    readers = {"delivery_feed": landed.read_delivery_feed, "contact_profiles": landed.read_contact_profiles}
+    for name, read in readers.items():
         rows = getattr(tables, name)
         landed.land(rows, f"{tmp_path}/{name}", "json")
-        assert sorted(map(repr, read(spark, f"{tmp_path}/{name}", "json").collect())) == sorted(map(repr, rows.collect()))
+        read_back = read(spark, f"{tmp_path}/{name}", "json")
+        assert sorted(read_back.collect(), key=repr) == sorted(rows.collect(), key=repr)
 
 
 def test_unknown_types_and_formats_are_refused_before_reading(spark):

@@ -68,7 +68,11 @@ def test_a_load_is_stored_logged_and_skipped_when_run_again(spark, open_warehous
 
 @pytest.mark.parametrize(
     "earlier, state",
-    [({"message": "timed out"}, "failed"), ({"modified_at": NOW}, "running"), ({"window_to": date(2024, 2, 2)}, "range")],
+    [
+        ({"message": "timed out"}, "failed"),
+        ({"modified_at": NOW}, "running"),
+        ({"window_to": date(2024, 2, 2)}, "range_conflict"),
+    ],
 )
 def test_a_doubtful_earlier_load_stops_the_whole_job(open_warehouse, provider, tmp_path, earlier, state):
     warehouse = open_warehouse(log_row(1, "open", "2024-02-01", "2024-02-08", **earlier))
@@ -173,7 +177,8 @@ def test_resuming_continues_closes_or_reports_each_unfinished_load(frames, open_
 def test_a_repair_logs_every_missing_type_and_adds_shared_rows_once(open_warehouse, provider, monkeypatch):
     monkeypatch.setattr(fetching, "LOADS_PER_PASS", 4)
     warehouse = open_warehouse(
-        log_row(1, "open", "2024-01-31", "2024-02-02"), log_row(2, "open", "2024-02-01", "2024-02-09", message="timed out")
+        log_row(1, "open", "2024-01-31", "2024-02-02"),
+        log_row(2, "open", "2024-02-01", "2024-02-09", message="timed out"),
     )
     assert len(loads.load_missing_types(warehouse, provider).finished) == 8
     assert values(warehouse.activities.read(), "id") == [1, 2, 5]

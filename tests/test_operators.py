@@ -81,7 +81,8 @@ def test_only_the_last_page_is_short(spark, frames):
 def test_sliding_sum_reaches_across_blocks(frames, seconds):
     first, last = (timedelta(seconds=offset) for offset in seconds)
     rows = [{"key": key, "time": time, "n": n} for n, (key, time) in enumerate(random_instants(Random(2), 400))]
-    result = sliding_sum(frames.of(record(key=TEXT, time=TIME, n=NUMBER), rows), ["key"], "time", "n", (first, last), "s")
+    instants = frames.of(record(key=TEXT, time=TIME, n=NUMBER), rows)
+    result = sliding_sum(instants, ["key"], "time", "n", (first, last), "s")
     assert values(result, "n", "s") == [
         (row["n"], sum(x["n"] for x in rows if x["key"] == row["key"] and first <= x["time"] - row["time"] <= last))
         for row in rows

@@ -14,7 +14,7 @@ from mailwake.queries.catalogue import CATALOGUE
 from mailwake.session import settings
 from mailwake.sources.tables import TableFolder
 from mailwake.streaming import jobs, running
-from mailwake.streaming.events import find_heavy_clickers
+from mailwake.streaming.events import find_hot_contacts
 from tests.builders import at, profile, raw_event, values, write_rows
 from tests.comparing import assert_same_rows, run_sql
 
@@ -36,7 +36,10 @@ def job_and_reader(name: str, tables: TableFolder, folder: Path) -> tuple[runnin
         "stream_forward_upserts": (partial(jobs.upsert_forwards, warehouse=warehouse), warehouse.deliveries.read),
         "stream_dedupe_events": (partial(jobs.append_distinct_events, path=path), appended),
         "stream_daily_totals": (partial(jobs.append_daily_totals, path=path), appended),
-        "stream_send_click_matches": (partial(jobs.append_send_click_matches, path=path, heavy_clickers=["c0"]), appended),
+        "stream_send_click_matches": (
+            partial(jobs.append_send_click_matches, path=path, hot_contacts={"c0": "click", "c1": "send"}),
+            appended,
+        ),
         "stream_response_feed": (
             partial(jobs.write_response_feed, **stored, path=path),
             partial(jobs.read_response_feed, spark, path),
@@ -45,7 +48,10 @@ def job_and_reader(name: str, tables: TableFolder, folder: Path) -> tuple[runnin
             partial(jobs.update_engagement_totals, path=path),
             partial(jobs.read_engagement_totals, spark, path),
         ),
-        "stream_bounce_alerts": (partial(jobs.update_bounce_alerts, path=path), jobs.bounce_alert_table(spark, path).read),
+        "stream_bounce_alerts": (
+            partial(jobs.update_bounce_alerts, path=path),
+            jobs.bounce_alert_table(spark, path).read,
+        ),
     }[name]
 
 
@@ -87,7 +93,9 @@ def test_stops_and_a_retried_batch_lose_and_double_nothing(spark, awkward_folder
         ("stream_bounce_alerts", "sends", [2] * 6),
     ],
 )
-def test_state_lasts_until_the_last_on_time_instant_and_is_then_forgotten(spark, awkward_folder, tmp_path, name, column, expected):
+def test_state_lasts_until_the_last_on_time_instant_and_is_then_forgotten(
+    spark, awkward_folder, tmp_path, name, column, expected
+):
     first, limit, later = "2024-02-01 23:59:59.999", "2024-02-03 23:59:59.999", "2024-03-01"
     last_moment = {"received_at": at(limit), "bounce_type": "sub_perm"}
     pulls = [
@@ -126,7 +134,8 @@ def test_a_streamed_contact_is_looked_up_only_once(spark, frames, tmp_path):
     assert values(warehouse.contacts.read(), "contact_id", "contact_email") == list(zip(["C1", "C2"], emails))
 
 
-def test_only_contacts_with_many_clicks_per_send_are_salted(frames):
-    kinds = {"public": ["send"] + ["click"] * 100, "busy": ["send", "click"] * 200, "quiet": ["click"]}
-    feed = frames.activity_feed(*(raw_event(0, kind, "2024-02-01", who) for who in kinds for kind in kinds[who]))
-    assert find_heavy_clickers(feed) == ["public"]
+def test_only_one_sided_floods_are_salted(frames):
+    kinds = {"public": ["send"] + ["click"] * 2000, "resent": ["send"] * 2000, "busy": ["send", "click"] * 3000}
+    rows = (raw_event(0, kind, "2024-02-01", who) for who in kinds for kind in kinds[who])
+    feed = frames.activity_feed(*rows, raw_event(0, "click", "2024-02-01", "quiet"))
+    assert find_hot_contacts(feed) == {"public": "click", "resent": "send"}

@@ -17,7 +17,7 @@ from mailwake.scratch import shared_folder, temporary_folder
 from mailwake.sources import versioned
 from mailwake.sources.partitioned import EventTable
 from mailwake.sources.versioned import ConcurrentChange, VersionedTable
-from tests.builders import at, data_files, event, forward, raw_forward, values
+from tests.builders import at, data_files, event, forward, raw_forward, values, write_rows
 
 TEXTS = schemas.text_record(["text"])
 
@@ -52,6 +52,17 @@ def test_appends_are_compacted_now_and_then(spark, frames, tmp_path, monkeypatch
     assert values(table.read()) == list("abcdefgh")
 
 
+def test_compaction_spares_a_first_folder_that_outweighs_the_rest(spark, frames, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
+    table = VersionedTable(spark, tmp_path, TEXTS, spark.range(5000).select(F.md5(F.bin("id")).alias("text")))
+    table.append(lambda _: frames.texts("z"))
+    (first,) = table.current_folders()
+    for _ in range(3):
+        table.append(lambda _: frames.texts("z"))
+    assert len(table.current_folders()) == 2 and first in table.current_folders()
+    assert table.read().count() == 5004
+
+
 def test_a_batch_offered_again_is_not_counted_twice(spark, frames, tmp_path):
     opens = frames.activities(event(1, "open", "2024-01-01"))
     merged = [merge_batch(Warehouse(spark, tmp_path), opens, name) for name in ("monday", "tuesday", "monday")]
@@ -60,7 +71,8 @@ def test_a_batch_offered_again_is_not_counted_twice(spark, frames, tmp_path):
 
 
 def test_a_forward_moves_to_its_new_month_and_other_months_stay_put(spark, frames, tmp_path):
-    stored = frames.deliveries(forward("W1", "2023-11-05", "C1"), forward("W2", "2023-12-05", "C1"), forward("W3", None, "C1"))
+    starts = {"W1": "2023-11-05", "W2": "2023-12-05", "W3": None}
+    stored = frames.deliveries(*(forward(delivery, start, "C1") for delivery, start in starts.items()))
     warehouse = Warehouse(spark, tmp_path, deliveries=stored)
     warehouse.upsert_forwards(frames.delivery_feed())
     november, december, undated = warehouse.deliveries.current_folders()
@@ -98,17 +110,28 @@ def test_reading_a_window_opens_no_other_days_files(spark, frames, tmp_path):
 
 def test_replacing_a_window_empties_days_without_rows_and_spares_the_rest(spark, frames, tmp_path):
     table = EventTable(spark, str(tmp_path))
-    table.put_days(frames.activities(event(0, "send", None), *(event(n, "send", f"2024-01-0{n}") for n in (1, 2, 3, 4))))
+    dated = [event(day, "send", f"2024-01-0{day}") for day in (1, 2, 3, 4)]
+    table.put_days(frames.activities(event(0, "send", None), *dated))
     before = data_files(tmp_path)
     window = DateWindow.of("2024-01-02", "2024-01-04")
     for _ in range(2):
-        table.replace_window(frames.activities(event(20, "open", "2024-01-02"), event(40, "open", "2024-01-04")), window)
+        fresh = frames.activities(event(20, "open", "2024-01-02"), event(40, "open", "2024-01-04"))
+        table.replace_window(fresh, window)
         assert values(table.read(), "id") == [0, 1, 4, 20]
     assert len(before & data_files(tmp_path)) == 3
-    table.replace_window(frames.activities(), window)
+    table.replace_window(table.read().where("id = 99"), window)
     assert values(table.read(), "id") == [0, 1, 4]
 
 
+def test_what_a_killed_write_left_behind_is_not_published_later(spark, frames, tmp_path):
+    row = event(1, "send", "2024-01-01")
+    committed_task = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    write_rows(committed_task / "event_month=2024-01-01/event_date=2024-01-01/part-0", [row], schemas.ACTIVITIES)
+    table = EventTable(spark, str(tmp_path))
+    table.add(frames.activities(row))
+    assert values(table.read(), "id") == [1]
+
+
 def test_attached_history_is_never_replaced(spark, frames, tmp_path):
     with pytest.raises(ValueError):
         EventTable(spark, str(tmp_path), frames.activities()).put_days(frames.activities())

@@ -63,4 +63,4 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]
         for field in schema
         if field.name not in present
     }
-    return rows.withColumns(missing).select(schema.names)
+    return rows.withColumns(missing).selectExpr(*schema.names)

@@ -81,8 +81,8 @@ def pivot_contact_fields(profiles: DataFrame, fields: Mapping[str, str] = CAMPAI
     """Replace ``custom_fields`` by one text column per entry of ``fields``: the last filled value, or ``''``."""
 
     def last_value(field_id: str) -> Column:
-        filled = F.filter("custom_fields", lambda field: (field.field_id == field_id) & (field.field_value != ""))
-        return or_blank(F.try_element_at(filled, F.lit(-1)).field_value)
+        filled = f"filter(custom_fields, entry -> entry.field_id = {field_id!r} AND entry.field_value <> '')"
+        return or_blank(F.expr(f"try_element_at({filled}, -1).field_value"))
 
     return profiles.withColumns({name: last_value(field) for name, field in fields.items()}).drop("custom_fields")
 

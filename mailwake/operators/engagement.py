@@ -77,8 +77,7 @@ def merge_engagement(rollup: DataFrame, activities: DataFrame, keys: Sequence[st
 
 def engagement_summary(activities: DataFrame, contacts: DataFrame) -> DataFrame:
     """The reporting table: address, message name, first times and counts per contact and message."""
-    folds = {Rule.LEAST: F.min, Rule.ADD: F.sum}
-    figures = (folds[rule](name).alias(name) for name, rule in MESSAGE_TOTAL_RULES.items())
+    figures = (rule.fold(name) for name, rule in MESSAGE_TOTAL_RULES.items())
     first_name = F.min_by("message_name", "id").alias("message_name")
     totals = _as_message_totals(activities).groupBy(*MESSAGE_KEY).agg(first_name, *figures)
     return attach_contacts(totals, contacts).select(

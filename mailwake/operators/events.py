@@ -94,7 +94,7 @@ def normalize_activities(feed: DataFrame) -> DataFrame:
         count = F.when(is_type(activity_type), 1).otherwise(0).cast("bigint")
         rows = rows.withColumns({f"{prefix}_count": count, f"{prefix}_at_first": time, f"{prefix}_at_last": time})
     present = set(rows.columns)
-    return rows.select([name for name in schemas.ACTIVITIES.names if name in present])
+    return rows.selectExpr(*(name for name in schemas.ACTIVITIES.names if name in present))
 
 
 def to_activities(feed: DataFrame, messages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -108,9 +108,8 @@ def dedupe_activities(activities: DataFrame) -> DataFrame:
     Real repeats at one instant cannot be told from double loads and merge as well, so no load does this unasked.
     """
     others = [name for name in activities.columns if name not in EVENT_KEY]
-    groups = activities.groupBy(*EVENT_KEY).agg(
-        *(F.min_by(name, "id").alias(name) for name in others), F.count("*").alias("copies")
-    )
+    survivors = (F.min_by(name, "id").alias(name) for name in others)
+    groups = activities.groupBy(*EVENT_KEY).agg(*survivors, F.count("*").alias("copies"))
     return groups.select(*activities.columns, "copies")
 
 
@@ -128,7 +127,7 @@ def _unless(rule: Column, reason: str) -> Column:
 
 
 def _is_bounce() -> Column:
-    return F.col("activity_type").eqNullSafe(BOUNCE)
+    return F.expr(f"activity_type <=> {BOUNCE!r}")
 
 
 def _addressable(profiles: DataFrame) -> DataFrame:

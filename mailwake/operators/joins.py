@@ -15,5 +15,5 @@ def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     equality hashes differently from a grouping, so it gives both sides a shuffle of their own.
     """
     aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return facts.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -13,12 +13,16 @@ STAMP_COLUMNS = ("added_at", "modified_at")
 
 
 class Rule(Enum):
-    """How a column changes when its key is met again. All but ``OVERWRITE`` ignore nulls."""
+    """What becomes of a column when its key is met again, as an aggregate. The last three ignore nulls."""
 
-    OVERWRITE = "overwrite"
-    LEAST = "least"
-    GREATEST = "greatest"
-    ADD = "add"
+    KEEP = "min_by({column}, {arrival})"
+    OVERWRITE = "max_by({column}, {arrival})"
+    LEAST = "min({column})"
+    GREATEST = "max({column})"
+    ADD = "sum({column})"
+
+    def fold(self, column: str, arrival: str = "") -> Column:
+        return F.expr(f"{self.value.format(column=column, arrival=arrival)} AS {column}")
 
 
 def upsert(
@@ -35,22 +39,15 @@ def upsert(
 
     Stored and new rows go through a single aggregation, so there is one shuffle and a hot key is folded before it.
     """
-    rows = target.withColumn("_is_new", F.lit(False)).unionByName(
-        batch.select(*target.columns, *order_by, F.lit(True).alias("_is_new")), allowMissingColumns=True
-    )
-    arrival = F.struct("_is_new", *order_by)
-    folds = {
-        None: lambda name: F.min_by(name, arrival),
-        Rule.OVERWRITE: lambda name: F.max_by(name, arrival),
-        Rule.LEAST: F.min,
-        Rule.GREATEST: F.max,
-        Rule.ADD: F.sum,
-    }
-    values = [name for name in target.columns if name not in keys]
+    columns = target.columns
+    values = [name for name in columns if name not in keys]
     if stray := set(rules) - set(values):
         raise ValueError(f"rules name columns that are keys or not in the table: {sorted(stray)}")
-    folded = rows.groupBy(*keys).agg(*(folds[rules.get(name)](name).alias(name) for name in values))
-    return folded.select(target.columns)
+    new = batch.selectExpr(*columns, f"struct({', '.join(order_by) or 0}) AS _order")
+    rows = target.unionByName(new, allowMissingColumns=True)
+    # A stored row has no order. Inside a struct, that null sorts before every new row instead of being ignored.
+    folds = (rules.get(name, Rule.KEEP).fold(name, arrival="struct(_order)") for name in values)
+    return rows.groupBy(*keys).agg(*folds).selectExpr(*columns)
 
 
 def stamp_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], as_of: datetime) -> DataFrame:

@@ -9,17 +9,21 @@ from mailwake.queries.common import new_warehouse, open_tables
 from mailwake.scratch import scratch_path
 from mailwake.streaming import jobs
 from mailwake.streaming.events import find_hot_contacts
-from mailwake.streaming.running import replay
+from mailwake.streaming.running import Job, replay
 from mailwake.vocabulary import MAIL_KEY
 
 _ON_TIME = "on_time AS (FROM activity_feed WHERE received_at BETWEEN activity_ts AND activity_ts + INTERVAL 48 HOURS)"
 
 
+def _stream(feed: DataFrame, job: Job, order_by: str = "received_at", flush: bool = False) -> None:
+    replay(feed, order_by, job, scratch_path(feed.sparkSession, "stream"), flush=flush)
+
+
 def stream_ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into an empty event table."""
     tables = open_tables(spark, folder)
     warehouse = new_warehouse(spark)
-    replay(tables.activity_feed, "received_at", partial(jobs.ingest_activities, warehouse=warehouse, provider=tables))
+    _stream(tables.activity_feed, partial(jobs.ingest_activities, warehouse=warehouse, provider=tables))
     return warehouse.activities.read_own().select(
         *("id", "contact_id", "message_id", "message_name", "delivery_id"),
         *("activity_type", "sent_at", "event_date", "opened_count", "clicked_count"),
@@ -37,7 +41,7 @@ FROM accepted LEFT JOIN messages USING (message_id) WHERE activity_ts >= '2000-0
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into a table that holds each on-time event once."""
     path = scratch_path(spark, "distinct-events")
-    replay(open_tables(spark, folder).activity_feed, "received_at", partial(jobs.append_distinct_events, path=path))
+    _stream(open_tables(spark, folder).activity_feed, partial(jobs.append_distinct_events, path=path))
     return spark.read.parquet(path)
 
 
@@ -51,7 +55,7 @@ def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into a table of totals for the days that have closed."""
     path = scratch_path(spark, "daily-totals")
     feed = open_tables(spark, folder).activity_feed
-    replay(feed, "received_at", partial(jobs.append_daily_totals, path=path), flush=True)
+    _stream(feed, partial(jobs.append_daily_totals, path=path), flush=True)
     return spark.read.parquet(path)
 
 
@@ -66,7 +70,7 @@ FROM counted WHERE activity_ts::DATE + 3 <= (SELECT max(activity_ts) FROM counte
 def stream_engagement_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into running totals per contact, message and delivery."""
     path = scratch_path(spark, "engagement-totals")
-    replay(open_tables(spark, folder).activity_feed, "received_at", partial(jobs.update_engagement_totals, path=path))
+    _stream(open_tables(spark, folder).activity_feed, partial(jobs.update_engagement_totals, path=path))
     return jobs.read_engagement_totals(spark, path)
 
 
@@ -89,7 +93,7 @@ def stream_response_feed(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark, contacts=tables.contacts)
     path = f"{warehouse.exports}/streamed"
     job = partial(jobs.write_response_feed, warehouse=warehouse, provider=tables, path=path)
-    replay(tables.activity_feed, "received_at", job)
+    _stream(tables.activity_feed, job)
     return jobs.read_response_feed(spark, path)
 
 
@@ -106,7 +110,7 @@ def stream_forward_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw deliveries into the stored forwards."""
     tables = open_tables(spark, folder)
     warehouse = new_warehouse(spark, deliveries=tables.deliveries)
-    replay(tables.delivery_feed, "seq", partial(jobs.upsert_forwards, warehouse=warehouse))
+    _stream(tables.delivery_feed, partial(jobs.upsert_forwards, warehouse=warehouse), order_by="seq")
     return warehouse.deliveries.read()
 
 
@@ -118,7 +122,7 @@ def stream_send_click_matches(spark: SparkSession, folder: str) -> DataFrame:
     feed = open_tables(spark, folder).activity_feed
     path = scratch_path(spark, "send-click-matches")
     job = partial(jobs.append_send_click_matches, path=path, hot_contacts=find_hot_contacts(feed))
-    replay(feed, "received_at", job)
+    _stream(feed, job)
     return spark.read.parquet(path)
 
 
@@ -135,7 +139,7 @@ WHERE s.activity_type = 'send' AND c.activity_type = 'click' AND {sql.HAS_IDS}
 def stream_bounce_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into sliding six-hour bounce figures per message, with an alert from 5% on."""
     path = scratch_path(spark, "bounce-alerts")
-    replay(open_tables(spark, folder).activity_feed, "received_at", partial(jobs.update_bounce_alerts, path=path))
+    _stream(open_tables(spark, folder).activity_feed, partial(jobs.update_bounce_alerts, path=path))
     return jobs.bounce_alert_table(spark, path).read()
 
 

@@ -91,7 +91,12 @@ def _whole_object(column: str, schema: StructType) -> Column:
     """
     pair = F.concat(F.lit("["), column, F.lit(",null]"))
     items = F.from_json(pair, f"array<{schema.simpleString()}>", _STRICT_JSON)
-    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+
+    def first_of_pair(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), parsed[0])
+
+    # Passing the list through a function keeps Spark from parsing the text again for each use.
+    return F.transform(F.array(items), first_of_pair)[0]
 
 
 def _as_column_of(schema: StructType, name: str) -> Column:

@@ -139,7 +139,7 @@ class VersionedTable:
 
     def _rows(self, version: _Version) -> DataFrame:
         if not version.number and self.initial is not None:
-            return self.initial.select(self.schema.names)
+            return self.initial.selectExpr(*self.schema.names)
         return self._scan(version.folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -149,7 +149,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         folder = self.location / name
-        rows = rows.select(self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         if self.split is None:
             rows.write.parquet(folder.path)
             return [name]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,14 +26,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# A replay's checkpoint is private and short-lived, and the next pull is always at hand to move the watermark.
-_REPLAY_SETTINGS = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-# On a mounted file system, Hadoop's default way to rename a file starts several processes each time.
+# On a mounted file system Hadoop keeps a checksum beside every file already, and its default way to rename one starts
+# several processes.
 _MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -64,39 +60,49 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
-def replay(feed: DataFrame, order_by: str, job: Job, pulls: int = 3, flush: bool = False) -> None:
+def replay(feed: DataFrame, order_by: str, job: Job, path: str, pulls: int = 3, flush: bool = False) -> None:
     """Play a stored feed through a job, in pulls of about equal size that follow the column ``order_by``.
 
-    This builds a streaming job's output for the time before it was switched on. Each pull is only shown to the job
-    when the one before is done, so the order does not rest on file times. ``flush`` adds an empty pull, in which a
-    job emits the windows that the last one closed.
+    This builds a streaming job's output for the time before it was switched on. The pulls and the checkpoint are
+    kept under ``path``, so a replay that was stopped continues when it is called again. Each pull is only shown to
+    the job when the one before is done, so the order does not rest on file times. ``flush`` adds an empty pull, in
+    which a job emits the windows that the last one closed.
     """
     spark = feed.sparkSession
-    with temporary_folder(spark, "replay") as folder:
-        waiting, landed = folder / "waiting", folder / "landed"
-        feed.withColumn("pull", _pull_number(feed, order_by, pulls)).write.partitionBy("pull").parquet(waiting.path)
-        if flush or not waiting.names():
-            feed.limit(0).write.parquet((waiting / f"pull={pulls}").path)
-        landed.make_folder()
-        with settings(spark, _replay_settings(waiting)):
-            query = start(spark, job(read_pulls(spark, landed.path, feed.schema)), (folder / "checkpoint").path)
-        try:
-            for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
-                (waiting / name).move_to(landed / name)
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-
-def _pull_number(feed: DataFrame, order_by: str, pulls: int) -> Column:
+    folder = Location(spark, path)
+    waiting, landed = folder / "waiting", folder / "landed"
+    if not waiting.exists():
+        with temporary_folder(spark, "cutting", parent=path) as scratch:
+            _write_pulls(feed, order_by, pulls, flush, scratch / "pulls")
+            (scratch / "pulls").move_to(waiting)
+    landed.make_folder()
+    with settings(spark, _replay_settings(waiting)):
+        query = start(spark, job(read_pulls(spark, landed.path, feed.schema)), (folder / "checkpoint").path)
+    try:
+        query.processAllAvailable()
+        for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
+            (waiting / name).move_to(landed / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def _write_pulls(feed: DataFrame, order_by: str, pulls: int, flush: bool, folder: Location) -> None:
     position = F.col(order_by).cast("bigint")
     shares = [number / pulls for number in range(1, pulls + 1)]
     ends = feed.agg(F.percentile_approx(position, shares, accuracy=100)).first()[0] or []
-    return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    pull = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    feed.withColumn("pull", pull).write.partitionBy("pull").parquet(folder.path)
+    if flush or not ends:
+        feed.limit(0).write.parquet((folder / f"pull={pulls}").path)
 
 
 def _replay_settings(pulls: Location) -> dict[str, str]:
     most = int(pulls.spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = {"spark.sql.shuffle.partitions": str(min(most, pulls.size() // _BYTES_PER_STATE_PARTITION + 2))}
     is_mounted = pulls.file_system.getUri().getScheme() == "file"
-    return _REPLAY_SETTINGS | partitions | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})
+    return {
+        "spark.sql.shuffle.partitions": str(min(most, pulls.size() // _BYTES_PER_STATE_PARTITION + 2)),
+        # The next pull is always at hand to move the watermark.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **(_MOUNTED_FOLDER_SETTINGS if is_mounted else {}),
+    }

@@ -136,7 +136,7 @@ class _Maker(Random):
             text = json.dumps(dict(self.sample(list(record.items()), 11)), ensure_ascii=self.random() < 0.5)
             # These bodies are broken on purpose.
             broken = [text[: self.randrange(len(text))], text + text, f"{text},{text}", f"[{text}]", text + "]"]
-            broken += [text.replace('"', "'"), "null", "7", '"text"', "<html>", "", " ", None]
+            broken += [f"{text},{text}]", text.replace('"', "'"), "null", "7", '"text"', "<html>", "", " ", None]
             return self.choice(broken) if self.random() < 0.25 else self.choice([text, text, f" {text}\n", "{}"])
 
         feeds = ["activity", "delivery", "contact", "Activity"]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from mailwake import schemas
@@ -134,6 +135,23 @@ def test_a_streamed_contact_is_looked_up_only_once(spark, frames, tmp_path):
     assert values(warehouse.contacts.read(), "contact_id", "contact_email") == list(zip(["C1", "C2"], emails))
 
 
+@pytest.mark.parametrize("failing_batch", [1, 3])
+def test_a_stopped_replay_continues_in_order(frames, tmp_path, failing_batch):
+    feed = frames.activity_feed(*(raw_event(seq, "open", "2024-02-01") for seq in reversed(range(40))))
+    batches, failures = [], [failing_batch]
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in failures:
+            raise OSError(f"stopped in batch {failures.pop()}")
+        batches.append(values(batch, "seq"))
+
+    run = partial(running.replay, feed, "seq", lambda rows: rows.writeStream.foreachBatch(note), str(tmp_path), pulls=4)
+    with pytest.raises(StreamingQueryException, match="stopped in batch"):
+        run()
+    run()
+    assert len(batches) == 4 and [seq for batch in batches for seq in batch] == list(range(40))
+
+
 def test_only_one_sided_floods_are_salted(frames):
     kinds = {"public": ["send"] + ["click"] * 2000, "resent": ["send"] * 2000, "busy": ["send", "click"] * 3000}
     rows = (raw_event(0, kind, "2024-02-01", who) for who in kinds for kind in kinds[who])

@@ -1,14 +1,32 @@
 """Every query that SQL can state gives the rows of its statement, on the sample tables and on awkward ones."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from mailwake.queries.catalogue import CATALOGUE
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time in sessions of their own, as a small query leaves most cores idle."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return CATALOGUE[name].run(spark.newSession(), folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in CATALOGUE.items() if query.sql])
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    query = CATALOGUE[name]
-    assert_same_rows(query.run(spark, folder), run_sql(folder, query.sql))
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
+def test_query_agrees_with_its_sql(request, results, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(request.getfixturevalue(tables), CATALOGUE[name].sql))

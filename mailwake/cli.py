@@ -9,7 +9,6 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-from mailwake import schemas
 from mailwake.operators import extracts
 from mailwake.periods import parse_day
 from mailwake.plans import adoption, archives, contacts, exports, loads
@@ -39,7 +38,7 @@ class Run:
 
     @cached_property
     def tables(self) -> TableFolder:
-        return TableFolder(self.spark, self.options.tables)
+        return TableFolder(self.spark, self.options.tables, self.options.format)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -136,12 +135,10 @@ def adopt(run: Run) -> None:
 
 def stream(run: Run) -> None:
     """Run a streaming job over whatever was landed since its last run."""
-    name, warehouse = run.options.job, run.warehouse
-    folder = f"{warehouse.root}/streams/{name}"
-    if name == "forwards":
-        feed = running.read_pulls(run.spark, run.tables.path_of("delivery_feed"), schemas.DELIVERY_FEED)
-    else:
-        feed = running.read_pulls(run.spark, run.tables.path_of("activity_feed"), schemas.ACTIVITY_FEED)
+    name, tables = run.options.job, run.tables
+    folder = f"{run.warehouse.root}/streams/{name}"
+    source = "delivery_feed" if name == "forwards" else "activity_feed"
+    feed = running.read_pulls(run.spark, tables.path_of(source), getattr(tables, source).schema, tables.file_format)
     writer = _STREAMS[name](feed, run, f"{folder}/output")
     running.catch_up(run.spark, writer, f"{folder}/checkpoint")
 
@@ -175,7 +172,8 @@ _STREAMS = {
 }
 
 _DAY = {"type": parse_day, "metavar": "YYYY-MM[-DD]"}
-_TABLES = {"--tables": {"required": True, "help": "folder that holds the input tables as <name>.parquet"}}
+_FOLDER = {"--tables": {"required": True, "help": "folder that holds the input tables as <name>.<format>"}}
+_TABLES = _FOLDER | {"--format": {"choices": ["parquet", "json"], "default": "parquet"}}
 _WAREHOUSE = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables and exports"},
     "--time-zone": {"default": "UTC", "help": "where days begin and how times are printed"},
@@ -210,7 +208,7 @@ _COMMANDS: dict[Callable[[Run], None], dict[str, dict]] = {
     archive: _WAREHOUSE | _FULL_WINDOW | {"--restart": {"action": "store_true", "help": "write finished months again"}},
     adopt: _WAREHOUSE | _TABLES,
     stream: {"job": {"choices": _STREAMS}} | _WAREHOUSE | _TABLES | {"--heavy-clickers": {"nargs": "*", "default": []}},
-    query: {"name": {"choices": CATALOGUE, "metavar": "NAME"}} | _TABLES | {"--output": {"help": "new Parquet folder"}},
+    query: {"name": {"choices": CATALOGUE, "metavar": "NAME"}} | _FOLDER | {"--output": {"help": "new Parquet folder"}},
     queries: {},
 }
 

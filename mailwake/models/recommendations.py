@@ -1,103 +1,121 @@
-"""The messages that a contact has not had yet and would most likely respond to."""
+"""The messages that a contact has not had yet and would most likely respond to.
 
-from collections.abc import Iterator
+A message's score for a contact is its response rate among the recipients who are like that contact, each of them
+weighted by the number of messages that both responded to. Counting only recipients keeps a message from looking good
+merely because it was sent to many.
+
+There are far more contacts than messages, and one message may have gone to nearly everyone. So nothing is ever grouped
+by message: each task adds up message-by-message counts for its own contacts, and later scores its own contacts.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwake.functions.actions import is_type
-from mailwake.operators.events import attach_message_names
 from mailwake.operators.joins import lookup
 from mailwake.operators.ordering import number_rows
+from mailwake.scratch import materialize
 from mailwake.vocabulary import CLICK, OPEN
 
-# The most messages that are sent to the executors at once. A larger catalogue is scored shelf by shelf.
-SHELF_SIZE = 2000
+# No matrix in memory has many more cells than this. Above a thousand messages, they are scored shelf by shelf.
+MAX_CELLS = 1_000_000
 
-# How much a message's appeal to everyone counts beside a contact's own taste.
-APPEAL_WEIGHT = 0.1
+# A rate is drawn towards the more general one as if that had been seen in this many further recipients.
+PRIOR_RECIPIENTS = 20
 
-# A message's response rate is believed as if it had this many further recipients who did not respond.
-_UNPROVEN_RECIPIENTS = 20
+Batches = Iterator[pa.RecordBatch]
+Matrices = Callable[[Batches], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]
 
 
 def next_message_recommendations(
-    activities: DataFrame, messages: DataFrame, places: int = 3, rank: int = 8, shelf_size: int = SHELF_SIZE
+    activities: DataFrame, messages: DataFrame, places: int = 3, max_cells: int = MAX_CELLS
 ) -> DataFrame:
-    """For every contact with events, the best ``places`` among the listed messages it has no event of.
+    """For every contact with events, the best ``places`` among the listed messages of which it has no event.
 
-    Tastes are learned from who opened or clicked what, by alternating least squares for implicit feedback. The
-    ``score`` is the match of contact and message plus a little of the message's general appeal, which alone decides
-    for contacts who never responded. Each task scores its own contacts, so the pairs are never laid out as rows.
+    A contact who never responded is like nobody, and gets the messages with the best rates overall.
     """
-    catalogue = number_rows(messages.select("message_id"), ["message_id"], "item")
-    contacts = _histories(activities, catalogue)
-    ratings = contacts.select("user", F.inline("had"))
-    tastes, traits = _factorize(ratings.where(F.col("strength") > 0), rank)
-
-    appeal = F.count_if(F.col("strength") > 0) / (F.count("*") + _UNPROVEN_RECIPIENTS)
-    no_factors = {"features": F.coalesce("features", F.array_repeat(F.lit(0).cast("float"), rank))}
-    offer = (
-        catalogue.join(ratings.groupBy("item").agg(appeal.alias("appeal")), "item", "left")
-        .join(traits.withColumnRenamed("id", "item"), "item", "left")
-        .withColumns(no_factors)
-        .fillna({"appeal": 0.0})
+    size = messages.count()
+    catalogue = number_rows(messages.select("message_id", "message_name"), ["message_id"], "item")
+    histories = materialize(_histories(activities, catalogue))
+    step = max(1, max_cells // (size + 1))
+    matrices = _as_matrices(size, step)
+    shelves = (slice(first, min(first + step, size)) for first in range(0, max(size, 1), step))
+    candidates = (
+        _best_of_shelf(histories, matrices, shelf, _count_shelf(histories, matrices, size, shelf), places)
+        for shelf in shelves
     )
-    audience = contacts.join(tastes.withColumnRenamed("id", "user"), "user", "left").withColumns(no_factors)
-    shelves = (range(first, first + shelf_size) for first in range(0, max(messages.count(), 1), shelf_size))
-    candidates = reduce(DataFrame.union, (_best_of_shelf(audience, offer, shelf, places) for shelf in shelves))
-
-    best_first = Window.partitionBy("contact_id").orderBy(F.desc("score"), "message_id")
-    best = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
-    return attach_message_names(best, messages).select("contact_id", "place", "message_id", "message_name", "score")
+    best_first = Window.partitionBy("contact_id").orderBy(F.desc("score"), "item")
+    ranked = reduce(DataFrame.union, candidates).withColumn("place", F.row_number().over(best_first))
+    best = lookup(ranked.where(F.col("place") <= places), catalogue, "item")
+    return best.select("contact_id", "place", "message_id", "message_name", "score")
 
 
 def _histories(activities: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each contact with a number and the listed messages it has ``had``, each once, with its strongest response."""
-    strength = F.max(F.when(is_type(CLICK), 2.0).when(is_type(OPEN), 1.0).otherwise(0.0)).alias("strength")
-    had = F.collect_list(F.when(F.isnotnull("item"), F.struct("item", "strength"))).alias("had")
-    per_message = lookup(activities, catalogue, "message_id", "left").groupBy("contact_id", "item").agg(strength)
-    return number_rows(per_message.groupBy("contact_id").agg(had), [], "user")
-
-
-def _factorize(responses: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
-    """The ``features`` by ``id`` of the contacts and of the messages that have a response."""
-    if responses.isEmpty():
-        nothing = responses.selectExpr("user AS id", "CAST(NULL AS ARRAY<FLOAT>) AS features")
-        return nothing, nothing
-    blocks = responses.rdd.getNumPartitions()
-    als = ALS(rank=rank, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=5.0, ratingCol="strength", seed=1)
-    model = als.setNumBlocks(blocks).fit(responses)
-    return model.userFactors, model.itemFactors
-
-
-def _best_of_shelf(audience: DataFrame, offer: DataFrame, shelf: range, places: int) -> DataFrame:
-    items = sorted(offer.where(F.col("item").between(shelf.start, shelf.stop - 1)).collect(), key=lambda row: row.item)
-    message_ids = np.array([row.message_id for row in items], dtype=object)
-    traits = np.array([row.features for row in items])
-    appeal = APPEAL_WEIGHT * np.array([row.appeal for row in items])
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per contact, the listed messages it has ``had`` and those it ``liked``, that is, opened or clicked; each once."""
+    return (
+        lookup(activities, catalogue.select("message_id", "item"), "message_id", "left")
+        .groupBy("contact_id", "item")
+        .agg(F.max(F.when(is_type(OPEN, CLICK), F.col("item"))).alias("liked"))
+        .groupBy("contact_id")
+        .agg(F.collect_list("item").alias("had"), F.collect_list("liked").alias("liked"))
+    )
+
+
+def _as_matrices(size: int, step: int) -> Matrices:
+    """Histories as 0/1 matrices of ``step`` contacts. In a last, extra column everyone has a 1."""
+
+    def indicators(lists: pa.ListArray) -> np.ndarray:
+        matrix = np.zeros((len(lists), size + 1))
+        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()] = 1
+        matrix[:, -1] = 1
+        return matrix
+
+    def matrices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for batch in batches:
-            if batch.empty or not len(message_ids):
-                continue
-            scores = np.stack(batch["features"]) @ traits.T + appeal
-            had = batch["item"].explode().dropna().astype(int)
-            had = had[had.between(shelf.start, shelf.stop - 1)]
-            scores[had.index, had - shelf.start] = -np.inf
+            for first in range(0, len(batch), step):
+                rows = batch.slice(first, step)
+                yield rows, indicators(rows["had"]), indicators(rows["liked"])
+
+    return matrices
+
+
+def _count_shelf(histories: DataFrame, matrices: Matrices, size: int, shelf: slice) -> np.ndarray:
+    """Of those who liked each message, and last of everyone: how many had, and how many liked, each on the shelf."""
+    shape = (2, size + 1, shelf.stop - shelf.start)
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(shape)
+        for _, had, liked in matrices(batches):
+            counts += liked.T @ np.stack([had[:, shelf], liked[:, shelf]])
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "contacts": counts.flat[cells]})
+
+    per_task = histories.select("had", "liked").mapInArrow(count, "cell bigint, contacts double")
+    cells, contacts = per_task.groupBy("cell").sum("contacts").toArrow().columns
+    totals = np.zeros(shape)
+    totals.flat[cells.to_numpy()] = contacts.to_numpy()
+    return totals
+
+
+def _best_of_shelf(
+    histories: DataFrame, matrices: Matrices, shelf: slice, counts: np.ndarray, places: int
+) -> DataFrame:
+    overall_rate = counts[1, -1] / (counts[0, -1] + PRIOR_RECIPIENTS)
+
+    def choose(batches: Batches) -> Batches:
+        for rows, had, liked in matrices(batches):
+            recipients, responders = liked[:, :-1] @ counts[:, :-1]
+            scores = (responders + PRIOR_RECIPIENTS * overall_rate) / (recipients + PRIOR_RECIPIENTS)
+            scores[had[:, shelf] > 0] = -1
             best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            chosen = pd.DataFrame(
-                {
-                    "contact_id": batch["contact_id"].repeat(best.shape[1]).to_numpy(),
-                    "message_id": message_ids[best].ravel(),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-            yield chosen[np.isfinite(chosen["score"])]
-
-    rows = audience.select("contact_id", "features", "had.item")
-    return rows.mapInPandas(choose, "contact_id string, message_id string, score double")
+            contact, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
+            item = best[contact, place]
+            columns = [rows["contact_id"].take(contact), item + shelf.start, scores[contact, item]]
+            yield pa.record_batch(columns, names=["contact_id", "item", "score"])
+
+    return histories.mapInArrow(choose, "contact_id string, item bigint, score double")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mailwake import schemas
 from mailwake.functions.text import has_value
 from mailwake.operators.joins import lookup
+from mailwake.operators.ordering import number_rows
 from mailwake.operators.upsert import stamped_if
 from mailwake.periods import DateWindow
 from mailwake.session import literal_rows
@@ -113,9 +114,9 @@ def ready_windows(log: DataFrame, expected_types: Sequence[str] = LOADED_TYPES)
 
 
 def exportable_windows(log: DataFrame, expected_types: Sequence[str] = LOADED_TYPES) -> DataFrame:
-    """The ready windows as a queue, oldest first. The calendar bounds its length, so one task can number it."""
-    queue_no = F.row_number().over(Window.orderBy(*WINDOW_KEY)).cast("bigint")
-    return ready_windows(log, expected_types).withColumn("queue_no", queue_no)
+    """The ready windows as a queue, oldest first, with ``queue_no`` counting from 1."""
+    queue = number_rows(ready_windows(log, expected_types), WINDOW_KEY, "queue_no")
+    return queue.withColumn("queue_no", F.col("queue_no") + 1)
 
 
 def interrupted_exports(log: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AFTER) -> DataFrame:

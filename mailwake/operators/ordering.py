@@ -17,12 +17,12 @@ SPANS_PER_BLOCK = 4
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position, counted from 0, in the order of ``order_by``, or in any order if that is empty.
+    """Add each row's position, counted from 0, in the order of ``order_by``. No two rows may tie.
 
     A distributed sort numbers the rows within each range. The ranges are written down, so that a retried task
     cannot cut them differently, and only their sizes are collected.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
+    ordered = rows.orderBy(*order_by)
     ranges = materialize(ordered.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     extents = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     rows_before = accumulate((size for _, _, size in extents), initial=0)

@@ -50,15 +50,16 @@ def write_compressed_feed(rows: DataFrame, path: str, min_rows: int = 1) -> None
 def write_unescaped_file(rows: DataFrame, folder: str, name: str) -> None:
     """Write one text file with a header and without quoting, for receivers that can take nothing else.
 
-    The lines are rendered in parallel. Only joining the finished parts is sequential, as one file demands, and the
-    file appears under its name, in place of an earlier one, once it is complete.
+    The lines are rendered in parallel and the finished parts are then joined. The file appears under its name, in
+    place of an earlier one, only when it is complete.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "_staging", parent=folder) as staging:
-        header, parts, whole = staging / "header", staging / "parts", staging / "whole"
-        header.write_text(DELIMITER.join(rows.columns) + "\n")
+        parts = staging / "parts"
+        header, whole = parts / "_header", parts / "_whole"
         to_delimited_lines(rows).write.text(parts.path, compression="none", lineSep="\n")
-        whole.fill_from([header, *(parts / part for part in parts.names())])
+        header.write_text(DELIMITER.join(rows.columns) + "\n")
+        whole.join_parts([header, *(parts / part for part in parts.names())])
         whole.move_to(Location(spark, folder) / name, replace=True)
 
 

@@ -59,17 +59,29 @@ class Location:
     def move_to(self, target: "Location", replace: bool = False) -> None:
         """Rename in one step. This fails if ``target`` exists, unless it is a file and ``replace`` is set."""
         option = self._hadoop("fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE if replace else option.NONE
+        options = self._array("fs.Options$Rename", [option.OVERWRITE if replace else option.NONE])
         context = self._hadoop("fs.FileContext").getFileContext(self.file_system.getUri(), self.file_system.getConf())
         context.rename(self.hadoop_path, target.hadoop_path, options)
 
-    def fill_from(self, files: Sequence["Location"]) -> None:
-        """Create this file from the bytes of others, streamed through one small buffer."""
+    def join_parts(self, files: Sequence["Location"]) -> None:
+        """Create this file out of others in the same folder, which may be used up on the way.
+
+        HDFS links their blocks together and moves no data. Elsewhere the bytes are streamed through one buffer.
+        """
+        if self.file_system.hasPathCapability(self.hadoop_path, "fs.capability.paths.concat"):
+            sources = self._array("fs.Path", [file.hadoop_path for file in files if file.size()])
+            self.write_text("")
+            self.file_system.concat(self.hadoop_path, sources)
+            return
         with closing(self.file_system.create(self.hadoop_path, False)) as output:
             for file in files:
                 with closing(file.file_system.open(file.hadoop_path)) as stream:
                     self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
 
+    def _array(self, class_name: str, items: Sequence[JavaObject]) -> JavaObject:
+        array = self.spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(items))
+        array[:] = items
+        return array
+
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, each read under its declared schema."""
+"""A folder of tables, each read under its declared schema."""
 
 from typing import Protocol
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailwake import schemas
+from mailwake.sources.landed import read_landed
 
 
 class Provider(Protocol):
@@ -27,11 +28,11 @@ class _Table:
     def __get__(self, folder: "TableFolder | None", owner: type) -> "DataFrame | _Table":
         if folder is None:
             return self
-        return folder.spark.read.schema(self.schema).parquet(folder.path_of(self.name))
+        return read_landed(folder.spark, folder.path_of(self.name), self.schema, folder.file_format)
 
 
 class TableFolder:
-    """Each attribute reads the file or folder ``<name>.parquet`` as it is now. Unused tables need not exist."""
+    """Each attribute reads the file or folder ``<name>.<format>`` as it is now. Unused tables need not exist."""
 
     activity_feed = _Table(schemas.ACTIVITY_FEED)
     delivery_feed = _Table(schemas.DELIVERY_FEED)
@@ -44,9 +45,10 @@ class TableFolder:
     legacy_reporting = _Table(schemas.LEGACY_REPORTING)
     load_log = _Table(schemas.LOAD_LOG)
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.file_format = file_format
 
     def path_of(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
+        return f"{self.path}/{table}.{self.file_format}"

@@ -88,15 +88,13 @@ class VersionedTable:
         added = additions(self._rows(latest))
         if added is None:
             return
-        kept = latest.folders
-        if len(kept) >= MAX_APPENDED_FOLDERS:
-            first, *others = ((self.location / folder).size() for folder in kept)
-            kept = kept[:1] if first > sum(others) else []
-        if kept and kept == latest.folders:
-            self._publish(latest, added, kept)
-        else:
-            joined = self._rows(replace(latest, folders=latest.folders[len(kept) :]))
-            self._publish(latest, compact(joined.unionByName(added)), kept)
+        if 0 < len(latest.folders) < MAX_APPENDED_FOLDERS:
+            self._publish(latest, added, kept=latest.folders)
+            return
+        sizes = [(self.location / folder).size() for folder in latest.folders]
+        spared = 1 if sum(sizes[:1]) > sum(sizes[1:]) else 0
+        joined = self._rows(replace(latest, folders=latest.folders[spared:]))
+        self._publish(latest, compact(joined.unionByName(added)), kept=latest.folders[:spared])
 
     def merge(
         self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], moving_keys: Sequence[str] = ()

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from mailwake import schemas
+from mailwake.session import settings
 from mailwake.sources import delimited, landed
 from mailwake.sources.tables import TableFolder
 from mailwake.vocabulary import EVENT_TYPES
@@ -57,6 +58,12 @@ def test_nested_lists_survive_json(spark, awkward_folder, tmp_path):
         assert sorted(read_back.collect(), key=repr) == sorted(rows.collect(), key=repr)
 
 
+def test_a_table_folder_can_hold_json(spark, awkward_folder, tmp_path):
+    messages, folder = TableFolder(spark, awkward_folder).messages, TableFolder(spark, tmp_path, "json")
+    landed.land(messages, folder.path_of("messages"), "json")
+    assert_same_rows(folder.messages, messages)
+
+
 def test_unknown_types_and_formats_are_refused_before_reading(spark):
     with pytest.raises(ValueError, match="view"):
         landed.read_activity_feed(spark, "nowhere", types=["view"])
@@ -95,10 +102,13 @@ def test_a_compressed_feed_needs_its_minimum_of_rows(spark, frames, tmp_path):
     assert values(delimited.read_delimited(spark, str(path), schemas.text_record(["text"]))) == ["a"]
 
 
-def test_the_single_file_joins_all_parts_and_replaces_its_predecessor(frames, tmp_path):
-    delimited.write_unescaped_file(frames.texts("an earlier run"), str(tmp_path), "feed.txt")
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
+def test_the_single_file_joins_all_parts_and_replaces_its_predecessor(spark, frames, tmp_path, file_system):
+    """The raw file system, like HDFS, can join files by itself."""
     rows = [{"a": str(number), "b": None, "c": 'p|"q" '} for number in range(100)]
-    delimited.write_unescaped_file(frames.of(THREE_TEXTS, rows).repartition(4), str(tmp_path), "feed.txt")
+    with settings(spark, {"fs.file.impl": f"org.apache.hadoop.fs.{file_system}", "fs.file.impl.disable.cache": "true"}):
+        delimited.write_unescaped_file(frames.texts("an earlier run"), str(tmp_path), "feed.txt")
+        delimited.write_unescaped_file(frames.of(THREE_TEXTS, rows).repartition(4), str(tmp_path), "feed.txt")
     header, *lines = (tmp_path / "feed.txt").read_text().splitlines(keepends=True)
     assert header == "a|b|c\n"
     assert sorted(lines) == sorted(f'{number}||p|"q" \n' for number in range(100))

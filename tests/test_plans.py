@@ -69,7 +69,7 @@ def test_no_more_shuffles_than_needed(spark, sample_folder, name, shuffles):
         *("campaign_cell_response", "campaign_action_totals", "cell_lift_test", "message_funnel", "forward_follow_up"),
         *("time_to_first_open", "engagement_sessions", "automated_click_bursts", "opt_out_send_pressure"),
         *("orphan_responses", "rolling_active_contacts", "missing_contact_pages", "approx_audience_overlap"),
-        *("load_coverage_gaps", "incomplete_windows", "daily_volume_forecast"),
+        *("load_coverage_gaps", "incomplete_windows", "exportable_windows", "daily_volume_forecast"),
     ],
 )
 def test_reports_need_no_cross_join_no_broadcast_and_no_single_task(spark, sample_folder, name):

@@ -22,6 +22,7 @@ class Rule(Enum):
     ADD = "sum({column})"
 
     def fold(self, column: str, arrival: str = "") -> Column:
+        """The aggregate for a column. ``arrival`` is SQL for the order of the rows, where that matters."""
         return F.expr(f"{self.value.format(column=column, arrival=arrival)} AS {column}")
 
 

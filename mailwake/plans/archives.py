@@ -51,6 +51,7 @@ def archive_months(warehouse: Warehouse, start: Day, end: Day | None = None, res
 
 
 def archive_path(warehouse: Warehouse, month: DateWindow) -> str:
+    """The folder that holds, or would hold, a month's archive."""
     return f"{warehouse.exports}/activities_{month.start:%Y_%m}"
 
 

@@ -13,6 +13,8 @@ from mailwake.sources.tables import Provider
 
 @dataclass(frozen=True)
 class DailyRun:
+    """What each step of a daily run did."""
+
     loads: LoadReport
     contacts: Resolution
     output: Output

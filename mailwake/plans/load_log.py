@@ -51,6 +51,7 @@ class Load:
 
     @property
     def read_from(self) -> date | datetime:
+        """The earliest event time that the load has yet to fetch."""
         return self.position or self.window.start
 
 
@@ -97,6 +98,7 @@ class LoadLog:
         return DateWindow(*row) if row else None
 
     def has_window(self, window: DateWindow) -> bool:
+        """Whether any load was logged with exactly these bounds."""
         return not self.read().where(_is_one_of(audit.WINDOW_KEY, [(window.start, window.end)])).isEmpty()
 
     def start(self, loads: Sequence[Load]) -> list[Load]:
@@ -115,13 +117,16 @@ class LoadLog:
         return started
 
     def finish(self, loads: Sequence[Load]) -> None:
+        """Save the totals and last event times of loads, and mark them finished."""
         if loads:
             self._rewrite(lambda log: self._with_progress(log, loads, finished=True))
 
     def fail(self, loads: Sequence[Load], error: Exception) -> None:
+        """Record an error on loads, which keeps them from being restarted unasked."""
         self._rewrite(lambda log: self._with_progress(log, loads, error=f"{type(error).__name__}: {error}"))
 
     def stamp_export(self, window: DateWindow, phase: str) -> None:
+        """Record on all rows of a window that its export has now ``"started"`` or ``"finished"``."""
         self._rewrite(lambda log: audit.mark_exported(log, [window], phase, self.clock()))
 
     def _of_types(self, types: Sequence[str]) -> DataFrame:

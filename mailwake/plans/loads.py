@@ -89,6 +89,7 @@ def load(
             report.pass_over(logged, state)
         else:
             raise LoadBlocked(f"cannot load {new}: log row {logged.log_id} for {logged.window} is {state}")
+    _close_completed(warehouse, report)
     return _run(warehouse, provider, report, report.span())
 
 
@@ -124,6 +125,7 @@ def resume(warehouse: Warehouse, provider: Provider, types: Sequence[str] = LOAD
             report.chosen.append(logged)
         else:
             report.pass_over(logged, state)
+    _close_completed(warehouse, report)
     return _run(warehouse, provider, report)
 
 
@@ -149,10 +151,14 @@ def _activities_of(provider: Provider, window: DateWindow) -> DataFrame:
     return to_activities(fetched, provider.messages, provider.contact_profiles)
 
 
+def _close_completed(warehouse: Warehouse, report: LoadReport) -> None:
+    """Log as finished the loads that died after their last row."""
+    states = report.passed_over.items()
+    warehouse.load_log.finish([logged for logged, state in states if state == LoadState.STALE_COMPLETE])
+
+
 def _run(
     warehouse: Warehouse, provider: Provider, report: LoadReport, stored_within: DateWindow | None = None
 ) -> LoadReport:
-    at_their_end = [logged for logged, reason in report.passed_over.items() if reason is LoadState.STALE_COMPLETE]
-    warehouse.load_log.finish(at_their_end)
     report.finished = carry_out(warehouse, provider, report.chosen, stored_within)
     return report

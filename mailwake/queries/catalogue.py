@@ -33,6 +33,8 @@ _MODULES = (
 
 @dataclass(frozen=True)
 class Query:
+    """A query function, the first line of its description, and the SQL that restates it, if any."""
+
     run: Callable[[SparkSession, str], DataFrame]
     purpose: str
     sql: str | None

@@ -62,18 +62,22 @@ ADDRESSES = """addresses AS (
 
 
 def within(column: str, start: object, end: object) -> str:
+    """Whether a time lies in a half-open window."""
     return f"{column} >= '{start}' AND {column} < '{end}'"
 
 
 def printed(column: str, hour: str = "%H") -> str:
+    """A time as the exported files print it."""
     return f"coalesce(strftime({column}, '%Y-%m-%d {hour}:%M:%S'), '')"
 
 
 def seconds(earlier: str, later: str) -> str:
+    """The full seconds between two times."""
     return f"(epoch_us({later}) - epoch_us({earlier})) // 1000000"
 
 
 def field(field_id: str) -> str:
+    """The last filled value of a custom field."""
     filled = f"f.field_id = '{field_id}' AND f.field_value <> ''"
     return f"coalesce([f.field_value FOR f IN custom_fields IF {filled}][-1], '')"
 

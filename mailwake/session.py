@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ SQL_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+
 
 def configure(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
     """Apply the settings above. ``time_zone`` decides where days begin and how times are printed."""
@@ -79,7 +82,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's last tasks do not leave the cluster idle.
 
     Every action runs to its end; the first error is then raised.

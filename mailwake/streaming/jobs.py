@@ -139,6 +139,7 @@ def update_bounce_alerts(feed: DataFrame, path: str) -> DataStreamWriter:
 
 
 def bounce_alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored alerts, split by the day on which their window starts."""
     return VersionedTable(spark, path, BOUNCE_ALERTS, split=Split("day", lambda: F.to_date("window_start")))
 
 

@@ -1,9 +1,10 @@
 """Removal effects against a chain that is rebuilt, and solved by iteration, for each message in turn."""
 
 from collections import Counter, defaultdict
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pytest
 
 from mailwake.reports.attribution import MAX_DENSE_STATES, message_path_attribution
@@ -29,15 +30,13 @@ def reading_paths(feed: list[dict]) -> list[list]:
 
 
 def chance_to_win(steps: Counter, without: str | None = None) -> float:
-    leaving = Counter(source for source, _ in steps.elements())
-    walking, won = {BEGIN: 1.0}, 0.0
-    while sum(walking.values()) > 1e-13:
-        arrived = defaultdict(float)
-        for (source, target), count in steps.items():
-            arrived[target] += walking.get(source, 0) * count / leaving[source]
-        won += arrived[WON]
-        walking = {state: chance for state, chance in arrived.items() if state not in (WON, LOST, without)}
-    return won
+    """Walk the chain for 2**30 steps. The removed message, like the two ends, is never left again."""
+    index = {state: number for number, state in enumerate({WON, LOST, *chain.from_iterable(steps)})}
+    moves = np.zeros((len(index), len(index)))
+    for (source, target), count in steps.items():
+        moves[index[source], index[source if source == without else target]] += count
+    moves[index[WON], index[WON]] = moves[index[LOST], index[LOST]] = 1
+    return np.linalg.matrix_power(moves / moves.sum(axis=1, keepdims=True), 2**30)[index[BEGIN], index[WON]]
 
 
 @pytest.mark.parametrize(

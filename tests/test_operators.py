@@ -154,6 +154,16 @@ def test_an_extract_without_both_bounds_takes_every_row(awkward):
     assert_same_rows(filter_touched_between(awkward.deliveries, ["start_ts"], NOW, None), awkward.deliveries)
 
 
+def test_an_export_counts_as_interrupted_once_it_is_overdue(frames):
+    earlier, overdue = NOW - timedelta(days=1), NOW - timedelta(hours=3)
+    stamps = [(overdue, None), (overdue, earlier), (earlier, overdue), (NOW - timedelta(hours=2), None), (None, None)]
+    rows = (
+        log_row(day, "open", f"2024-01-0{day}", "2024-01-09", export_started_at=started, export_finished_at=finished)
+        for day, (started, finished) in enumerate(stamps, 1)
+    )
+    assert [day.day for day in values(audit.interrupted_exports(frames.load_log(*rows), NOW), "window_from")] == [1, 2]
+
+
 def test_every_load_state_and_its_edge(frames):
     two_hours_ago = NOW - timedelta(hours=2)
     cases = [

@@ -151,3 +151,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert len(chosen) == 2 and Path(chosen[-1]).is_dir()

@@ -1,14 +1,26 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where losing an executor cannot harm them."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where losing an executor cannot harm them.
+
+Every scratch table has an owner: the innermost :func:`owned_scratch` block that was open when it was written. Outside
+any block it stays in the shared folder, because a lazy result may still need it.
+"""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate, ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from mailwake.sources.locations import Location
 
+P = ParamSpec("P")
+Operator = Callable[Concatenate[DataFrame, P], DataFrame]
+
+_OWNED_FOLDER: ContextVar[str | None] = ContextVar("owned_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -23,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    return f"{_OWNED_FOLDER.get() or shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -37,6 +49,29 @@ def temporary_folder(spark: SparkSession, label: str, parent: str | None = None)
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def owned_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch tables written during the block when it ends. Write or collect results inside it."""
+    with temporary_folder(spark, "scratch") as folder:
+        token = _OWNED_FOLDER.set(folder.path)
+        try:
+            yield
+        finally:
+            _OWNED_FOLDER.reset(token)
+
+
+def frees_scratch(operator: Operator[P]) -> Operator[P]:
+    """Make an operator store its result and free the larger tables that it wrote on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "result")
+        with owned_scratch(rows.sparkSession):
+            return materialize(operator(rows, *args, **kwargs), path)
+
+    return run
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table and continue from there.
 

@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +31,8 @@ CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
 
+_SHIPPING = Lock()
+
 
 def configure(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
     """Apply the settings above. ``time_zone`` decides where days begin and how times are printed."""
@@ -43,6 +48,19 @@ def build_session(settings: Mapping[str, str] | None = None, time_zone: str = "U
     return configure(builder.getOrCreate(), time_zone)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once per application, so that it need not be installed there."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-source.zip")
+    with _SHIPPING:
+        if package.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with ZipFile(archive, "w") as files:
+                for module in package.rglob("*.py"):
+                    files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+            spark.sparkContext.addPyFile(str(archive))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. A stream started in it keeps them."""
@@ -59,14 +77,18 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def literal(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries, which may hold dates and times, as one constant of the plan."""
+    text = json.dumps(value, default=lambda moment: moment.isoformat())
+    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType) -> DataFrame:
     """A handful of parameter rows as a constant of the plan, so that reading them starts no Python worker.
 
     Columns that a row does not name are null.
     """
-    text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
-    parsed = F.from_json(F.lit(text), f"array<{schema.simpleString()}>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal(list(rows), f"array<{schema.simpleString()}>")))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -91,3 +113,21 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def overlapping(spark: SparkSession, steps: Iterable[Callable[[Callable[[], object]], None]], at_once: int) -> None:
+    """Run steps in order, a few at a time. After one has failed, no further step is begun.
+
+    Each step is given a function that waits for the step before it and raises that one's error.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    waits: list[Callable[[], object]] = [lambda: None]
+    try:
+        for step in steps:
+            if len(waits) > at_once:
+                waits[-at_once]()
+            waits.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step), waits[-1]).result)
+        for wait in waits:
+            wait()
+    finally:
+        pool.shutdown()

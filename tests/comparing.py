@@ -1,14 +1,17 @@
-"""Comparing a DataFrame with what DuckDB makes of the same tables."""
+"""Comparing a DataFrame with what DuckDB makes of the same tables, and watching how Spark computes it."""
 
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from math import isclose
 from pathlib import Path
+from uuid import uuid4
+from zlib import crc32
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mailwake.session import settings
 
@@ -17,6 +20,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        database.create_function("crc32", lambda text: crc32(text.encode()), ["VARCHAR"], "BIGINT")
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
@@ -35,6 +39,35 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows_per_task(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of shuffled rows that each of its tasks has read."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        counts += (tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size()))
+
+
+class ReadCounter:
+    """Stands in for a table, and tells how many times over Spark has read it."""
+
+    def __init__(self, table: DataFrame):
+        self._size = table.count()
+        self._seen = seen = table.sparkSession.sparkContext.accumulator(0)
+        self.rows = table.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), table.schema)
+
+    @property
+    def reads(self) -> float:
+        return self._seen.value / self._size
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows. Only fractions may differ, in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

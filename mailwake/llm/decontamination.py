@@ -118,7 +118,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataF
     """Each item's rare seeds with their ``item_place``. Items count as corpus, so that their templates are frequent."""
     seeds = store(items.select("item", F.posexplode("seeds").alias("item_place", "seed")))
     corpus = texts.select("text").union(items.select("item_words"))
-    seen = map_batches(corpus, partial(_contexts, build_sieve(seeds, "seed"), matching.seed_words), "seed long, context long")
+    contexts = partial(_contexts, build_sieve(seeds, "seed"), matching.seed_words)
+    seen = map_batches(corpus, contexts, "seed long, context long")
     typical = F.median("count").over(Window.partitionBy("item"))
     return (
         lookup(seeds, seen.distinct().groupBy("seed").count(), "seed")
@@ -167,18 +168,23 @@ def _aligned(passages: DataFrame, seeds: DataFrame, items: DataFrame, matching:
     """Align each distinct passage with the items whose seeds it holds, around the places that the seeds point to."""
     found = passages.select("passage", F.inline(F.arrays_zip("seeds", "places"))).toDF("passage", "seed", "place")
     item_start = F.col("place") - F.col("item_place")
-    candidates = (
-        found.distinct().join(seeds, "seed").groupBy("passage", "item").agg(F.min(item_start).alias("low"), F.max(item_start).alias("high"))
-    )
     length = F.col("length")
-    pairs = lookup(candidates.join(passages.select("passage", "words").distinct(), "passage"), items.drop("seeds"), "item")
-    pairs = pairs.withColumn("skipped", F.greatest(F.col("low") - length, F.lit(0)))
     window = F.slice(F.split("words", " "), F.expr("int(skipped + 1)"), F.expr("int(high + 2 * length - skipped)"))
-    spread = pairs.withColumn("words", F.array_join(window, " ")).repartition("passage", "item")
-    scored = with_fields(
-        spread, _align_pairs, "score long, start long, end long, copy string", F.col("item_words"), F.col("words"), matching.required_score(length)
+    candidates = (
+        found.distinct()
+        .join(seeds, "seed")
+        .groupBy("passage", "item")
+        .agg(F.min(item_start).alias("low"), F.max(item_start).alias("high"))
+        .join(passages.select("passage", "words").distinct(), "passage")
+        .transform(lookup, items.drop("seeds"), "item")
+        .withColumn("skipped", F.greatest(F.col("low") - length, F.lit(0)))
+        .withColumn("words", F.array_join(window, " "))
+        .repartition("passage", "item")
     )
-    return store(scored.drop("words", "item_words")).where(F.isnotnull("score")).withColumn("similarity", F.col("score") / (MATCH * length))
+    inputs = F.col("item_words"), F.col("words"), matching.required_score(length)
+    scored = with_fields(candidates, _align_pairs, "score long, start long, end long, copy string", *inputs)
+    copies = store(scored.drop("words", "item_words")).where(F.isnotnull("score"))
+    return copies.withColumn("similarity", F.col("score") / (MATCH * length))
 
 
 def _align_pairs(items: pa.Array, passages: pa.Array, required: pa.Array) -> pa.RecordBatch:

@@ -40,7 +40,8 @@ class Styles:
             style["text-align"] = attributes["align"].lower()
         if self.rules:
             classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for equally_specific in ([tag], classes, [tag + name for name in classes], [f"#{attributes.get('id', '')}"]):
+            by_id = f"#{attributes.get('id', '')}"
+            for equally_specific in ([tag], classes, [tag + name for name in classes], [by_id]):
                 for selector in sorted(self.rules.keys() & equally_specific, key=self.last_seen.get):
                     style |= self.rules[selector]
         return style | _declarations(attributes["style"]) if "style" in attributes else style

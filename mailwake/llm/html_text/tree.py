@@ -63,7 +63,7 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    source = source.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, done = _Builder(), 0
     while markup := _MARKUP.search(source, done):
         builder.add_text(source[done : markup.start()])

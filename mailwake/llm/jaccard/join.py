@@ -7,6 +7,7 @@ with its pivot, and sets that match the same pivot need not meet at all: a huge
 comparison per member. Shingles are compared by their 64-bit hashes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -125,9 +126,9 @@ def _signed(sets: DataFrame, scheme: Scheme) -> DataFrame:
 
     tokens, counts, size = F.col("ordered.token"), F.col("ordered.count"), F.col("size")
     tie_break = F.xxhash64("doc_id") / 2.0**64
-    return with_fields(ordered, sign, "signatures array<long>, n_short long", tokens, counts, size).select(
-        "doc_id", size, ((F.col("total") + tie_break) / size).alias("weight"), tokens.alias("tokens"), "signatures", "n_short"
-    )
+    weight = (F.col("total") + tie_break) / size
+    signed = with_fields(ordered, sign, "signatures array<long>, n_short long", tokens, counts, size)
+    return signed.select("doc_id", size, weight.alias("weight"), tokens.alias("tokens"), "signatures", "n_short")
 
 
 def _families(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,18 +155,18 @@ def _compared_with_pivot(families: DataFrame, sets: DataFrame, scheme: Scheme) -
     )
 
 
-def _verified(sets: DataFrame, meetings: DataFrame, families: DataFrame, verify: partial, block_tokens: int) -> DataFrame:
+def _verified(
+    sets: DataFrame, meetings: DataFrame, families: DataFrame, verify: Callable, block_tokens: int
+) -> DataFrame:
     """Cut the matched and the unmatched part of each family into blocks, and verify the tiles that need it."""
     part = ["pivot", "matched"]
     volumes = families.groupBy(*part).agg(F.sum("size").alias("volume"))
     slot = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("volume") / block_tokens))
-    placed = store(
-        lookup(families, volumes, part).select(
-            "doc_id", F.xxhash64(*part, slot).alias("block"), F.when(F.col("matched"), F.col("pivot")).alias("label"), "volume"
-        )
-    )
+    block, label = F.xxhash64(*part, slot).alias("block"), F.when(F.col("matched"), F.col("pivot")).alias("label")
+    placed = store(lookup(families, volumes, part).select("doc_id", block, label, "volume"))
     tiles = store(_open_tiles(meetings.join(placed, "doc_id")))
-    needed = placed.join(tiles.select(F.explode(F.array("low", "high")).alias("block")).distinct(), "block", "left_semi")
+    in_tiles = tiles.select(F.explode(F.array("low", "high")).alias("block")).distinct()
+    needed = placed.join(in_tiles, "block", "left_semi")
     entry = F.struct("doc_id", "size", F.coalesce("label", "doc_id").alias("label"), "tokens", "signatures", "n_short")
     blocks = store(sets.join(needed, "doc_id").groupBy("block").agg(F.collect_list(entry)))
     loaded = tiles.join(blocks.toDF("low", "left"), "low").join(blocks.toDF("high", "right"), "high")
@@ -178,9 +179,8 @@ def _open_tiles(meetings: DataFrame) -> DataFrame:
 
     Such a pair has a block outside the signature's largest connected family, so only those blocks seek partners.
     """
-    entries = store(
-        meetings.groupBy("signature", "block", "label", "volume").agg(F.bool_or("short").alias("short"), F.count("*").alias("sets"))
-    )
+    by_block = meetings.groupBy("signature", "block", "label", "volume")
+    entries = store(by_block.agg(F.bool_or("short").alias("short"), F.count("*").alias("sets")))
     largest = entries.where(F.isnotnull("label")).groupBy("signature").agg(F.max_by("label", "volume").alias("main"))
     seekers = lookup(entries, largest, "signature", "left").where("label IS NULL OR label <> main")
     return (

@@ -28,7 +28,7 @@ def shared_shingles(documents: DataFrame, width: int, shingle_count: int) -> Dat
     one posting goes to the token's own part, so no token overloads a task.
     """
     parts = parts_for(documents.sparkSession, shingle_count)
-    by_token = Exchange(3, parts, lambda postings: np.where(postings[2] == _FURTHER, hash_columns(postings[1:2]), postings[0]))
+    by_token = Exchange(3, parts, _route_posting)
     by_document = Exchange(2, parts, lambda postings: hash_columns(postings[:1]))
 
     def send_postings(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -48,7 +48,9 @@ def shared_shingles(documents: DataFrame, width: int, shingle_count: int) -> Dat
         starts = run_starts(owners)
         return pa.record_batch({"doc_id": owners[starts], "tokens": as_lists(tokens, np.append(starts, len(tokens)))})
 
-    sent = map_batches(documents.select("doc_id", text_of("text").alias("text")), send_postings, BLOCKS)
+    # A posting's route depends on its batch, so a task that is run again must form the same batches.
+    texts = documents.select("doc_id", text_of("text").alias("text")).sortWithinPartitions("doc_id")
+    sent = map_batches(texts, send_postings, BLOCKS)
     return by_document.receive(by_token.receive(sent, send_shared, BLOCKS), gather, "doc_id long, tokens array<long>")
 
 
@@ -57,7 +59,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - width + 1, 0)
     short = np.flatnonzero((counts == 0) & (words.counts > 0))
-    padded = [words.hashes.take(words.offsets[short] + place, mode="clip") * (place < words.counts[short]) for place in range(width)]
+    padded = [
+        words.hashes.take(words.offsets[short] + place, mode="clip") * (place < words.counts[short])
+        for place in range(width)
+    ]
     tokens = np.insert(words.ngrams(width)[0], offsets_of(counts)[short], hash_columns(padded))
     counts[short] = 1
     offsets = offsets_of(counts)
@@ -74,6 +79,11 @@ def _fingerprints(width: int, texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"n_shingles": np.diff(offsets), "fingerprint": pa.array(map(bytes, sums), pa.binary())})
 
 
+def _route_posting(postings: np.ndarray) -> np.ndarray:
+    tokens, owners, standings = postings
+    return np.where(standings == _FURTHER, hash_columns([owners]), tokens)
+
+
 def _standings(ordered_tokens: np.ndarray) -> np.ndarray:
     starts = run_starts(ordered_tokens)
     standings = np.full(len(ordered_tokens), _FURTHER, np.uint64)

@@ -61,7 +61,8 @@ def redact(documents: DataFrame, classifier: SpanClassifier, threshold: float =
         return "".join((*pieces, text[done:]))
 
     def rewrite(texts: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"text": pa.array([text and without_spans(text) for text in texts.tolist()], pa.string())})
+        redacted = [text and without_spans(text) for text in texts.tolist()]
+        return pa.record_batch({"text": pa.array(redacted, pa.string())})
 
     return with_fields(documents, rewrite, "text string", F.make_valid_utf8("text"))
 

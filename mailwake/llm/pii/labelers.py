@@ -22,7 +22,9 @@ _NAMES = frozenset(
     williams wilson""".split()
 )
 # Kinds of street, and other words that make a run of capitalised words a place, a body or a product.
-_STREETS = frozenset("avenue ave boulevard blvd calle court drive lane place rd road rue square street straße way".split())
+_STREETS = frozenset(
+    "avenue ave boulevard blvd calle court drive lane place rd road rue square street straße way".split()
+)
 _IMPERSONAL = _STREETS | frozenset(
     """airport bank church city college company corporation county foundation hospital inc institute island lake
     licence license ltd museum park press public river saint san school states university""".split()
@@ -39,7 +41,9 @@ _CUES = {
     "address": frozenset("address adresse deliver dirección live lives resides ship wohnt".split()),
     "person": frozenset("contact customer dear name named patient regards signed sincerely".split()),
 }
-_COUNTER_CUES = frozenset("build invoice isbn order part published release released serial sku tracking updated version".split())
+_COUNTER_CUES = frozenset(
+    "build invoice isbn order part published release released serial sku tracking updated version".split()
+)
 
 # Forms that leave little doubt.
 _STRICT_FORMS = {
@@ -109,7 +113,8 @@ def cue_before(candidate: Candidate) -> int:
     """Dates and plain nine-digit numbers are so common that the lack of a cue speaks against them."""
     if not _CUES[candidate.kind].isdisjoint(candidate.words_before + candidate.words[:1]):
         return YES
-    return NO if candidate.kind == "birth_date" or candidate.kind == "national_id" and candidate.value.isdigit() else ABSTAIN
+    is_commonplace = candidate.kind == "birth_date" or (candidate.kind == "national_id" and candidate.value.isdigit())
+    return NO if is_commonplace else ABSTAIN
 
 
 def counter_cue_before(candidate: Candidate) -> int:
@@ -121,7 +126,8 @@ def ordinary_words(candidate: Candidate) -> int:
     if candidate.kind != "person":
         return ABSTAIN
     words = set(candidate.words)
-    return NO if len(words) < len(candidate.words) or 2 * len(words & candidate.document.words) >= len(words) else ABSTAIN
+    repeats, also_in_lower_case = len(words) < len(candidate.words), words & candidate.document.words
+    return NO if repeats or 2 * len(also_in_lower_case) >= len(words) else ABSTAIN
 
 
 LABELERS = (strict_form, checksum, gazetteer, impersonal_gazetteer, cue_before, counter_cue_before, ordinary_words)

@@ -46,6 +46,7 @@ class _Finder(NamedTuple):
 
 _AT, _DIGIT, _CAPITAL, _MASKED_AT = map(re.compile, ("@", "[0-9]", "[A-ZÀ-Þ]", r"[\[({](?:at|AT)[\])}]"))
 _NAME = r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}+(?:-[A-ZÀ-Þ][a-zß-ÿ]{1,20}+)?"
+_REST_OF_TITLE = r"(?:(?<=[MD])r|(?<=M)r?s|(?<=P)rof)\."
 
 # The skip and the look-behind change no match. They keep a long run of letters or digits from taking quadratic time.
 _BASE = (
@@ -56,16 +57,20 @@ _BASE = (
 )
 
 # Each begins with its first character and looks back from there, as that is far quicker to search for than a boundary.
-_LOOSE = (
-    _Finder("email", _MASKED_AT, re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64}+ ?[\[({]at[\])}] ?[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]++)+")),
-    _Finder("ip", _DIGIT, re.compile(r"[0-9](?<![\w.].)[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?!\.?\w)")),
-    _Finder("card", _DIGIT, re.compile(r"[0-9](?<![\w.-].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?!\w)")),
-    _Finder("phone", _DIGIT, re.compile(r"[+(0-9](?<![\w.-].)(?:[0-9]{1,3} \(?)?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ .-][0-9]{3,4}(?!\w)")),
-    _Finder("iban", _DIGIT, re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)")),
-    _Finder("national_id", _DIGIT, re.compile(r"[0-9](?<![\w-].)[0-9]{2}(-?)[0-9]{2}\1[0-9]{4}(?![\w-])")),
-    _Finder("birth_date", _DIGIT, re.compile(r"[0-9](?<![\w./-].)(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?([./])[0-9]{1,2}\1[0-9]{4})(?!\w)")),
-    _Finder("address", _DIGIT, re.compile(rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: {_NAME}){{2,4}}(?!\w)")),
-    _Finder("person", _CAPITAL, re.compile(rf"[A-ZÀ-Þ](?<![\w-].)(?:[a-zß-ÿ]{{1,20}}+|(?:(?<=[MD])r|(?<=M)r?s|(?<=P)rof)\.)(?: (?:[A-Z]\. )?{_NAME}){{1,3}}(?!\w)")),
+_LOOSE_PATTERNS = {
+    "email": r"(?i)[\w.+-](?<![\w.+-].)[\w.+-]{0,63}+ ?[\[({]at[\])}] ?[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]++)+",
+    "ip": r"[0-9](?<![\w.].)[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?!\.?\w)",
+    "card": r"[0-9](?<![\w.-].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?!\w)",
+    "phone": r"[+(0-9](?<![\w.-].)(?:[0-9]{1,3} \(?)?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ .-][0-9]{3,4}(?!\w)",
+    "iban": r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
+    "national_id": r"[0-9](?<![\w-].)[0-9]{2}(-?)[0-9]{2}\1[0-9]{4}(?![\w-])",
+    "birth_date": r"[0-9](?<![\w./-].)(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?([./])[0-9]{1,2}\1[0-9]{4})(?!\w)",
+    "address": rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: {_NAME}){{2,4}}(?!\w)",
+    "person": rf"[A-ZÀ-Þ](?<![\w-].)(?:[a-zß-ÿ]{{1,20}}+|{_REST_OF_TITLE})(?: (?:[A-Z]\. )?{_NAME}){{1,3}}(?!\w)",
+}
+_LOOSE = tuple(
+    _Finder(kind, {"email": _MASKED_AT, "person": _CAPITAL}.get(kind, _DIGIT), re.compile(pattern))
+    for kind, pattern in _LOOSE_PATTERNS.items()
 )
 
 

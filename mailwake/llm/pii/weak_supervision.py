@@ -38,7 +38,8 @@ class SpanClassifier:
         prior = np.concatenate([np.zeros(len(KINDS)), _log_odds(reliabilities), np.zeros(len(TRAITS))])
         soft_labels = _sigmoid(votes[voted] @ _log_odds(reliabilities))
         weights = _fit_logistic(_features(evidence[voted]), soft_labels, counts[voted], prior / 2)
-        return cls({labeler.__name__: value for labeler, value in zip(LABELERS, reliabilities.tolist())}, tuple(weights.tolist()))
+        names = (labeler.__name__ for labeler in LABELERS)
+        return cls(dict(zip(names, reliabilities.tolist())), tuple(weights.tolist()))
 
     def probabilities(self, evidence: np.ndarray) -> np.ndarray:
         return _sigmoid(_features(evidence) @ np.array(self.weights))
@@ -55,7 +56,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_STEPS):
         is_true = _sigmoid(votes @ _log_odds(reliabilities))[:, None]
         right = counts @ ((votes > 0) * is_true + (votes < 0) * (1 - is_true)) + _PRIOR_RELIABILITY * _PRIOR_VOTES
-        previous, reliabilities = reliabilities, np.clip(right / (counts @ (votes != 0) + _PRIOR_VOTES), *_RELIABILITY_RANGE)
+        cast = counts @ (votes != 0) + _PRIOR_VOTES
+        previous, reliabilities = reliabilities, np.clip(right / cast, *_RELIABILITY_RANGE)
         if np.abs(reliabilities - previous).max() < _TOLERANCE:
             break
     return reliabilities

@@ -41,6 +41,11 @@ class Rule:
     signal: str
     nominal_limit: float
 
+    @property
+    def outcome(self) -> Column:
+        severity = F.coalesce(F.expr(self.signal) / self.nominal_limit, F.lit(0.0))
+        return F.struct(severity.alias("severity"), F.lit(self.name).alias("name"))
+
 
 RULES = (
     Rule("symbols_per_word", "try_divide(n_symbols, n_words)", 0.1),
@@ -76,9 +81,7 @@ class Policy:
     @property
     def worst_rule(self) -> Column:
         """The rule that a document comes closest to breaking, and the ``severity``: its signal in nominal limits."""
-        severities = (F.coalesce(F.expr(rule.signal) / rule.nominal_limit, F.lit(0.0)) for rule in self.rules)
-        names = (F.lit(rule.name) for rule in self.rules)
-        return F.array_max(F.array(*(F.struct(s.alias("severity"), n.alias("name")) for s, n in zip(severities, names))))
+        return F.array_max(F.array(*(rule.outcome for rule in self.rules)))
 
 
 def judge(documents: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -232,7 +235,9 @@ def _words_in_repeats(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeats: Column) -> Column:
-        new = F.transform(repeats, lambda start, place: F.least(start - F.get(repeats, place - 1), F.lit(REPEAT_WINDOW)))
+        new = F.transform(
+            repeats, lambda start, place: F.least(start - F.get(repeats, place - 1), F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window_at(start)))

@@ -1,4 +1,4 @@
-"""The text operators applied to a folder of tables, and DuckDB SQL for the parts of their results that SQL can state."""
+"""The text operators applied to a folder of tables, and DuckDB SQL for what it can state of their results."""
 
 from collections.abc import Sequence
 
@@ -92,7 +92,8 @@ sets AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM sets a JOIN sets b USING (s)
     GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
-reached(doc_id, one) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one))
 SELECT doc_id, size AS n_shingles, min(one) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL"""
 
 
@@ -147,6 +148,6 @@ def _span_report(found: DataFrame, spans: str, base: Column, base_kinds: Sequenc
     def count_of(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", spans, base.alias("base")).select(
-        "doc_id", *map(count_of, base_kinds), F.sha2(listed("base"), 256).alias("base_sha256"), listed(spans).alias("spans")
-    )
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    with_base = found.select("doc_id", spans, base.alias("base"))
+    return with_base.select("doc_id", *map(count_of, base_kinds), digest, listed(spans).alias("spans"))

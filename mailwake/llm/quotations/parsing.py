@@ -14,8 +14,12 @@ _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "passage": pa.int64(), "wei
 _QUOTE_MARKS = re.compile(r"(?:[ \t]{0,3}>)++ ?")
 # How mail programs in English, French, German and Spanish introduce a quotation, or an unmarked copy and its headers.
 _ATTRIBUTION = re.compile(r"(?=.{0,300}$).*\b(?:wrote|writes|a écrit|schrieb\b.*|escribió) ?:\s*")
-_SEPARATOR = re.compile(r"-{2,}+ ?(?:Original Message|Message d'origine|Ursprüngliche Nachricht|Mensaje original) ?-++\s*", re.I)
-_COPIED_HEADER = re.compile(r"(?:From|Sent|Date|To|Cc|Subject|De|Envoyé|À|Objet|Von|Gesendet|An|Betreff|Enviado|Para|Asunto) ?:")
+_SEPARATOR = re.compile(
+    r"-{2,}+ ?(?:Original Message|Message d'origine|Ursprüngliche Nachricht|Mensaje original) ?-++\s*", re.I
+)
+_COPIED_HEADER = re.compile(
+    r"(?:From|Sent|Date|To|Cc|Subject|De|Envoyé|À|Objet|Von|Gesendet|An|Betreff|Enviado|Para|Asunto) ?:"
+)
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]|\n\s*\n")
 _WORD = re.compile(r"\w+")
 

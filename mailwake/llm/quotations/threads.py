@@ -30,7 +30,8 @@ def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     A tie goes to the later message. Messages are ordered by time and then id, with nulls first. A null or empty text
     is a conversation of its own. Repeated rows count once, and other columns are not read.
     """
-    parsed = with_fields(messages.select("message_id", "sent_at", "author", "text"), parse_messages, PARSED, text_of("text"))
+    messages = messages.select("message_id", "sent_at", "author", "text")
+    parsed = with_fields(messages, parse_messages, PARSED, text_of("text"))
     identity = F.md5(F.to_json(F.struct("message_id", "sent_at", "author", "text", F.xxhash64("passages", "sent_at"))))
     parsed = store(parsed.withColumn("identity", F.unhex(identity)))
     order = ["sent_at", "message_id", "identity"]
@@ -79,8 +80,10 @@ def _parents(passages: DataFrame, block_size: int, min_share: float) -> DataFram
     rows = passages.withColumns({"block": F.floor(F.col("rank") / block_size), "writer": F.when(is_own, F.col("rank"))})
     within = Window.partitionBy("passage", "block").orderBy("rank").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = rows.groupBy("passage", "block").agg(F.max("writer").alias("writer"), F.bool_or(~is_own).alias("quoted"))
-    carried = summaries.select("passage", "block", "quoted", F.max("writer").over(before).alias("carried")).where("quoted")
+    summaries = rows.groupBy("passage", "block").agg(
+        F.max("writer").alias("writer"), F.bool_or(~is_own).alias("quoted")
+    )
+    carried = summaries.withColumn("carried", F.max("writer").over(before)).where("quoted").drop("writer")
     votes = (
         rows.withColumn("nearby", F.max("writer").over(within))
         .where(~is_own)
@@ -97,7 +100,7 @@ def _roots(parents: DataFrame) -> DataFrame:
     paths = parents.select("rank", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
     while True:
         joined = lookup(paths, paths.toDF("root", "further", "more"), "root", "left")
-        longer = joined.withColumns({"root": F.coalesce("further", "root"), "depth": F.expr("depth + coalesce(more, 0)")})
+        longer = joined.selectExpr("rank", "nvl(further, root) AS root", "depth + nvl(more, 0) AS depth", "further")
         longer, seen = store_measured(longer, moved=F.count("further"))
         paths = longer.select(*paths.columns)
         if not seen["moved"]:

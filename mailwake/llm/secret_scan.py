@@ -40,7 +40,9 @@ BASE_RULES = (
 # The published shapes of some widely used keys and tokens.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{11,31}-----)?"),
+    SecretRule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{11,31}-----)?"
+    ),
     SecretRule("github_token", r"gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -120,4 +122,7 @@ def _running_totals(numbers: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - distance), F.lit(0)))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, add_earlier))
+    def summed(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, add_earlier)
+
+    return let(numbers, summed)

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwake.llm.support.arrays import run_starts
-from mailwake.llm.support.tasks import ship_library
+from mailwake.session import ship_library
 
 BLOCKS = "part long, block binary"
 RECORDS_PER_PART = 800_000
@@ -35,7 +36,8 @@ class Exchange:
     """Brings each record to the part that the hash ``route(records)`` lies in.
 
     A task writes to at most ``fan_out`` destinations, so blocks stay large however many parts there are. Records
-    reach their part in as many hops as the number of parts has digits in that base.
+    reach their part in as many hops as the number of parts has digits in that base. A record's way depends only on
+    itself and on the partition that sends it, so a task that is run again sends it the same way.
     """
 
     fields: int
@@ -45,7 +47,7 @@ class Exchange:
 
     def send(self, records: np.ndarray) -> pa.RecordBatch:
         """Inside a task, turn records into rows of the schema ``BLOCKS``."""
-        return self._hop(records, self._spans()[0], spread=int(records.sum()))
+        return self._hop(records, self._spans()[0], spread=TaskContext.get().partitionId())
 
     def receive(
         self, blocks: DataFrame, reduce: Callable[[int, np.ndarray], pa.RecordBatch], schema: str

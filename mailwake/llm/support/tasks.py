@@ -3,34 +3,16 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from threading import Lock
 from urllib.parse import urlsplit
 from uuid import uuid4
-from zipfile import ZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import mailwake
-
-_SHIPPING = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that it need not be installed there."""
-    package = Path(mailwake.__file__).parent
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-source.zip")
-    with _SHIPPING:
-        if package.is_dir() and not archive.exists():
-            archive.parent.mkdir(exist_ok=True)
-            with ZipFile(archive, "w") as files:
-                for module in package.rglob("*.py"):
-                    files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            spark.sparkContext.addPyFile(str(archive))
+from mailwake.session import ship_library
 
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

@@ -47,9 +47,9 @@ def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Store the postings of every ``text`` as ``trigram``, ``block`` and ``members``, sorted for filtered reads."""
     stretches = F.regexp_extract_all(F.lower(text_of("text")), F.lit(_STRETCH), 1)
     trigrams = F.array_distinct(F.regexp_extract_all("stretch", F.lit(_TRIGRAM), 1))
-    doc_id = F.col("doc_id")
+    place = block_of(F.col("doc_id")).alias("block"), bit_of(F.col("doc_id")).alias("bit")
     postings = (
-        documents.select(block_of(doc_id).alias("block"), bit_of(doc_id).alias("bit"), F.explode(stretches).alias("stretch"))
+        documents.select(*place, F.explode(stretches).alias("stretch"))
         .select("block", "bit", F.explode(trigrams).alias("trigram"))
         .groupBy("trigram", "block")
         .agg(F.bit_or("bit").alias("members"))

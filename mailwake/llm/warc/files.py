@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mailwake.llm.support.tasks import open_file, publish_file, ship_library
+from mailwake.llm.support.tasks import open_file, publish_file
+from mailwake.session import ship_library
 from mailwake.sources.locations import Location
 
 # The columns that hold one header each, and that header's name.

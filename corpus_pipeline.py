@@ -19,7 +19,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group of similar texts. Wordless texts and null ids are in no group."""
+    """Keep the smallest id of each group of similar texts, once. Wordless texts and null ids are in no group."""
     configure_for_text(spark)
     return jaccard.keep_one_per_class(docs)
 

@@ -225,8 +225,8 @@ def _words_in_repeats(words: Column) -> Column:
     """How many words lie in a window that occurs more than once. Hashes rule most texts out before any sorting."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
 
-    def window_at(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def spelled(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -240,12 +240,19 @@ def _words_in_repeats(words: Column) -> Column:
         )
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window_at(start)))
-    spelled = F.transform(
-        starts, lambda start: F.struct(F.array_join(window_at(start), " ").alias("window"), start.alias("start"))
-    )
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(let(let(F.sort_array(spelled), repeated_starts), covered))
+        .when(F.size(F.array_distinct(_window_hashes(words, REPEAT_WINDOW))) == F.size(words), 0)
+        .otherwise(let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered))
     )
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the up to ``width`` words from each word on, made of the hashes of two windows half as wide."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def joined(halves: Column) -> Column:
+        return F.transform(halves, lambda first, place: F.xxhash64(first, F.get(halves, place + width // 2)))
+
+    return let(_window_hashes(words, width - width // 2), joined)

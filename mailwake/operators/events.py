@@ -55,6 +55,11 @@ def keep_addressable_bounces(feed: DataFrame, profiles: DataFrame) -> DataFrame:
     return feed.where(~_is_bounce()).unionByName(bounces)
 
 
+def profiles_of_bounces(feed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The only profiles that accepting a feed needs. For a small batch, this spares shuffling all the others."""
+    return lookup(profiles, feed.where(_is_bounce()).select("contact_id").distinct(), "contact_id", "left_semi")
+
+
 def accept_events(feed: DataFrame, profiles: DataFrame, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """The raw events worth storing: tracked types with all three ids, and of bounces the hard, addressable ones."""
     complete = filter_activity_types(feed, types).where(has_mail_key())

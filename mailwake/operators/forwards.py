@@ -14,6 +14,7 @@ from mailwake.session import no_rows
 from mailwake.vocabulary import FORWARD, SUBSCRIBER
 
 FORWARD_KEY = ("delivery_id", "contact_id")
+FORWARD_RULES = {"start_ts": Rule.OVERWRITE}
 
 
 def filter_forwards(
@@ -44,7 +45,7 @@ def upsert_deliveries(deliveries: DataFrame, recipients: DataFrame, first_recipi
     ``first_recipient_only`` keys the table by delivery alone, which leaves room for a single recipient.
     """
     keys = ["delivery_id"] if first_recipient_only else FORWARD_KEY
-    return upsert(deliveries, recipients, keys, {"start_ts": Rule.OVERWRITE}, order_by=["seq", "recipient_no"])
+    return upsert(deliveries, recipients, keys, FORWARD_RULES, order_by=["seq", "recipient_no"])
 
 
 def to_deliveries(feed: DataFrame, window: DateWindow | None = None, first_recipient_only: bool = False) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The many-to-one join that every job uses to put a contact, a message or a mail beside its events."""
+"""The many-to-one join that puts a contact, a message or a mail beside its events, and a filter that spares joins."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most 2 ** 21 rows of two numbers each.
+_FILTER_WORD_BITS = 21
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row per key. Null keys equal each other.
@@ -17,3 +20,29 @@ def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     aliases = {key: f"_lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return facts.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+class KeyFilter:
+    """A Bloom filter of the keys of some rows, which splits a much larger table in two without shuffling it.
+
+    It is a table of 64-bit ``words`` whose size has a fixed bound, so it can always be broadcast. With ten million
+    keys it wrongly passes about one row in a hundred; with more it passes more, and stays correct.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        key = f"xxhash64({', '.join(keys)})"
+        self._place = F.expr(f"shiftrightunsigned({key}, {64 - _FILTER_WORD_BITS})")
+        self._mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12)))
+        self.words = rows.groupBy(self._place.alias("_place")).agg(F.bit_or(self._mask).alias("_word"))
+
+    def maybe_in(self, table: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others."""
+        return self._probe(table, "left_semi")
+
+    def not_in(self, table: DataFrame) -> DataFrame:
+        """The rest of the table."""
+        return self._probe(table, "left_anti")
+
+    def _probe(self, table: DataFrame, how: str) -> DataFrame:
+        passes = (self._place == F.col("_place")) & (F.col("_word").bitwiseAND(self._mask) == self._mask)
+        return table.join(F.broadcast(self.words), passes, how)

@@ -1,15 +1,22 @@
 """Jobs that change the stored contacts."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailwake.operators.contacts import look_up_contacts, missing_contact_ids, new_contacts, upsert_contacts
+from mailwake.operators.contacts import (
+    LOOKED_UP_COLUMNS,
+    look_up_contacts,
+    missing_contact_ids,
+    new_contacts,
+    upsert_contacts,
+)
 from mailwake.periods import DateWindow
 from mailwake.plans.warehouse import Warehouse
-from mailwake.scratch import materialize_measured, temporary_folder
+from mailwake.scratch import materialize, materialize_measured, owned_scratch
 from mailwake.sources.remote import Fetch, lookup_in_batches
 
 logger = logging.getLogger(__name__)
@@ -39,14 +46,13 @@ def store_contacts_of(warehouse: Warehouse, profiles: DataFrame | Fetch, *fact_t
     def look_up_missing(stored: DataFrame) -> DataFrame | None:
         nonlocal resolution
         missing = missing_contact_ids(stored, *fact_tables)
-        wanted, backlog = materialize_measured(missing, f"{scratch.path}/wanted", fact_rows=F.sum("fact_rows"))
+        wanted, backlog = materialize_measured(missing, fact_rows=F.sum("fact_rows"))
         logger.info("%d fact rows lack a contact", backlog["fact_rows"] or 0)
         if not backlog["fact_rows"]:
             return None
         known = profiles if isinstance(profiles, DataFrame) else lookup_in_batches(wanted, profiles).where("found")
         answers, outcome = materialize_measured(
             look_up_contacts(wanted, known, warehouse.campaign_fields),
-            f"{scratch.path}/answers",
             found=F.count_if("found"),
             not_found=F.count_if(~F.col("found")),
         )
@@ -54,11 +60,32 @@ def store_contacts_of(warehouse: Warehouse, profiles: DataFrame | Fetch, *fact_t
         logger.info("%d contacts found, %d not found", resolution.found, resolution.not_found)
         return new_contacts(answers, warehouse.clock())
 
-    with temporary_folder(warehouse.spark, "contact-lookup") as scratch:
+    with owned_scratch(warehouse.spark):
         warehouse.contacts.append(look_up_missing)
     return resolution
 
 
+def contacts_of_batch(
+    warehouse: Warehouse, profiles: DataFrame, facts: DataFrame, narrow: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the new contacts of a small batch of facts, and return the looked-up columns of all its contacts.
+
+    ``narrow`` keeps at least the batch's rows of a table. The stored contacts are scanned once, through it.
+    """
+    columns = ["contact_id", *LOOKED_UP_COLUMNS]
+    parts = []
+
+    def look_up_missing(stored: DataFrame) -> DataFrame | None:
+        known = materialize(narrow(stored).where(F.isnotnull("contact_email")).select(columns))
+        answers = look_up_contacts(missing_contact_ids(known, facts), profiles, warehouse.campaign_fields)
+        answers, found = materialize_measured(answers, contacts=F.count("*"))
+        parts[:] = known, answers.select(columns)
+        return new_contacts(answers, warehouse.clock()) if found["contacts"] else None
+
+    warehouse.contacts.append(look_up_missing)
+    return DataFrame.union(*parts)
+
+
 def upsert_profiles(warehouse: Warehouse, profiles: DataFrame) -> None:
     """Apply a full pull of profiles: addresses are refreshed, new contacts added, campaign values left as stored."""
     now = warehouse.clock()

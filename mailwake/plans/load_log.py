@@ -2,36 +2,71 @@
 
 Jobs plan their work from log rows held in Python. There is at most one such row per type and window, so their number
 follows the calendar and not the volume of events.
+
+Besides the public columns, a stored row has the run that owns it, the saves made so far, and whether it is a top-up
+of days that were loaded before.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass, replace
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, astuple, dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
-from threading import Lock
+from threading import Event, Lock
+from uuid import uuid4
 
+from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from mailwake import schemas
 from mailwake.operators import audit
 from mailwake.operators.audit import LoadState
-from mailwake.operators.upsert import Rule, upsert
+from mailwake.operators.upsert import stamped_if
 from mailwake.periods import DateWindow
-from mailwake.session import literal_rows
-from mailwake.sources.versioned import VersionedTable
+from mailwake.schemas import DAY, FLAG, NUMBER, TEXT, TIME
+from mailwake.session import literal, literal_rows
+from mailwake.sources.versioned import ConcurrentChange, VersionedTable
 from mailwake.vocabulary import FORWARD
 
+logger = logging.getLogger(__name__)
+
 ACTIVITY_FEED = "activity"
 DELIVERY_FEED = "delivery"
 
-_PROGRESS = dict.fromkeys(("last_event_at", "total", "message", "modified_at", "finished_at"), Rule.OVERWRITE)
+_SAVE = schemas.record(loaded_from=TIME, loaded_to=DAY, total=NUMBER, last_event_at=TIME, stored_rows=NUMBER)
+STORED_LOG = schemas.extended(schemas.LOAD_LOG, owner=TEXT, saves=ArrayType(_SAVE), is_topup=FLAG)
+
+_PROGRESS = ("last_event_at", "total", "message", "modified_at", "finished_at", "owner", "saves")
+
+# A live load touches its rows this many times within the span after which it would be taken for dead.
+_BEATS = 8
+
+# Jobs on other windows write the log too. A change that loses the race to one of them is made again.
+_ATTEMPTS = 5
 
 
 class LoadBlocked(Exception):
     """The log shows a load that a person should look at, or wait for, before this one may run."""
 
 
+class LoadLost(LoadBlocked):
+    """Another run has taken this load over. This one publishes and logs nothing more."""
+
+
+@dataclass(frozen=True)
+class Save:
+    """A step that was stored, and the load's running figures after it."""
+
+    loaded_from: date | datetime
+    loaded_to: date
+    total: int
+    last_event_at: datetime | None
+    stored_rows: int
+
+
 @dataclass(frozen=True)
 class Load:
     """One type and window, and how far its load has come: ``total`` rows fetched, up to the time ``position``."""
@@ -41,6 +76,9 @@ class Load:
     log_id: int | None = None
     position: datetime | None = None
     total: int = 0
+    saves: tuple[Save, ...] = ()
+    owner: str | None = None
+    is_topup: bool = False
 
     def __str__(self) -> str:
         return f"{self.event_type} {self.window}"
@@ -52,20 +90,40 @@ class Load:
     @property
     def read_from(self) -> date | datetime:
         """The earliest event time that the load has yet to fetch."""
-        return self.position or self.window.start
+        return self.saves[-1].loaded_to if self.saves else self.position or self.window.start
+
+    @property
+    def first_read_from(self) -> date | datetime:
+        return self.saves[0].loaded_from if self.saves else self.read_from
+
+    @property
+    def is_through(self) -> bool:
+        return self.read_from == self.window.end
 
 
 class LoadLog:
-    """Reads and updates the log. ``stale_after`` must be longer than any load takes, or live ones seem dead."""
+    """Reads and updates the log. A load whose row is untouched for longer than ``stale_after`` may be taken over."""
 
     def __init__(self, table: VersionedTable, clock: Callable[[], datetime], stale_after: timedelta):
         self.table = table
         self.clock = clock
         self.stale_after = stale_after
         self._writing = Lock()
+        # By run: the version of the log that it published last, and when it last touched all its rows.
+        self._published: dict[str, int] = {}
+        self._renewed: dict[str, datetime] = {}
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The loads, without the top-ups."""
+        return self._loads().select(*schemas.LOAD_LOG.names)
+
+    def read_topups(self) -> DataFrame:
+        """The passes that added late arrivals to days that were loaded before."""
+        return self.table.read().where("is_topup").select(*schemas.LOAD_LOG.names)
+
+    def read_saves(self) -> DataFrame:
+        """Every save of every load, with the load's ``id`` and ``event_type``."""
+        return self._loads().select("id", "event_type", F.inline("saves"))
 
     def next_starts(self, types: Sequence[str]) -> dict[str, date]:
         """For each type that has one, the end of its last exported load."""
@@ -77,15 +135,13 @@ class LoadLog:
         ends = {load.event_type: load.window.end for load in loads}
         wanted_end = F.create_map(*(F.lit(part) for pair in ends.items() for part in pair))[F.col("event_type")]
         same_start = _is_one_of(audit.LOAD_KEY, [(load.event_type, load.window.start) for load in loads])
-        governing = audit.governing_loads(self.read().where(same_start))
-        rows = governing.withColumn("state", self._state(wanted_end)).collect()
-        return {row.event_type: _logged_load(row) for row in rows}
+        governing = audit.governing_loads(self._loads().where(same_start))
+        return {load.event_type: (load, state) for load, state in _logged(governing, self._state(wanted_end))}
 
     def unfinished(self, types: Sequence[str]) -> list[tuple[Load, LoadState]]:
         """The governing loads of these types that did not complete, oldest first."""
-        states = audit.governing_loads(self._of_types(types)).withColumn("state", self._state(F.col("window_to")))
-        rows = states.where(F.col("state") != LoadState.COMPLETED.value).collect()
-        return [_logged_load(row) for row in sorted(rows, key=lambda row: row.id)]
+        state = self._state(F.col("window_to"))
+        return _logged(audit.governing_loads(self._of_types(types)).where(state != LoadState.COMPLETED.value), state)
 
     def never_attempted(self, feed: str, types: Sequence[str]) -> list[Load]:
         """A load for each of these types that a logged window of the feed lacks, oldest first."""
@@ -102,78 +158,178 @@ class LoadLog:
         return not self.read().where(_is_one_of(audit.WINDOW_KEY, [(window.start, window.end)])).isEmpty()
 
     def start(self, loads: Sequence[Load]) -> list[Load]:
-        """Mark loads as running, and return them with their log ids. Fails if another job has just taken one."""
-        started = []
+        """Take loads for a new run, and return them with their log ids. Fails if another job has just taken one."""
+        owner, started = uuid4().hex, []
 
         def claim(log: DataFrame) -> DataFrame:
             last_id, taken = log.agg(F.max("id"), F.count_if(self._taken(loads))).first()
             if taken:
                 raise LoadBlocked("another job has started one of these loads in the meantime")
             new_ids = count((last_id or 0) + 1)
-            started.extend(replace(load, log_id=next(new_ids)) if load.log_id is None else load for load in loads)
-            return self._with_progress(log, started)
+            ids = (next(new_ids) if load.log_id is None else load.log_id for load in loads)
+            started[:] = (replace(load, log_id=log_id, owner=owner) for load, log_id in zip(loads, ids))
+            new_rows = [self._row(load) for load, before in zip(started, loads) if before.log_id is None]
+            return self._with_progress(log, started).union(literal_rows(log.sparkSession, new_rows, STORED_LOG))
 
-        self._rewrite(claim)
+        self._renewed[owner] = self.clock()
+        self._rewrite(claim, owner)
         return started
 
-    def finish(self, loads: Sequence[Load]) -> None:
-        """Save the totals and last event times of loads, and mark them finished."""
+    @contextmanager
+    def kept_alive(self, loads: Sequence[Load]) -> Iterator[None]:
+        """Keep the rows of a run's unfinished loads fresh for the length of a block, however long one step takes."""
+        over = Event()
+
+        def beat() -> None:
+            while not over.wait(self.stale_after.total_seconds() / _BEATS):
+                try:
+                    self.confirm(loads)
+                except LoadLost:
+                    return
+                except Exception:
+                    logger.exception("could not refresh the load log")
+
+        heart = InheritableThread(beat, daemon=True)
+        heart.start()
+        try:
+            yield
+        finally:
+            over.set()
+            heart.join()
+
+    def confirm(self, loads: Sequence[Load]) -> None:
+        """Make sure that a run still owns these loads, and that nobody may take them for dead any time soon."""
+        owner, now = loads[0].owner, self.clock()
+        if now - self._renewed[owner] < self.stale_after / _BEATS:
+            with self._writing:
+                self._check_owner(self.table.read, loads)
+            return
+        running = (F.col("owner") == owner) & F.isnull("finished_at")
+        self._rewrite(lambda log: log.withColumn("modified_at", stamped_if(running, "modified_at", now)), owner, loads)
+        self._renewed[owner] = now
+
+    def save(self, loads: Sequence[Load], finished: bool = False, error: str | None = None) -> None:
+        """Write the totals, last event times and saves of one run's loads to their rows."""
         if loads:
-            self._rewrite(lambda log: self._with_progress(log, loads, finished=True))
+            self._rewrite(lambda log: self._with_progress(log, loads, finished, error), loads[0].owner, loads)
+
+    def finish(self, loads: Sequence[Load]) -> None:
+        """Save loads and mark them finished."""
+        self.save(loads, finished=True)
 
     def fail(self, loads: Sequence[Load], error: Exception) -> None:
         """Record an error on loads, which keeps them from being restarted unasked."""
-        self._rewrite(lambda log: self._with_progress(log, loads, error=f"{type(error).__name__}: {error}"))
+        self.save(loads, error=f"{type(error).__name__}: {error}")
 
     def stamp_export(self, window: DateWindow, phase: str) -> None:
         """Record on all rows of a window that its export has now ``"started"`` or ``"finished"``."""
         self._rewrite(lambda log: audit.mark_exported(log, [window], phase, self.clock()))
 
+    def _loads(self) -> DataFrame:
+        return self.table.read().where("is_topup IS NOT TRUE")
+
     def _of_types(self, types: Sequence[str]) -> DataFrame:
-        return self.read().where(F.col("event_type").isin(*types))
+        return self._loads().where(F.col("event_type").isin(*types))
 
     def _state(self, wanted_end: Column) -> Column:
         return audit.load_state(wanted_end, self.clock(), self.stale_after)
 
     def _taken(self, loads: Sequence[Load]) -> Column:
+        """A top-up may be repeated, though not while any load of its type and days is running."""
+        state = self._state(F.col("window_to"))
+        running = state == LoadState.RUNNING.value
         new = [(load.feed, load.event_type, *astuple(load.window)) for load in loads if load.log_id is None]
+        same_days = " OR ".join(
+            f"event_type = '{load.event_type}' AND window_from < '{load.window.end}' "
+            f"AND window_to > '{load.window.start}'"
+            for load in loads
+            if load.is_topup
+        )
+        if same_days:
+            return running & F.expr(same_days)
+        begun = _is_one_of(["feed", "event_type", *audit.WINDOW_KEY], new) & F.expr("is_topup IS NOT TRUE")
         logged = F.col("id").isin([load.log_id for load in loads if load.log_id is not None])
-        in_hand = self._state(F.col("window_to")).isin(LoadState.RUNNING.value, LoadState.COMPLETED.value)
-        return _is_one_of(["feed", "event_type", *audit.WINDOW_KEY], new) | (logged & in_hand)
+        return begun | (logged & (running | (state == LoadState.COMPLETED.value)))
+
+    def _row(self, load: Load, finished: bool = False, error: str | None = None) -> dict:
+        """An unfinished load always saves some position, so that it can be resumed even if it dies at once."""
+        now = self.clock()
+        return {
+            "id": load.log_id,
+            "feed": load.feed,
+            "event_type": load.event_type,
+            "window_from": load.window.start,
+            "window_to": load.window.end,
+            "last_event_at": load.position if finished else load.position or load.window.start,
+            "total": load.total,
+            "message": error,
+            "started_at": now,
+            "modified_at": now,
+            "finished_at": now if finished else None,
+            "owner": load.owner,
+            "saves": list(map(asdict, load.saves)),
+            "is_topup": load.is_topup,
+        }
 
     def _with_progress(
         self, log: DataFrame, loads: Sequence[Load], finished: bool = False, error: str | None = None
     ) -> DataFrame:
-        """An unfinished load saves where it reads from, so that it can be resumed even if it dies at once."""
-        now = self.clock()
-        rows = [
-            {
-                "id": load.log_id,
-                "feed": load.feed,
-                "event_type": load.event_type,
-                "window_from": load.window.start,
-                "window_to": load.window.end,
-                "last_event_at": load.position if finished else load.read_from,
-                "total": load.total,
-                "message": error,
-                "started_at": now,
-                "modified_at": now,
-                "finished_at": now if finished else None,
-            }
-            for load in loads
-        ]
-        return upsert(log, literal_rows(log.sparkSession, rows, schemas.LOAD_LOG), ["id"], _PROGRESS)
+        rows = {load.log_id: self._row(load, finished, error) for load in loads}
+        update = literal(rows, f"map<string, {STORED_LOG.simpleString()}>")[F.col("id").cast("string")]
+        columns = (
+            f"if(new IS NULL, {name}, new.{name}) AS {name}" if name in _PROGRESS else name for name in log.columns
+        )
+        return log.withColumn("new", update).selectExpr(*columns)
+
+    def _check_owner(self, read: Callable[[], DataFrame], loads: Sequence[Load]) -> None:
+        """Only if someone else has written the log since this run did is there anything to look up."""
+        owner = loads[0].owner
+        if self.table.version() != self._published.get(owner):
+            ours = F.col("id").isin([load.log_id for load in loads])
+            if not read().where(ours & ~F.col("owner").eqNullSafe(owner)).isEmpty():
+                raise LoadLost(f"another run has taken over the load of {loads[0].window}")
+
+    def _rewrite(
+        self, change: Callable[[DataFrame], DataFrame], owner: str | None = None, owned: Sequence[Load] = ()
+    ) -> None:
+        based_on = []
+
+        def checked(log: DataFrame) -> DataFrame:
+            based_on.append(self.table.version())
+            if owned:
+                self._check_owner(lambda: log, owned)
+            return change(log).coalesce(1)
 
-    def _rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         with self._writing:
-            self.table.rewrite(change)
+            for attempts_left in reversed(range(_ATTEMPTS)):
+                try:
+                    self.table.rewrite(checked)
+                    break
+                except ConcurrentChange:
+                    if not attempts_left:
+                        raise
+            if owner:
+                self._published[owner] = based_on[-1] + 1
 
 
 def _is_one_of(columns: Sequence[str], values: Sequence[tuple]) -> Column:
     return F.concat_ws(" ", *columns).isin([" ".join(map(str, parts)) for parts in values])
 
 
-def _logged_load(row: Row) -> tuple[Load, LoadState]:
-    window = DateWindow(row.window_from, row.window_to or row.window_from)
-    position = row.last_event_at and row.last_event_at.astimezone(UTC)
-    return Load(row.event_type, window, row.id, position, row.total), LoadState(row.state)
+def _logged(log: DataFrame, state: Column) -> list[tuple[Load, LoadState]]:
+    """Log rows as loads, oldest first. The window's start stands in for a position until a row has been fetched."""
+
+    def in_utc(time: datetime | None) -> datetime | None:
+        return time and time.astimezone(UTC)
+
+    def as_load(row: Row) -> Load:
+        window = DateWindow(row.window_from, row.window_to or row.window_from)
+        saves = tuple(
+            Save(in_utc(save.loaded_from), save.loaded_to, save.total, in_utc(save.last_event_at), save.stored_rows)
+            for save in row.saves or ()
+        )
+        return Load(row.event_type, window, row.id, in_utc(row.position), row.total, saves, row.owner)
+
+    position = F.expr("if(total = 0 AND last_event_at = window_from, NULL, last_event_at)")
+    rows = log.withColumns({"state": state, "position": position}).collect()
+    return [(as_load(row), LoadState(row.state)) for row in sorted(rows, key=lambda row: row.id)]

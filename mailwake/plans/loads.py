@@ -4,12 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
-
 from mailwake.operators.audit import LoadState
 from mailwake.operators.events import check_types, filter_load_window, to_activities
 from mailwake.periods import DEFAULT_LOAD_LENGTH, DateWindow, Day, load_window
-from mailwake.plans.fetching import carry_out
+from mailwake.plans.contacts import resolve_contacts
+from mailwake.plans.fetching import Pace, carry_out
 from mailwake.plans.load_log import ACTIVITY_FEED, Load, LoadBlocked
 from mailwake.plans.warehouse import Warehouse
 from mailwake.sources.tables import Provider
@@ -32,13 +31,6 @@ class LoadReport:
         logger.info("not loading %s: %s", load, reason)
         self.passed_over[load] = reason
 
-    def span(self) -> DateWindow | None:
-        """The smallest window around the chosen loads, unless one resumes from a position, which may lie anywhere."""
-        if not self.chosen or any(load.position for load in self.chosen):
-            return None
-        windows = [load.window for load in self.chosen]
-        return DateWindow(min(window.start for window in windows), max(window.end for window in windows))
-
 
 def load_activities(
     warehouse: Warehouse,
@@ -65,16 +57,17 @@ def load(
     end: Day | None = None,
     types: Sequence[str] = LOADED_TYPES,
     retry_failed: bool = False,
+    pace: Pace = Pace(),
 ) -> LoadReport:
     """Load a window, by default a week long, for each type. Without dates this is :func:`catch_up`.
 
-    A type that is already loaded is skipped and a dead load is taken over. If a logged load with the same start
-    still runs, has a shorter window, or failed and ``retry_failed`` is not set, nothing is loaded at all.
+    A type that is already loaded is skipped, and a dead load is taken over from its last save. If a logged load with
+    the same start still runs, has a shorter window, or failed and ``retry_failed`` is not set, nothing is loaded.
     """
     if start is None:
         if end is not None:
             raise ValueError("a window with an end needs a start")
-        return catch_up(warehouse, provider, types)
+        return catch_up(warehouse, provider, types, pace)
     window = load_window(start, end, today=warehouse.clock().date())
     wanted = [Load(event_type, window) for event_type in check_types(types, LOADED_TYPES)]
     earlier = warehouse.load_log.earlier_attempts(wanted)
@@ -84,16 +77,26 @@ def load(
         if state in (None, LoadState.STALE_RESUMABLE):
             report.chosen.append(logged)
         elif state is LoadState.STALE_NO_PROGRESS or (state is LoadState.FAILED and retry_failed):
-            report.chosen.append(replace(logged, position=None, total=0))
+            report.chosen.append(logged if logged.saves else replace(logged, position=None, total=0))
         elif state in (LoadState.COMPLETED, LoadState.STALE_COMPLETE):
             report.pass_over(logged, state)
         else:
             raise LoadBlocked(f"cannot load {new}: log row {logged.log_id} for {logged.window} is {state}")
     _close_completed(warehouse, report)
-    return _run(warehouse, provider, report, report.span())
+    return _run(warehouse, provider, report, pace)
 
 
-def catch_up(warehouse: Warehouse, provider: Provider, types: Sequence[str] = LOADED_TYPES) -> LoadReport:
+def load_backlog(warehouse: Warehouse, provider: Provider, start: Day, end: Day, pace: Pace = Pace()) -> LoadReport:
+    """Load a long window of all types and, once it is complete, store the new contacts of that window alone."""
+    report = load(warehouse, provider, start, end, pace=pace)
+    if len(report.finished) == len(report.chosen):
+        resolve_contacts(warehouse, provider.contact_profiles, DateWindow.of(start, end))
+    return report
+
+
+def catch_up(
+    warehouse: Warehouse, provider: Provider, types: Sequence[str] = LOADED_TYPES, pace: Pace = Pace()
+) -> LoadReport:
     """For each type, load the week after its last exported load, or else the first week of this month.
 
     A week that is not over, or for which the log has a load in whatever state, is reported and left alone.
@@ -111,10 +114,12 @@ def catch_up(warehouse: Warehouse, provider: Provider, types: Sequence[str] = LO
             report.pass_over(*earlier[new.event_type])
         else:
             report.chosen.append(new)
-    return _run(warehouse, provider, report, report.span())
+    return _run(warehouse, provider, report, pace)
 
 
-def resume(warehouse: Warehouse, provider: Provider, types: Sequence[str] = LOADED_TYPES) -> LoadReport:
+def resume(
+    warehouse: Warehouse, provider: Provider, types: Sequence[str] = LOADED_TYPES, pace: Pace = Pace()
+) -> LoadReport:
     """Continue every dead load from its saved position, and close those that died after their last row.
 
     Running loads, failed loads and dead ones without a position are reported and left alone.
@@ -126,7 +131,7 @@ def resume(warehouse: Warehouse, provider: Provider, types: Sequence[str] = LOAD
         else:
             report.pass_over(logged, state)
     _close_completed(warehouse, report)
-    return _run(warehouse, provider, report)
+    return _run(warehouse, provider, report, pace)
 
 
 def load_missing_types(warehouse: Warehouse, provider: Provider) -> LoadReport:
@@ -134,21 +139,24 @@ def load_missing_types(warehouse: Warehouse, provider: Provider) -> LoadReport:
     return _run(warehouse, provider, LoadReport(warehouse.load_log.never_attempted(ACTIVITY_FEED, EVENT_TYPES)))
 
 
-def load_late_arrivals(warehouse: Warehouse, provider: Provider, start: Day, end: Day) -> None:
-    """Add the events of days already loaded that reached the feed only after their load had run."""
+def load_late_arrivals(
+    warehouse: Warehouse, provider: Provider, start: Day, end: Day, pace: Pace = Pace()
+) -> LoadReport:
+    """Add the events of days already loaded that reached the feed only after their load, and store their contacts.
+
+    This is logged as a top-up, apart from the loads, and may be done any number of times.
+    """
     window = load_window(start, end, today=warehouse.clock().date())
-    warehouse.activities.add(_activities_of(provider, window), window)
+    report = _run(warehouse, provider, LoadReport([Load(name, window, is_topup=True) for name in EVENT_TYPES]), pace)
+    resolve_contacts(warehouse, provider.contact_profiles, window)
+    return report
 
 
 def reload_days(warehouse: Warehouse, provider: Provider, start: Day, end: Day) -> None:
     """Replace the stored events of a few days by what the feed has for them now, late arrivals included."""
     window = load_window(start, end, today=warehouse.clock().date())
-    warehouse.activities.replace_window(_activities_of(provider, window), window)
-
-
-def _activities_of(provider: Provider, window: DateWindow) -> DataFrame:
     fetched = filter_load_window(provider.activity_feed, "activity_ts", window)
-    return to_activities(fetched, provider.messages, provider.contact_profiles)
+    warehouse.activities.replace_window(to_activities(fetched, provider.messages, provider.contact_profiles), window)
 
 
 def _close_completed(warehouse: Warehouse, report: LoadReport) -> None:
@@ -157,8 +165,6 @@ def _close_completed(warehouse: Warehouse, report: LoadReport) -> None:
     warehouse.load_log.finish([logged for logged, state in states if state == LoadState.STALE_COMPLETE])
 
 
-def _run(
-    warehouse: Warehouse, provider: Provider, report: LoadReport, stored_within: DateWindow | None = None
-) -> LoadReport:
-    report.finished = carry_out(warehouse, provider, report.chosen, stored_within)
+def _run(warehouse: Warehouse, provider: Provider, report: LoadReport, pace: Pace = Pace()) -> LoadReport:
+    report.finished = [done for done in carry_out(warehouse, provider, report.chosen, pace) if done.is_through]
     return report

@@ -2,21 +2,27 @@
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailwake import schemas
 from mailwake.operators.audit import STALE_AFTER
-from mailwake.operators.forwards import FORWARD_KEY, explode_recipients, filter_forwards, upsert_deliveries
+from mailwake.operators.forwards import FORWARD_KEY, FORWARD_RULES, to_deliveries
+from mailwake.operators.upsert import upsert
 from mailwake.periods import DateWindow
-from mailwake.plans.load_log import LoadLog
+from mailwake.plans.load_log import STORED_LOG, LoadLog
 from mailwake.sources.partitioned import EventTable
 from mailwake.sources.versioned import Split, VersionedTable
 from mailwake.vocabulary import CAMPAIGN_FIELDS
 
-BY_START_MONTH = Split("start_month", lambda: F.coalesce(F.date_format("start_ts", "yyyy-MM"), F.lit("unknown")))
+BY_START_DAY = Split(
+    {
+        "start_month": "coalesce(date_format(start_ts, 'yyyy-MM'), 'unknown')",
+        "start_date": "coalesce(date_format(start_ts, 'yyyy-MM-dd'), 'unknown')",
+    }
+)
 
 
 class Warehouse:
@@ -24,8 +30,8 @@ class Warehouse:
 
     The table arguments adopt existing data, which is only ever read. ``activities`` stays attached as history; the
     others are what their tables hold until first changed. ``clock`` gives the present time in the session's zone,
-    ``campaign_fields`` the provider account's ids of the three campaign fields, and ``stale_after`` the time after
-    which an unfinished load counts as dead.
+    ``campaign_fields`` the provider account's ids of the three campaign fields, and ``stale_after`` the time without
+    a sign of life after which a load counts as dead.
     """
 
     def __init__(
@@ -47,10 +53,10 @@ class Warehouse:
         self.clock = clock
         self.campaign_fields = campaign_fields
         self.activities = EventTable(spark, f"{root}/activities", activities)
-        self.deliveries = VersionedTable(spark, f"{root}/deliveries", schemas.DELIVERIES, deliveries, BY_START_MONTH)
+        self.deliveries = VersionedTable(spark, f"{root}/deliveries", schemas.DELIVERIES, deliveries, BY_START_DAY)
         self.contacts = VersionedTable(spark, f"{root}/contacts", schemas.CONTACTS, contacts)
         self.message_totals = VersionedTable(spark, f"{root}/message_totals", schemas.MESSAGE_TOTALS, message_totals)
-        log_table = VersionedTable(spark, f"{root}/load_log", schemas.LOAD_LOG, load_log)
+        log_table = VersionedTable(spark, f"{root}/load_log", STORED_LOG, load_log)
         self.load_log = LoadLog(log_table, clock, stale_after)
         self.exports = f"{root}/exports"
 
@@ -59,13 +65,22 @@ class Warehouse:
         return f"{self.root}/quarantine/{kind}/run={self.clock():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
     def read_forwards(self, window: DateWindow | None = None) -> DataFrame:
-        """All stored forwards, or those of a window, read from its months alone."""
+        """All stored forwards, or those of a window, read from its days alone."""
         if window is None:
             return self.deliveries.read()
-        months = (f"{part.start:%Y-%m}" for part in window.month_slices())
-        return self.deliveries.read_parts(months).where(window.holds("start_ts"))
+        days = (f"start_month={day:%Y-%m}/start_date={day}" for day in window.days())
+        return self.deliveries.read_parts(days).where(window.holds("start_ts"))
 
     def upsert_forwards(self, delivery_feed: DataFrame) -> None:
-        """Store the forwards among raw deliveries, rewriting only the months that gain, change or lose a row."""
-        recipients = explode_recipients(filter_forwards(delivery_feed))
-        self.deliveries.merge(recipients, upsert_deliveries, moving_keys=FORWARD_KEY)
+        """Store the forwards among raw deliveries."""
+        self.upsert_deliveries(to_deliveries(delivery_feed))
+
+    def upsert_deliveries(self, changes: DataFrame, before_publishing: Callable[[], object] = lambda: None) -> None:
+        """Store rows with distinct keys, rewriting only the days that gain, change or lose one."""
+        fold = partial(upsert, keys=FORWARD_KEY, rules=FORWARD_RULES)
+        self.deliveries.merge(changes, fold, FORWARD_KEY, moving=True, before_publishing=before_publishing)
+
+    def leftovers(self) -> list[str]:
+        """The folders that earlier runs wrote and no table uses any more. The library never deletes these itself."""
+        tables = (self.activities, self.deliveries, self.contacts, self.message_totals, self.load_log.table)
+        return [folder for table in tables for folder in table.leftovers()]

@@ -1,5 +1,7 @@
 """Loading events and forwards into a warehouse, and repairing what earlier loads left undone."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from mailwake.operators.joins import lookup
 from mailwake.periods import DateWindow
 from mailwake.plans import loads
 from mailwake.plans.adoption import import_history
-from mailwake.plans.fetching import covered_rows
+from mailwake.plans.fetching import Pace, covered_rows
+from mailwake.plans.warehouse import Warehouse
 from mailwake.queries import shared_sql as sql
-from mailwake.queries.common import HISTORY, new_warehouse, open_tables
+from mailwake.queries.common import BACKLOG, HISTORY, NOW, new_warehouse, open_tables
 from mailwake.session import literal_rows
 from mailwake.sources.partitioned import PARTITION_COLUMNS
 from mailwake.vocabulary import EVENT_TYPES, FORWARD, MAIL_KEY
@@ -54,6 +57,36 @@ SELECT * FROM upserted
 """
 
 
+def load_with_saved_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Load half of the backlog, let a later run take the load over and finish it, and list the saves of both."""
+    tables = open_tables(spark, folder)
+    first = new_warehouse(spark, contacts=tables.contacts)
+    loads.load_backlog(first, tables, BACKLOG.start, BACKLOG.end, Pace.every(7, stop_after=3))
+    second = Warehouse(spark, first.root, contacts=tables.contacts, clock=lambda: NOW + timedelta(seconds=7201))
+    loads.load_backlog(second, tables, BACKLOG.start, BACKLOG.end, Pace.every(7))
+    return second.load_log.read_saves().select("event_type", "loaded_to", "total", "last_event_at", "stored_rows")
+
+
+LOAD_WITH_SAVED_PROGRESS_SQL = f"""
+WITH {sql.ACCEPTED},
+saves AS (
+    SELECT event_type, DATE '2024-01-22' + 7 * week::INTEGER AS loaded_to FROM {sql.LOADED_TYPES}, range(1, 7) r(week)),
+fetched AS (
+    SELECT activity_type AS event_type, activity_ts AS moment FROM activity_feed
+    UNION ALL SELECT delivery_type, start_ts FROM delivery_feed),
+stored AS (
+    SELECT activity_type AS event_type, activity_ts AS moment, [seq::VARCHAR] AS id FROM accepted
+    UNION ALL SELECT delivery_type, start_ts, [delivery_id, entry.recipient_id]
+    FROM (SELECT *, unnest(recipients) AS entry FROM delivery_feed WHERE delivery_type = 'forwardtoafriend')
+    WHERE delivery_id NOT IN ('', '0') AND entry.recipient_type = 'subscriber' AND entry.recipient_id NOT IN ('', '0')),
+both_kinds AS (FROM fetched UNION ALL BY NAME FROM stored)
+SELECT s.event_type, loaded_to, count(moment) FILTER (id IS NULL) AS total,
+       date_trunc('second', max(moment)) AS last_event_at, count(DISTINCT id) AS stored_rows
+FROM saves s LEFT JOIN both_kinds b ON b.event_type = s.event_type AND moment >= '2024-01-22' AND moment < loaded_to
+GROUP BY ALL
+"""
+
+
 def catch_up_activity_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load each type's next week as the log has it, and list the added events with their load's window."""
     tables = open_tables(spark, folder)
@@ -146,8 +179,8 @@ WHERE NOT list_contains(logged, activity_type) AND seq NOT IN (SELECT id FROM ac
 def load_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Top the stored history up with the events that arrived after their day was loaded, and list them."""
     tables = open_tables(spark, folder)
-    warehouse = new_warehouse(spark, activities=tables.activities)
-    loads.load_late_arrivals(warehouse, tables, HISTORY.start, HISTORY.end)
+    warehouse = new_warehouse(spark, activities=tables.activities, contacts=tables.contacts)
+    loads.load_late_arrivals(warehouse, tables, HISTORY.start, HISTORY.end, Pace.every(28))
     return warehouse.activities.read_own().select(*_ADDED_COLUMNS)
 
 
@@ -155,8 +188,7 @@ LOAD_LATE_ARRIVALS_SQL = f"""
 WITH {sql.ACCEPTED}
 SELECT id, contact_id, message_id, delivery_id, activity_type, sent_at
 FROM accepted
-WHERE {sql.within("activity_ts", "2023-10-01", "2024-01-22")}
-  AND seq NOT IN (SELECT id FROM activities WHERE {sql.within("sent_at", "2023-10-01", "2024-01-22")})
+WHERE {sql.within("activity_ts", "2023-10-01", "2024-01-22")} AND seq NOT IN (SELECT id FROM activities)
 """
 
 

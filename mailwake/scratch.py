@@ -46,7 +46,7 @@ def temporary_folder(spark: SparkSession, label: str, parent: str | None = None)
     try:
         yield folder
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        folder.remove()
 
 
 @contextmanager

@@ -1,14 +1,15 @@
 """Paths on whatever file system Spark is configured for, be it local, HDFS or an object store."""
 
-from collections.abc import Sequence
+import shutil
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import cached_property
+from itertools import accumulate
 
+import pyarrow as pa
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Location:
     """A file or folder, reached through Hadoop's file system API with the session's settings."""
@@ -63,20 +64,48 @@ class Location:
         context = self._hadoop("fs.FileContext").getFileContext(self.file_system.getUri(), self.file_system.getConf())
         context.rename(self.hadoop_path, target.hadoop_path, options)
 
+    def rename(self, target: "Location") -> None:
+        """Rename to a path that is known to be free. This is much cheaper than :meth:`move_to`."""
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete a file or folder. Callers use this only on what they have made themselves."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def join_parts(self, files: Sequence["Location"]) -> None:
         """Create this file out of others in the same folder, which may be used up on the way.
 
-        HDFS links their blocks together and moves no data. Elsewhere the bytes are streamed through one buffer.
+        HDFS links their blocks together and moves no data. On a mounted file system, tasks copy each part to its own
+        place in the file, side by side. Other stores can do neither, and are refused.
         """
         if self.file_system.hasPathCapability(self.hadoop_path, "fs.capability.paths.concat"):
             sources = self._array("fs.Path", [file.hadoop_path for file in files if file.size()])
             self.write_text("")
             self.file_system.concat(self.hadoop_path, sources)
-            return
-        with closing(self.file_system.create(self.hadoop_path, False)) as output:
-            for file in files:
-                with closing(file.file_system.open(file.hadoop_path)) as stream:
-                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
+        elif self.file_system.getUri().getScheme() == "file":
+            self._copy_in_tasks(files)
+        else:
+            raise ValueError(f"a single file needs HDFS or a mounted file system, which {self.path} is not on")
+
+    def _copy_in_tasks(self, files: Sequence["Location"]) -> None:
+        target, sources = self._mounted_path(), [file._mounted_path() for file in files]
+        offsets = list(accumulate((file.size() for file in files), initial=0))
+        with open(target, "xb") as whole:
+            whole.truncate(offsets[-1])
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].tolist():
+                    with open(sources[number], "rb") as part, open(target, "r+b") as output:
+                        output.seek(offsets[number])
+                        shutil.copyfileobj(part, output)
+                yield batch
+
+        self.spark.range(len(files)).mapInArrow(copy, "id long").write.format("noop").mode("overwrite").save()
+
+    def _mounted_path(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
 
     def _array(self, class_name: str, items: Sequence[JavaObject]) -> JavaObject:
         array = self.spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(items))

@@ -1,7 +1,8 @@
 """Parquet tables split by event month and day, and the event table that is kept that way."""
 
+from collections.abc import Callable
 from datetime import date
-from secrets import randbits
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql.types import StructType
 from mailwake import schemas
 from mailwake.functions.times import month_of
 from mailwake.periods import DateWindow
-from mailwake.session import cached, no_rows
+from mailwake.scratch import temporary_folder
+from mailwake.session import cached, literal, no_rows
 from mailwake.sources.locations import Location
 
 PARTITION_COLUMNS = ("event_month", "event_date")
+ROWS_PER_FILE = 1_000_000
 
 
 def write_partitioned(rows: DataFrame, path: str, time_column: str, *sort_by: str) -> None:
@@ -54,6 +57,11 @@ class EventTable:
         self.spark = spark
         self.path = path
         self.history = history
+        self.location = Location(spark, path)
+        # A compacted day waits here for the moment between the old folder's leaving and its own arrival.
+        self._incoming = self.location / "_incoming"
+        self._replaced = self.location / "_replaced"
+        self._added_files: set[str] = set()
 
     def read(self, window: DateWindow | None = None) -> DataFrame:
         """All events, or those of a window."""
@@ -64,25 +72,92 @@ class EventTable:
 
     def read_own(self, window: DateWindow | None = None) -> DataFrame:
         """The events that were written here, with their month and day, and without the attached history."""
-        return read_partitioned(self.spark, self.path, schemas.ACTIVITIES, window)
-
-    def add(self, rows: DataFrame, window: DateWindow | None = None, ids: tuple[int, int] | None = None) -> None:
+        rows = read_partitioned(self.spark, self.path, schemas.ACTIVITIES, window)
+        for day in _day_folders(self._incoming):
+            if not (self.location / day).exists():
+                waiting = self._scan(self._incoming, [day])
+                rows = rows.unionByName(waiting.where(window.holds("event_date")) if window else waiting)
+        return rows
+
+    def add(
+        self,
+        rows: DataFrame,
+        window: DateWindow | None = None,
+        ids: tuple[int, int] | None = None,
+        before_publishing: Callable[[], object] = lambda: None,
+    ) -> None:
         """Append the rows whose id is not stored yet, which makes it safe to offer rows again.
 
         The ``window`` in which the rows lie, and their lowest and highest ``ids``, narrow the search for stored
-        ones to a sliver of the table.
+        ones to a sliver of the table. The files are written out of sight; if ``before_publishing`` raises an error,
+        none of them appears.
         """
-        stored = self.read(window).select("id")
+        self._complete_swaps()
+        stored = self.read_own(window).select("id")
+        if self.history is not None:
+            stored = stored.union(self.history.select("id"))
         if ids:
             stored = stored.where(F.col("id").between(*ids))
-        writer = _day_writer(rows.join(stored, "id", "left_anti"), "sent_at", *self.FILE_ORDER)
-        # Under the usual attempt number, 0, this write would also publish the hidden files of one that was killed.
-        writer.option("mapreduce.job.application.attempt.id", randbits(31)).parquet(self.path, mode="append")
+        with temporary_folder(self.spark, "_staging", parent=self.path) as staging:
+            staged = staging / "rows"
+            _day_writer(rows.join(stored, "id", "left_anti"), "sent_at", *self.FILE_ORDER).parquet(staged.path)
+            files = {day: (staged / day).names() for day in _day_folders(staged)}
+            before_publishing()
+            for day, names in files.items():
+                (self.location / day).make_folder()
+                for file in (f"{day}/{name}" for name in names):
+                    (staged / file).rename(self.location / file)
+                    self._added_files.add(file)
+
+    def compact(self, first_open_day: date, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+        """Merge the files of each earlier day that has more than its rows need, and return those days.
+
+        No row changes, and a stop at any point loses and doubles none. Of the replaced files, those that this object
+        added are freed; the others are kept among the :meth:`leftovers`. Nothing should read these days meanwhile.
+        """
+        self._complete_swaps()
+        closed = (day for day in _day_folders(self.location) if _label(day) < first_open_day.isoformat())
+        file_counts = {day: count for day in closed if (count := len((self.location / day).names())) > 1}
+        if not file_counts:
+            return []
+        label = F.col("event_date").cast("string")
+        row_counts = self._scan(self.location, list(file_counts)).groupBy(label).count().collect()
+        needed = {name: -(-count // rows_per_file) for name, count in row_counts}
+        if not (days := [day for day, count in file_counts.items() if count > needed.get(_label(day), count)]):
+            return []
+        file_number = F.pmod(F.xxhash64("id"), literal(needed, "map<string, long>")[label])
+        dealt = self._scan(self.location, days).repartition(
+            sum(needed[_label(day)] for day in days), label, file_number
+        )
+        with temporary_folder(self.spark, "_staging", parent=self.path) as staging:
+            writer = dealt.sortWithinPartitions(*PARTITION_COLUMNS, *self.FILE_ORDER).write
+            writer.option("maxRecordsPerFile", 0).partitionBy(*PARTITION_COLUMNS).parquet((staging / "rows").path)
+            for day in days:
+                _move_day(day, staging / "rows", self._incoming)
+                self._retire(day, self.location)
+                _move_day(day, self._incoming, self.location)
+        return [date.fromisoformat(_label(day)) for day in days]
+
+    def describe_days(self) -> DataFrame:
+        """Each stored day with its rows, distinct contacts, range of ids and number of ``files``."""
+        dated = self.read_own().withColumn("file", F.input_file_name()).where(F.isnotnull("event_date"))
+        return dated.groupBy("event_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("contact_id").alias("contact_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.count_distinct("file").alias("files"),
+        )
+
+    def leftovers(self) -> list[str]:
+        """The folders of files that compaction has replaced. Nothing reads them, and they may be deleted."""
+        return [(self._replaced / name).path for name in self._replaced.names()]
 
     def put_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in ``rows``."""
         if self.history is not None:
             raise ValueError("attached history cannot be changed; import it before replacing days")
+        self._complete_swaps()
         write_partitioned(rows, self.path, "sent_at", *self.FILE_ORDER)
 
     def replace_window(self, rows: DataFrame, window: DateWindow) -> None:
@@ -95,6 +170,43 @@ class EventTable:
             if Location(self.spark, folder).exists():
                 no_rows(self.spark, schemas.ACTIVITIES).write.mode("overwrite").parquet(folder)
 
+    def _scan(self, root: Location, days: list[str]) -> DataFrame:
+        schema = schemas.extended(schemas.ACTIVITIES, **dict.fromkeys(PARTITION_COLUMNS, schemas.DAY))
+        return self.spark.read.schema(schema).option("basePath", root.path).parquet(
+            *((root / day).path for day in days)
+        )
+
+    def _complete_swaps(self) -> None:
+        """Finish the swap that a compaction was stopped in, or call it off if the old folder had not left yet."""
+        for day in _day_folders(self._incoming):
+            if (self.location / day).exists():
+                self._retire(day, self._incoming)
+            else:
+                _move_day(day, self._incoming, self.location)
+
+    def _retire(self, day: str, root: Location) -> None:
+        self._replaced.make_folder()
+        retired = self._replaced / f"{_label(day)}-{uuid4().hex}"
+        (root / day).rename(retired)
+        own = [file for file in self._added_files if file.startswith(f"{day}/")]
+        for file in own:
+            (retired / file.rpartition("/")[2]).remove()
+        self._added_files.difference_update(own)
+
+
+def _day_folders(root: Location) -> list[str]:
+    return [f"{month}/{day}" for month in root.names() for day in (root / month).names()]
+
+
+def _label(day_folder: str) -> str:
+    """The day as text. That of the rows without a time sorts after every date."""
+    return day_folder.rpartition("=")[2]
+
+
+def _move_day(day: str, source: Location, target: Location) -> None:
+    (target / day.partition("/")[0]).make_folder()
+    (source / day).rename(target / day)
+
 
 def _day_writer(rows: DataFrame, time_column: str, *sort_by: str) -> DataFrameWriter:
     """Rebalancing gives a quiet day one file and splits a heavy day over as many tasks as it needs."""

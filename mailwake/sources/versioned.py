@@ -9,19 +9,27 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from itertools import count
+from time import monotonic
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailwake.operators.joins import lookup
+from mailwake.operators.columns import conform
+from mailwake.operators.joins import KeyFilter, lookup
 from mailwake.session import cached, no_rows
 from mailwake.sources.locations import Location
 
 # Appending beyond this many folders joins them, so that small files do not pile up.
 MAX_APPENDED_FOLDERS = 32
 
+# How long a superseded folder stays for the readers that may still be using it.
+READER_GRACE = timedelta(hours=6)
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -31,10 +39,12 @@ class ConcurrentChange(Exception):
 
 @dataclass(frozen=True)
 class Split:
-    """How a table is split into folders: their name, and an expression that gives each row's label as plain text."""
+    """How a table is split into nested folders: each level's name, and SQL for a row's label there as plain text."""
+
+    levels: dict[str, str]
 
-    name: str
-    label: Callable[[], Column]
+    def part(self) -> Column:
+        return F.concat_ws("/", *(F.expr(f"concat('{name}=', {label})") for name, label in self.levels.items()))
 
 
 @dataclass(frozen=True)
@@ -42,10 +52,15 @@ class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
+    last_batch_id: int = -1
 
 
 class VersionedTable:
-    """A table that changes all at once or not at all. Before its first change it holds the ``initial`` rows."""
+    """A table that changes all at once or not at all. Before its first change it holds the ``initial`` rows.
+
+    Folders that this object wrote and later superseded are freed by it after ``READER_GRACE``. Those of other runs
+    are never removed, only listed by :meth:`leftovers`.
+    """
 
     def __init__(
         self,
@@ -60,68 +75,105 @@ class VersionedTable:
         self.initial = initial
         self.split = split
         self.location = Location(spark, path)
+        # For each data folder that this object wrote, when it was superseded; None while it is in use.
+        self._written: dict[str, float | None] = {}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not disturb the frame."""
         return self._rows(self._latest())
 
-    def read_parts(self, labels: Iterable[str]) -> DataFrame:
-        """At least the rows of a split table that have one of these labels. Other parts are not opened."""
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """At least the rows of these parts (``level=label/...``) of a split table. Other parts are not opened."""
         latest = self._latest()
-        return self._rows(replace(latest, folders=self._folders_of(latest, labels)))
+        return self._rows(replace(latest, folders=self._folders_of(latest, parts)))
+
+    def read_compacted_and_appended(self) -> tuple[DataFrame, DataFrame]:
+        """The table's first folder, and all that was appended to it."""
+        folders = self._latest().folders
+        return self._scan(folders[:1]), self._scan(folders[1:])
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._latest().number
 
     def rewrite(self, change: Change, batch: str | None = None) -> bool:
         """Replace the table by ``change`` of it. A named ``batch`` is applied once; False means it already was."""
         latest = self._latest()
         if batch in latest.batches:
             return False
-        self._publish(latest, change(self._rows(latest)), kept=[], batch=batch)
+        batches = latest.batches if batch is None else [*latest.batches, batch]
+        self._publish(replace(latest, folders=[], batches=batches), change(self._rows(latest)))
         return True
 
-    def append(self, additions: Callable[[DataFrame], DataFrame | None], compact: Change = lambda rows: rows) -> None:
+    def append(
+        self,
+        additions: Callable[[DataFrame], DataFrame | None],
+        compact: Change = lambda rows: rows,
+        batch_id: int | None = None,
+    ) -> None:
         """Add the ``additions`` to the table, if there are any, and write only those.
 
-        Now and then the small folders are joined into one, which ``compact`` may shrink. The first and largest
-        folder is only rewritten once the others have outgrown it.
+        A stream passes its ``batch_id``, so that a retried batch is not added again. Now and then the small folders
+        are joined into one, which ``compact`` may shrink. The first and largest folder is only rewritten once the
+        others have outgrown it.
         """
         latest = self._latest()
-        added = additions(self._rows(latest))
-        if added is None:
+        if batch_id is not None and batch_id < latest.last_batch_id:
+            raise ValueError(f"{self.location.path} was filled from another checkpoint")
+        if batch_id == latest.last_batch_id or (added := additions(self._rows(latest))) is None:
             return
+        if batch_id is not None:
+            latest = replace(latest, last_batch_id=batch_id)
         if 0 < len(latest.folders) < MAX_APPENDED_FOLDERS:
-            self._publish(latest, added, kept=latest.folders)
+            self._publish(latest, added)
             return
         sizes = [(self.location / folder).size() for folder in latest.folders]
         spared = 1 if sum(sizes[:1]) > sum(sizes[1:]) else 0
         joined = self._rows(replace(latest, folders=latest.folders[spared:]))
-        self._publish(latest, compact(joined.unionByName(added)), kept=latest.folders[:spared])
+        self._publish(replace(latest, folders=latest.folders[:spared]), compact(joined.unionByName(added)))
 
     def merge(
-        self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], moving_keys: Sequence[str] = ()
+        self,
+        changes: DataFrame,
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        moving: bool = False,
+        before_publishing: Callable[[], object] = lambda: None,
     ) -> None:
-        """Replace the parts of a split table that ``changes`` touch by ``apply(their rows, changes)``.
+        """In the parts of a split table that ``changes`` touch, replace rows by ``apply(those rows, changes)``.
 
-        If a change can move a row to another part, ``moving_keys`` identify the row, and its old part is touched too.
+        A Bloom filter of the changes' ``keys`` lets nearly all other rows pass by without a join or an aggregation.
+        If rows may be ``moving`` to another part, it also finds their old parts, from the table's key columns alone.
+        Adopted rows are laid out by the first merge.
         """
         latest = self._latest()
-        if not latest.number:
-            self._publish(latest, apply(self._rows(latest), changes), kept=[])
-            return
-        with cached(changes):
-            labels = changes.select(self.split.label())
-            if moving_keys:
-                keys = changes.select(*moving_keys).distinct()
-                moving = lookup(self._rows(latest), keys, moving_keys, "left_semi")
-                labels = labels.union(moving.select(self.split.label()))
-            if changed := [label for (label,) in labels.distinct().collect()]:
-                touched = self._folders_of(latest, changed)
-                kept = [folder for folder in latest.folders if folder not in touched]
-                self._publish(latest, apply(self._scan(touched), changes), kept)
+        with cached(changes), cached((changed := KeyFilter(changes, keys)).words):
+            rows, touched = self._rows(latest), []
+            if latest.number:
+                parts = changes.select(self.split.part())
+                if moving:
+                    stored = lookup(changed.maybe_in(rows), changes.select(*keys).distinct(), keys, "left_semi")
+                    parts = parts.union(stored.select(self.split.part()))
+                if not (names := [name for (name,) in parts.distinct().collect()]):
+                    return
+                touched = self._folders_of(latest, names)
+                rows = self._scan(touched)
+            merged = changed.not_in(rows).unionByName(apply(changed.maybe_in(rows), changes))
+            kept = [folder for folder in latest.folders if folder not in touched]
+            self._publish(replace(latest, folders=kept), merged, before_publishing)
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the table now. Any other data folder may be expired once nothing reads it."""
+        """The folders that hold the table now."""
         return [f"{self.location.path}/{folder}" for folder in self._latest().folders]
 
+    def leftovers(self) -> list[str]:
+        """The superseded or abandoned folders, which may be deleted once nothing reads an older version."""
+        latest = self._latest()
+        names = (name for name in self.location.names() if name.startswith("data-"))
+        settled = (name for name in names if int(name.split("-")[1]) <= latest.number)
+        folders = {folder for name in settled for folder in self._folders_in(name)}
+        return [f"{self.location.path}/{folder}" for folder in sorted(folders.difference(latest.folders))]
+
     def _latest(self) -> _Version:
         """Versions are numbered without gaps, so the last is found by bisection instead of listing them all."""
         beyond = next(2**power for power in count() if not self._version_file(2**power).exists())
@@ -131,13 +183,19 @@ class VersionedTable:
     def _version_file(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"
 
-    def _folders_of(self, version: _Version, labels: Iterable[str]) -> list[str]:
-        names = {f"{self.split.name}={label}" for label in labels}
-        return [folder for folder in version.folders if folder.rpartition("/")[2] in names]
+    def _folders_of(self, version: _Version, parts: Iterable[str]) -> list[str]:
+        wanted = set(parts)
+        return [folder for folder in version.folders if folder.partition("/")[2] in wanted]
+
+    def _folders_in(self, name: str) -> list[str]:
+        folders = [name]
+        for _ in self.split.levels if self.split else ():
+            folders = [f"{folder}/{part}" for folder in folders for part in (self.location / folder).names()]
+        return folders
 
     def _rows(self, version: _Version) -> DataFrame:
         if not version.number and self.initial is not None:
-            return self.initial.selectExpr(*self.schema.names)
+            return conform(self.initial, self.schema)
         return self._scan(version.folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -146,23 +204,36 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.location.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
-        folder = self.location / name
-        rows = rows.selectExpr(*self.schema.names)
-        if self.split is None:
-            rows.write.parquet(folder.path)
-            return [name]
-        labelled = rows.withColumn(self.split.name, self.split.label()).hint("rebalance", self.split.name)
-        labelled.write.partitionBy(self.split.name).parquet(folder.path)
-        return [f"{name}/{part}" for part in folder.names()]
-
-    def _publish(self, base: _Version, rows: DataFrame, kept: list[str], batch: str | None = None) -> None:
+        levels = self.split.levels if self.split else {}
+        rows = conform(rows, self.schema)
+        if levels:
+            rows = rows.withColumns(
+                {level: F.expr(label) for level, label in levels.items()}
+            ).hint("rebalance", *levels)
+        rows.write.partitionBy(*levels).parquet((self.location / name).path)
+        return self._folders_in(name)
+
+    def _publish(self, base: _Version, rows: DataFrame, before_publishing: Callable[[], object] = lambda: None) -> None:
+        """Publish the version after ``base``: its folders, and a new one with ``rows``."""
         number = base.number + 1
-        attempt = f"{number:010d}-{uuid4().hex}"
-        batches = base.batches if batch is None else [*base.batches, batch]
-        version = _Version(number, kept + self._write(rows, f"data-{attempt}"), batches)
-        draft = self.location / f"versions/_{attempt}"
-        final = self._version_file(number)
-        if final.exists():
-            raise ConcurrentChange(f"version {number} of {self.location.path} was published by another job")
+        name = f"data-{number:010d}-{uuid4().hex}"
+        version = replace(base, number=number, folders=base.folders + self._write(rows, name))
+        before_publishing()
+        draft, final = self.location / f"versions/_{name}", self._version_file(number)
         draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(final)
+        try:
+            draft.move_to(final)
+        except Py4JJavaError as error:
+            if not final.exists():
+                raise
+            raise ConcurrentChange(f"version {number} of {self.location.path} was published by another job") from error
+        self._written[name] = None
+        self._free_superseded(version)
+
+    def _free_superseded(self, version: _Version) -> None:
+        now = monotonic()
+        for name in self._written.keys() - {folder.partition("/")[0] for folder in version.folders}:
+            self._written[name] = self._written[name] or now
+            if now - self._written[name] >= READER_GRACE.total_seconds():
+                (self.location / name).remove()
+                del self._written[name]

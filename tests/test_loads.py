@@ -1,15 +1,18 @@
 """The load jobs: what they store, what they log, and how they behave when run again."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from time import sleep
 
 import pytest
 
 from mailwake.periods import DateWindow
 from mailwake.plans import fetching, loads
-from mailwake.plans.load_log import Load, LoadBlocked, LoadLog
+from mailwake.plans.fetching import Pace
+from mailwake.plans.load_log import Load, LoadBlocked, LoadLog, LoadLost
 from mailwake.plans.warehouse import Warehouse
 from mailwake.sources.partitioned import EventTable
-from tests.builders import NOW, at, data_files, event, log_row, raw_event, raw_forward, values
+from mailwake.sources.versioned import VersionedTable
+from tests.builders import NOW, at, data_files, event, log_row, profile, raw_event, raw_forward, values
 
 
 @pytest.fixture
@@ -184,3 +187,82 @@ def test_a_repair_logs_every_missing_type_and_adds_shared_rows_once(open_warehou
     assert values(warehouse.activities.read(), "id") == [1, 2, 5]
     assert values(warehouse.load_log.read().where("finished_at IS NOT NULL"), "total") == [0] * 6 + [2, 4]
     assert loads.load_missing_types(warehouse, provider).finished == []
+
+
+@pytest.mark.parametrize("job", [loads.resume, lambda *given, types: loads.load(*given, "2024-02", types=types)])
+@pytest.mark.parametrize("event_type", ["send", "forwardtoafriend"])
+def test_a_live_load_that_is_taken_over_publishes_nothing_more(open_warehouse, provider, monkeypatch, job, event_type):
+    later, add, merge = NOW + timedelta(seconds=7201), EventTable.add, VersionedTable.merge
+
+    def after_takeover(before_publishing):
+        def overtaken() -> None:
+            monkeypatch.undo()
+            job(open_warehouse(now=later), provider, types=[event_type])
+            before_publishing()
+
+        return overtaken
+
+    def slow_merge(*given, moving, before_publishing):
+        merge(*given, moving, after_takeover(before_publishing))
+
+    monkeypatch.setattr(EventTable, "add", lambda *given: add(*given[:-1], after_takeover(given[-1])))
+    monkeypatch.setattr(VersionedTable, "merge", slow_merge)
+    warehouse = open_warehouse()
+    with pytest.raises(LoadLost):
+        loads.load(warehouse, provider, "2024-02", types=[event_type])
+    stored = values(warehouse.activities.read(), "id"), values(warehouse.deliveries.read(), "contact_id")
+    assert stored == (([1, 2], []) if event_type == "send" else ([], ["C1", "C2"]))
+    assert values(warehouse.load_log.read(), "message", "modified_at", "finished_at") == [(None, later, later)]
+
+
+def test_a_slow_step_keeps_its_load_alive(spark, provider, tmp_path, monkeypatch):
+    patience, add, seen = timedelta(seconds=8), EventTable.add, []
+
+    def slow_add(*given) -> None:
+        sleep(patience.total_seconds() + 1)
+        seen.append(reasons(loads.resume(Warehouse(spark, tmp_path, stale_after=patience), provider)))
+        add(*given)
+
+    monkeypatch.setattr(EventTable, "add", slow_add)
+    warehouse = Warehouse(spark, tmp_path, stale_after=patience)
+    loads.load(warehouse, provider, "2024-02", types=["send"])
+    assert seen == [{"send": "running"}] and values(warehouse.activities.read(), "id") == [1, 2]
+    assert values(warehouse.load_log.read(), "finished_at")[0] <= datetime.now(UTC)
+
+
+def test_a_stopped_load_continues_from_its_saved_day_as_if_it_had_never_stopped(frames, open_warehouse):
+    early = raw_event(1, "send", "2024-02-02 09:00:00.750"), raw_event(2, "send", "2024-02-01", contact="")
+    late = raw_event(3, "send", "2024-02-03", "C2"), raw_event(4, "send", "2024-02-05 23:59:59")
+    pulls = raw_forward(1, "W1", "2024-02-04", "C1", "C3", status="skipped"), raw_forward(2, "W1", "2024-02-01", "C1")
+    window = ("2024-02-01", "2024-02-06")
+    loads.load_backlog(open_warehouse(), frames.provider([*early, *late], pulls), *window, Pace.every(2, stop_after=1))
+    assert values(open_warehouse().activities.read(), "id") == [1] and open_warehouse().contacts.read().isEmpty()
+    with pytest.raises(LoadBlocked, match="running"):
+        loads.load_backlog(open_warehouse(now=NOW + timedelta(seconds=7200)), frames.provider(), *window)
+
+    warehouse, unread = open_warehouse(now=NOW + timedelta(seconds=7201)), raw_event(5, "send", "2024-02-02 12:00:00")
+    loads.load_backlog(warehouse, frames.provider([*early, *late, unread], pulls), *window, Pace.every(2))
+    saves = warehouse.load_log.read_saves().where("total > 0")
+    assert values(saves.selectExpr("event_type", "day(loaded_to)", "total", "last_event_at", "stored_rows")) == [
+        ("forwardtoafriend", 3, 1, at("2024-02-01"), 1),
+        *[("forwardtoafriend", day, 2, at("2024-02-04"), 2) for day in (5, 6)],
+        ("send", 3, 2, at("2024-02-02 09:00:00"), 1),
+        ("send", 5, 3, at("2024-02-03"), 2),
+        ("send", 6, 4, at("2024-02-05 23:59:59"), 3),
+    ]
+    forwards = values(warehouse.deliveries.read(), "contact_id", "start_ts", "status")
+    assert forwards == [("C1", at("2024-02-01"), "skipped"), ("C3", at("2024-02-04"), "skipped")]
+    assert values(warehouse.contacts.read(), "contact_id") == ["C1", "C2", "C3"]
+
+
+def test_a_top_up_is_logged_apart_reports_skipped_rows_and_stores_its_contacts(spark, frames, open_warehouse, tmp_path):
+    warehouse = open_warehouse(activities=frames.activities(event(1, "send", "2024-02-01")))
+    arrivals = [raw_event(seq, "send", "2024-02-01", who) for seq, who in enumerate(["C1", "C2", ""], 1)]
+    provider = frames.provider(arrivals, profiles=[profile("C2", "late@shop.example")])
+    for _ in range(2):
+        loads.load_late_arrivals(warehouse, provider, "2024-02-01", "2024-02-02")
+    assert values(warehouse.activities.read(), "id") == [1, 2]
+    assert values(warehouse.contacts.read(), "contact_email") == ["NOT FOUND", "late@shop.example"]
+    assert values(warehouse.load_log.read_topups().where("total > 0"), "total", "finished_at") == [(3, NOW)] * 2
+    assert warehouse.load_log.read().isEmpty()
+    assert set(values(spark.read.parquet(f"{tmp_path}/quarantine/events_without_ids"), "seq")) == {3}

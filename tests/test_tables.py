@@ -1,6 +1,7 @@
 """The stored tables change safely and touch no more files than they must."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,8 +14,9 @@ from mailwake.periods import DateWindow
 from mailwake.plans.adoption import import_history
 from mailwake.plans.totals import merge_batch
 from mailwake.plans.warehouse import Warehouse
-from mailwake.scratch import shared_folder, temporary_folder
+from mailwake.scratch import frees_scratch, materialize, owned_scratch, shared_folder, temporary_folder
 from mailwake.sources import versioned
+from mailwake.sources.locations import Location
 from mailwake.sources.partitioned import EventTable
 from mailwake.sources.versioned import ConcurrentChange, VersionedTable
 from tests.builders import at, data_files, event, forward, raw_forward, values, write_rows
@@ -89,6 +91,90 @@ def test_a_forward_moves_to_its_new_month_and_other_months_stay_put(spark, frame
     assert january in read_file
 
 
+def test_a_one_day_upsert_rewrites_only_the_days_that_gain_change_or_lose_a_row(spark, frames, tmp_path):
+    starts = {"W1": "2023-12-05", "W2": "2023-12-05", "W3": "2023-12-06", "W4": "2024-01-08", "W5": "2024-01-09"}
+    stored = frames.deliveries(*(forward(delivery, start, "C1") for delivery, start in starts.items()))
+    warehouse = Warehouse(spark, tmp_path, deliveries=stored)
+    warehouse.upsert_forwards(frames.delivery_feed())
+    before = set(warehouse.deliveries.current_folders())
+    pulls = (raw_forward(seq, name, "2024-01-09 12:00:00", "C1") for seq, name in enumerate(["W1", "W5", "W6"]))
+    warehouse.upsert_forwards(frames.delivery_feed(*pulls))
+    after = set(warehouse.deliveries.current_folders())
+    assert sorted(folder[-10:] for folder in after - before) == ["2023-12-05", "2024-01-09"]
+    assert sorted(folder[-10:] for folder in after & before) == ["2023-12-06", "2024-01-08"]
+    assert set(warehouse.leftovers()) == before - after
+    assert values(
+        warehouse.read_forwards(DateWindow.of("2024-01-09", "2024-01-10")), "delivery_id"
+    ) == ["W1", "W5", "W6"]
+
+
+def test_a_run_frees_the_versions_that_it_wrote_itself_and_lists_the_others(spark, frames, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "READER_GRACE", timedelta(0))
+    earlier_run, table = (VersionedTable(spark, tmp_path, TEXTS) for _ in range(2))
+    earlier_run.rewrite(lambda _: frames.texts("a"))
+    inherited = table.current_folders()
+    for letter in "bcd":
+        table.rewrite(lambda rows, letter=letter: rows.union(frames.texts(letter)))
+    assert table.leftovers() == inherited and len(list(tmp_path.glob("data-*"))) == 2
+    assert values(table.read()) == list("abcd")
+
+
+@pytest.fixture
+def fragmented(spark, frames, tmp_path) -> EventTable:
+    """Three days and the rows without a time, each with three events in three files."""
+    table = EventTable(spark, str(tmp_path))
+    times = [None, "2024-01-31", "2024-02-01", "2024-02-02"]
+    for load in range(3):
+        table.add(frames.activities(*(event(3 * number + load, "open", time) for number, time in enumerate(times))))
+    return table
+
+
+def test_closed_days_are_compacted_once_and_their_own_files_freed(fragmented, tmp_path):
+    rows, open_day = values(fragmented.read()), data_files(tmp_path / "event_month=2024-02-01/event_date=2024-02-02")
+    assert fragmented.compact(date(2024, 2, 2), rows_per_file=1) == []
+    assert fragmented.compact(date(2024, 2, 2)) == [date(2024, 1, 31), date(2024, 2, 1)]
+    assert values(fragmented.read()) == rows and values(fragmented.describe_days(), "files") == [1, 1, 3]
+    files = data_files(tmp_path)
+    assert len(files) == 8 and open_day < files
+    assert fragmented.compact(date(2024, 2, 2)) == [] and data_files(tmp_path) == files
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_a_compaction_that_is_killed_loses_and_doubles_no_row(spark, fragmented, tmp_path, monkeypatch, renames):
+    rows, old_names = values(fragmented.read()), {file.name for file in data_files(tmp_path)}
+    rename, calls = Location.rename, count()
+
+    def rename_or_die(source: Location, target: Location) -> None:
+        if next(calls) == renames:
+            raise KeyboardInterrupt
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "rename", rename_or_die)
+        EventTable(spark, str(tmp_path)).compact(date(2024, 2, 2))
+    table = EventTable(spark, str(tmp_path))
+    assert values(table.read()) == rows
+    table.compact(date(2024, 2, 2))
+    assert values(table.read()) == rows and values(table.describe_days(), "files") == [1, 1, 3]
+    assert old_names <= {file.name for file in data_files(tmp_path)} and len(table.leftovers()) >= 2
+
+
+def test_scratch_tables_last_as_long_as_their_owner(spark, frames):
+    def folders(rows) -> set[Path]:
+        return {Path(file.removeprefix("file:")).parent for file in rows.inputFiles()}
+
+    @frees_scratch
+    def doubled(rows):
+        intermediate.update(folders(stored := materialize(rows)))
+        return stored.union(stored)
+
+    intermediate = set()
+    with owned_scratch(spark):
+        result = doubled(frames.texts("a"))
+        assert values(result) == ["a", "a"] and not any(map(Path.exists, intermediate))
+    assert not any(map(Path.exists, folders(result)))
+
+
 def test_importing_twice_changes_nothing_and_unreal_times_are_set_aside(spark, frames, tmp_path):
     history = frames.activities(event(1, "send", "2000-01-01"), event(2, "send", "1999-12-31"), event(3, "send", None))
     warehouse = Warehouse(spark, tmp_path)

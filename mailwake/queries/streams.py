@@ -8,7 +8,6 @@ from mailwake.queries import shared_sql as sql
 from mailwake.queries.common import new_warehouse, open_tables
 from mailwake.scratch import scratch_path
 from mailwake.streaming import jobs
-from mailwake.streaming.events import find_hot_contacts
 from mailwake.streaming.running import Job, replay
 from mailwake.vocabulary import MAIL_KEY
 
@@ -121,8 +120,7 @@ def stream_send_click_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into pairs of a send and a click that answers it within a day."""
     feed = open_tables(spark, folder).activity_feed
     path = scratch_path(spark, "send-click-matches")
-    job = partial(jobs.append_send_click_matches, path=path, hot_contacts=find_hot_contacts(feed))
-    _stream(feed, job)
+    _stream(feed, partial(jobs.append_send_click_matches, path=path))
     return spark.read.parquet(path)
 
 

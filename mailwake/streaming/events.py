@@ -5,7 +5,6 @@ push it past everything else. So whether a row is on time is decided from the ro
 tells Spark when no on-time row can need a piece of state any more.
 """
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +13,15 @@ from pyspark.sql import functions as F
 from mailwake.functions.actions import is_type
 from mailwake.functions.text import has_value
 from mailwake.functions.times import seconds_between, shifted, whole_seconds
-from mailwake.operators.engagement import reading_totals
-from mailwake.operators.events import filter_activity_types, filter_hard_bounces, has_mail_key, normalize_activities
+from mailwake.operators.events import filter_activity_types, filter_hard_bounces, has_mail_key
 from mailwake.vocabulary import BOUNCE, CLICK, MAIL_KEY, SEND
 
 # The longest that an event may take to arrive and still be on time.
 MAX_DELAY = timedelta(hours=48)
 
-# Into how many parts the rows of a hot key are split.
+# Into how many parts the rows of a hot key are split; in a join, into how many on each side.
 SALTS = 16
-
-# A key with fewer rows than this is not worth splitting.
-_HOT_ROWS = 1000
+SPREAD = 4
 
 # Spark drops a row that lies exactly on the watermark; this much slack keeps the last on-time instant.
 _SLACK = timedelta(seconds=1)
@@ -57,11 +53,6 @@ def daily_totals(events: DataFrame, delay: timedelta = MAX_DELAY) -> DataFrame:
     )
 
 
-def engagement_totals(events: DataFrame) -> DataFrame:
-    """Running sends, opens and clicks per mail, for update mode. No event is too late, so no mail is forgotten."""
-    return reading_totals(normalize_activities(events.where(has_mail_key() & F.isnotnull("activity_ts"))))
-
-
 def bounce_alerts(
     events: DataFrame, delay: timedelta = MAX_DELAY, min_sends: int = 20, bounce_percent: int = 5
 ) -> DataFrame:
@@ -82,54 +73,35 @@ def bounce_alerts(
 
 
 def send_click_matches(
-    events: DataFrame,
-    delay: timedelta = MAX_DELAY,
-    within: timedelta = timedelta(hours=24),
-    hot_contacts: Mapping[str, str] | None = None,
+    events: DataFrame, delay: timedelta = MAX_DELAY, within: timedelta = timedelta(hours=24), spread: int = SPREAD
 ) -> DataFrame:
     """Every on-time click with each on-time send of its mail that lies at most ``within`` before it.
 
-    Adaptive execution does not reach a stateful join. ``hot_contacts`` therefore names, by contact, the type that
-    floods in. Those rows are salted, and the contact's few rows of the other type are copied to every salt. The
-    choice must stay the same for the life of a checkpoint.
+    Adaptive execution does not reach a stateful join, and nobody knows beforehand which mail will flood in. So every
+    mail is joined on a grid of ``spread`` by ``spread`` keys: a send takes one row of it and a click one column, and
+    each pair meets exactly once. That costs ``spread`` times the state, and must not change within a checkpoint.
     """
     usable = on_time(events, delay).where(has_mail_key())
-    flooding = F.lit(None)
-    for contact, activity_type in (hot_contacts or {}).items():
-        flooding = F.when(F.col("contact_id") == contact, activity_type).otherwise(flooding)
 
-    def side(activity_type: str) -> DataFrame:
-        copies = F.sequence(F.lit(0), F.when(flooding.isNull(), 0).otherwise(SALTS - 1))
-        salt = F.explode(F.when(flooding == activity_type, F.array(_salt())).otherwise(copies)).alias("salt")
+    def side(activity_type: str, other_type: str) -> DataFrame:
         time = f"{activity_type}_at"
         rows = usable.where(is_type(activity_type)).select(
-            *MAIL_KEY, salt, F.col("seq").alias(f"{activity_type}_seq"), F.col("activity_ts").alias(time)
+            *MAIL_KEY,
+            _salt(spread).alias(f"{activity_type}_salt"),
+            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(f"{other_type}_salt"),
+            F.col("seq").alias(f"{activity_type}_seq"),
+            F.col("activity_ts").alias(time),
         )
         return _with_watermark(rows, time, delay + _SLACK)
 
     answers = F.expr(f"click_at >= send_at AND click_at <= send_at + INTERVAL {_duration(within)}")
     wait = seconds_between("send_at", "click_at").alias("seconds_to_click")
-    pairs = side(SEND).join(side(CLICK), [*MAIL_KEY, "salt"]).where(answers)
+    pairs = side(SEND, CLICK).join(side(CLICK, SEND), [*MAIL_KEY, "send_salt", "click_salt"]).where(answers)
     return pairs.select("send_seq", "click_seq", "contact_id", "message_id", wait)
 
 
-def find_hot_contacts(events: DataFrame, at_most: int = 8) -> dict[str, str]:
-    """From landed events, the contacts whose clicks so outnumber their sends, or the reverse, that salting pays."""
-    clicks, sends = F.count_if(is_type(CLICK)), F.count_if(is_type(SEND))
-    gain = F.greatest(clicks, sends) - SALTS * F.least(clicks, sends)
-    return dict(
-        events.where(is_type(SEND, CLICK) & has_value("contact_id"))
-        .groupBy("contact_id")
-        .agg(F.when(clicks > sends, CLICK).otherwise(SEND), gain.alias("gain"))
-        .where(F.col("gain") >= _HOT_ROWS)
-        .orderBy(F.desc("gain"), "contact_id")
-        .drop("gain")
-        .head(at_most)
-    )
-
-
-def _salt() -> Column:
-    return F.pmod(F.hash("seq"), F.lit(SALTS))
+def _salt(salts: int = SALTS) -> Column:
+    return F.pmod(F.hash("seq"), F.lit(salts))
 
 
 def _utc_day(time_column: str) -> Column:

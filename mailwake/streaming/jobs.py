@@ -3,8 +3,6 @@
 After a stop Spark offers the last batch again. Every sink here is written so that this changes nothing.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,14 +11,21 @@ from pyspark.sql.types import StructType
 from mailwake import schemas
 from mailwake.functions.times import is_plausible
 from mailwake.operators.contacts import attach_contacts
-from mailwake.operators.engagement import ROLLUP_RULES
-from mailwake.operators.events import accept_events, to_activities
+from mailwake.operators.engagement import ROLLUP_RULES, reading_totals
+from mailwake.operators.events import (
+    accept_events,
+    has_mail_key,
+    normalize_activities,
+    profiles_of_bounces,
+    to_activities,
+)
+from mailwake.operators.joins import KeyFilter
 from mailwake.operators.responses import project_response_rows
-from mailwake.operators.upsert import Rule
 from mailwake.periods import DateWindow
-from mailwake.plans.contacts import store_contacts_of
+from mailwake.plans.contacts import contacts_of_batch
 from mailwake.plans.warehouse import Warehouse
 from mailwake.schemas import DAY, FLAG, NUMBER, TEXT, TIME
+from mailwake.scratch import owned_scratch
 from mailwake.session import cached
 from mailwake.sources.delimited import PIPE_DELIMITED, read_delimited
 from mailwake.sources.tables import Provider
@@ -51,10 +56,11 @@ def ingest_activities(feed: DataFrame, warehouse: Warehouse, provider: Provider)
 
     def store(batch: DataFrame, _: int) -> None:
         day = F.to_date("activity_ts")
-        first, last, start, end = batch.agg(F.min("seq"), F.max("seq"), F.min(day), F.max(day) + 1).first()
-        if first is not None:
-            rows = to_activities(batch, provider.messages, provider.contact_profiles)
-            warehouse.activities.add(rows, DateWindow(start, end), ids=(first, last))
+        with cached(batch):
+            first, last, start, end = batch.agg(F.min("seq"), F.max("seq"), F.min(day), F.max(day) + 1).first()
+            if first is not None:
+                rows = to_activities(batch, provider.messages, profiles_of_bounces(batch, provider.contact_profiles))
+                warehouse.activities.add(rows, DateWindow(start, end), ids=(first, last))
 
     return feed.where(is_plausible("activity_ts")).writeStream.foreachBatch(store)
 
@@ -65,16 +71,18 @@ def upsert_forwards(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def write_response_feed(feed: DataFrame, warehouse: Warehouse, provider: Provider, path: str) -> DataStreamWriter:
-    """Store each batch's new contacts and write its feed rows, led by ``seq``, under their event date and batch."""
+    """Store each batch's new contacts and write its feed rows, led by ``seq``, under their event date and batch.
+
+    Contacts and profiles are each scanned once per batch, and only the batch's own rows of them are used again.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        profiles = provider.contact_profiles
-        responses = accept_events(batch, profiles).selectExpr(
-            "seq", "contact_id", "activity_type AS event_type", "activity_ts AS event_time"
-        )
-        with cached(responses):
-            store_contacts_of(warehouse, profiles, responses)
-            rows = attach_contacts(responses, warehouse.contacts.read()).withColumns(
+        mentioned = KeyFilter(batch, ["contact_id"]).maybe_in
+        with cached(batch), cached(mentioned(provider.contact_profiles)) as profiles, owned_scratch(warehouse.spark):
+            responses = accept_events(batch, profiles).selectExpr(
+                "seq", "contact_id", "activity_type AS event_type", "activity_ts AS event_time"
+            )
+            rows = attach_contacts(responses, contacts_of_batch(warehouse, profiles, responses, mentioned)).withColumns(
                 {"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id)}
             )
             writer = project_response_rows(rows, "seq", "event_date", "batch_id").hint("rebalance", "event_date").write
@@ -99,48 +107,48 @@ def append_daily_totals(feed: DataFrame, path: str) -> DataStreamWriter:
     return _append_to(events.daily_totals(feed), path)
 
 
-def append_send_click_matches(
-    feed: DataFrame, path: str, hot_contacts: Mapping[str, str] | None = None
-) -> DataStreamWriter:
+def append_send_click_matches(feed: DataFrame, path: str, spread: int = events.SPREAD) -> DataStreamWriter:
     """Append each pair of a send and a click that answers it, as soon as both have arrived."""
-    return _append_to(events.send_click_matches(feed, hot_contacts=hot_contacts), path)
+    return _append_to(events.send_click_matches(feed, spread=spread), path)
 
 
 def update_engagement_totals(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Store the new totals of the mails that each batch changed.
+    """Add each batch's sends, opens and clicks to the stored totals of their mails, once. No state is kept.
 
     Late opens are scattered over the whole table, so rewriting what they touch would mean rewriting all of it. A
-    batch writes its changed rows only. They supersede the older ones, which are weeded out now and then.
+    batch writes only what it adds to each mail, and those rows are folded into the table now and then.
     """
     table = VersionedTable(feed.sparkSession, path, MAIL_TOTALS)
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.append(lambda stored: changed, compact=_newest_totals)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(lambda _: reading_totals(normalize_activities(batch)), _folded_totals, batch_id)
 
-    return events.engagement_totals(feed).writeStream.outputMode("update").foreachBatch(store)
+    return feed.where(has_mail_key() & F.isnotnull("activity_ts")).writeStream.foreachBatch(store)
 
 
 def read_engagement_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The present totals of every mail."""
-    return _newest_totals(VersionedTable(spark, path, MAIL_TOTALS).read())
+    """The present totals of every mail. Only mails that changed since the last full fold are aggregated again."""
+    folded, added = VersionedTable(spark, path, MAIL_TOTALS).read_compacted_and_appended()
+    changed = KeyFilter(added, MAIL_KEY)
+    return changed.not_in(folded).unionByName(_folded_totals(changed.maybe_in(folded).union(added)))
 
 
 def update_bounce_alerts(feed: DataFrame, path: str) -> DataStreamWriter:
     """Replace the windows that each batch changed in a table of alerts. Only the last few days are ever rewritten."""
-    table = bounce_alert_table(feed.sparkSession, path)
+    table, key = bounce_alert_table(feed.sparkSession, path), ["message_id", "window_start"]
 
     def replace_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, ["message_id", "window_start"], "left_anti").unionByName(changed)
+        return stored.join(changed, key, "left_anti").unionByName(changed)
 
     def store(changed: DataFrame, _: int) -> None:
-        table.merge(changed, replace_windows)
+        table.merge(changed, replace_windows, key)
 
     return events.bounce_alerts(feed).writeStream.outputMode("update").foreachBatch(store)
 
 
 def bounce_alert_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored alerts, split by the day on which their window starts."""
-    return VersionedTable(spark, path, BOUNCE_ALERTS, split=Split("day", lambda: F.to_date("window_start")))
+    return VersionedTable(spark, path, BOUNCE_ALERTS, split=Split({"day": "string(to_date(window_start))"}))
 
 
 def _append_to(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -148,8 +156,6 @@ def _append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.outputMode("append").format("parquet").option("path", path)
 
 
-def _newest_totals(rows: DataFrame) -> DataFrame:
-    """First times only ever fall and everything else only rises, so the newest figure is the most extreme one."""
-    figures = [name for name in MAIL_TOTALS.names if name not in MAIL_KEY]
-    newest = ((F.min if ROLLUP_RULES[name] is Rule.LEAST else F.max)(name).alias(name) for name in figures)
-    return rows.groupBy(*MAIL_KEY).agg(*newest)
+def _folded_totals(rows: DataFrame) -> DataFrame:
+    figures = (ROLLUP_RULES[name].fold(name) for name in MAIL_TOTALS.names if name not in MAIL_KEY)
+    return rows.groupBy(*MAIL_KEY).agg(*figures)

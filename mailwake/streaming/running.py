@@ -35,16 +35,19 @@ _MOUNTED_FOLDER_SETTINGS = {
     ),
 }
 
-# Adaptive execution cannot merge state partitions, so a small replay gets one for this much compressed input.
-_BYTES_PER_STATE_PARTITION = 1 << 20
 
-
-def read_pulls(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def read_pulls(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
     """The files that are landed anywhere under ``path``, as a stream.
 
-    A batch takes all files that are new. Pulls must be landed in order, each of them all at once.
+    A batch takes all files that are new. Pulls must be landed in order, each of them all at once. ``batch_bytes``
+    works a backlog off in batches of about that size instead. That may cut a pull in two, so it suits the jobs to
+    which order does not matter: ingest, the response feed and the engagement totals.
     """
     reader = spark.readStream.options(**read_options(file_format), recursiveFileLookup=True)
+    if batch_bytes:
+        reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.load(path, file_format, schema)
 
 
@@ -98,10 +101,8 @@ def _write_pulls(feed: DataFrame, order_by: str, pulls: int, flush: bool, folder
 
 
 def _replay_settings(pulls: Location) -> dict[str, str]:
-    most = int(pulls.spark.conf.get("spark.sql.shuffle.partitions"))
     is_mounted = pulls.file_system.getUri().getScheme() == "file"
     return {
-        "spark.sql.shuffle.partitions": str(min(most, pulls.size() // _BYTES_PER_STATE_PARTITION + 2)),
         # The next pull is always at hand to move the watermark.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **(_MOUNTED_FOLDER_SETTINGS if is_mounted else {}),

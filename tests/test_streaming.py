@@ -3,21 +3,23 @@
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailwake import schemas
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.session import settings
+from mailwake.sources import versioned
 from mailwake.sources.tables import TableFolder
 from mailwake.streaming import jobs, running
-from mailwake.streaming.events import find_hot_contacts
-from tests.builders import at, profile, raw_event, values, write_rows
-from tests.comparing import assert_same_rows, run_sql
+from tests.builders import at, contact, profile, raw_event, values, write_rows
+from tests.comparing import ReadCounter, assert_same_rows, run_sql
 
 STREAMS = [name for name in CATALOGUE if name.startswith("stream_")]
 
@@ -37,10 +39,7 @@ def job_and_reader(name: str, tables: TableFolder, folder: Path) -> tuple[runnin
         "stream_forward_upserts": (partial(jobs.upsert_forwards, warehouse=warehouse), warehouse.deliveries.read),
         "stream_dedupe_events": (partial(jobs.append_distinct_events, path=path), appended),
         "stream_daily_totals": (partial(jobs.append_daily_totals, path=path), appended),
-        "stream_send_click_matches": (
-            partial(jobs.append_send_click_matches, path=path, hot_contacts={"c0": "click", "c1": "send"}),
-            appended,
-        ),
+        "stream_send_click_matches": (partial(jobs.append_send_click_matches, path=path), appended),
         "stream_response_feed": (
             partial(jobs.write_response_feed, **stored, path=path),
             partial(jobs.read_response_feed, spark, path),
@@ -152,8 +151,44 @@ def test_a_stopped_replay_continues_in_order(frames, tmp_path, failing_batch):
     assert len(batches) == 4 and [seq for batch in batches for seq in batch] == list(range(40))
 
 
-def test_only_one_sided_floods_are_salted(frames):
-    kinds = {"public": ["send"] + ["click"] * 2000, "resent": ["send"] * 2000, "busy": ["send", "click"] * 3000}
-    rows = (raw_event(0, kind, "2024-02-01", who) for who in kinds for kind in kinds[who])
-    feed = frames.activity_feed(*rows, raw_event(0, "click", "2024-02-01", "quiet"))
-    assert find_hot_contacts(feed) == {"public": "click", "resent": "send"}
+def test_every_flooded_mail_is_split_and_each_pair_still_meets_once(spark, tmp_path):
+    kinds = ["send", "click"]
+    flood = [raw_event(seq, kinds[seq // 12 % 2], "2024-02-01", f"C{seq % 12}") for seq in range(12 * 80)]
+    write_rows(tmp_path / "landed" / "0.parquet", flood, schemas.ACTIVITY_FEED)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        run_once(spark, partial(jobs.append_send_click_matches, path=f"{tmp_path}/pairs"), tmp_path)
+    pairs = spark.read.parquet(f"{tmp_path}/pairs")
+    assert pairs.count() == pairs.distinct().count() == 12 * 40 * 40
+    assert max(values(pairs.groupBy("contact_id", F.input_file_name()).count(), "count")) < 40 * 40 / 2
+
+
+def test_a_batch_reads_contacts_and_profiles_at_most_once(spark, frames, tmp_path):
+    people = [f"C{number}" for number in range(30)]
+    pull = [
+        raw_event(seq, kind, "2024-02-01", people[seq * 9], bounce_type="sub_perm")
+        for seq, kind in enumerate(["open", "bounce"] * 2)
+    ]
+    for name, job in {
+        "events": jobs.ingest_activities, "feed": partial(jobs.write_response_feed, path=f"{tmp_path}/out")
+    }.items():
+        contacts = ReadCounter(frames.contacts(*(contact(who, "old@shop.example") for who in people[:15])))
+        profiles = ReadCounter(frames.profiles(*(profile(who, "new@shop.example") for who in people)))
+        provider = SimpleNamespace(contact_profiles=profiles.rows, messages=frames.messages("M1"))
+        warehouse = Warehouse(spark, tmp_path / name / "warehouse", contacts=contacts.rows)
+        warehouse.contacts.rewrite(lambda rows: rows)
+        warehouse.contacts._scan = lambda _, rows=contacts.rows: rows
+        write_rows(tmp_path / name / "landed" / "0.parquet", pull, schemas.ACTIVITY_FEED)
+        run_once(spark, partial(job, warehouse=warehouse, provider=provider), tmp_path / name)
+        assert (profiles.reads, contacts.reads - 1) == (1, name == "feed")
+    assert values(jobs.read_response_feed(spark, f"{tmp_path}/out"), "seq") == [0, 1, 2, 3]
+
+
+def test_totals_keep_no_state_and_survive_being_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
+    for seq in range(5):
+        pull = [raw_event(seq, "open", f"2024-02-0{5 - seq}"), raw_event(9, "open", "2024-02-09", f"new {seq}")]
+        write_rows(tmp_path / "landed" / f"{seq}.parquet", pull, schemas.ACTIVITY_FEED)
+        run_once(spark, partial(jobs.update_engagement_totals, path=f"{tmp_path}/totals"), tmp_path)
+    totals = values(jobs.read_engagement_totals(spark, f"{tmp_path}/totals"), "opened_count", "opened_at_first")
+    assert totals == [(1, at("2024-02-09"))] * 5 + [(5, at("2024-02-01"))]
+    assert not (tmp_path / "checkpoint" / "state").exists()

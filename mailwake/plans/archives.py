@@ -23,7 +23,8 @@ def archive_months(warehouse: Warehouse, start: Day, end: Day | None = None, res
     """Archive every whole month that the window touches, and list the archives with their records as read back.
 
     A month without events is refused, as an empty archive is more likely a failed load than a quiet month. Finished
-    archives are kept unless ``restart`` is set. Rows are compressed as they are written, so no plain copy exists.
+    archives are kept unless ``restart`` is set; the earlier archive of a month that is now refused is then kept in the
+    quarantine instead. Rows are compressed as they are written, so no plain copy exists.
     """
     spark = warehouse.spark
     parts = export_window(start, end).month_slices()
@@ -62,6 +63,15 @@ def _archive(warehouse: Warehouse, month: DateWindow, restart: bool) -> int:
         events = warehouse.activities.read(month)
         if events.isEmpty():
             logger.warning("no archive for %s, which has no events", month)
+            _withdraw(warehouse, Location(warehouse.spark, path))
             return 0
         write_quoted_extract(activity_extract(events, warehouse.contacts.read()), path, compression="gzip")
     return Location(warehouse.spark, path).size()
+
+
+def _withdraw(warehouse: Warehouse, archive: Location) -> None:
+    if archive.exists():
+        folder = Location(warehouse.spark, warehouse.quarantine_path("withdrawn_archives"))
+        folder.make_folder()
+        archive.move_to(folder / archive.hadoop_path.getName())
+        logger.warning("the outdated archive %s is now in %s", archive.path, folder.path)

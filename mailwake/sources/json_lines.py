@@ -33,12 +33,11 @@ DELIVERY_KEYS = {
 PROFILE_KEYS = {"id": "contact_id", "email": "email"}
 
 ACTIVITY_JSON = schemas.text_record(ACTIVITY_KEYS)
-DELIVERY_JSON = schemas.extended(
-    schemas.text_record(DELIVERY_KEYS), recipients=ArrayType(schemas.text_record(["type", "id"]))
-)
-PROFILE_JSON = schemas.extended(
-    schemas.text_record(PROFILE_KEYS), fields=ArrayType(schemas.text_record(["fieldId", "content"]))
-)
+# List entries are first read as text, so that one of the wrong shape does not take the others with it.
+DELIVERY_JSON = schemas.extended(schemas.text_record(DELIVERY_KEYS), recipients=ArrayType(schemas.TEXT))
+PROFILE_JSON = schemas.extended(schemas.text_record(PROFILE_KEYS), fields=ArrayType(schemas.TEXT))
+RECIPIENT_JSON = schemas.text_record(["type", "id"])
+FIELD_JSON = schemas.text_record(["fieldId", "content"])
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -53,13 +52,13 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
 def parse_delivery_lines(lines: DataFrame) -> DataFrame:
     """One typed row per delivery line, with ``recipients`` as the delivery feed has them."""
     deliveries = normalize_timestamps(_parse(lines, "delivery", DELIVERY_JSON, DELIVERY_KEYS), ["start_ts"])
-    return deliveries.withColumn("recipients", _as_column_of(schemas.DELIVERY_FEED, "recipients"))
+    return deliveries.withColumn("recipients", _entries("recipients", RECIPIENT_JSON, schemas.DELIVERY_FEED))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
     """One typed row per contact line, with ``custom_fields`` as the profile table has them."""
     profiles = _parse(lines, "contact", PROFILE_JSON, {**PROFILE_KEYS, "fields": "custom_fields"})
-    return profiles.withColumn("custom_fields", _as_column_of(schemas.CONTACT_PROFILES, "custom_fields"))
+    return profiles.withColumn("custom_fields", _entries("custom_fields", FIELD_JSON, schemas.CONTACT_PROFILES))
 
 
 def list_recipients(deliveries: DataFrame) -> DataFrame:
@@ -87,17 +86,22 @@ def _whole_object(column: str, schema: StructType) -> Column:
     """The text as a struct if it is exactly one JSON object, else null.
 
     Spark stops reading at the end of the first object and would overlook whatever follows it. As the first of two
-    list items the object must be followed by the comma, so that one pass both parses and checks it.
+    list items the object must be followed by the comma, so that one pass both parses and checks it. The second item
+    holds the text's own digest, which the text cannot have supplied.
     """
-    pair = F.concat(F.lit("["), column, F.lit(",null]"))
-    items = F.from_json(pair, f"array<{schema.simpleString()}>", _STRICT_JSON)
+    digest = F.md5(column)
+    pair = F.concat(F.lit("["), column, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    items = F.from_json(pair, f"array<{schemas.extended(schema, _digest=schemas.TEXT).simpleString()}>", _STRICT_JSON)
 
     def first_of_pair(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), parsed[0])
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_digest"] == digest)
+        return F.when(is_whole, parsed[0].dropFields("_digest"))
 
     # Passing the list through a function keeps Spark from parsing the text again for each use.
     return F.transform(F.array(items), first_of_pair)[0]
 
 
-def _as_column_of(schema: StructType, name: str) -> Column:
-    return F.col(name).cast(schema[name].dataType.simpleString())
+def _entries(column: str, entry: StructType, table: StructType) -> Column:
+    """A list of JSON texts as that column of ``table``. An entry that is no object has only nulls."""
+    parsed = F.transform(column, lambda text: F.from_json(text, entry.simpleString(), _STRICT_JSON))
+    return parsed.cast(table[column].dataType.simpleString())

@@ -196,3 +196,11 @@ def test_archives_are_kept_unless_restarted_and_an_empty_month_leaves_nothing(st
     assert {file.parent.name for file in files & data_files(stocked.exports)} == {"activities_2023_12"}
     archive_months(stocked, "2023-12", restart=True)
     assert not files & data_files(stocked.exports)
+
+
+def test_a_month_that_is_refused_on_a_restart_loses_its_old_archive_to_the_quarantine(spark, stocked):
+    archive_months(stocked, "2023-12")
+    emptied = Warehouse(spark, stocked.root)
+    for restart in (True, False):
+        assert values(archive_months(emptied, "2023-12", restart=restart)) == [(date(2023, 12, 1), "refused", 0, 0)]
+    assert not data_files(stocked.exports) and data_files(f"{stocked.root}/quarantine/withdrawn_archives")

@@ -33,3 +33,25 @@ def test_rejected_events_keep_every_column(spark, frames, tmp_path):
     first, second = sorted(tmp_path.glob("events/reject_reason=*"))
     assert (first.name, second.name) == ("reject_reason=bad_time", "reject_reason=bounce_without_email")
     assert_same_rows(spark.read.parquet(str(second)), frames.activity_feed(bounce))
+
+
+def lines_of(frames, feed: str, *bodies: str):
+    return frames.of(
+        schemas.LANDED_LINES, ({"line_id": n, "feed": feed, "body": body} for n, body in enumerate(bodies))
+    )
+
+
+def test_a_list_entry_of_the_wrong_shape_spoils_no_other(frames, tmp_path):
+    delivery = lines_of(frames, "delivery", '{"id":"w","recipients":[{"type":"subscriber","id":"c"},"x",null,[1],7]}')
+    recipients = quarantine.read_delivery_lines(delivery, f"{tmp_path}/deliveries")
+    expected = [(1, "subscriber", "c"), *((number, None, None) for number in (2, 3, 4, 5))]
+    assert values(recipients, "recipient_no", "recipient_type", "recipient_id") == expected
+    contact = lines_of(frames, "contact", '{"id":"c","fields":["x",{"fieldId":"f_cell","content":"A"}]}')
+    assert values(quarantine.read_profile_lines(contact, frames.contacts(), f"{tmp_path}/contacts"), "cell_cd") == ["A"]
+
+
+def test_nothing_may_follow_the_object(frames, tmp_path):
+    endings = [" \n", ",null] junk", ",null", "]", ',{"_digest":"guessed"}]', " {}"]
+    lines = lines_of(frames, "activity", *(BODIES[0] + ending for ending in endings))
+    outcomes = values(quarantine.read_activity_lines(lines, f"{tmp_path}/lines"), "line_id", "outcome")
+    assert outcomes == list(enumerate(["ok"] + ["bad_json"] * 5))

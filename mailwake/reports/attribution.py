@@ -5,39 +5,42 @@ visits, and a(m) the chance of converting from message m. A path reaches m with
 taking m away loses that chance times a(m). One solution of the chain thus gives every message's removal effect.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from mailwake import schemas
 from mailwake.functions.actions import is_type
 from mailwake.functions.text import has_value
 from mailwake.functions.times import is_plausible
+from mailwake.operators.chains import BLOCK_STATES, MAX_PASSES, expected_visits
 from mailwake.operators.joins import lookup
 from mailwake.operators.ordering import number_rows
-from mailwake.scratch import materialize, temporary_folder
-from mailwake.session import literal_rows
+from mailwake.scratch import frees_scratch
 from mailwake.vocabulary import CONVERSION, OPEN
 
 # The state in which every path begins. No message on a path has an empty id.
 START = ""
 
-# A chain of up to this many states is inverted in memory (8 MB). A larger one is solved by joins.
-MAX_DENSE_STATES = 1000
 
-# The solution by joins stops once no path has more than this chance of being longer than those added up.
-_REMAINING_CHANCE = 1e-13
+@frees_scratch
+def message_path_attribution(
+    feed: DataFrame, block_states: int = BLOCK_STATES, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """Per message, the number of paths through it and the share of the chance to convert that remains without it.
 
-_EFFECTS = schemas.record(state=schemas.TEXT, via=DoubleType())
-
-
-def message_path_attribution(feed: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """Per message, the number of paths through it and the share of the chance to convert that remains without it."""
+    States are numbered by when their message is usually read, as paths then seldom leave a block of states.
+    """
     visits = _ordered_visits(feed)
-    chain = materialize(_transitions(visits))
-    is_small = chain.select("source").distinct().count() <= max_dense_states
-    effects = _solve_in_memory(chain) if is_small else _solve_by_joins(chain)
+    usual_times = visits.groupBy("message_id").agg(F.avg(F.unix_seconds("activity_ts")).alias("read_at"))
+    start = feed.sparkSession.range(1).select(F.lit(START), F.lit(None))
+    states = number_rows(usual_times.union(start), ["read_at", "message_id"], "number").drop("read_at")
+    chain = _transitions(visits)
+    for end in ("source", "target"):
+        chain = lookup(chain, states.toDF(end, "number"), end, "left").withColumn(end, F.col("number")).drop("number")
+    effects = (
+        expected_visits(chain.withColumnRenamed("converting", "reward"), states.count(), block_states, max_passes)
+        .join(states.withColumnRenamed("number", "state"), "state")
+        .selectExpr("message_id AS state", "from_start / from_itself * total_reward AS via")
+    )
     overall = effects.where(F.col("state") == START).select("via").scalar()
     shares = effects.select(
         F.col("state").alias("message_id"), F.abs(1 - F.try_divide("via", overall)).alias("remaining_share")
@@ -73,45 +76,3 @@ def _transitions(visits: DataFrame) -> DataFrame:
     return steps.join(leaving, "source").selectExpr(
         "source", "target", "steps / leaving AS chance", "conversions / leaving AS converting"
     )
-
-
-def _solve_in_memory(chain: DataFrame) -> DataFrame:
-    """Each ``state`` with the chance of converting ``via`` it."""
-    steps = chain.collect()
-    index = {state: number for number, state in enumerate(sorted({START, *(step.source for step in steps)}))}
-    onward, converting = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for step in steps:
-        if step.target is None:
-            converting[index[step.source]] = step.converting
-        else:
-            onward[index[step.source], index[step.target]] = step.chance
-    visits = np.linalg.inv(np.identity(len(index)) - onward)
-    via = visits[index[START]] / visits.diagonal() * (visits @ converting)
-    return literal_rows(chain.sparkSession, ({"state": state, "via": via[at]} for state, at in index.items()), _EFFECTS)
-
-
-def _solve_by_joins(chain: DataFrame) -> DataFrame:
-    """The same for a chain of any size. N is the sum of all powers of the step matrix; each pass doubles the sum."""
-    power = chain.where(F.isnotnull("target")).select("source", "target", "chance")
-    visits = chain.selectExpr("source", "source AS target", "1d AS chance").distinct()
-    with temporary_folder(chain.sparkSession, "chain-powers") as scratch:
-        length = 1
-        while not power.groupBy("source").sum("chance").where(F.col("sum(chance)") > _REMAINING_CHANCE).isEmpty():
-            visits = materialize(_added_up(visits.union(_followed_by(visits, power))), f"{scratch.path}/sum-{length}")
-            power = materialize(_added_up(_followed_by(power, power)), f"{scratch.path}/power-{length}")
-            length *= 2
-        endings = chain.where(F.isnull("target")).selectExpr("source", "target", "converting AS chance")
-        converting = _added_up(_followed_by(visits, endings)).selectExpr("source AS state", "chance AS converting")
-        arrivals = visits.where(F.col("source") == START).selectExpr("target AS state", "chance AS arrivals")
-        returns = visits.where("source = target").selectExpr("source AS state", "chance AS returns")
-        effects = returns.join(arrivals, "state", "left").join(converting, "state", "left").fillna(0.0)
-        return materialize(effects.selectExpr("state", "arrivals / returns * converting AS via"))
-
-
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.toDF("source", "middle", "there").join(second.toDF("middle", "target", "onward"), "middle")
-    return joined.selectExpr("source", "target", "there * onward AS chance")
-
-
-def _added_up(ways: DataFrame) -> DataFrame:
-    return ways.groupBy("source", "target").agg(F.sum("chance").alias("chance"))

@@ -1,13 +1,16 @@
 """Removal effects against a chain that is rebuilt, and solved by iteration, for each message in turn."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from random import Random
 
 import numpy as np
 import pytest
 
-from mailwake.reports.attribution import MAX_DENSE_STATES, message_path_attribution
+from mailwake.operators.chains import BLOCK_STATES, NotConverged
+from mailwake.reports.attribution import message_path_attribution
 from mailwake.sources.tables import TableFolder
 from tests.builders import at, raw_event, values
 
@@ -40,16 +43,15 @@ def chance_to_win(steps: Counter, without: str | None = None) -> float:
 
 
 @pytest.mark.parametrize(
-    "tables, max_dense_states",
-    [("sample_folder", MAX_DENSE_STATES), ("awkward_folder", MAX_DENSE_STATES), ("awkward_folder", 3)],
+    "tables, block_states", [("sample_folder", BLOCK_STATES), ("awkward_folder", BLOCK_STATES), ("awkward_folder", 3)]
 )
-def test_shares_equal_those_of_removing_each_message(spark, request, tables, max_dense_states):
+def test_shares_equal_those_of_removing_each_message(spark, request, tables, block_states):
     feed = TableFolder(spark, request.getfixturevalue(tables)).activity_feed
     paths = reading_paths(feed.toArrow().to_pylist())
     steps = Counter(step for path in paths for step in pairwise(path))
     holding = Counter(message for path in paths for message in set(path[1:-1]))
     overall = chance_to_win(steps)
-    assert values(message_path_attribution(feed, max_dense_states)) == [
+    assert values(message_path_attribution(feed, block_states)) == [
         (message, count, pytest.approx(chance_to_win(steps, message) / overall, abs=1e-9))
         for message, count in sorted(holding.items())
     ]
@@ -63,3 +65,22 @@ def test_an_indispensable_message_a_useless_one_and_a_chain_that_never_converts(
         raw_event(3, "open", "2024-02-01", "C2", message_id="M2"),
     )
     assert values(message_path_attribution(feed)) == [("M1", 1, shares[0]), ("M2", 1, shares[1])]
+
+
+def test_a_sparse_chain_of_many_messages_is_solved_across_blocks(frames):
+    random, rows = Random(1), []
+    for number in range(2400):
+        day = at("2020-01-01") + timedelta(days=number // 2)
+        read = [number // 2, *(number // 2 + random.randint(-2, 2) for _ in range(2))]
+        kinds = ["open"] * len(read) + ["conversion"] * (random.random() < 0.3)
+        for kind, message in zip(kinds, [*read, 0]):
+            rows.append(raw_event(len(rows), kind, day, f"C{number}", message_id=f"M{message}"))
+    feed = frames.activity_feed(*rows)
+    shares = dict(values(message_path_attribution(feed), "message_id", "remaining_share"))
+    steps = Counter(step for path in reading_paths(rows) for step in pairwise(path))
+    overall = chance_to_win(steps)
+    assert len(shares) >= 1200
+    for message in ("M253", "M1199"):
+        assert shares[message] == pytest.approx(chance_to_win(steps, message) / overall, abs=1e-9)
+    with pytest.raises(NotConverged):
+        message_path_attribution(feed, max_passes=2)

@@ -11,8 +11,8 @@ from mailwake.functions.times import month_of, shifted, time_block
 from mailwake.operators.events import attach_message_names
 from mailwake.operators.joins import lookup
 from mailwake.operators.responses import union_responses
-from mailwake.reports.mails import OUTCOMES, RESPONSE_TIME, mails, responses_to, timed_events
-from mailwake.vocabulary import ACTIONS, CLICK, FORWARD, MAIL_KEY, OPEN, SEND
+from mailwake.reports.mails import OUTCOMES, RESPONSE_TIME, funnel_times, mails, timed_events
+from mailwake.vocabulary import ACTIONS, CLICK, FORWARD, OPEN, SEND
 
 CELL = ("campaign_cd", "cell_cd")
 
@@ -69,12 +69,12 @@ def cell_lift_test(activities: DataFrame, contacts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("mailed"), F.count_if("has_clicked").alias("clickers"))
         .withColumn("click_rate", F.col("clickers") / F.col("mailed"))
     )
-    largest = F.min_by(F.struct(*cells.columns), F.struct(-F.col("mailed"), "cell_cd"))
+    largest_first = Window.partitionBy("campaign_cd").orderBy(F.desc("mailed"), "cell_cd")
     base = F.col("base")
     lift = F.col("click_rate") - base.click_rate
     pooled = (F.col("clickers") + base.clickers) / (F.col("mailed") + base.mailed)
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("mailed") + 1 / base.mailed))
-    return lookup(cells, cells.groupBy("campaign_cd").agg(largest.alias("base")), "campaign_cd").select(
+    return cells.withColumn("base", F.first(F.struct(*cells.columns)).over(largest_first)).select(
         *cells.columns,
         base.cell_cd.alias("base_cell"),
         lift.alias("lift"),
@@ -84,18 +84,10 @@ def cell_lift_test(activities: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def message_funnel(activities: DataFrame, messages: DataFrame, within: timedelta = RESPONSE_TIME) -> DataFrame:
     """Per message, the mails that were sent, then opened, then clicked, all ``within`` a time of the send."""
-    sent = mails(activities)
-    first_open, last_click = F.min(time_if(OPEN)), F.max(time_if(CLICK))
-    stages = (
-        responses_to(sent, activities, OPEN, CLICK, within=within)
-        .groupBy(*MAIL_KEY)
-        .agg(first_open.isNotNull().alias("opened"), (last_click >= first_open).alias("clicked"))
-    )
-    funnel = (
-        sent.unionByName(stages, allowMissingColumns=True)
-        .groupBy("message_id")
-        .agg(F.count("mailed_at").alias("mails"), *(F.count_if(name).alias(name) for name in ("opened", "clicked")))
-    )
+    deadline = shifted("mailed_at", within)
+    in_time = (F.count_if(F.col(name) <= deadline).alias(name) for name in ("opened", "clicked"))
+    sent = funnel_times(activities, opened=OPEN, clicked=CLICK)
+    funnel = sent.groupBy("message_id").agg(F.count("*").alias("mails"), *in_time)
     return attach_message_names(funnel, messages).select(
         "message_id",
         "message_name",

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwake.functions.actions import is_type, time_if
@@ -37,6 +38,30 @@ def mails(activities: DataFrame, *outcomes: str) -> DataFrame:
     return times.withColumns({name: F.isnotnull(name) for name in outcomes})
 
 
+def funnel_times(activities: DataFrame, **stages: str) -> DataFrame:
+    """One row per mail with ``mailed_at`` and, for each named type in turn, its first event from the stage before on.
+
+    The events are read once and not joined. Of each day of a mail, only the few times that could be such a first
+    event are kept, so a mail with a flood of events ends up as one short row per day.
+    """
+    stages = {"mailed_at": SEND, **stages}
+
+    def first_from(times: str, start: Column) -> Column:
+        return F.array_min(F.filter(times, lambda time: time >= start))
+
+    days = timed_events(activities, *stages.values()).groupBy(*MAIL_KEY, F.to_date("sent_at"))
+    rows = days.agg(*(F.collect_set(time_if(kind)).alias(name) for name, kind in stages.items()))
+    rows = rows.withColumn("mailed_at", F.array(F.array_min("mailed_at")))
+    for before, name in pairwise(stages):
+        following = F.transform(before, lambda start: first_from(name, start))
+        rows = rows.withColumn(name, F.array_append(following, F.array_min(name)))
+    rows = rows.groupBy(*MAIL_KEY).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in stages))
+    rows = rows.withColumn("mailed_at", F.array_min("mailed_at")).where(F.isnotnull("mailed_at"))
+    for before, name in pairwise(stages):
+        rows = rows.withColumn(name, first_from(name, F.col(before)))
+    return rows
+
+
 def responses_to(sent: DataFrame, activities: DataFrame, *types: str, within: timedelta | None = None) -> DataFrame:
     """The events of these types that follow one of the ``sent`` mails, each with that mail's columns."""
     responses = lookup(timed_events(activities, *types), sent, MAIL_KEY).where(F.col("sent_at") >= F.col("mailed_at"))

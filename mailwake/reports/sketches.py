@@ -13,7 +13,7 @@ from mailwake.functions.times import month_label, month_of, seconds_between, wee
 from mailwake.reports.campaigns import cells_of
 from mailwake.reports.mails import timed_events
 from mailwake.reports.volumes import measurable_arrivals
-from mailwake.scratch import materialize_measured
+from mailwake.scratch import frees_scratch, materialize_measured
 from mailwake.vocabulary import CLICK, OPEN, SEND
 
 # A sketch keeps 2**15 hashes: at most 256 KB, exact up to that many contacts, then off by 0.55% as a rule.
@@ -53,6 +53,7 @@ def campaign_reach(summaries: DataFrame) -> DataFrame:
     return monthly.unionByName(reach_in_months(summaries).withColumn("event_month", F.lit(ALL_MONTHS)))
 
 
+@frees_scratch
 def audience_overlap(activities: DataFrame) -> DataFrame:
     """For every two weeks, the contacts that engaged in either and in both.
 

@@ -9,10 +9,13 @@ from mailwake.functions.actions import is_type
 from mailwake.functions.times import MICROSECOND, seconds_between, shifted, time_block
 from mailwake.operators.joins import lookup
 from mailwake.operators.ordering import as_of_join, sliding_sum
-from mailwake.reports.mails import OUTCOMES, RESPONSE_TIME, mails, responses_to, timed_events
-from mailwake.scratch import materialize
+from mailwake.reports.mails import OUTCOMES, RESPONSE_TIME, funnel_times, mails, timed_events
+from mailwake.scratch import frees_scratch, materialize
 from mailwake.vocabulary import CLICK, MAIL_KEY, OPEN, SEND
 
+# Sessions are first found within stretches of this many gaps, which is a day for the usual half hour.
+_GAPS_PER_STRETCH = 48
+
 
 def time_to_first_open(activities: DataFrame) -> DataFrame:
     """How long mails wait for their first open, by the weekday and hour of their send.
@@ -20,63 +23,71 @@ def time_to_first_open(activities: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off a histogram of whole seconds, whose size depends on the longest
     wait and not on the number of mails.
     """
-    sent = mails(activities)
     slot = {"send_weekday": F.weekday("mailed_at") + 1, "send_hour": F.hour("mailed_at")}
     histogram = (
-        responses_to(sent, activities, OPEN)
-        .groupBy(*MAIL_KEY, "mailed_at")
-        .agg(seconds_between("mailed_at", F.min("sent_at")).alias("wait"))
-        .withColumns(slot)
+        funnel_times(activities, opened_at=OPEN)
+        .withColumns({**slot, "wait": seconds_between("mailed_at", "opened_at")})
         .groupBy(*slot, "wait")
-        .count()
+        .agg(F.count("*").alias("sent"), F.count("wait").alias("waited"))
     )
     in_slot = Window.partitionBy(*slot)
     ranked = histogram.withColumns(
-        {"so_far": F.sum("count").over(in_slot.orderBy("wait")), "in_all": F.sum("count").over(in_slot)}
+        {"so_far": F.sum("waited").over(in_slot.orderBy("wait")), "in_all": F.sum("waited").over(in_slot)}
     )
 
     def percentile(percent: int) -> Column:
         reached = F.col("so_far") * 100 >= F.col("in_all") * percent
         return F.min(F.when(reached, F.col("wait"))).alias(f"p{percent}_seconds")
 
-    mean = F.sum(F.col("wait").cast("double") * F.col("count")) / F.sum("count")
-    waits = ranked.groupBy(*slot).agg(
-        F.sum("count").alias("opened"), percentile(50), percentile(90), mean.alias("mean_seconds")
+    mean = F.try_divide(F.sum(F.col("wait").cast("double") * F.col("waited")), F.sum("waited"))
+    return ranked.groupBy(*slot).agg(
+        F.sum("sent").alias("mails"),
+        F.sum("waited").alias("opened"),
+        percentile(50),
+        percentile(90),
+        mean.alias("mean_seconds"),
     )
-    volumes = sent.withColumns(slot).groupBy(*slot).agg(F.count("*").alias("mails"))
-    return volumes.join(waits, list(slot), "left").fillna({"opened": 0})
 
 
 def engagement_sessions(activities: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each contact's opens and clicks, grouped into sessions that end at a pause longer than ``gap``.
 
-    Events in the same block of time, as long as the gap, always share a session. They are folded first, so the
-    window sees at most one row per block and message, however busy the contact is.
+    Sessions are found within each day of a contact, so a busy contact is spread over its days. Only those that touch
+    a day's edge, two per day at most, then meet the contact's other days to be joined up.
     """
+    stretch = gap * _GAPS_PER_STRETCH
+    span = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
     pieces = (
         timed_events(activities, OPEN, CLICK)
+        .withColumns(dict.fromkeys(["session_start", "session_end"], F.col("sent_at")))
         .groupBy("contact_id", "message_id", time_block("sent_at", gap))
-        .agg(
-            F.min("sent_at").alias("first_at"),
-            F.max("sent_at").alias("last_at"),
-            F.count_if(is_type(OPEN)).alias("opens"),
-            F.count_if(is_type(CLICK)).alias("clicks"),
-        )
+        .agg(*span, F.count_if(is_type(OPEN)).alias("opens"), F.count_if(is_type(CLICK)).alias("clicks"))
+    )
+    counts = ("opens", "clicks")
+    daily = (
+        _numbered_sessions(pieces, time_block("session_start", stretch), gap, "message_id")
+        .groupBy("contact_id", "scope", "session")
+        .agg(*span, *(F.sum(name).alias(name) for name in counts), F.collect_set("message_id").alias("messages"))
+    )
+    is_inside = time_block(shifted("session_start", -gap), stretch) == time_block(shifted("session_end", gap), stretch)
+    once = (F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name) for name in counts)
+    return (
+        _numbered_sessions(daily, F.when(is_inside, F.col("session_start")), gap)
+        .select("*", F.posexplode("messages").alias("place", "message_id"))
+        .groupBy("contact_id", "scope", "session")
+        .agg(*span, *once, F.count_distinct("message_id").alias("message_count"))
+        .drop("scope", "session")
     )
-    in_order = Window.partitionBy("contact_id").orderBy("first_at", "message_id")
-    quiet_since = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _numbered_sessions(pieces: DataFrame, scope: Column, gap: timedelta, *tie_breakers: str) -> DataFrame:
+    """Within each contact and ``scope``, give the same ``session`` to pieces that no long pause separates."""
+    in_order = Window.partitionBy("contact_id", "scope").orderBy("session_start", *tie_breakers)
+    quiet_since = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("after_pause", F.col("first_at") > shifted(quiet_since, gap))
+        pieces.withColumn("scope", scope)
+        .withColumn("after_pause", F.col("session_start") > shifted(quiet_since, gap))
         .withColumn("session", F.count_if("after_pause").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("contact_id", "session")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            F.sum("opens").alias("opens"),
-            F.sum("clicks").alias("clicks"),
-            F.count_distinct("message_id").alias("message_count"),
-        )
-        .drop("session")
     )
 
 
@@ -113,6 +124,7 @@ def opt_out_send_pressure(activities: DataFrame, lookback: timedelta = timedelta
     )
 
 
+@frees_scratch
 def orphan_responses(activities: DataFrame, within: timedelta = RESPONSE_TIME) -> DataFrame:
     """The responses that no stored send of their own mail precedes, each with the contact's latest recent send."""
     responses = lookup(timed_events(activities, *OUTCOMES.values()), mails(activities), MAIL_KEY, "left")

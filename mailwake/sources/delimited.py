@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from mailwake.operators.columns import DELIMITER, to_delimited_lines
 from mailwake.scratch import temporary_folder
+from mailwake.session import cached
 from mailwake.sources.locations import Location
 
 # Quotes are doubled, lines end in LF, and white space is data. A file with line breaks inside its values cannot be
@@ -41,10 +42,11 @@ def write_quoted_extract(rows: DataFrame, path: str, compression: str = "none")
 
 
 def write_compressed_feed(rows: DataFrame, path: str, min_rows: int = 1) -> None:
-    """Write a gzipped feed, or nothing at all if it has fewer than ``min_rows`` rows."""
-    if rows.limit(min_rows).count() < min_rows:
-        raise TooFewRows(f"{path} would have fewer than {min_rows} rows")
-    write_response_feed(rows, path, compression="gzip")
+    """Write a gzipped feed, or nothing at all if it has fewer than ``min_rows`` rows. The rows are computed once."""
+    with cached(rows):
+        if rows.limit(min_rows).count() < min_rows:
+            raise TooFewRows(f"{path} would have fewer than {min_rows} rows")
+        write_response_feed(rows, path, compression="gzip")
 
 
 def write_unescaped_file(rows: DataFrame, folder: str, name: str) -> None:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwake.operators.joins import lookup
+from mailwake.plans import loads
+from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
+from mailwake.reports.timing import engagement_sessions
 from mailwake.session import settings
+from mailwake.sources.delimited import write_compressed_feed
 from mailwake.sources.partitioned import write_partitioned
-from tests.builders import data_files
-from tests.comparing import plan_of
+from tests.builders import data_files, raw_event, raw_forward, values
+from tests.comparing import ReadCounter, plan_of, shuffled_rows_per_task
 
 # Under these settings a few megabytes behave as terabytes do under the defaults.
 AS_IF_HUGE = {
@@ -76,3 +80,47 @@ def test_reports_need_no_cross_join_no_broadcast_and_no_single_task(spark, sampl
     with settings(spark, AS_IF_HUGE):
         plan = plan_of(CATALOGUE[name].run(spark, sample_folder))
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan)
+
+
+@pytest.mark.parametrize("name", ["message_funnel", "time_to_first_open", "cell_lift_test", "engagement_sessions"])
+def test_the_events_are_scanned_once(spark, sample_folder, name):
+    with settings(spark, AS_IF_HUGE):
+        assert plan_of(CATALOGUE[name].run(spark, sample_folder)).count("activities.parquet") == 1
+
+
+def test_a_compressed_feed_is_computed_once(frames, tmp_path):
+    feed = ReadCounter(frames.texts(*"abcdef"))
+    write_compressed_feed(feed.rows.distinct(), f"{tmp_path}/feed")
+    assert feed.reads == 1
+
+
+def test_a_step_of_a_load_reads_the_feed_once(spark, frames, tmp_path):
+    provider = frames.provider([raw_event(1, "open", "2024-02-01"), raw_event(2, "bounce", "2024-02-01", contact="")])
+    feed = ReadCounter(provider.activity_feed)
+    provider.activity_feed = feed.rows
+    loads.load_activities(Warehouse(spark, tmp_path), provider, "2024-02")
+    assert feed.reads == 1
+
+
+def test_no_task_gets_the_whole_of_a_busy_contacts_sessions(spark):
+    """Made-up opens, a third of them by one contact who opens something new every two minutes for 111 days."""
+    opens = spark.range(ROWS, numPartitions=16).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS contact_id",
+        "string(id % 200) AS message_id",
+        "timestamp_seconds(1700000000 + id * 40) AS sent_at",
+        "'open' AS activity_type",
+    )
+    with settings(spark, AS_IF_HUGE), shuffled_rows_per_task(spark) as tasks:
+        longest = values(engagement_sessions(opens).where("opens > 1"), "opens", "message_count")
+    assert longest == [(ROWS / 3, 200)] and max(tasks) < ROWS / 12
+
+
+def test_an_upsert_does_not_shuffle_the_keys_of_the_history(spark, frames, tmp_path):
+    history = spark.range(60_000).selectExpr(
+        "concat('W', id) AS delivery_id", "'C1' AS contact_id", "timestamp_seconds(1700000000 + id * 40) AS start_ts"
+    )
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.deliveries.rewrite(lambda _: history)
+    with settings(spark, AS_IF_HUGE), shuffled_rows_per_task(spark) as tasks:
+        warehouse.upsert_forwards(frames.delivery_feed(raw_forward(1, "W30000", "2024-02-01", "C1")))
+    assert 2000 < sum(tasks) < 2500 and warehouse.deliveries.read().count() == 60_000

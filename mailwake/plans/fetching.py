@@ -73,6 +73,12 @@ class _Slice:
         is_instant = isinstance(self.start, datetime)
         return DateWindow(self.start.date() - timedelta(days=1) if is_instant else self.start, self.end)
 
+    @property
+    def stored_within(self) -> "_Slice":
+        """Where the slice's rows end up. A forward takes the start of its last pull, which may lie in any slice."""
+        load = self.load
+        return _Slice(load, load.window.start, load.window.end) if load.feed == DELIVERY_FEED else self
+
     def may_overlap(self, other: "_Slice") -> bool:
         rivals = self.load != other.load and self.load.event_type == other.load.event_type
         return rivals and self.days.start < other.end and other.days.start < self.end
@@ -172,7 +178,8 @@ def _run(
         step = steps[number]
         tallies = store(step, [piece for earlier in steps[:number] for piece in earlier], before_publishing)
         wait_for_turn()
-        stored = dict(_by_load(read(_span(step)), step, _STORED_COLUMNS).count().collect())
+        counted = [piece.stored_within for piece in step]
+        stored = dict(_by_load(read(_span(counted)), counted, _STORED_COLUMNS).count().collect())
         saved = [_advanced(progress[piece.load.log_id], piece, tallies, stored) for piece in step]
         log.save([load for load in saved if not load.is_through])
         log.finish([load for load in saved if load.is_through])
@@ -225,6 +232,8 @@ def _advanced(load: Load, piece: _Slice, tallies: dict[int, Row], stored: dict[i
     total, position = load.total, load.position
     if tally := tallies.get(load.log_id):
         total, position = total + tally.total, tally.last_event_at.astimezone(UTC)
-    stored_rows = stored.get(load.log_id, 0) + sum(save.stored_rows for save in load.saves[-1:])
+    stored_rows = stored.get(load.log_id, 0)
+    if load.saves and load.feed == ACTIVITY_FEED:
+        stored_rows += load.saves[-1].stored_rows
     save = Save(piece.start, piece.end, total, position, stored_rows)
     return replace(load, total=total, position=position, saves=(*load.saves, save))

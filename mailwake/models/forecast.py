@@ -11,8 +11,9 @@ from mailwake.schemas import DAY, TEXT, record
 from mailwake.session import literal_rows
 from mailwake.vocabulary import CLICK, OPEN, SEND
 
-# How many of the latest days with events each weekday's forecast rests on.
-WEEKS_OF_HISTORY = 16
+# A day this old counts half as much as a new one. Weights are whole numbers, and no day's falls below 1.
+HALF_LIFE_DAYS = 182
+_FULL_WEIGHT = 1000
 
 
 def daily_volume_forecast(
@@ -20,9 +21,9 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """For each type and day of ``period``, the actual number of events and a forecast from the time before it.
 
-    Mailings follow the week, so a day is forecast from earlier days of the same weekday. Days without events are
-    taken for missing loads and left out, and the trimean ignores both half-loaded days and sales peaks. A weekday
-    without any history gets the mean of the others.
+    Mailings follow the week, so a day is forecast from all earlier days of the same weekday, weighted by age. Days
+    without events are taken for missing loads and left out, and the mean of the middle half ignores both half-loaded
+    days and sales peaks. A weekday without any history gets the mean of the others.
     """
     weekday = F.weekday("event_date").alias("weekday")
     daily = (
@@ -31,15 +32,13 @@ def daily_volume_forecast(
         .groupBy("activity_type", F.to_date("sent_at").alias("event_date"))
         .agg(F.count("*").alias("actual_events"))
     )
-    latest_first = Window.partitionBy("activity_type", "weekday").orderBy(F.desc("event_date"))
-    quartiles = F.percentile("actual_events", [0.25, 0.5, 0.75])
+    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(period.start), "event_date") / HALF_LIFE_DAYS))
+    middle = F.percentile("actual_events", [percent / 100 for percent in range(25, 76)], weight)
     usual = (
         daily.where(F.col("event_date") < F.lit(period.start))
         .select("*", weekday)
-        .withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") <= WEEKS_OF_HISTORY)
         .groupBy("activity_type", "weekday")
-        .agg(((quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4).alias("usual"))
+        .agg((F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / F.size(middle)).alias("usual"))
     )
     days = ({"activity_type": name, "event_date": day} for name in types for day in period.days())
     calendar = literal_rows(activities.sparkSession, days, record(activity_type=TEXT, event_date=DAY))

@@ -13,20 +13,20 @@ from mailwake.vocabulary import BOUNCE, CLICK, EVENT_TYPES, OPEN, SEND, UNSUBSCR
 
 PERIOD = timedelta(days=28)
 
-# Behaviour is summed over this many days, one bit of a long number for each.
-_LOOKBACK_DAYS = 2 * PERIOD.days
+# What a day of a contact may hold.
+_DAY_KINDS = {"mailed": (SEND,), "engaged": (OPEN, CLICK), "clicked": (CLICK,), "stopped": (BOUNCE, UNSUBSCRIBE)}
 
 
 def train(activities: DataFrame, today: date) -> logistic.Model:
     """Learn from the contacts that were engaged one period ago, whose outcome is known by ``today``."""
     then = today - PERIOD
-    examples = with_outcome(_engaged_contacts(activities, then), activities, then)
+    examples = with_outcome(engaged_contacts(activities, then), activities, then)
     return logistic.fit(examples, "lapsed", len(_features()))
 
 
 def score(model: logistic.Model, activities: DataFrame, today: date) -> DataFrame:
     """The ``lapse_probability`` of each contact that opened or clicked in the period before ``today``."""
-    return logistic.with_probability(_engaged_contacts(activities, today), model, "lapse_probability")
+    return logistic.with_probability(engaged_contacts(activities, today), model, "lapse_probability")
 
 
 def with_outcome(contacts: DataFrame, activities: DataFrame, today: date) -> DataFrame:
@@ -36,42 +36,36 @@ def with_outcome(contacts: DataFrame, activities: DataFrame, today: date) -> Dat
     return contacts.join(stayed, "contact_id", "left").fillna({"lapsed": True})
 
 
-def _engaged_contacts(activities: DataFrame, today: date) -> DataFrame:
-    """Days are counted rather than events, so that repeats and link scanners do not pass for loyalty."""
-    lookback = DateWindow(today - timedelta(days=_LOOKBACK_DAYS), today)
-    days_ago = F.datediff(F.lit(today), "sent_at")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_ago - 1)
-
-    def days_with(*types: str) -> Column:
-        return F.bit_or(F.when(is_type(*types), day_bit).otherwise(0))
+def engaged_contacts(activities: DataFrame, today: date) -> DataFrame:
+    """The contacts that engaged in the period before ``today``, with ``features`` of their whole history until then.
 
+    Days are counted rather than events, so that repeats and link scanners do not pass for loyalty. A contact's
+    history is thus a few sets of days, no larger than the calendar.
+    """
+    days_ago = F.datediff(F.lit(today), "sent_at")
     return (
         timed_events(activities, *EVENT_TYPES)
-        .where(lookback.holds("sent_at"))
+        .where(F.col("sent_at") < today.isoformat())
         .groupBy("contact_id")
-        .agg(
-            days_with(SEND).alias("mailed"),
-            days_with(OPEN, CLICK).alias("engaged"),
-            days_with(CLICK).alias("clicked"),
-            days_with(BOUNCE, UNSUBSCRIBE).alias("stopped"),
-            F.min(F.when(is_type(OPEN, CLICK), days_ago)).alias("idle_days"),
-        )
+        .agg(*(F.collect_set(F.when(is_type(*types), days_ago)).alias(name) for name, types in _DAY_KINDS.items()))
+        .withColumn("idle_days", F.array_min("engaged"))
         .where(F.col("idle_days") <= PERIOD.days)
         .select("contact_id", F.array(*_features()).alias("features"))
     )
 
 
 def _features() -> list[Column]:
-    def days(name: str, latest: int | str = _LOOKBACK_DAYS) -> Column:
-        return F.log1p(F.expr(f"bit_count({name} & (shiftleft(1L, {latest}) - 1))"))
+    def days(kind: str, condition: str = "true") -> Column:
+        return F.log1p(F.expr(f"size(filter({kind}, days_ago -> {condition}))"))
 
+    in_period = f"days_ago <= {PERIOD.days}"
     return [
         days("mailed"),
-        days("mailed", PERIOD.days),
-        days("mailed", "idle_days - 1"),
+        days("mailed", in_period),
+        days("mailed", "days_ago < idle_days"),
         days("engaged"),
-        days("engaged", PERIOD.days),
+        days("engaged", in_period),
         days("clicked"),
-        F.signum("stopped"),
+        F.signum(F.size("stopped")),
         F.col("idle_days") / PERIOD.days,
     ]

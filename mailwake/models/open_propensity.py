@@ -13,9 +13,6 @@ from mailwake.periods import DateWindow
 from mailwake.reports.mails import RESPONSE_TIME, mail_times, responses_to
 from mailwake.vocabulary import BOUNCE, CLICK, MAIL_KEY, OPEN, UNSUBSCRIBE
 
-# The model is trained to look this far ahead of the history it is given.
-HORIZON = timedelta(days=14)
-
 # A mail this many days old says half as much about its contact as a new one.
 HALF_LIFE_DAYS = 21
 
@@ -29,9 +26,15 @@ def mail_history(activities: DataFrame) -> DataFrame:
     return mail_times(activities, opened_at=[OPEN], clicked_at=[CLICK], stopped_at=[BOUNCE, UNSUBSCRIBE])
 
 
-def train(history: DataFrame, contacts: DataFrame, today: date) -> logistic.Model:
-    """Learn from the latest mails whose week had run out by ``today``, each seen from before it was sent."""
-    settled = DateWindow(today - RESPONSE_TIME - HORIZON, today - RESPONSE_TIME)
+def train(
+    history: DataFrame, contacts: DataFrame, today: date, horizon: timedelta = timedelta(days=14)
+) -> logistic.Model:
+    """Learn from the latest mails whose week had run out by ``today``, each seen from before it was sent.
+
+    ``horizon`` is how far ahead the model is to look, and so how many days of mails serve as labelled examples. Their
+    features draw on the whole history before them.
+    """
+    settled = DateWindow(today - RESPONSE_TIME - horizon, today - RESPONSE_TIME)
     in_time = F.isnotnull("opened_at") & (F.col("opened_at") <= shifted("mailed_at", RESPONSE_TIME))
     examples = history.where(settled.holds("mailed_at")).select("contact_id", in_time.alias("opened"))
     return logistic.fit(_with_features(examples, history, contacts, settled.start), "opened", len(_features()))

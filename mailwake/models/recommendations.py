@@ -1,121 +1,58 @@
 """The messages that a contact has not had yet and would most likely respond to.
 
-A message's score for a contact is its response rate among the recipients who are like that contact, each of them
-weighted by the number of messages that both responded to. Counting only recipients keeps a message from looking good
-merely because it was sent to many.
+The chance of a response is modelled as the contact's own responsiveness times the message's appeal. Appeal compares a
+message's responses with what its recipients do with their other mail, so a message does not look good merely because
+it went to keen readers, or to many.
 
-There are far more contacts than messages, and one message may have gone to nearly everyone. So nothing is ever grouped
-by message: each task adds up message-by-message counts for its own contacts, and later scores its own contacts.
+All contacts thus share one ranking and differ in what they have had of it. Everything is an aggregate of the pairs of
+contact and message that occur, so the work grows with neither the square of the catalogue nor its product with the
+audience.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwake.functions.actions import is_type
 from mailwake.operators.joins import lookup
 from mailwake.operators.ordering import number_rows
-from mailwake.scratch import materialize
+from mailwake.scratch import frees_scratch, materialize, materialize_measured
 from mailwake.vocabulary import CLICK, OPEN
 
-# No matrix in memory has many more cells than this. Above a thousand messages, they are scored shelf by shelf.
-MAX_CELLS = 1_000_000
-
-# A rate is drawn towards the more general one as if that had been seen in this many further recipients.
-PRIOR_RECIPIENTS = 20
-
-Batches = Iterator[pa.RecordBatch]
-Matrices = Callable[[Batches], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]
+# A contact counts as having had this many more messages at the overall rate, and a message as having drawn this many
+# more responses just as expected.
+PRIOR_MESSAGES = 2
+PRIOR_RESPONSES = 20
 
 
-def next_message_recommendations(
-    activities: DataFrame, messages: DataFrame, places: int = 3, max_cells: int = MAX_CELLS
-) -> DataFrame:
+@frees_scratch
+def next_message_recommendations(activities: DataFrame, messages: DataFrame, places: int = 3) -> DataFrame:
     """For every contact with events, the best ``places`` among the listed messages of which it has no event.
 
-    A contact who never responded is like nobody, and gets the messages with the best rates overall.
+    ``score`` is the estimated chance of an open or click. Ties go to the smaller message id.
     """
-    size = messages.count()
-    catalogue = number_rows(messages.select("message_id", "message_name"), ["message_id"], "item")
-    histories = materialize(_histories(activities, catalogue))
-    step = max(1, max_cells // (size + 1))
-    matrices = _as_matrices(size, step)
-    shelves = (slice(first, min(first + step, size)) for first in range(0, max(size, 1), step))
-    candidates = (
-        _best_of_shelf(histories, matrices, shelf, _count_shelf(histories, matrices, size, shelf), places)
-        for shelf in shelves
+    pairs = activities.groupBy("contact_id", "message_id").agg(F.max(is_type(OPEN, CLICK).cast("int")).alias("liked"))
+    pairs, overall = materialize_measured(pairs, rate=F.avg("liked"))
+    prior = PRIOR_MESSAGES * (overall["rate"] or 0.0)
+    habits = (F.sum("liked") + prior).alias("likes"), (F.count("*") + PRIOR_MESSAGES).alias("chances")
+
+    figures = (
+        lookup(pairs, pairs.groupBy("contact_id").agg(*habits), "contact_id")
+        .groupBy("message_id")
+        .agg(F.sum("liked").alias("responses"), F.sum(F.expr("(likes - liked) / (chances - 1)")).alias("expected"))
     )
-    best_first = Window.partitionBy("contact_id").orderBy(F.desc("score"), "item")
-    ranked = reduce(DataFrame.union, candidates).withColumn("place", F.row_number().over(best_first))
-    best = lookup(ranked.where(F.col("place") <= places), catalogue, "item")
-    return best.select("contact_id", "place", "message_id", "message_name", "score")
-
-
-def _histories(activities: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per contact, the listed messages it has ``had`` and those it ``liked``, that is, opened or clicked; each once."""
-    return (
-        lookup(activities, catalogue.select("message_id", "item"), "message_id", "left")
-        .groupBy("contact_id", "item")
-        .agg(F.max(F.when(is_type(OPEN, CLICK), F.col("item"))).alias("liked"))
+    appeal = F.round((F.col("responses") + PRIOR_RESPONSES) / (F.col("expected") + PRIOR_RESPONSES), 9)
+    appeals = messages.join(figures, "message_id", "left").withColumn("appeal", F.coalesce(appeal, F.lit(1.0)))
+    ranking = number_rows(materialize(appeals.withColumn("order", -F.col("appeal"))), ["order", "message_id"], "rank")
+
+    # Among the first places + n ranks, a contact who has had n messages has missed at least the wanted number.
+    missed = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("had") + places - 1), "had")
+    chosen = (
+        lookup(pairs, ranking.select("message_id", "rank"), "message_id", "left")
         .groupBy("contact_id")
-        .agg(F.collect_list("item").alias("had"), F.collect_list("liked").alias("liked"))
+        .agg(*habits, F.collect_list("rank").alias("had"))
+        .select("*", F.posexplode(F.slice(missed, 1, places)).alias("position", "rank"))
+    )
+    score = F.least(F.expr("likes / chances * appeal"), F.lit(1.0))
+    return lookup(chosen, ranking, "rank").select(
+        "contact_id", (F.col("position") + 1).alias("place"), "message_id", "message_name", score.alias("score")
     )
-
-
-def _as_matrices(size: int, step: int) -> Matrices:
-    """Histories as 0/1 matrices of ``step`` contacts. In a last, extra column everyone has a 1."""
-
-    def indicators(lists: pa.ListArray) -> np.ndarray:
-        matrix = np.zeros((len(lists), size + 1))
-        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()] = 1
-        matrix[:, -1] = 1
-        return matrix
-
-    def matrices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for first in range(0, len(batch), step):
-                rows = batch.slice(first, step)
-                yield rows, indicators(rows["had"]), indicators(rows["liked"])
-
-    return matrices
-
-
-def _count_shelf(histories: DataFrame, matrices: Matrices, size: int, shelf: slice) -> np.ndarray:
-    """Of those who liked each message, and last of everyone: how many had, and how many liked, each on the shelf."""
-    shape = (2, size + 1, shelf.stop - shelf.start)
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(shape)
-        for _, had, liked in matrices(batches):
-            counts += liked.T @ np.stack([had[:, shelf], liked[:, shelf]])
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "contacts": counts.flat[cells]})
-
-    per_task = histories.select("had", "liked").mapInArrow(count, "cell bigint, contacts double")
-    cells, contacts = per_task.groupBy("cell").sum("contacts").toArrow().columns
-    totals = np.zeros(shape)
-    totals.flat[cells.to_numpy()] = contacts.to_numpy()
-    return totals
-
-
-def _best_of_shelf(
-    histories: DataFrame, matrices: Matrices, shelf: slice, counts: np.ndarray, places: int
-) -> DataFrame:
-    overall_rate = counts[1, -1] / (counts[0, -1] + PRIOR_RECIPIENTS)
-
-    def choose(batches: Batches) -> Batches:
-        for rows, had, liked in matrices(batches):
-            recipients, responders = liked[:, :-1] @ counts[:, :-1]
-            scores = (responders + PRIOR_RECIPIENTS * overall_rate) / (recipients + PRIOR_RECIPIENTS)
-            scores[had[:, shelf] > 0] = -1
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            contact, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            item = best[contact, place]
-            columns = [rows["contact_id"].take(contact), item + shelf.start, scores[contact, item]]
-            yield pa.record_batch(columns, names=["contact_id", "item", "score"])
-
-    return histories.mapInArrow(choose, "contact_id string, item bigint, score double")

@@ -1,12 +1,13 @@
 """The situation that all queries start from."""
 
 from datetime import UTC, date, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailwake.periods import DateWindow
 from mailwake.plans.warehouse import Warehouse
-from mailwake.scratch import scratch_path
+from mailwake.scratch import scratch_path, shared_folder
 from mailwake.session import configure
 from mailwake.sources.tables import TableFolder
 
@@ -24,3 +25,14 @@ def open_tables(spark: SparkSession, folder: str) -> TableFolder:
 def new_warehouse(spark: SparkSession, **adopted: DataFrame) -> Warehouse:
     """A warehouse in the shared scratch folder that starts from the ``adopted`` tables, with its clock at ``NOW``."""
     return Warehouse(spark, scratch_path(spark, "warehouse"), clock=lambda: NOW, **adopted)
+
+
+def home_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The lasting warehouse of a table folder, in which its queries save what they learn for later jobs.
+
+    It lies where the setting ``spark.mailwake.home`` says, by default in ``homes`` in the shared folder.
+    """
+    tables = open_tables(spark, folder)
+    default = f"{shared_folder(spark).rstrip('/')}/homes/{sha256(tables.path.encode()).hexdigest()[:16]}"
+    root = spark.conf.get("spark.mailwake.home", default)
+    return Warehouse(spark, root, clock=lambda: NOW, activities=tables.activities, contacts=tables.contacts)

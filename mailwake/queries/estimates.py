@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwake.queries.common import open_tables
+from mailwake.plans.learning import summarize_reach
+from mailwake.queries.common import home_warehouse, open_tables
 from mailwake.reports import sketches
-from mailwake.scratch import materialize, scratch_path
 
 
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary per campaign, type and month, and estimate distinct contacts from the stored summaries."""
-    tables = open_tables(spark, folder)
-    summaries = sketches.reach_summaries(tables.activities, tables.contacts)
-    return sketches.campaign_reach(materialize(summaries, scratch_path(spark, "reach-summaries")))
+    return sketches.campaign_reach(spark.read.parquet(summarize_reach(home_warehouse(spark, folder))))
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,30 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailwake.models import forecast, lapse_risk, open_propensity, recommendations, segments
 from mailwake.periods import DateWindow
-from mailwake.queries.common import HISTORY, open_tables
-from mailwake.scratch import materialize, scratch_path
+from mailwake.plans import learning
+from mailwake.queries.common import HISTORY, home_warehouse, open_tables
+from mailwake.reports.mails import mail_times
 from mailwake.vocabulary import MAIL_KEY
 
 
 def open_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the open model on New Year's Day, and score the mails of the next two weeks."""
-    tables = open_tables(spark, folder)
-    fortnight = DateWindow(date(2024, 1, 1), date(2024, 1, 15))
-    history = materialize(open_propensity.mail_history(tables.activities))
-    model = open_propensity.train(history, tables.contacts, fortnight.start)
-    model.save(scratch_path(spark, "open-propensity-model"))
-    mails = open_propensity.with_outcome(history, tables.activities, fortnight)
-    scored = open_propensity.score(model, mails, history, tables.contacts, fortnight.start)
+    warehouse = home_warehouse(spark, folder)
+    activities, fortnight = warehouse.activities.read(), DateWindow(date(2024, 1, 1), date(2024, 1, 15))
+    edition = learning.train_open_model(warehouse, fortnight.start)
+    mails = open_propensity.with_outcome(mail_times(activities), activities, fortnight)
+    scored = learning.score_mails(warehouse, mails, fortnight.start, edition)
     return scored.select(*MAIL_KEY, "opened", "open_probability")
 
 
 def contact_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the lapse model four weeks before the history ends, and score the contacts then engaged."""
-    activities = open_tables(spark, folder).activities
-    today = HISTORY.end - lapse_risk.PERIOD
-    model = lapse_risk.train(activities, today)
-    model.save(scratch_path(spark, "lapse-risk-model"))
-    scored = lapse_risk.with_outcome(lapse_risk.score(model, activities, today), activities, today)
+    warehouse, today = home_warehouse(spark, folder), HISTORY.end - lapse_risk.PERIOD
+    scored = learning.score_contacts(warehouse, today, learning.train_lapse_model(warehouse, today))
+    scored = lapse_risk.with_outcome(scored, warehouse.activities.read(), today)
     return scored.select("contact_id", "lapsed", "lapse_probability")
 
 

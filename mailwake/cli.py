@@ -3,38 +3,50 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from contextlib import ExitStack
+from datetime import date, datetime, timedelta
 from functools import cached_property, partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
 from mailwake.operators import extracts
-from mailwake.periods import parse_day
-from mailwake.plans import adoption, archives, contacts, exports, loads
+from mailwake.operators.audit import STALE_AFTER
+from mailwake.periods import DateWindow, load_window, parse_day
+from mailwake.plans import adoption, archives, contacts, exports, learning, loads
 from mailwake.plans.daily import run_daily
+from mailwake.plans.fetching import Pace
+from mailwake.plans.inquiries import INQUIRIES, ask
 from mailwake.plans.load_log import LoadBlocked
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
+from mailwake.scratch import owned_scratch
 from mailwake.session import build_session
 from mailwake.sources.delimited import write_quoted_extract
 from mailwake.sources.tables import TableFolder
 from mailwake.sources.versioned import ConcurrentChange
 from mailwake.streaming import jobs, running
-from mailwake.vocabulary import CAMPAIGN_FIELDS, CLICK, LOADED_TYPES
+from mailwake.streaming.events import SPREAD
+from mailwake.vocabulary import CAMPAIGN_FIELDS, LOADED_TYPES
 
 logger = logging.getLogger(__name__)
 
 
-class Run:
-    """The parsed options of one invocation, and what they point to. Spark starts when it is first needed."""
+class Run(ExitStack):
+    """The parsed options of one invocation, and what they point to.
+
+    Spark starts when it is first needed, and all scratch tables are freed when the run ends.
+    """
 
     def __init__(self, options: Namespace):
+        super().__init__()
         self.options = options
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(time_zone=self.options.time_zone)
+        spark = build_session(time_zone=self.options.time_zone)
+        self.enter_context(owned_scratch(spark))
+        return spark
 
     @cached_property
     def tables(self) -> TableFolder:
@@ -44,7 +56,20 @@ class Run:
     def warehouse(self) -> Warehouse:
         clock = partial(datetime.now, ZoneInfo(self.options.time_zone))
         fields = dict(zip(CAMPAIGN_FIELDS, self.options.field_ids))
-        return Warehouse(self.spark, self.options.warehouse, clock=clock, campaign_fields=fields)
+        patience = timedelta(seconds=self.options.stale_after)
+        return Warehouse(self.spark, self.options.warehouse, clock=clock, campaign_fields=fields, stale_after=patience)
+
+    @property
+    def pace(self) -> Pace:
+        return Pace.every(self.options.save_every, self.options.stop_after)
+
+    @property
+    def as_of(self) -> datetime:
+        given = self.options.as_of
+        if given is None:
+            return self.warehouse.clock()
+        zone = ZoneInfo(self.options.time_zone)
+        return given.astimezone(zone) if given.tzinfo else given.replace(tzinfo=zone)
 
     @property
     def style(self) -> exports.FeedStyle:
@@ -59,12 +84,17 @@ def daily(run: Run) -> None:
 def load(run: Run) -> None:
     """Load a window of events and forwards, or without dates each type's next week."""
     options = run.options
-    loads.load(run.warehouse, run.tables, options.start, options.end, options.types, options.retry_failed)
+    loads.load(run.warehouse, run.tables, options.start, options.end, options.types, options.retry_failed, run.pace)
+
+
+def backlog(run: Run) -> None:
+    """Load a long window of all types, saving progress on the way, and store its new contacts."""
+    loads.load_backlog(run.warehouse, run.tables, run.options.start, run.options.end, run.pace)
 
 
 def resume(run: Run) -> None:
     """Continue the loads that died half way."""
-    loads.resume(run.warehouse, run.tables, run.options.types)
+    loads.resume(run.warehouse, run.tables, run.options.types, run.pace)
 
 
 def repair(run: Run) -> None:
@@ -73,8 +103,8 @@ def repair(run: Run) -> None:
 
 
 def topup(run: Run) -> None:
-    """Add the events that arrived after their days had been loaded."""
-    loads.load_late_arrivals(run.warehouse, run.tables, run.options.start, run.options.end)
+    """Add the events that arrived after their days had been loaded, and store their contacts."""
+    loads.load_late_arrivals(run.warehouse, run.tables, run.options.start, run.options.end, run.pace)
 
 
 def reload(run: Run) -> None:
@@ -83,8 +113,11 @@ def reload(run: Run) -> None:
 
 
 def resolve(run: Run) -> None:
-    """Look up and store every contact that stored events or forwards mention."""
-    contacts.resolve_contacts(run.warehouse, run.tables.contact_profiles)
+    """Look up and store every contact that the stored events or forwards, or those of a window, mention."""
+    if run.options.end and not run.options.start:
+        raise ValueError("a window with an end needs a start")
+    window = run.options.start and load_window(run.options.start, run.options.end)
+    contacts.resolve_contacts(run.warehouse, run.tables.contact_profiles, window)
 
 
 def refresh(run: Run) -> None:
@@ -110,10 +143,14 @@ def backfill(run: Run) -> None:
 def extract(run: Run) -> None:
     """Write the three quoted extracts: of a closed range, or without both dates of everything."""
     warehouse, bounds = run.warehouse, (run.options.start, run.options.end)
-    stored_contacts = warehouse.contacts.read()
+    stored_contacts, events, days = warehouse.contacts.read(), warehouse.activities.read_own(), None
+    if all(bounds):
+        # An event of an earlier day may have been touched within the range, but none of a later day.
+        days = DateWindow(bounds[0], bounds[1] + timedelta(days=1))
+        events = events.where(DateWindow(date.min, days.end).holds("event_date") | events["event_date"].isNull())
     outputs = {
-        "activities": extracts.activity_extract(warehouse.activities.read(), stored_contacts, *bounds),
-        "deliveries": extracts.delivery_extract(warehouse.deliveries.read(), *bounds),
+        "activities": extracts.activity_extract(events, stored_contacts, *bounds),
+        "deliveries": extracts.delivery_extract(warehouse.read_forwards(days), *bounds),
         "contacts": extracts.contact_extract(stored_contacts, *bounds),
     }
     scope = "_".join(f"{day:%Y_%m_%d}" for day in bounds) if all(bounds) else "all"
@@ -138,24 +175,49 @@ def stream(run: Run) -> None:
     name, tables = run.options.job, run.tables
     folder = f"{run.warehouse.root}/streams/{name}"
     source = "delivery_feed" if name == "forwards" else "activity_feed"
-    feed = running.read_pulls(run.spark, tables.path_of(source), getattr(tables, source).schema, tables.file_format)
+    schema = getattr(tables, source).schema
+    feed = running.read_pulls(run.spark, tables.path_of(source), schema, tables.file_format, run.options.batch_bytes)
     writer = _STREAMS[name](feed, run, f"{folder}/output")
     running.catch_up(run.spark, writer, f"{folder}/checkpoint")
 
 
+def compact(run: Run) -> None:
+    """Merge the small files of the stored events of each day before a given one."""
+    run.warehouse.activities.compact(run.options.before)
+
+
+def leftovers(run: Run) -> None:
+    """List the folders that no table uses any more, for a retention job to delete."""
+    for folder in run.warehouse.leftovers():
+        print(folder)
+
+
+def learn(run: Run) -> None:
+    """Train and save the open and lapse models, and save the reach summaries."""
+    learning.train_open_model(run.warehouse, run.as_of.date())
+    learning.train_lapse_model(run.warehouse, run.as_of.date())
+    learning.summarize_reach(run.warehouse)
+
+
 def query(run: Run) -> None:
-    """Run a ready-made query on a folder of tables, and store its result or show the first rows."""
-    result = CATALOGUE[run.options.name].run(run.spark, run.options.tables)
-    if run.options.output:
-        result.write.parquet(run.options.output)
+    """Ask a warehouse, or without one run a ready-made query on a folder of tables. Store or show the result."""
+    options = run.options
+    if options.warehouse:
+        result = ask(run.warehouse, options.name, run.as_of, options.start, options.end, options.tables and run.tables)
+    elif options.tables and options.name in CATALOGUE and not (options.as_of or options.start or options.end):
+        result = CATALOGUE[options.name].run(run.spark, options.tables)
+    else:
+        raise ValueError("name a warehouse; only a ready-made query, with its own dates, runs on tables alone")
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
 
 def queries(run: Run) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries. Those marked with a star can also be asked of a warehouse."""
     for name, entry in CATALOGUE.items():
-        print(f"{name:30}{entry.purpose}")
+        print(f"{name:30}{'*' if name in INQUIRIES else ' '} {entry.purpose}")
 
 
 _STREAMS = {
@@ -165,18 +227,24 @@ _STREAMS = {
     "distinct-events": lambda feed, run, path: jobs.append_distinct_events(feed, path),
     "daily-totals": lambda feed, run, path: jobs.append_daily_totals(feed, path),
     "engagement-totals": lambda feed, run, path: jobs.update_engagement_totals(feed, path),
-    "click-matches": lambda feed, run, path: jobs.append_send_click_matches(
-        feed, path, dict.fromkeys(run.options.heavy_clickers, CLICK)
-    ),
+    "click-matches": lambda feed, run, path: jobs.append_send_click_matches(feed, path, run.options.spread),
     "bounce-alerts": lambda feed, run, path: jobs.update_bounce_alerts(feed, path),
 }
 
 _DAY = {"type": parse_day, "metavar": "YYYY-MM[-DD]"}
-_FOLDER = {"--tables": {"required": True, "help": "folder that holds the input tables as <name>.<format>"}}
-_TABLES = _FOLDER | {"--format": {"choices": ["parquet", "json"], "default": "parquet"}}
+_TABLES = {
+    "--tables": {"required": True, "help": "folder that holds the input tables as <name>.<format>"},
+    "--format": {"choices": ["parquet", "json"], "default": "parquet"},
+}
 _WAREHOUSE = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables and exports"},
     "--time-zone": {"default": "UTC", "help": "where days begin and how times are printed"},
+    "--stale-after": {
+        "type": int,
+        "default": STALE_AFTER.total_seconds(),
+        "metavar": "SECONDS",
+        "help": "how long a load may give no sign of life before it is taken over",
+    },
     "--field-ids": {
         "nargs": len(CAMPAIGN_FIELDS),
         "default": list(CAMPAIGN_FIELDS.values()),
@@ -187,6 +255,21 @@ _WAREHOUSE = {
 _WINDOW = {"--from": {"dest": "start", **_DAY}, "--to": {"dest": "end", **_DAY}}
 _FULL_WINDOW = {flag: {**option, "required": True} for flag, option in _WINDOW.items()}
 _TYPES = {"--types": {"nargs": "+", "choices": LOADED_TYPES, "default": LOADED_TYPES}}
+_PACE = {
+    "--save-every": {"type": int, "metavar": "DAYS", "help": "days of the window between two saves"},
+    "--stop-after": {"type": int, "metavar": "SAVES", "help": "stop early, and leave the rest to a later run"},
+}
+_AS_OF = {"--as-of": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the present time, by default now"}}
+_STREAM = {
+    "job": {"choices": _STREAMS},
+    "--batch-bytes": {"type": int, "help": "work a backlog off in batches of this size, if order does not matter"},
+    "--spread": {"type": int, "default": SPREAD, "help": "into how many parts each mail's sends and clicks are split"},
+}
+_QUERY = {
+    "name": {"choices": {**CATALOGUE, **INQUIRIES}, "metavar": "NAME"},
+    "--output": {"help": "new Parquet folder"},
+    **{flag: {**option, "required": False} for flag, option in (_WAREHOUSE | _TABLES).items()},
+}
 _STYLE = {
     "--prefix": {"default": exports.STANDARD.prefix, "help": "start of the output names"},
     "--clock": {"choices": ["24h", "12h"], "default": exports.STANDARD.clock},
@@ -195,20 +278,24 @@ _STYLE = {
 
 _COMMANDS: dict[Callable[[Run], None], dict[str, dict]] = {
     daily: _WAREHOUSE | _TABLES | _STYLE | {"--run-date": _DAY},
-    load: _WAREHOUSE | _TABLES | _WINDOW | _TYPES | {"--retry-failed": {"action": "store_true"}},
-    resume: _WAREHOUSE | _TABLES | _TYPES,
+    load: _WAREHOUSE | _TABLES | _WINDOW | _TYPES | _PACE | {"--retry-failed": {"action": "store_true"}},
+    backlog: _WAREHOUSE | _TABLES | _FULL_WINDOW | _PACE,
+    resume: _WAREHOUSE | _TABLES | _TYPES | _PACE,
     repair: _WAREHOUSE | _TABLES,
-    topup: _WAREHOUSE | _TABLES | _FULL_WINDOW,
+    topup: _WAREHOUSE | _TABLES | _FULL_WINDOW | _PACE,
     reload: _WAREHOUSE | _TABLES | _FULL_WINDOW,
-    resolve: _WAREHOUSE | _TABLES,
+    resolve: _WAREHOUSE | _TABLES | _WINDOW,
     refresh: _WAREHOUSE | _TABLES,
     export: _WAREHOUSE | _WINDOW | _STYLE,
     backfill: _WAREHOUSE | _TABLES | _FULL_WINDOW | _STYLE,
     extract: _WAREHOUSE | _WINDOW,
     archive: _WAREHOUSE | _FULL_WINDOW | {"--restart": {"action": "store_true", "help": "write finished months again"}},
     adopt: _WAREHOUSE | _TABLES,
-    stream: {"job": {"choices": _STREAMS}} | _WAREHOUSE | _TABLES | {"--heavy-clickers": {"nargs": "*", "default": []}},
-    query: {"name": {"choices": CATALOGUE, "metavar": "NAME"}} | _FOLDER | {"--output": {"help": "new Parquet folder"}},
+    stream: _STREAM | _WAREHOUSE | _TABLES,
+    compact: _WAREHOUSE | {"--before": {**_DAY, "required": True, "help": "the first day that is not closed"}},
+    leftovers: _WAREHOUSE,
+    learn: _WAREHOUSE | _AS_OF,
+    query: _QUERY | _WINDOW | _AS_OF,
     queries: {},
 }
 
@@ -230,7 +317,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        options.command(Run(options))
+        with Run(options) as run:
+            options.command(run)
     except (ValueError, LoadBlocked, ConcurrentChange) as refusal:
         logger.error("%s", refusal)
         return 1

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mailwake.operators import audit
 from mailwake.operators.audit import LOAD_KEY, WINDOW_KEY
 from mailwake.periods import DateWindow
+from mailwake.plans.inquiries import ask
 from mailwake.queries import shared_sql as sql
-from mailwake.queries.common import NOW, new_warehouse, open_tables
+from mailwake.queries.common import HISTORY, NOW, new_warehouse, open_tables
 
 _GOVERNING_COLUMNS = (*LOAD_KEY, "id", "window_to", "finished_at", "message", "attempts")
 
@@ -159,3 +160,34 @@ uncovered AS (
 SELECT event_type, min(day) AS gap_from, max(day) + 1 AS gap_to, count(*)::INTEGER AS gap_days
 FROM uncovered GROUP BY event_type, stretch
 """
+
+
+def audit_event_days(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day and type, what the log claims beside the events that are stored and those still missing."""
+    tables = open_tables(spark, folder)
+    warehouse = new_warehouse(spark, activities=tables.activities, load_log=tables.load_log)
+    return ask(warehouse, "audit_event_days", NOW, HISTORY.start, NOW.date(), tables)
+
+
+AUDIT_EVENT_DAYS_SQL = f"""
+WITH {sql.ACCEPTED},
+days AS (
+    SELECT DATE '2023-10-01' + n::INTEGER AS event_date, event_type
+    FROM range(DATE '2024-03-04' - DATE '2023-10-01') AS r(n), {sql.LOADED_TYPES}
+    WHERE event_type <> 'forwardtoafriend'),
+claims AS (
+    SELECT event_date, d.event_type,
+           CASE WHEN bool_or(sound AND finished_at IS NOT NULL) THEN 'loaded'
+                WHEN bool_or(sound AND coalesce(modified_at, started_at) >= '2024-03-04 00:00:00') THEN 'running'
+                WHEN count(id) > 0 THEN 'broken' ELSE 'unlogged' END AS load_state,
+           count(export_finished_at) > 0 AS exported
+    FROM days d LEFT JOIN (SELECT *, coalesce(message, '') IN ('', '0') AS sound FROM load_log) l
+      ON l.event_type = d.event_type AND window_from <= event_date AND event_date < window_to
+    GROUP BY 1, 2),
+stored AS (SELECT sent_at::DATE AS event_date, activity_type AS event_type, count(*) AS n FROM activities GROUP BY ALL),
+missing AS (
+    SELECT sent_at::DATE AS event_date, activity_type AS event_type, count(*) AS n
+    FROM accepted WHERE seq NOT IN (SELECT id FROM activities) GROUP BY ALL)
+SELECT claims.*, coalesce(stored.n, 0) AS stored_rows, coalesce(missing.n, 0) AS missing_rows
+FROM claims LEFT JOIN stored USING (event_date, event_type) LEFT JOIN missing USING (event_date, event_type)
+"""

@@ -1,13 +1,20 @@
 """The command line, taken through the life of a warehouse."""
 
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from mailwake.cli import main
 from mailwake.operators.contacts import missing_contact_ids
+from mailwake.plans import exports
+from mailwake.plans.inquiries import INQUIRIES, ask
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
+from mailwake.session import concurrently
+from mailwake.sources.tables import TableFolder
+from tests.builders import NOW, data_files, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -23,7 +30,11 @@ def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_pat
         ["load", *both, "--from", "2024-02", "--types", "open", "click"],
         ["daily", *both, "--run-date", "2024-03-04"],
         ["stream", "events", *both],
+        ["compact", *root, "--before", "2024-01-10"],
+        ["resolve", *both, "--from", "2024-02"],
         ["resolve", *both],
+        ["learn", *root, "--as-of", "2024-01-22"],
+        ["leftovers", *root],
         ["refresh", *both],
         ["export", *root, "--prefix", "queued"],
         ["export", *root, "--from", "2024-02", "--single-file", "--clock", "12h"],
@@ -44,6 +55,29 @@ def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_pat
     }
     assert list(Path(warehouse.exports).glob("queued_*"))
 
+    def answers(name: str) -> int:
+        return ask(warehouse, name, NOW, "2024-01-08", "2024-02-05", TableFolder(spark, sample_folder)).count()
+
+    files = data_files(tmp_path)
+    sizes = concurrently(spark, [partial(answers, name) for name in INQUIRIES])
+    assert [name for name, size in zip(INQUIRIES, sizes) if not size] == []
+    assert data_files(tmp_path) == files
+
+
+def test_an_export_that_was_cut_off_is_listed_by_the_live_warehouse(spark, sample_folder, tmp_path, monkeypatch):
+    def cut_off(*_) -> None:
+        raise KeyboardInterrupt
+
+    root, window = ["--warehouse", f"{tmp_path}/warehouse"], ["--from", "2024-02-01", "--to", "2024-02-02"]
+    assert main(["backlog", *root, *window, "--tables", sample_folder]) == 0
+    monkeypatch.setattr(exports, "write_response_feed", cut_off)
+    with pytest.raises(KeyboardInterrupt):
+        main(["export", *root, *window])
+    for name, as_of, expected in (("now", [], []), ("later", ["--as-of", "2999-01-01"], [date(2024, 2, 1)])):
+        assert main(["query", "interrupted_exports", *root, *as_of, "--output", f"{tmp_path}/{name}"]) == 0
+        assert values(spark.read.parquet(f"{tmp_path}/{name}"), "window_from") == expected
+    assert main(["query", "audit_event_days", *root]) == 1
+
 
 def test_a_query_can_be_listed_and_stored(spark, sample_folder, tmp_path, capsys):
     assert main(["queries"]) == 0

@@ -29,4 +29,13 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", [name for name, query in CATALOGUE.items() if query.sql])
 @pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
 def test_query_agrees_with_its_sql(request, results, name, tables):
-    assert_same_rows(results[name, tables].result(), run_sql(request.getfixturevalue(tables), CATALOGUE[name].sql))
+    actual, expected = results[name, tables].result(), run_sql(request.getfixturevalue(tables), CATALOGUE[name].sql)
+    assert_same_rows(actual, expected)
+    assert list(map(kind_of, actual.schema.types)) == list(map(kind_of, expected.schema.types))
+    assert len(actual) > 0 or tables != "sample_folder"
+
+
+def kind_of(data_type: pa.DataType) -> str:
+    """DuckDB widens sums of integers to decimals, and its zone names differ from Spark's."""
+    is_integer = pa.types.is_integer(data_type) or pa.types.is_decimal(data_type)
+    return "integer" if is_integer else str(data_type).partition("[")[0]

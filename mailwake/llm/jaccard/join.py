@@ -9,6 +9,7 @@ comparison per member. Shingles are compared by their 64-bit hashes.
 
 from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ def near_duplicate_classes(
 
     ``representative_id`` is the smallest id with the very same set. Words are split at ASCII white space, with A-Z in
     lower case. A text with fewer words than a shingle is one shingle; a null or wordless one has an empty set and
-    links with nothing. Rows that share an id are one document, whose text is the one with the largest set. Rows
-    without an id are left out, and other columns are not read.
+    links with nothing. Rows that share an id are one document, whose text is the one with the largest set, as
+    ``text_hash`` tells. Rows without an id are left out, and other columns are not read.
     """
     members, sets = _members_and_sets(documents, scheme)
     meetings, families = _families(sets)
@@ -44,9 +45,9 @@ def near_duplicate_classes(
     tile_links = _verified(sets, meetings, families, partial(verify_tiles, scheme, True), block_tokens)
     links = families.where("matched").select("doc_id", "pivot").union(tile_links.select("left_id", "right_id"))
     parents = connected_components(links).toDF("representative_id", "parent")
-    return lookup(members, parents, "representative_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("parent", "representative_id").alias("component_id"), "representative_id"
-    )
+    component = F.coalesce("parent", "representative_id").alias("component_id")
+    classes = lookup(members, parents, "representative_id", "left")
+    return classes.select("doc_id", "n_shingles", component, "representative_id", "text_hash")
 
 
 def similar_pairs(
@@ -69,31 +70,37 @@ def similar_pairs(
 def keep_one_per_class(documents: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
     """The row with the smallest id of each class, unchanged. Rows without an id all stay."""
     classes = near_duplicate_classes(documents, scheme)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return documents.where(F.isnull("doc_id")).unionByName(kept)
+    firsts = classes.where(F.col("doc_id") == F.col("component_id"))
+    row_key = ["doc_id", f"_{uuid4().hex}"]
+    firsts = firsts.select("doc_id", "text_hash").toDF(*row_key)
+    kept = documents.withColumn(row_key[1], _text_hash()).join(firsts, row_key, "left_semi").dropDuplicates(row_key)
+    return documents.where(F.isnull("doc_id")).unionByName(kept.drop(row_key[1]))
 
 
 def _members_and_sets(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
     """Every document with its representative, and the signed sets of the representatives that may have a link."""
     rows = documents.where(F.isnotnull("doc_id")).select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64(text_of("text")).alias("version")
+        F.col("doc_id").cast("long"), "text", _text_hash().alias("text_hash")
     )
     versions = store(with_fingerprints(rows, scheme.width).drop("text"))
-    largest = F.max(F.struct("n_shingles", "fingerprint", "version")).alias("largest")
+    largest = F.max(F.struct("n_shingles", "fingerprint", "text_hash")).alias("largest")
     chosen = store(versions.groupBy("doc_id").agg(largest).select("doc_id", "largest.*"))
     firsts = chosen.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     is_first = F.col("doc_id") == F.col("first")
     members, total = store_measured(
         lookup(chosen, firsts, "fingerprint", "left"), shingles=F.sum(F.when(is_first, F.col("n_shingles")))
     )
-    row_key = ["doc_id", "version"]
+    row_key = ["doc_id", "text_hash"]
     copies = side_table(versions.join(members.where(is_first), row_key, "left_anti").select(*row_key), row_bytes=16)
     shared = shared_shingles(rows.join(copies, row_key, "left_anti"), scheme.width, total["shingles"])
     sizes = members.where(is_first).select("doc_id", F.col("n_shingles").alias("size"))
     contenders = store(shared.join(sizes, "doc_id").where(_may_link(F.size("tokens"), scheme)))
-    representatives = members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative_id"))
-    return representatives, store(_signed(contenders, scheme))
+    representative = F.coalesce("first", "doc_id").alias("representative_id")
+    return members.select("doc_id", "n_shingles", representative, "text_hash"), store(_signed(contenders, scheme))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(text_of("text"))
 
 
 def _may_link(shared_tokens: Column, scheme: Scheme) -> Column:

@@ -60,7 +60,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 QUALITY_MEASURES_SQL = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER eight AS spelled, count(*) OVER eight AS width
@@ -76,7 +76,7 @@ FROM split LEFT JOIN covered USING (doc_id)"""
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the smallest id that it is linked to by five-word shingles of similarity 0.8 or more."""
-    return jaccard.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return jaccard.near_duplicate_classes(read_table(spark, folder, "documents")).drop("text_hash")
 
 
 SHINGLE_COMPONENTS_SQL = f"""
@@ -120,9 +120,9 @@ SECRET_COUNTS_SQL = r"""
 SELECT doc_id,
        len(list_filter(regexp_extract_all(body,
            '(?i)(password|passwd|secret|token|api_?key)["'']?\x20*[:=]\x20*["'']?([A-Za-z0-9+/_.=-]+)', 2),
-           found -> length(found) >= 8)) AS n_assign,
-       len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), found -> length(found) >= 16)) AS n_access,
-       len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), found -> length(found) >= 32)) AS n_hex
+           lambda found: length(found) >= 8)) AS n_assign,
+       len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 16)) AS n_access,
+       len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), lambda found: length(found) >= 32)) AS n_hex
 FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)"""
 
 

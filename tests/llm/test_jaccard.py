@@ -104,13 +104,14 @@ def test_odd_rows_and_a_link_exactly_at_the_threshold(spark):
     long = prose(Random(2), 150_000)
     rows = [(None, "a b"), (-3, "a b c d e f g h"), (2, "A b\tc d e f g h i"), (4, None), (5, " "), (6, "x"), (6, "x")]
     rows += [(7, "x"), (7, "one two three four five six"), (8, long), (9, long + " more")]
-    odd = with_clashes(table(spark, "doc_id long, text string", rows), "component_id", "size", "tokens", "version")
+    odd = with_clashes(table(spark, "doc_id long, text string", rows), "component_id", "size", "tokens", "text_hash")
     assert values(near_duplicate_classes(odd), "doc_id", "n_shingles", "component_id") == [
         *[(-3, 4, -3), (2, 5, -3), (4, 0, 4), (5, 0, 5), (6, 1, 6), (7, 2, 7)],
         *[(8, 149_996, 8), (9, 149_997, 8)],
     ]
     kept = keep_one_per_class(odd)
     assert kept.columns == odd.columns and values(kept, "doc_id") == [None, -3, 4, 5, 6, 7, 8]
+    assert values(kept.where("doc_id = 7"), "text") == ["one two three four five six"]
 
 
 def test_no_rows_give_no_classes(spark):

@@ -7,8 +7,8 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from mailwake import scratch
 from mailwake.llm import byte_bpe, queries
-from mailwake.session import settings
 from tests.builders import values
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import edited, prose, table, with_clashes
@@ -44,7 +44,7 @@ def write_tables(spark, folder: Path, documents: list[tuple], labels: list[tuple
     table(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_the_pipeline_drops_and_redacts_what_was_planted_and_frees_its_scratch(spark, tmp_path):
+def test_the_pipeline_drops_and_redacts_what_was_planted_and_frees_its_scratch(spark, tmp_path, monkeypatch):
     random = Random(1)
     clean, item = [prose(random, 150) for _ in range(100)], prose(random, 30)
     personal, unnamed, long = prose(random, 40), prose(random, 40), prose(random, 100_000)
@@ -63,12 +63,8 @@ def test_the_pipeline_drops_and_redacts_what_was_planted_and_frees_its_scratch(s
     }
     rows = [(number, text, "en", None, None) for number, text in [*enumerate(clean), *planted.items()]]
     write_tables(spark, tmp_path, rows, [(number, 1) for number in range(100)], [(1, item)])
-    session = spark.newSession()
-    with settings(
-        session,
-        {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": f"{tmp_path}/shared"},
-    ):
-        tokens = corpus_pipeline.run(session, str(tmp_path))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
     expected = [(None, unnamed), *enumerate(clean), (104, f"{personal} <EMAIL>"), (107, long)]
     decoded = byte_bpe.decode(tokens, byte_bpe.default_rank_file())
     assert values(decoded, "doc_id", "decoded", "n_chars") == [(n, text.encode(), len(text)) for n, text in expected]

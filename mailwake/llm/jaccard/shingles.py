@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mailwake.llm.support.arrays import Words, as_lists, hash_columns, offsets_of, run_starts, sums_between
+from mailwake.llm.support.arrays import Words, as_lists, hash_columns, offsets_of, run_starts, sort_order, sums_between
 from mailwake.llm.support.packed import BLOCKS, Exchange, parts_for
 from mailwake.llm.support.steps import text_of
 from mailwake.llm.support.tasks import map_batches, with_fields
@@ -34,11 +34,11 @@ def shared_shingles(documents: DataFrame, width: int, shingle_count: int) -> Dat
     def send_postings(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, offsets = shingle_sets(batch["text"], width)
         owners = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), np.diff(offsets))
-        order = np.argsort(tokens)
-        return by_token.send(np.stack([tokens[order], owners[order], _standings(tokens[order])]))
+        order, tokens = sort_order(tokens)
+        return by_token.send(np.stack([tokens, owners[order], _standings(tokens)]))
 
     def send_shared(_: int, postings: np.ndarray) -> pa.RecordBatch:
-        tokens, owners, standings = postings.take(np.argsort(postings[0]), axis=1)
+        tokens, owners, standings = postings.take(sort_order(postings[0])[0], axis=1)
         shared = (standings != _ALONE) | (_standings(tokens) != _ALONE)
         return by_document.send(np.stack([owners[shared], tokens[shared]]))
 

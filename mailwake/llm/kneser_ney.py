@@ -11,16 +11,24 @@ by a word or a context, so frequent ones make no large task.
 
 import json
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from mailwake.llm.support.arrays import Words, hash_columns, offsets_of, ranges, run_starts, windows
+from mailwake.llm.support.arrays import (
+    Words,
+    hash_columns,
+    offsets_of,
+    ranges,
+    run_starts,
+    sort_order,
+    sums_between,
+    windows,
+)
 from mailwake.llm.support.hash_arrays import HashArrays
 from mailwake.llm.support.packed import BLOCKS, Exchange, parts_for
 from mailwake.llm.support.steps import store, store_measured, text_of
@@ -28,8 +36,8 @@ from mailwake.llm.support.tasks import map_batches, with_fields
 from mailwake.scratch import owned_scratch
 from mailwake.sources.locations import Location
 
-# No word holds white space, so none can be taken for the end mark. Id 0 is any word that training did not see.
-_END_HASH = np.uint64(xxh3_64_intdigest(b"\n"))
+# The marks have no spelling, so no word can be taken for one. Id 0 is any word that training did not see.
+_END_HASH = np.uint64(1)
 _START_ID, _FIRST_WORD_ID = 1, 2
 
 # For counts of one, two and more, where a corpus is too small or too regular to estimate them.
@@ -59,15 +67,25 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
         return cls(**{**json.loads((Location(spark, path) / "model.json").read_text()), "path": path})
 
-    @property
+    @cached_property
     def vocabulary(self) -> HashArrays:
         """From a word's hash to its id and count."""
         return HashArrays(f"{self.path}/vocabulary", self.vocabulary_shards, 2)
 
     def ngrams(self, width: int) -> HashArrays:
         """From the hash of ``width`` ids to their counts."""
-        shards = self.ngram_shards if width > 1 else self.vocabulary_shards
-        return HashArrays(f"{self.path}/{width}-grams", shards, 1 if width == self.order else _LOWER_ORDER_FIELDS)
+        return self._tables[width - 1]
+
+    @cached_property
+    def _tables(self) -> list[HashArrays]:
+        return [
+            HashArrays(
+                f"{self.path}/{width}-grams",
+                shards=self.ngram_shards if width > 1 else self.vocabulary_shards,
+                fields=1 if width == self.order else _LOWER_ORDER_FIELDS,
+            )
+            for width in range(1, self.order + 1)
+        ]
 
 
 def train(documents: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
@@ -204,14 +222,13 @@ def _shorter(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _summed(records: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of the first ``width`` fields, and one record for each with the other fields summed."""
-    keys = hash_columns(records[:width])
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    firsts = order[starts]
+    order, keys = sort_order(hash_columns(records[:width]))
+    starts = run_starts(keys)
+    firsts, offsets = order[starts], np.append(starts, len(keys))
     summed = np.empty((len(records), len(starts)), np.uint64)
     for number, field in enumerate(records):
-        summed[number] = field[firsts] if number < width else np.add.reduceat(field[order], starts)
-    return keys[firsts], summed
+        summed[number] = field.take(firsts) if number < width else sums_between(field.take(order), offsets)
+    return keys[starts], summed
 
 
 def _with_discounts(spark: SparkSession, model: KneserNeyModel) -> KneserNeyModel:

@@ -6,32 +6,37 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 # The increment, and the shifts and multipliers, of the SplitMix64 mixer.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MIXING = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
+_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, end to end. Those of text ``i`` lie from ``offsets[i]`` to ``offsets[i + 1]``."""
 
-    spellings: pa.Array
+    texts: pa.Array
     hashes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts, none of them null, at spaces, tabs, line feeds, vertical tabs, form feeds and returns."""
-        pieces = pc.ascii_split_whitespace(texts)
-        flat = pieces.flatten()
-        filled = pc.binary_length(flat).to_numpy() > 0
-        spellings = flat.filter(filled)
-        coded = spellings.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return cls(spellings, hashes[coded.indices.to_numpy()], offsets_of(filled)[pieces.offsets.to_numpy()])
+        padded = pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8)
+        _, bounds, content = padded.buffers()
+        bounds = np.frombuffer(bounds, np.int32, len(texts) + 1)
+        data = np.frombuffer(content, np.uint8, bounds[-1])
+        in_word = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+        return cls(texts, _hash_bytes(data, starts, ends - starts), np.searchsorted(starts, bounds))
+
+    @property
+    def spellings(self) -> pa.Array:
+        pieces = pc.ascii_split_whitespace(self.texts).flatten()
+        return pieces.filter(pc.not_equal(pieces, ""))
 
     @property
     def counts(self) -> np.ndarray:
@@ -56,6 +61,34 @@ def hash_columns(columns: Sequence[np.ndarray] | np.ndarray) -> np.ndarray:
     return result
 
 
+def sort_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts unsigned keys, and the keys in it.
+
+    Sorting values is several times faster than sorting positions, so each position rides in its key's lowest bits.
+    The rare keys that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys << min(64 - int(keys.max(initial=0)).bit_length(), 63)
+    tagged &= ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        correction = np.argsort(ordered, kind="stable")
+        return order[correction], ordered[correction]
+    return order, ordered
+
+
+def distinct_values(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned keys in ascending order, and each key's place among them."""
+    order, ordered = sort_order(keys)
+    starts = run_starts(ordered)
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(keys)))
+    return ordered[starts], places
+
+
 def windows(values: np.ndarray, width: int) -> list[np.ndarray]:
     """All runs of ``width`` neighbours, as one column per place in the run."""
     count = max(len(values) - width + 1, 0)
@@ -88,3 +121,18 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def _hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes eight at a time. At least seven more bytes must follow the last stretch."""
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    def hashed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return hash_columns([remaining.view(np.uint64), eights[places] & _LEADING_BYTES.take(remaining, mode="clip")])
+
+    hashes = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    skipped, owners = 8 * ranges(np.ones_like(long), further), np.repeat(long, further)
+    hashes[long] += sums_between(hashed(starts[owners] + skipped, lengths[owners] - skipped), offsets_of(further))
+    return hashes

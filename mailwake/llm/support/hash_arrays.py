@@ -5,16 +5,18 @@ order within the bucket, beside a code for the entry's values. That takes five t
 touches three pages, and about one absent key in 250 million is mistaken for a present one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
-from mailwake.llm.support.arrays import as_lists, hash_columns, offsets_of, run_starts
+from mailwake.llm.support.arrays import as_lists, distinct_values, hash_columns, offsets_of, run_starts, sort_order
 from mailwake.llm.support.packed import part_of
-from mailwake.llm.support.tasks import open_file, publish_file
+from mailwake.llm.support.tasks import is_mounted, open_file, publish_file
 
 _ENTRIES_PER_BUCKET = 16
+# A process may have only so many files mapped. Further shards are mapped for each use.
+_MAX_KEPT_MAPPED = 8192
 
 
 @dataclass(frozen=True)
@@ -24,13 +26,14 @@ class HashArrays:
     path: str
     shards: int
     fields: int
+    _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write_shard(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Inside a task, store all distinct keys of one shard. ``values`` has one line per field."""
         bucket_count = len(keys) // _ENTRIES_PER_BUCKET + 1
         buckets, tails = self._bucket_of(keys, bucket_count), keys.astype(np.uint32)
-        order = np.argsort(buckets << 32 | tails)
-        distinct, codes = np.unique(hash_columns(values), return_inverse=True)
+        order, _ = sort_order((buckets << 32 | tails).view(np.uint64))
+        distinct, codes = distinct_values(hash_columns(values))
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(keys))
         arrays = {
@@ -45,7 +48,7 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The values of each key, one line per field; zeros for a key that is absent."""
-        distinct, places = np.unique(keys, return_inverse=True)
+        distinct, places = distinct_values(keys)
         shards = part_of(distinct, self.shards)
         starts = run_starts(shards).tolist()
         found = np.zeros((self.fields, len(distinct)), np.uint64)
@@ -75,9 +78,14 @@ class HashArrays:
         return part_of(((keys >> 32) * np.uint64(self.shards)) << 32, bucket_count)
 
     def _open(self, shard: int) -> tuple[np.ndarray, ...]:
+        if shard in self._mapped:
+            return self._mapped[shard]
         with open_file(self._file(shard), mapped=True) as file:
             *arrays, values = (column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
-        return *arrays, values.reshape(self.fields, -1)
+        opened = *arrays, values.reshape(self.fields, -1)
+        if is_mounted(self.path) and len(self._mapped) < _MAX_KEPT_MAPPED:
+            self._mapped[shard] = opened
+        return opened
 
     def _file(self, shard: int) -> str:
         return f"{self.path}/shard-{shard:06}.arrow"

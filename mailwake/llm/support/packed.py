@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwake.llm.support.arrays import run_starts
+from mailwake.llm.support.arrays import run_starts, sort_order
 from mailwake.session import ship_library
 
 BLOCKS = "part long, block binary"
@@ -68,7 +68,7 @@ class Exchange:
 
     def _hop(self, records: np.ndarray, span: int, spread: int) -> pa.RecordBatch:
         stops = part_of(self.route(records), self.parts) // span
-        order = np.argsort(records[0])
+        order, _ = sort_order(records[0])
         order = order[np.argsort((stops % self.fan_out).astype(np.uint16)[order], kind="stable")]
         stops = stops[order]
         starts = run_starts(stops)

@@ -1,5 +1,6 @@
 """Running this package's Python code on executors, one Arrow batch at a time."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -38,6 +39,10 @@ def with_fields(rows: DataFrame, compute: Callable[..., pa.RecordBatch], schema:
     return rows.withColumn(holder, computed(*inputs)).withColumns(added).drop(holder)
 
 
+def is_mounted(path: str) -> bool:
+    return urlsplit(path).scheme in ("", "file")
+
+
 def open_file(path: str, mapped: bool = False) -> pa.NativeFile:
     """Open a file of a shared store inside a task. One on a mounted file system is memory-mapped if asked."""
     file_system, name = _resolve(path, mapped)
@@ -57,7 +62,6 @@ def publish_file(path: str) -> Iterator[pa.NativeFile]:
 
 
 def _resolve(path: str, mapped: bool = False) -> tuple[FileSystem, str]:
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
+    if is_mounted(path):
         return LocalFileSystem(use_mmap=mapped), str(Path(path.removeprefix("file:")).absolute())
-    return FileSystem.from_uri(path.replace("s3a:", "s3:", 1) if scheme == "s3a" else path)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))

@@ -1,12 +1,14 @@
 """The compact shuffle, the hash arrays, the sieve and the checked broadcast."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mailwake.llm.support import sieve, steps
-from mailwake.llm.support.arrays import Words, hash_columns
+from mailwake.llm.support.arrays import Words, hash_columns, sort_order
 from mailwake.llm.support.hash_arrays import HashArrays
 from mailwake.llm.support.packed import BLOCKS, Exchange, part_of
 from mailwake.llm.support.tasks import map_batches, publish_file
@@ -20,6 +22,21 @@ def test_words_end_at_ascii_white_space_only():
     assert words.counts.tolist() == [0, 2, 1, 0]
 
 
+def test_words_have_the_same_hash_only_if_they_are_the_same():
+    spellings = [
+        "".join(signs) for length in range(1, 6) for signs in product(["a", "\0", "abcdefgh", "é" * 4], repeat=length)
+    ]
+    hashes = Words.of(pa.array([" ".join(spellings), "\n".join(spellings)])).hashes.reshape(2, -1)
+    assert (hashes[0] == hashes[1]).all() and len(set(hashes[0])) == len(set(spellings))
+    assert len(Words.of(pa.array([], pa.string())).hashes) == 0
+
+
+@pytest.mark.parametrize("high", [0, 1 << 63])
+def test_keys_are_sorted_even_if_they_differ_in_their_lowest_bits_only(high):
+    keys = np.random.default_rng(0).integers(50, size=1000, dtype=np.uint64) + np.uint64(high)
+    assert sort_order(keys)[0].tolist() == np.argsort(keys, kind="stable").tolist()
+
+
 @pytest.mark.parametrize("fan_out", [512, 3])
 def test_every_record_reaches_its_part_in_one_hop_or_several(spark, fan_out):
     exchange = Exchange(2, 23, lambda records: records[1], fan_out)

@@ -78,14 +78,8 @@ class KneserNeyModel:
 
     @cached_property
     def _tables(self) -> list[HashArrays]:
-        return [
-            HashArrays(
-                f"{self.path}/{width}-grams",
-                shards=self.ngram_shards if width > 1 else self.vocabulary_shards,
-                fields=1 if width == self.order else _LOWER_ORDER_FIELDS,
-            )
-            for width in range(1, self.order + 1)
-        ]
+        fields = [_LOWER_ORDER_FIELDS] * (self.order - 1) + [1]
+        return [HashArrays(f"{self.path}/{n}-grams", self.ngram_shards, count) for n, count in enumerate(fields, 1)]
 
 
 def train(documents: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
@@ -108,6 +102,7 @@ def train(documents: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
         tokens, distinct = sizes["tokens"], sizes["distinct"]
         model = KneserNeyModel(path, order, tokens, distinct, parts_for(spark, distinct), parts_for(spark, tokens))
         _write_vocabulary(model, counts)
+    with owned_scratch(spark):
         _write_ngrams(model, texts)
     model = _with_discounts(spark, model)
     (Location(spark, path) / "model.json").write_text(json.dumps(asdict(model)))
@@ -163,22 +158,13 @@ def _write_vocabulary(model: KneserNeyModel, counts: DataFrame) -> None:
 
 def _write_ngrams(model: KneserNeyModel, texts: DataFrame) -> None:
     blocks = map_batches(texts, partial(_send_ngrams, model), BLOCKS)
-    for width in range(model.order, 2, -1):
+    for width in range(model.order, 1, -1):
         blocks = _exchange(model, width).receive(blocks, partial(_write_and_send_on, model, width), BLOCKS)
 
-    # Every shard has something to say about most words, so Spark sums those records as ordinary rows first.
-    names = ["id", "count", "total", "once", "twice", "more"]
-
-    def write_bigrams(shard: int, records: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(_shorter(*_write_shard(model, 2, shard, records)).view(np.int64)), names)
-
     def write_unigrams(shard: int, records: np.ndarray) -> pa.RecordBatch:
         _write_shard(model, 1, shard, records)
         return pa.record_batch({"shard": [shard]})
 
-    shares = _exchange(model, 2).receive(blocks, write_bigrams, ", ".join(f"{name} long" for name in names))
-    unigrams = shares.groupBy("id").sum(*names[1:])
-    blocks = map_batches(unigrams, lambda batch: _exchange(model, 1).send(_records(batch)), BLOCKS)
     store(_exchange(model, 1).receive(blocks, write_unigrams, "shard long"))
 
 
@@ -238,8 +224,7 @@ def _with_discounts(spark: SparkSession, model: KneserNeyModel) -> KneserNeyMode
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         totals = np.zeros((model.order, 6), np.int64)
         for width, total in zip(widths, totals):
-            table = model.ngrams(width)
-            for values, keys in (table.tally(shard) for shard in batch["id"].tolist() if shard < table.shards):
+            for values, keys in map(model.ngrams(width).tally, batch["id"].tolist()):
                 counts = values[0].astype(np.int64)
                 total += np.stack([counts, counts == 1, counts == 2, counts > 2, counts == 3, counts == 4]) @ keys
         return pa.record_batch({"figures": [totals.ravel()]})

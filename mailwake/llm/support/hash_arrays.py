@@ -40,7 +40,7 @@ class HashArrays:
             "bucket_starts": offsets_of(np.bincount(buckets, minlength=bucket_count)).astype(np.int32),
             "tails": tails[order],
             "codes": codes.astype(np.min_scalar_type(len(distinct)))[order],
-            "values": values[:, examples].ravel(),
+            "values": values[:, examples].ravel().astype(np.min_scalar_type(values.max(initial=0))),
         }
         batch = pa.record_batch({name: as_lists(array, np.array([0, len(array)])) for name, array in arrays.items()})
         with publish_file(self._file(shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:

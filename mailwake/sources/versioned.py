@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
-from itertools import count
+from itertools import accumulate, count
 from time import monotonic
 from uuid import uuid4
 
@@ -184,13 +184,15 @@ class VersionedTable:
         return self.location / f"versions/{number:010d}.json"
 
     def _folders_of(self, version: _Version, parts: Iterable[str]) -> list[str]:
-        wanted = set(parts)
+        """A table that was once split more coarsely still has folders that hold several parts."""
+        wanted = {folder for part in parts for folder in accumulate(part.split("/"), "{}/{}".format)}
         return [folder for folder in version.folders if folder.partition("/")[2] in wanted]
 
     def _folders_in(self, name: str) -> list[str]:
         folders = [name]
-        for _ in self.split.levels if self.split else ():
-            folders = [f"{folder}/{part}" for folder in folders for part in (self.location / folder).names()]
+        for level in self.split.levels if self.split else ():
+            inside = ((folder, part) for folder in folders for part in (self.location / folder).names())
+            folders = [f"{folder}/{part}" for folder, part in inside if part.startswith(f"{level}=")]
         return folders
 
     def _rows(self, version: _Version) -> DataFrame:

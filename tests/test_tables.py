@@ -108,6 +108,16 @@ def test_a_one_day_upsert_rewrites_only_the_days_that_gain_change_or_lose_a_row(
     ) == ["W1", "W5", "W6"]
 
 
+def test_forwards_that_were_split_by_month_alone_are_still_read_and_upserted(spark, frames, tmp_path):
+    by_month = versioned.Split({"start_month": "date_format(start_ts, 'yyyy-MM')"})
+    stored = frames.deliveries(forward("W1", "2023-11-05", "C1"), forward("W2", "2023-12-05", "C1"))
+    VersionedTable(spark, tmp_path / "deliveries", schemas.DELIVERIES, split=by_month).rewrite(lambda _: stored)
+    warehouse = Warehouse(spark, tmp_path)
+    assert warehouse.leftovers() == []
+    warehouse.upsert_forwards(frames.delivery_feed(raw_forward(1, "W2", "2024-01-09", "C1")))
+    assert values(warehouse.read_forwards(DateWindow.of("2023-11", "2024-02")), "delivery_id") == ["W1", "W2"]
+
+
 def test_a_run_frees_the_versions_that_it_wrote_itself_and_lists_the_others(spark, frames, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "READER_GRACE", timedelta(0))
     earlier_run, table = (VersionedTable(spark, tmp_path, TEXTS) for _ in range(2))

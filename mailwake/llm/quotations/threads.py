@@ -39,9 +39,8 @@ def link_replies(messages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     ranked, size = store_measured(parsed.dropDuplicates(["identity"]).join(ranks, "identity"), messages=F.count("*"))
 
     parents = store(_parents(ranked.select("rank", F.inline("passages")), isqrt(size["messages"]) + 1, min_share))
-    placed = ranked.select("rank").join(_roots(parents), "rank", "left")
-    placed = placed.withColumns({"root": F.coalesce("root", "rank"), "depth": F.coalesce("depth", F.lit(0))})
-    ordered = number_rows(store(placed), ["root", "depth", "rank"], "place")
+    placed = _roots(ranked.select("rank").join(parents, "rank", "left"))
+    ordered = number_rows(placed, ["root", "depth", "rank"], "place")
     ids = ranked.select("rank", "message_id")
     starts = ordered.where("depth = 0").join(ids, "rank").select("root", "place", "message_id")
     parent_ids = lookup(parents, ids.toDF("parent", "parent_id"), "parent")
@@ -95,13 +94,19 @@ def _parents(passages: DataFrame, block_size: int, min_share: float) -> DataFram
     return votes.groupBy("rank").agg(F.max(F.struct(-F.col("level"), "share", "parent"))["parent"].alias("parent"))
 
 
-def _roots(parents: DataFrame) -> DataFrame:
-    """Each reply's ``root`` and ``depth``. Every pass doubles the distance covered, so long threads take few."""
-    paths = parents.select("rank", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
+def _roots(messages: DataFrame) -> DataFrame:
+    """From each ``rank`` and its ``parent``, if any, its ``root`` and ``depth``.
+
+    Every pass doubles the distance that a message looks back, and a message takes part only until it sees its root.
+    """
+    first_steps = ("nvl(parent, rank) AS root", "nvl2(parent, 1L, 0L) AS depth", "parent IS NULL AS arrived")
+    paths = messages.selectExpr("rank", *first_steps)
+    settled = paths.limit(0)
     while True:
-        joined = lookup(paths, paths.toDF("root", "further", "more"), "root", "left")
-        longer = joined.selectExpr("rank", "nvl(further, root) AS root", "depth + nvl(more, 0) AS depth", "further")
-        longer, seen = store_measured(longer, moved=F.count("further"))
-        paths = longer.select(*paths.columns)
-        if not seen["moved"]:
-            return paths
+        paths, left = store_measured(paths, open=F.count_if(~F.col("arrived")))
+        known = settled.union(paths)
+        if not left["open"]:
+            return known.drop("arrived")
+        settled = known.where("arrived")
+        joined = lookup(paths.where("NOT arrived"), known.toDF("root", "further", "more", "ends"), "root")
+        paths = joined.selectExpr("rank", "further AS root", "depth + more AS depth", "ends AS arrived")

@@ -32,7 +32,7 @@ from mailwake.llm.support.arrays import (
 from mailwake.llm.support.hash_arrays import HashArrays
 from mailwake.llm.support.packed import BLOCKS, Exchange, parts_for
 from mailwake.llm.support.steps import store, store_measured, text_of
-from mailwake.llm.support.tasks import map_batches, with_fields
+from mailwake.llm.support.tasks import map_batches, qualified, with_fields
 from mailwake.scratch import owned_scratch
 from mailwake.sources.locations import Location
 
@@ -65,7 +65,8 @@ class KneserNeyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
-        return cls(**{**json.loads((Location(spark, path) / "model.json").read_text()), "path": path})
+        figures = json.loads((Location(spark, path) / "model.json").read_text())
+        return cls(**{**figures, "path": qualified(spark, path)})
 
     @cached_property
     def vocabulary(self) -> HashArrays:
@@ -89,6 +90,7 @@ def train(documents: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
     token and gives every text the probability 1.
     """
     spark = documents.sparkSession
+    path = qualified(spark, path)
     if order < 2:
         raise ValueError("the order must be at least 2")
     if Location(spark, path).names():

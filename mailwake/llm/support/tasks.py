@@ -9,11 +9,12 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwake.session import ship_library
+from mailwake.sources.locations import Location
 
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -39,6 +40,12 @@ def with_fields(rows: DataFrame, compute: Callable[..., pa.RecordBatch], schema:
     return rows.withColumn(holder, computed(*inputs)).withColumns(added).drop(holder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark gives it. A task would take one without a scheme for its own disk."""
+    location = Location(spark, path)
+    return location.file_system.makeQualified(location.hadoop_path).toString()
+
+
 def is_mounted(path: str) -> bool:
     return urlsplit(path).scheme in ("", "file")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mailwake.llm.support.tasks import open_file, publish_file
+from mailwake.llm.support.tasks import open_file, publish_file, qualified
 from mailwake.session import ship_library
 from mailwake.sources.locations import Location
 
@@ -58,10 +58,10 @@ def write_archives(records: DataFrame, path: str, compression_level: int = 1) ->
         raise FileExistsError(f"{path} is not empty")
     folder.make_folder()
     ship_library(spark)
-    qualified = folder.file_system.makeQualified(folder.hadoop_path).toString()
+    path = qualified(spark, path)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with publish_file(f"{qualified}/part-{TaskContext.get().partitionId():06}.warc.gz") as file:
+        with publish_file(f"{path}/part-{TaskContext.get().partitionId():06}.warc.gz") as file:
             for batch in batches:
                 file.writelines(gzip.compress(record, compression_level, mtime=0) for record in batch[0].tolist())
         yield from ()

@@ -173,6 +173,8 @@ def adopt(run: Run) -> None:
 def stream(run: Run) -> None:
     """Run a streaming job over whatever was landed since its last run."""
     name, tables = run.options.job, run.tables
+    if run.options.batch_bytes and name not in ("events", "response-feed", "engagement-totals"):
+        raise ValueError(f"{name} needs each pull whole and in order, so its batches cannot be limited by size")
     folder = f"{run.warehouse.root}/streams/{name}"
     source = "delivery_feed" if name == "forwards" else "activity_feed"
     schema = getattr(tables, source).schema

@@ -43,7 +43,8 @@ _STORED_COLUMNS = {ACTIVITY_FEED: ("activity_type", "sent_at"), DELIVERY_FEED: (
 class Pace:
     """After how many days of its window a load saves, and after how many saves a run stops, if it is to stop early.
 
-    Forwards are far fewer than events, and each upsert searches all stored keys, so they save less often.
+    Six weeks of forwards are usually fewer rows than one week of events, and each of their steps searches all stored
+    keys, so they save less often.
     """
 
     event_days: int = 7

@@ -92,7 +92,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``documents``, unchanged, whose id :func:`find_leaks` does not report."""
-    leaking = side_table(find_leaks(documents, benchmark, matching).select("doc_id").distinct(), row_bytes=8)
+    leaking = side_table(find_leaks(documents, benchmark, matching).select("doc_id"), row_bytes=8)
     return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 

@@ -82,17 +82,19 @@ def _members_and_sets(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame,
     rows = documents.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), "text", _text_hash().alias("text_hash")
     )
-    versions = store(with_fingerprints(rows, scheme.width).drop("text"))
     largest = F.max(F.struct("n_shingles", "fingerprint", "text_hash")).alias("largest")
-    chosen = store(versions.groupBy("doc_id").agg(largest).select("doc_id", "largest.*"))
+    by_id = with_fingerprints(rows, scheme.width).groupBy("doc_id").agg(largest, (F.count("*") > 1).alias("repeated"))
+    chosen = store(by_id.select("doc_id", "repeated", "largest.*"))
     firsts = chosen.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     is_first = F.col("doc_id") == F.col("first")
     members, total = store_measured(
         lookup(chosen, firsts, "fingerprint", "left"), shingles=F.sum(F.when(is_first, F.col("n_shingles")))
     )
-    row_key = ["doc_id", "text_hash"]
-    copies = side_table(versions.join(members.where(is_first), row_key, "left_anti").select(*row_key), row_bytes=16)
-    shared = shared_shingles(rows.join(copies, row_key, "left_anti"), scheme.width, total["shingles"])
+    # The ids that have rows to skip: all rows of a copy, and the other texts of a representative whose id repeats.
+    exceptions = members.withColumn("wanted", F.when(is_first, F.col("text_hash"))).where("wanted IS NULL OR repeated")
+    exceptions = side_table(exceptions.selectExpr("doc_id AS exception_id", "wanted"), row_bytes=16)
+    is_skipped = F.expr("doc_id = exception_id AND NOT text_hash <=> wanted")
+    shared = shared_shingles(rows.join(exceptions, is_skipped, "left_anti"), scheme.width, total["shingles"])
     sizes = members.where(is_first).select("doc_id", F.col("n_shingles").alias("size"))
     contenders = store(shared.join(sizes, "doc_id").where(_may_link(F.size("tokens"), scheme)))
     representative = F.coalesce("first", "doc_id").alias("representative_id")

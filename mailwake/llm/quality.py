@@ -99,7 +99,7 @@ def judge(documents: DataFrame, labels: DataFrame, policy: Policy = Policy()) ->
 def keep_good(documents: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows of ``documents`` that :func:`judge` keeps, unchanged."""
     verdicts = judge(documents, labels, policy)
-    rejected = side_table(verdicts.where(~F.col("kept")).select("doc_id", "content").distinct(), row_bytes=16)
+    rejected = side_table(verdicts.where(~F.col("kept")).select("doc_id", "content"), row_bytes=16)
     same_row = documents["doc_id"].eqNullSafe(rejected["doc_id"]) & (_content(policy) == rejected["content"])
     return documents.join(rejected, same_row, "left_anti")
 

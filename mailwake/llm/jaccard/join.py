@@ -36,18 +36,17 @@ def near_duplicate_classes(
 
     ``representative_id`` is the smallest id with the very same set. Words are split at ASCII white space, with A-Z in
     lower case. A text with fewer words than a shingle is one shingle; a null or wordless one has an empty set and
-    links with nothing. Rows that share an id are one document, whose text is the one with the largest set, as
-    ``text_hash`` tells. Rows without an id are left out, and other columns are not read.
+    links with nothing. Rows that share an id are one ``repeated`` document, whose text is the one with the largest
+    set, as ``text_hash`` tells. Rows without an id are left out, and other columns are not read.
     """
     members, sets = _members_and_sets(documents, scheme)
-    meetings, families = _families(sets)
-    families = store(_compared_with_pivot(families, sets, scheme))
-    tile_links = _verified(sets, meetings, families, partial(verify_tiles, scheme, True), block_tokens)
+    families = store(_compared_with_pivot(_families(sets), sets, scheme))
+    tile_links = _verified(sets, families, partial(verify_tiles, scheme, True), block_tokens)
     links = families.where("matched").select("doc_id", "pivot").union(tile_links.select("left_id", "right_id"))
     parents = connected_components(links).toDF("representative_id", "parent")
     component = F.coalesce("parent", "representative_id").alias("component_id")
     classes = lookup(members, parents, "representative_id", "left")
-    return classes.select("doc_id", "n_shingles", component, "representative_id", "text_hash")
+    return classes.select("doc_id", "n_shingles", component, "representative_id", "text_hash", "repeated")
 
 
 def similar_pairs(
@@ -61,20 +60,24 @@ def similar_pairs(
     folder = scratch_path(documents.sparkSession, "similar-pairs")
     with owned_scratch(documents.sparkSession):
         members, sets = _members_and_sets(documents, scheme)
-        meetings, families = _families(sets)
-        families = store(families.withColumn("matched", F.lit(False)))
-        links = _verified(sets, meetings, families, partial(verify_tiles, scheme, False), block_tokens)
+        families = store(_families(sets).withColumn("matched", F.lit(False)))
+        links = _verified(sets, families, partial(verify_tiles, scheme, False), block_tokens)
         return store(links, f"{folder}/links"), store(members, f"{folder}/members")
 
 
 def keep_one_per_class(documents: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
-    """The row with the smallest id of each class, unchanged. Rows without an id all stay."""
+    """The row with the smallest id of each class, unchanged. Rows without an id all stay.
+
+    While the ids to drop are few enough to broadcast, only the texts of repeated ids are shuffled.
+    """
     classes = near_duplicate_classes(documents, scheme)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id"))
+    is_first, repeated = F.col("doc_id") == F.col("component_id"), F.col("repeated")
+    dropped = side_table(classes.where(~is_first | repeated).select("doc_id"), row_bytes=8)
     row_key = ["doc_id", f"_{uuid4().hex}"]
-    firsts = firsts.select("doc_id", "text_hash").toDF(*row_key)
-    kept = documents.withColumn(row_key[1], _text_hash()).join(firsts, row_key, "left_semi").dropDuplicates(row_key)
-    return documents.where(F.isnull("doc_id")).unionByName(kept.drop(row_key[1]))
+    chosen = side_table(classes.where(is_first & repeated).select("doc_id", "text_hash").toDF(*row_key), row_bytes=16)
+    once = documents.withColumn(row_key[1], _text_hash()).join(chosen, row_key, "left_semi").dropDuplicates(row_key)
+    single = documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    return single.unionByName(once.drop(row_key[1]))
 
 
 def _members_and_sets(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +101,8 @@ def _members_and_sets(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame,
     sizes = members.where(is_first).select("doc_id", F.col("n_shingles").alias("size"))
     contenders = store(shared.join(sizes, "doc_id").where(_may_link(F.size("tokens"), scheme)))
     representative = F.coalesce("first", "doc_id").alias("representative_id")
-    return members.select("doc_id", "n_shingles", representative, "text_hash"), store(_signed(contenders, scheme))
+    members = members.select("doc_id", "n_shingles", representative, "text_hash", "repeated")
+    return members, store(_signed(contenders, scheme))
 
 
 def _text_hash() -> Column:
@@ -140,17 +144,22 @@ def _signed(sets: DataFrame, scheme: Scheme) -> DataFrame:
     return signed.select("doc_id", size, weight.alias("weight"), tokens.alias("tokens"), "signatures", "n_short")
 
 
-def _families(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries of the signature index that can make a candidate, and each of their sets with its ``pivot``."""
-    index = sets.select("doc_id", "size", "weight", "n_short", F.posexplode("signatures").alias("place", "signature"))
-    index = index.withColumn("short", F.col("place") < F.col("n_short")).drop("place", "n_short")
+def _index(sets: DataFrame, *carried: str) -> DataFrame:
+    """One row per set and ``signature``, which is ``short`` if it stems from the set's short prefix."""
+    index = sets.select(*carried, "n_short", F.posexplode("signatures").alias("place", "signature"))
+    return index.select(*carried, "signature", (F.col("place") < F.col("n_short")).alias("short"))
+
+
+def _families(sets: DataFrame) -> DataFrame:
+    """Each set that has a candidate, with its ``pivot``."""
+    index = _index(sets, "doc_id", "size", "weight")
     buckets = index.groupBy("signature").agg(
         F.max_by("doc_id", "weight").alias("pivot"),
         F.max("weight").alias("pivot_weight"),
         (F.bool_or("short") & (F.count("*") > 1)).alias("has_candidates"),
     )
-    meetings = store(lookup(index.drop("weight"), buckets.where("has_candidates"), "signature"))
-    return meetings, meetings.groupBy("doc_id", "size").agg(F.max_by("pivot", "pivot_weight").alias("pivot"))
+    meetings = lookup(index.drop("weight"), buckets.where("has_candidates"), "signature")
+    return meetings.groupBy("doc_id", "size").agg(F.max_by("pivot", "pivot_weight").alias("pivot"))
 
 
 def _compared_with_pivot(families: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
@@ -164,23 +173,22 @@ def _compared_with_pivot(families: DataFrame, sets: DataFrame, scheme: Scheme) -
     )
 
 
-def _verified(
-    sets: DataFrame, meetings: DataFrame, families: DataFrame, verify: Callable, block_tokens: int
-) -> DataFrame:
+def _verified(sets: DataFrame, families: DataFrame, verify: Callable, block_tokens: int) -> DataFrame:
     """Cut the matched and the unmatched part of each family into blocks, and verify the tiles that need it."""
     part = ["pivot", "matched"]
     volumes = families.groupBy(*part).agg(F.sum("size").alias("volume"))
     slot = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("volume") / block_tokens))
     block, label = F.xxhash64(*part, slot).alias("block"), F.when(F.col("matched"), F.col("pivot")).alias("label")
     placed = store(lookup(families, volumes, part).select("doc_id", block, label, "volume"))
-    tiles = store(_open_tiles(meetings.join(placed, "doc_id")))
-    in_tiles = tiles.select(F.explode(F.array("low", "high")).alias("block")).distinct()
-    needed = placed.join(in_tiles, "block", "left_semi")
+    tiles = store(_open_tiles(_index(sets.join(placed, "doc_id"), "block", "label", "volume")))
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    needed = placed.join(sides.select("block").distinct(), "block", "left_semi")
     entry = F.struct("doc_id", "size", F.coalesce("label", "doc_id").alias("label"), "tokens", "signatures", "n_short")
-    blocks = store(sets.join(needed, "doc_id").groupBy("block").agg(F.collect_list(entry)))
-    loaded = tiles.join(blocks.toDF("low", "left"), "low").join(blocks.toDF("high", "right"), "high")
-    pairs = loaded.select("low", "high", "left", F.when(F.col("low") != F.col("high"), F.col("right")).alias("right"))
-    return map_batches(pairs.repartition("low", "high"), verify, LINKS)
+    blocks = sets.join(needed, "doc_id").groupBy("block").agg(F.collect_list(entry).alias("sets"))
+    is_left = F.col("block") == F.col("low")
+    left, right = (F.first(F.when(side, F.col("sets")), ignorenulls=True) for side in (is_left, ~is_left))
+    loaded = sides.join(blocks, "block").repartition("low", "high")
+    return map_batches(loaded.groupBy("low", "high").agg(left.alias("left"), right.alias("right")), verify, LINKS)
 
 
 def _open_tiles(meetings: DataFrame) -> DataFrame:

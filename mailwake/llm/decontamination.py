@@ -74,7 +74,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
         length=F.max("length"),
     )
     distinct_items = items.drop("item_id").dropDuplicates(["item"])
-    seeds = store(_rare_seeds(distinct_items, texts, matching))
+    any_seed = build_sieve(items.select(F.explode("seeds").alias("seed")), "seed")
+    seeds = store(_rare_seeds(distinct_items, texts, any_seed, matching))
     cut = partial(_cut_passages, build_sieve(seeds, "seed"), matching.seed_words, 2 * longest["length"])
     passages = store(map_batches(texts, cut, _PASSAGES).withColumn("passage", F.xxhash64("words", "places")))
     copies = _aligned(passages, seeds, distinct_items, matching)
@@ -114,11 +115,11 @@ def _item_fields(matching: Matching, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+def _rare_seeds(items: DataFrame, texts: DataFrame, sieve: Broadcast, matching: Matching) -> DataFrame:
     """Each item's rare seeds with their ``item_place``. Items count as corpus, so that their templates are frequent."""
-    seeds = store(items.select("item", F.posexplode("seeds").alias("item_place", "seed")))
+    seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
     corpus = texts.select("text").union(items.select("item_words"))
-    contexts = partial(_contexts, build_sieve(seeds, "seed"), matching.seed_words)
+    contexts = partial(_contexts, sieve, matching.seed_words)
     seen = map_batches(corpus, contexts, "seed long, context long")
     typical = F.median("count").over(Window.partitionBy("item"))
     return (

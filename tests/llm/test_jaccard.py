@@ -114,5 +114,11 @@ def test_odd_rows_and_a_link_exactly_at_the_threshold(spark):
     assert values(kept.where("doc_id = 7"), "text") == ["one two three four five six"]
 
 
+def test_a_repeated_id_stays_once_if_it_leads_its_class_and_goes_whole_if_not(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (3, "c"), (4, "c"), (4, "C"), (None, "c"), (None, "c")]
+    kept = keep_one_per_class(table(spark, "doc_id long, text string", rows))
+    assert Counter(map(tuple, kept.collect())) == {(1, "a b"): 1, (3, "c"): 1, (None, "c"): 2}
+
+
 def test_no_rows_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()

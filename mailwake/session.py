@@ -21,6 +21,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Opening a file costs more than writing a quiet day's rows, so even a small write is shared among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Sorting long text ids is the main cost of a merge join; hash instead when every partition is measured small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Scores for equal words, words with the same stem, different words, and a word that one side lacks.
 MATCH, SAME_STEM, MISMATCH, GAP = 2, 1, -1, -1
@@ -32,6 +34,39 @@ def align(item: Sequence[str], passage: Sequence[str], at_least: int = 1) -> Ali
     return Alignment(score, end - length, end)
 
 
+def best_scores(items: pa.Array, passages: pa.Array) -> np.ndarray:
+    """The score of the best local alignment of each pair of texts, whose words are separated by single spaces.
+
+    The matrices of all items of one length are filled together, which is much faster than one :func:`align` each.
+    """
+    texts = pc.split_pattern(pa.concat_arrays([items, passages]), " ")
+    coded = texts.flatten().dictionary_encode()
+    words = coded.indices.to_numpy()
+    stems = pc.utf8_slice_codeunits(coded.dictionary, 0, STEM_CHARS).dictionary_encode().indices.to_numpy()[words]
+    offsets = texts.offsets.to_numpy()
+    (item_starts, starts), (heights, widths) = offsets[:-1].reshape(2, -1), np.diff(offsets).reshape(2, -1)
+    heights = heights * (pc.binary_length(items).to_numpy() > 0)
+    scores = np.zeros(len(items), np.int64)
+    for height in np.unique(heights).tolist():
+        pairs = np.flatnonzero(heights == height)
+        columns = np.arange(widths[pairs].max())[:, None]
+        padded_words, padded_stems = (
+            np.where(columns < widths[pairs], codes.take(starts[pairs] + columns, mode="clip"), -1)
+            for codes in (words, stems)
+        )
+        tilt = (-GAP * columns).astype(np.int32)
+        row, best = np.zeros((2, len(columns) + 1, len(pairs)), np.int32)
+        for places in item_starts[pairs] + np.arange(height)[:, None]:
+            diagonal = row[:-1] + MISMATCH
+            diagonal += (padded_stems == stems[places]) * np.int8(SAME_STEM - MISMATCH)
+            diagonal += (padded_words == words[places]) * np.int8(MATCH - SAME_STEM)
+            from_above = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
+            row[1:] = np.maximum.accumulate(from_above + tilt) - tilt
+            np.maximum(best, row, out=best)
+        scores[pairs] = best.max(axis=0)
+    return scores
+
+
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The highest score in the matrix, and its row and column.
 

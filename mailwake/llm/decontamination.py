@@ -1,10 +1,11 @@
 """Finding benchmark items in training documents, even where they were reworded or edited.
 
-Short word n-grams of the items, the *seeds*, are looked for in the corpus. A passage that holds a rare seed of an item
-is aligned with that item, and the alignment's score decides.
+Short word n-grams of the items, the *seeds*, are looked for in the corpus. A passage that holds a seed of an item is
+aligned with that item, and the alignment's score decides.
 
-A seed's frequency is the number of different surroundings in which it occurs, not the number of documents. A stock
-phrase has thousands, while an item that leaked into a third of the corpus still has few, and so stays findable.
+A seed's frequency is the number of different surroundings in which it occurs. A stock phrase has thousands, but so
+has a widespread leak whose copies differ, so no seed is dropped. The words around a frequent seed are scored where
+they are read, and only the passages that score enough are stored and shuffled along with those of the rare seeds.
 """
 
 import unicodedata
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailwake.llm.alignment import MATCH, align
+from mailwake.llm.alignment import MATCH, align, best_scores
 from mailwake.llm.support.arrays import Words, as_lists, hash_columns, offsets_of, ranges
 from mailwake.llm.support.sieve import build_sieve, may_contain
 from mailwake.llm.support.steps import side_table, store, store_measured, text_of
@@ -41,7 +42,7 @@ class Matching:
     It must reach ``min_similarity`` of the score of a verbatim copy. Whatever the item's length, the score of
     ``enough_words`` equal words suffices, and less than that of ``min_words`` does so only if it is the whole item.
     A seed is rare if it has at most ``rare_contexts`` surroundings, or at most ``rare_ratio`` times as many as its
-    item's median seed; so every item keeps at least half of its seeds at any corpus size.
+    item's median seed. A passage without a rare seed must also score more than one seed does by itself.
     """
 
     seed_words: int = 3
@@ -74,16 +75,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
         length=F.max("length"),
     )
     distinct_items = items.drop("item_id").dropDuplicates(["item"])
+    item_texts = side_table(distinct_items.drop("seeds"), row_bytes=F.octet_length("item_words") + 32)
     any_seed = build_sieve(items.select(F.explode("seeds").alias("seed")), "seed")
-    seeds = store(_rare_seeds(distinct_items, texts, any_seed, matching))
-    cut = partial(_cut_passages, build_sieve(seeds, "seed"), matching.seed_words, 2 * longest["length"])
-    passages = store(map_batches(texts, cut, _PASSAGES).withColumn("passage", F.xxhash64("words", "places")))
-    copies = _aligned(passages, seeds, distinct_items, matching)
+    seeds = side_table(_rated_seeds(distinct_items, texts, any_seed, matching), row_bytes=40)
+    cut = partial(_cut_passages, any_seed, matching.seed_words, 2 * longest["length"])
+    passages = map_batches(texts, cut, _PASSAGES).withColumn("passage", F.xxhash64("words", "places"))
+    leads = store(_leads(passages, seeds, item_texts, matching))
+    copies = _aligned(leads, item_texts, matching)
 
     start, end = (F.col("first_word") + F.col("skipped") + F.col(name) for name in ("start", "end"))
     details = F.struct("score", "similarity", start.alias("start_word"), end.alias("end_word"), "copy")
     return (
-        passages.select("doc_id", "first_word", "passage")
+        leads.select("doc_id", "first_word", "passage")
+        .distinct()
         .join(store(copies.join(items.select("item", "item_id").distinct(), "item")), "passage")
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(details, F.struct("score", -start, "copy")).alias("best"))
@@ -115,8 +119,8 @@ def _item_fields(matching: Matching, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, sieve: Broadcast, matching: Matching) -> DataFrame:
-    """Each item's rare seeds with their ``item_place``. Items count as corpus, so that their templates are frequent."""
+def _rated_seeds(items: DataFrame, texts: DataFrame, sieve: Broadcast, matching: Matching) -> DataFrame:
+    """Each item's seeds with ``item_place`` and ``is_rare``. Items count as corpus, so their templates are frequent."""
     seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
     corpus = texts.select("text").union(items.select("item_words"))
     contexts = partial(_contexts, sieve, matching.seed_words)
@@ -125,8 +129,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, sieve: Broadcast, matching:
     return (
         lookup(seeds, seen.distinct().groupBy("seed").count(), "seed")
         .withColumn("limit", F.greatest(typical * matching.rare_ratio, F.lit(matching.rare_contexts)))
-        .where(F.col("count") <= F.col("limit"))
-        .select(*seeds.columns)
+        .select(*seeds.columns, (F.col("count") <= F.col("limit")).alias("is_rare"))
     )
 
 
@@ -165,21 +168,47 @@ def _cut_passages(sieve: Broadcast, width: int, reach: int, batch: pa.RecordBatc
     )
 
 
-def _aligned(passages: DataFrame, seeds: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _window(low: Column, high: Column) -> tuple[Column, Column]:
+    """For an item that would start from ``low`` to ``high``, how many of a passage's words to skip, and the text."""
+    length = F.col("length")
+    skipped = F.greatest(low - length, F.lit(0))
+    words = F.slice(F.split("words", " "), (skipped + 1).cast("int"), (high + 2 * length - skipped).cast("int"))
+    return skipped, F.array_join(words, " ")
+
+
+def _leads(passages: DataFrame, seeds: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Where in a passage an item would start, for each of its seeds there that is rare or lies in or near a copy."""
+    item_start, is_frequent = F.col("place") - F.col("item_place"), ~F.col("is_rare")
+    kept = "doc_id", "first_word", "passage", "words"
+    hits = (
+        passages.select(*kept, F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
+        .join(seeds, "seed")
+        .transform(lookup, items, "item")
+    )
+    _, window = _window(item_start, item_start)
+    inputs = (F.when(is_frequent, text).otherwise("") for text in (F.col("item_words"), window))
+    required = F.greatest(matching.required_score(F.col("length")), F.lit(MATCH * matching.seed_words + 1))
+    return (
+        with_fields(hits, _score_pairs, "score long", *inputs)
+        .where(F.col("is_rare") | (F.col("score") >= required))
+        .select(*kept, "item", item_start.alias("item_start"))
+    )
+
+
+def _score_pairs(items: pa.Array, passages: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"score": best_scores(items, passages)})
+
+
+def _aligned(leads: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Align each distinct passage with the items whose seeds it holds, around the places that the seeds point to."""
-    found = passages.select("passage", F.inline(F.arrays_zip("seeds", "places"))).toDF("passage", "seed", "place")
-    item_start = F.col("place") - F.col("item_place")
     length = F.col("length")
-    window = F.slice(F.split("words", " "), F.expr("int(skipped + 1)"), F.expr("int(high + 2 * length - skipped)"))
+    skipped, window = _window(F.col("low"), F.col("high"))
     candidates = (
-        found.distinct()
-        .join(seeds, "seed")
-        .groupBy("passage", "item")
-        .agg(F.min(item_start).alias("low"), F.max(item_start).alias("high"))
-        .join(passages.select("passage", "words").distinct(), "passage")
-        .transform(lookup, items.drop("seeds"), "item")
-        .withColumn("skipped", F.greatest(F.col("low") - length, F.lit(0)))
-        .withColumn("words", F.array_join(window, " "))
+        leads.groupBy("passage", "item")
+        .agg(F.min("item_start").alias("low"), F.max("item_start").alias("high"))
+        .join(leads.select("passage", "words").distinct(), "passage")
+        .transform(lookup, items, "item")
+        .withColumns({"skipped": skipped, "words": window})
         .repartition("passage", "item")
     )
     inputs = F.col("item_words"), F.col("words"), matching.required_score(length)

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pyarrow as pa
+
 from mailwake.llm import alignment
 from mailwake.llm.decontamination import Matching, find_leaks, remove_contaminated
 from tests.builders import values
@@ -32,6 +34,15 @@ def test_alignments_equal_those_of_the_full_matrix():
         )
 
 
+def test_scores_of_many_pairs_at_once_equal_those_of_the_full_matrix():
+    random, vocabulary = Random(6), ["a", "b", "c", "walking", "walkin", "walki", "ñañañas", "ñañañe", "ñañas"]
+    items, passages = (
+        [random.choices(vocabulary, k=random.randrange(size)) for _ in range(500)] for size in (9, 20)
+    )
+    texts = (pa.array(map(" ".join, side), pa.string()) for side in (items, passages))
+    assert alignment.best_scores(*texts).tolist() == list(map(full_matrix_score, items, passages))
+
+
 def test_the_leaks_are_those_that_aligning_every_pair_finds(spark):
     random = Random(2)
     items = [f"which of the following {prose(random, random.randrange(20, 40))}" for _ in range(12)]
@@ -59,6 +70,33 @@ def test_an_edited_copy_in_a_third_of_all_documents_is_still_found(spark):
     assert values(find_leaks(documents(spark, texts), benchmark(spark, [item])), "doc_id") == list(range(0, 900, 3))
 
 
+def test_copies_that_are_each_edited_differently_are_found_however_many_there_are(spark):
+    # The items are made up and their copies corrupted on purpose. The second pattern leaves a single seed whole.
+    random, items, texts, expected = Random(7), [], [], []
+    for replaced in (range(3, 40, 4), range(3, 40, 3)):
+        for copies in (9, 10, 300):
+            item = prose(random, 40).split()
+            for _ in range(copies):
+                copy = [prose(random, 1) if place in replaced else word for place, word in enumerate(item)]
+                text = " ".join([prose(random, 5), *copy, prose(random, 5)])
+                expected.append((len(texts), len(items), full_matrix_score(item, text.split())))
+                texts.append(text)
+            items.append(" ".join(item))
+    corpus, known = documents(spark, [*texts, prose(random, 50)]), benchmark(spark, items)
+    assert values(find_leaks(corpus, known), "doc_id", "item_id", "score") == expected
+    assert values(remove_contaminated(corpus, known), "doc_id") == [len(texts)]
+
+
+def test_a_widespread_excerpt_of_a_long_item_is_found(spark):
+    random = Random(8)
+    item = prose(random, 59)
+    excerpts = [" ".join(item.split()[start : start + 20]) for start in range(6)]
+    texts = [f"{prose(random, 5)} {excerpts[number % 6]} {prose(random, 5)}" for number in range(120)]
+    phrases = [" ".join(item.split()[start : start + 3]) for start in range(23)]
+    texts += [f"{prose(random, 5)} {phrase} {prose(random, 5)}" for phrase in phrases * 11]
+    assert values(find_leaks(documents(spark, texts), benchmark(spark, [item])), "doc_id") == list(range(120))
+
+
 def test_a_stock_phrase_alone_makes_no_candidate(spark):
     random, lenient = Random(4), Matching(min_words=3, enough_words=3)
     own = prose(random, 20)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailwake.llm.support.steps import side_table, store
+from mailwake.llm.support.steps import side_table, store, store_measured
 from mailwake.llm.warc.files import RECORD
+from mailwake.operators.components import connected_components
 from mailwake.operators.joins import lookup
 from mailwake.scratch import frees_scratch
 
@@ -52,7 +53,8 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     ``content`` is the response, revisit or resource record, and ``original`` the record that a revisit refers to.
     Records are nested with all their columns, so drop ``payload`` first if it is not needed. They may come from any
     file. A request or metadata record belongs to the content record that it names as concurrent or that names it;
-    failing that, to the capture of a companion that it is tied to in this way. The smallest id settles a tie.
+    failing that, to the capture of a companion that it is tied to in this way. Companions that are further
+    away, however far, stay together and join a capture that one of them is tied to. The smallest id settles a tie.
 
     Companions that find no content record are kept, as captures without content. Of records that repeat an id, one
     is kept; one without an id gets a hash of its fields as such. Other types of record are left out. A capture with
@@ -66,7 +68,7 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     is_content = F.col("record.record_type").isin(*CONTENT_TYPES)
     unique = store(keyed.dropDuplicates(["id"]).withColumn("is_content", is_content))
 
-    homes = store(_homes(unique))
+    homes = _homes(unique)
     sizes = homes.groupBy("capture_id").count().where(F.col("count") > companions_per_row)
     part = F.coalesce(F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / companions_per_row)), F.lit(0))
     placed = lookup(homes, sizes, "capture_id", "left").select("id", "capture_id", part.alias("part"))
@@ -98,9 +100,23 @@ def _homes(records: DataFrame) -> DataFrame:
     second_hop = (
         homeless.join(ties.join(first_hop.toDF("other", "capture_id"), "other"), "id", "left")
         .groupBy("id")
-        .agg(F.coalesce(F.min("capture_id"), F.least(F.min("other"), "id")).alias("capture_id"))
+        .agg(F.min("capture_id").alias("capture_id"))
     )
-    return first_hop.where(F.isnotnull("capture_id")).union(second_hop)
+    second_hop, left = store_measured(second_hop, distant=F.count_if(F.isnull("capture_id")))
+    near = first_hop.union(second_hop).where(F.isnotnull("capture_id"))
+    if not left["distant"]:
+        return near
+    return near.union(store(_distant_homes(second_hop.where(F.isnull("capture_id")).select("id"), near, ties)))
+
+
+def _distant_homes(distant: DataFrame, near: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each connected group of ``distant`` companions joins a capture that it touches, or is one under its least id."""
+    ties = store(ties.join(distant, "id", "left_semi"))
+    parents = connected_components(ties.join(distant.toDF("other"), "other", "left_semi")).toDF("id", "parent")
+    members = distant.join(parents, "id", "left").select("id", F.coalesce("parent", "id").alias("root"))
+    touched = members.join(ties, "id").join(near.toDF("other", "capture_id"), "other")
+    captures = touched.groupBy("root").agg(F.min("capture_id").alias("capture_id"))
+    return lookup(members, captures, "root", "left").select("id", F.coalesce("capture_id", "root").alias("capture_id"))
 
 
 def _in_id_order(record_type: str) -> Column:

@@ -91,6 +91,18 @@ def test_records_find_their_capture_whichever_way_they_point(frames):
     assert values(captures.where("original IS NOT NULL"), "capture_id", "original.payload") == [("b", b"page")]
 
 
+def test_ties_are_followed_to_the_end_of_a_chain(frames):
+    notes, lost = ([f"{name}-{number}" for number in range(7)] for name in ("note", "lost"))
+    rows = [record("page", "response"), record("get", "request", "page"), record("alone", "request", "gone")]
+    rows += [record(note, "metadata", before) for before, note in zip(["get", *notes], notes)]
+    rows += [record(note, "metadata", after) for note, after in zip(lost, [*lost[1:], lost[0]])]
+    assert outline(assemble_captures(frames.of(RECORD, rows))) == [
+        ("alone", None, ["alone"], []),
+        ("lost-0", None, [], lost),
+        ("page", "response", ["get"], notes),
+    ]
+
+
 def test_a_capture_with_very_many_companions_continues_in_further_rows(frames):
     rows = [record("a", "response"), *(record(f"note-{number}", "metadata", "a") for number in range(3000))]
     parts = outline(assemble_captures(frames.of(RECORD, rows), companions_per_row=100))

@@ -78,7 +78,9 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     contents = unique.where("is_content").select(F.col("id").alias("capture_id"), F.col("record").alias("content"))
     is_revisit = (F.col("content.record_type") == "revisit") & F.isnotnull("content.refers_to")
     revisits = contents.where(is_revisit).withColumn("target", F.col("content.refers_to"))
-    resolved = lookup(revisits, contents.toDF("target", "original"), "target", "left").drop("target")
+    targets = side_table(revisits.select("target").distinct(), row_bytes=F.octet_length("target") + 16)
+    originals = contents.toDF("target", "original").join(targets, "target", "left_semi")
+    resolved = lookup(revisits, originals, "target", "left").drop("target")
     return (
         contents.where(~is_revisit)
         .unionByName(resolved, allowMissingColumns=True)

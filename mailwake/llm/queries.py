@@ -5,7 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwake.llm import byte_bpe, decontamination, html_text, jaccard, kneser_ney, pii, quality, secret_scan
+from mailwake.llm import (
+    byte_bpe,
+    collocations,
+    decontamination,
+    filter_audit,
+    html_text,
+    jaccard,
+    kneser_ney,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+)
 from mailwake.llm.support.steps import configure_for_text
 from mailwake.scratch import scratch_path
 
@@ -138,6 +150,89 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "title", "text")
 
 
+def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as 16 shards of equal length and equal mixture of sources, and list what those hold."""
+    shards = sharding.write_shards(read_table(spark, folder, "documents"), scratch_path(spark, "shards"), 16)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return shards.select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    phrases = collocations.frequent_phrases(read_table(spark, folder, "documents"))
+    return collocations.best_collocations(collocations.score_collocations(phrases)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"
+    )
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+           '[^\x20\x09]+') AS words
+    FROM documents),
+starts AS (SELECT lang, unnest(list_transform(words, lambda word, place: words[place:place + 3])) AS ahead FROM pieces),
+counts AS (
+    SELECT lang, ahead[:width] AS words, count(*) AS f FROM starts, range(1, 5) widths(width)
+    WHERE len(ahead) >= width GROUP BY ALL),
+candidates AS (FROM counts WHERE len(words) > 1 AND f >= 30),
+scored AS (
+    SELECT c.lang, c.words, c.f AS a, head.f AS l, tail.f AS r, 2000000 * a // (l + r) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:cut]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1),
+standing AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM scored s
+    WHERE NOT EXISTS (
+        FROM candidates c WHERE c.lang = s.lang AND len(c.words) > len(s.words) AND 100 * c.f >= 80 * s.a
+         AND contains(' ' || array_to_string(c.words, ' ') || ' ', ' ' || array_to_string(s.words, ' ') || ' ')))
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM standing JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang) QUALIFY rank <= 2000"""
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, what each of five filters removes at each step of each of their 120 orders."""
+    failures = filter_audit.standard_failures(read_table(spark, folder, "documents"))
+    audit = filter_audit.audit_orders(failures, read_table(spark, folder, "labels"))
+    return audit.select(*(name for name in audit.columns if name != "filter"), "filter")
+
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE letters(letter) AS (SELECT unnest(['A', 'B', 'C', 'D', 'E'])),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)),
+split AS (SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, {_WORDS} AS words FROM documents),
+judged AS (
+    SELECT part, quality, toxic,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)),
+steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, filter_order[:step - 1], '') <> failed AS gone
+    FROM judged, orders, range(1, 6) places(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INTEGER AS step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS filter
+FROM steps GROUP BY part, filter_order, step, letter"""
+
+
 def _span_report(found: DataFrame, spans: str, base: Column, base_kinds: Sequence[str]) -> DataFrame:
     """The number of base spans of each kind, a digest of them, and all spans as ``kind:start:end``."""
 

@@ -3,6 +3,7 @@
 from hashlib import sha256
 from pathlib import Path
 from random import Random
+from zlib import crc32
 
 import pytest
 
@@ -12,6 +13,7 @@ from mailwake.llm import byte_bpe, queries
 from tests.builders import values
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import edited, prose, table, with_clashes
+from tests.llm.test_sharding import assert_even_and_gapless
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -23,6 +25,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
         pytest.param(queries.quality_verdicts, queries.QUALITY_MEASURES_SQL, id="quality"),
         pytest.param(queries.near_duplicate_classes, queries.SHINGLE_COMPONENTS_SQL, id="near duplicates"),
         pytest.param(queries.secret_findings, queries.SECRET_COUNTS_SQL, id="secrets"),
+        pytest.param(queries.top_collocations, queries.TOP_COLLOCATIONS_SQL, id="collocations"),
+        pytest.param(queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL, id="filter interactions"),
     ],
 )
 def test_query_agrees_with_its_sql(spark, sample_folder, query, statement):
@@ -37,6 +41,14 @@ def test_every_sample_document_survives_the_token_round_trip(spark, sample_folde
     assert values(queries.token_round_trip(spark, sample_folder), "doc_id", "decoded_sha256") == digests
 
 
+def test_every_sample_document_is_in_one_of_sixteen_equal_shards(spark, sample_folder):
+    texts = values(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text")
+    shards = queries.mixed_shards(spark, sample_folder)
+    expected = [(doc_id, len(text.encode()) + 1, crc32(text.encode()), "rows", None) for doc_id, text in texts]
+    assert values(shards, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
+    assert_even_and_gapless(values(shards, "shard", "slot"), 16)
+
+
 def write_tables(spark, folder: Path, documents: list[tuple], labels: list[tuple], items: list[tuple]) -> None:
     rows = with_clashes(table(spark, DOCUMENTS, documents), "kept", "component_id", "item_id", "n_tokens")
     rows.write.parquet(f"{folder}/documents.parquet")

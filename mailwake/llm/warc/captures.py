@@ -1,10 +1,10 @@
 """Joins between WARC records: repeated payloads become revisits, and the records of one fetch become one row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwake.llm.support.steps import side_table, store, store_measured
-from mailwake.llm.warc.files import RECORD
+from mailwake.llm.warc.files import RECORD, payload_at, read_archives
 from mailwake.operators.components import connected_components
 from mailwake.operators.joins import lookup
 from mailwake.scratch import frees_scratch
@@ -46,27 +46,47 @@ def mark_revisits(records: DataFrame, rank: Column, min_bytes: int = 1000) -> Da
     ).select(*RECORD.names)
 
 
+def read_captures(spark: SparkSession, path: str, companions_per_row: int = 1000) -> DataFrame:
+    """The captures of the archives under ``path``, as :func:`assemble_captures` gives them, each with its body.
+
+    Bodies are most of an archive, and none of them is shuffled or stored on the way. Captures are assembled from the
+    rest, go to the task that reads their content's file, and get their body there. So the archives must stay in place
+    as long as the result is used.
+    """
+    records = read_archives(spark, path)
+    companion_payload = F.when(~F.col("record_type").isin(*CONTENT_TYPES), F.col("payload"))
+    captures = assemble_captures(records.withColumn("payload", companion_payload), companions_per_row)
+    reader = F.coalesce("content.file", F.concat_ws(" ", "capture_id", "part", "problem"))
+    in_file_order = captures.repartition(reader).sortWithinPartitions("content.file", "content.payload_offset")
+    return in_file_order.withColumn("content", F.col("content").withField("payload", payload_at(F.col("content"))))
+
+
 @frees_scratch
 def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> DataFrame:
     """One nested row per capture: ``capture_id``, ``content``, ``original``, ``requests`` and ``metadata``.
 
-    ``content`` is the response, revisit or resource record, and ``original`` the record that a revisit refers to.
-    Records are nested with all their columns, so drop ``payload`` first if it is not needed. They may come from any
-    file. A request or metadata record belongs to the content record that it names as concurrent or that names it;
-    failing that, to the capture of a companion that it is tied to in this way. Companions that are further
-    away, however far, stay together and join a capture that one of them is tied to. The smallest id settles a tie.
+    ``content`` is the response, revisit or resource record. For a revisit, ``original`` has the ``record_id``,
+    ``target_uri``, ``payload_bytes`` and ``payload_digest`` of the record that holds its body. Records are nested with
+    all their columns, whatever those are called, and may come from any file.
+
+    A request or metadata record belongs to the content record that it names as concurrent or that names it; failing
+    that, to the capture of a companion that it is tied to in this way. Companions that are further away, however far,
+    stay together and join a capture that one of them is tied to. The smallest id settles a tie.
 
     Companions that find no content record are kept, as captures without content. Of records that repeat an id, one
     is kept; one without an id gets a hash of its fields as such. Other types of record are left out. A capture with
-    more than ``companions_per_row`` continues in further rows that have a higher ``part`` and no content.
+    more than ``companions_per_row`` continues in further rows that have a higher ``part`` and no content. Damage that
+    the reader has reported is passed on, in rows that have only a ``problem``. No records give no rows.
     """
     record = F.struct(*(records[f"`{name.replace('`', '``')}`"] for name in records.columns))
     checksum = F.xxhash64(F.to_json(record))
-    keyed = records.where(F.col("record_type").isin(*CONTENT_TYPES, *COMPANION_TYPES)).select(
-        F.coalesce("record_id", F.hex(checksum)).alias("id"), record.alias("record")
+    problem = F.when(F.isnull("record_type"), F.col("problem") if "problem" in records.columns else None).cast("string")
+    keyed = records.where(F.col("record_type").isin(*CONTENT_TYPES, *COMPANION_TYPES) | F.isnotnull(problem)).select(
+        F.coalesce("record_id", F.hex(checksum)).alias("id"), record.alias("record"), problem.alias("problem")
     )
     is_content = F.col("record.record_type").isin(*CONTENT_TYPES)
-    unique = store(keyed.dropDuplicates(["id"]).withColumn("is_content", is_content))
+    stored = store(keyed.dropDuplicates(["id"]).withColumn("is_content", is_content))
+    unique, problems = stored.where(F.isnull("problem")), stored.select("problem").dropna()
 
     homes = _homes(unique)
     sizes = homes.groupBy("capture_id").count().where(F.col("count") > companions_per_row)
@@ -79,7 +99,8 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     is_revisit = (F.col("content.record_type") == "revisit") & F.isnotnull("content.refers_to")
     revisits = contents.where(is_revisit).withColumn("target", F.col("content.refers_to"))
     targets = side_table(revisits.select("target").distinct(), row_bytes=F.octet_length("target") + 16)
-    originals = contents.toDF("target", "original").join(targets, "target", "left_semi")
+    originals = contents.select(F.col("capture_id").alias("target"), _as_original(records).alias("original"))
+    originals = originals.join(targets, "target", "left_semi")
     resolved = lookup(revisits, originals, "target", "left").drop("target")
     return (
         contents.where(~is_revisit)
@@ -87,9 +108,18 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
         .withColumn("part", F.lit(0).cast("long"))
         .join(companions, ["capture_id", "part"], "full")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+        .unionByName(problems, allowMissingColumns=True)
     )
 
 
+def _as_original(records: DataFrame) -> Column:
+    """The reader has measured every payload, which may have been dropped since. Other records are measured here."""
+    figures = {"payload_bytes": F.length("content.payload").cast("long"), "payload_digest": F.sha1("content.payload")}
+    if "payload_offset" in records.columns:
+        figures = {name: F.col(f"content.{name}") for name in figures}
+    return F.struct("content.record_id", "content.target_uri", *(value.alias(name) for name, value in figures.items()))
+
+
 def _homes(records: DataFrame) -> DataFrame:
     """Each companion's ``id`` with its ``capture_id``. Only ids are joined, and a much-named one may be split."""
     named = records.select("id", F.explode("record.concurrent_to").alias("other")).where("id <> other")

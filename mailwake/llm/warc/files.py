@@ -4,6 +4,7 @@ import gzip
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from io import BufferedReader
 from typing import BinaryIO
 from urllib.parse import unquote
@@ -39,7 +40,7 @@ _FIELDS = {
     "payload": pa.binary(),
 }
 RECORD = from_arrow_schema(pa.schema(_FIELDS))
-_READ = pa.schema({**_FIELDS, "problem": pa.string()})
+_READ = pa.schema({**_FIELDS, "file": pa.string(), "payload_offset": pa.int64(), "problem": pa.string()})
 
 _BATCH_BYTES = 4 << 20
 _MAX_LINE_BYTES = 1 << 20
@@ -73,8 +74,9 @@ def write_archives(records: DataFrame, path: str, compression_level: int = 1) ->
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all plain or gzipped files under ``path``, with ``payload_bytes`` and ``payload_digest``.
 
-    The digest is the hexadecimal SHA-1 of the bytes that were read. Damage raises no error: reading goes on at the
-    next record if it can, and a row with only a ``problem`` tells what was wrong with which file.
+    The digest is the hexadecimal SHA-1 of the bytes that were read, which begin at ``payload_offset`` in the unpacked
+    ``file``. Damage raises no error: reading goes on at the next record if it can, and a row with only a ``problem``
+    tells what was wrong with which file.
     """
     ship_library(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
@@ -82,6 +84,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")})
 
 
+def payload_at(record: Column) -> Column:
+    """The payload of a record of :func:`read_archives`, read from its file again; null for a null record.
+
+    A gzipped file can only be read forwards, so the rows of a task should come in the order of file and offset.
+    """
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        with ExitStack() as opened:
+            current = None
+            for places in batches:
+                payloads = []
+                for path, offset, length in zip(*(column.tolist() for column in places)):
+                    if path and path != current:
+                        opened.close()
+                        current, stream = path, opened.enter_context(_unpacked(path))
+                    if path:
+                        stream.seek(offset)
+                    payloads.append(path and _read_exactly(stream, length))
+                yield pa.array(payloads, pa.binary())
+
+    return read(record["file"], record["payload_offset"], record["payload_bytes"])
+
+
 def _serialized() -> Column:
     def line(name: str, value: Column) -> Column:
         safe = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -106,22 +132,27 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (unquote(uri) for batch in batches for uri in batch[0].tolist()):
         for record in _records_in(path):
             rows.append(record)
-            size += sum(len(value) for value in record.values() if value)
+            size += sum(len(value) for value in record.values() if isinstance(value, str | bytes))
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _READ)
                 rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _READ)
 
 
-def _records_in(path: str) -> Iterator[dict]:
+@contextmanager
+def _unpacked(path: str) -> Iterator[BinaryIO]:
     with BufferedReader(open_file(path), _BATCH_BYTES) as file:
-        stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
+        yield gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
+
+
+def _records_in(path: str) -> Iterator[dict]:
+    with _unpacked(path) as stream:
         in_step = True
         try:
             while line := stream.readline(_MAX_LINE_BYTES):
                 if line.startswith(b"WARC/") and (record := _read_record(stream)):
                     in_step = True
-                    yield record
+                    yield record | {"file": path, "payload_offset": stream.tell() - len(record["payload"])}
                 elif in_step and not line.isspace():
                     in_step = False
                     yield {"problem": f"{path}: skipped bytes that are no record"}

@@ -2,11 +2,12 @@
 
 import gzip
 from hashlib import sha1
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailwake.llm.warc import RECORD, assemble_captures, mark_revisits, read_archives, write_archives
+from mailwake.llm.warc import RECORD, assemble_captures, mark_revisits, read_archives, read_captures, write_archives
 from tests.builders import values
 from tests.llm.corpus import records, with_clashes
 
@@ -52,6 +53,44 @@ def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     read = read_archives(spark, str(tmp_path))
     assert values(read.where("problem IS NULL"), "record_id", "payload") == [("<r>", b"ok")] * 3
     assert len(values(read.where("problem IS NOT NULL"), "problem")) == 3
+    captures = read_captures(spark, str(tmp_path))
+    assert values(captures.where("problem IS NULL"), "content.payload") == [b"ok"]
+    assert set(values(captures, "problem")) == set(values(read, "problem"))
+
+
+def test_captures_get_their_bodies_from_the_archives_and_revisits_stay_without(spark, frames, tmp_path):
+    bodies = {f"r{number:02}": bytes([number]) * (number * 9000) for number in range(20)} | {"s": b"\1" * 9000}
+    http = {"content_type": "application/http; msgtype=response", "http_head": "HTTP/1.1 200 OK"}
+    rows = [record(name, "response", payload=body, **http) for name, body in bodies.items()]
+    rows += [record(f"note-{name}", "metadata", name, payload=name.encode()) for name in [*bodies, "gone"]]
+    write_archives(mark_revisits(frames.of(RECORD, rows), F.lit(0)).repartition(3), str(tmp_path))
+    captures = read_captures(spark, str(tmp_path))
+    found = captures.selectExpr("string(metadata[0].payload) AS name", "content.payload", "original.payload_bytes")
+    expected = [(name, b"", 9000) if name == "r01" else (name, body, None) for name, body in bodies.items()]
+    assert values(found) == [("gone", None, None), *expected]
+
+
+def test_random_ties_give_the_captures_that_following_them_one_by_one_does(frames):
+    random, types, ties = Random(1), {}, {}
+    for fetch in range(80):
+        names = [f"{random.getrandbits(40):x}" for _ in range(random.randint(1, 7))]
+        types |= {name: random.choice(["request", "metadata"]) for name in names}
+        types |= {names[0]: "response"} if fetch % 5 else {}
+        ties |= {name: [] for name in names}
+        for number in range(1, len(names)):
+            one, other = random.sample([names[number], random.choice(names[:number])], 2)
+            ties[one].append(other)
+
+    def reached(names: set[str]) -> set[str]:
+        more = {name for one in ties for other in ties[one] if {one, other} & names for name in (one, other)}
+        return names if more <= names else reached(names | more)
+
+    expected = []
+    for group in {tuple(sorted(reached({name}))) for name in types}:
+        content, *companions = ([x for x in group if types[x] == kind] for kind in ("response", "request", "metadata"))
+        expected.append(((content or group)[0], "response" if content else None, *companions))
+    rows = [record(name, types[name], *others) for name, others in ties.items()]
+    assert outline(assemble_captures(frames.of(RECORD, rows))) == sorted(expected)
 
 
 def test_the_highest_rank_of_equal_large_payloads_stays_a_response(frames):
@@ -88,7 +127,8 @@ def test_records_find_their_capture_whichever_way_they_point(frames):
         ("d", "revisit", [], []),
         ("lost-get", None, ["lost-get"], ["lost-note"]),
     ]
-    assert values(captures.where("original IS NOT NULL"), "capture_id", "original.payload") == [("b", b"page")]
+    revisits = captures.where("original IS NOT NULL")
+    assert values(revisits, "capture_id", "original.*") == [("b", "a", None, 4, sha1(b"page").hexdigest())]
 
 
 def test_ties_are_followed_to_the_end_of_a_chain(frames):

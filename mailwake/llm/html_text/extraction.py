@@ -13,8 +13,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each whole ``html``, replacing columns of those names.
 
     Paragraphs are set apart by blank lines, list items are marked and indented, and table cells stand in columns.
-    Menus and footers are visible, so they stay. Broken markup is repaired, never refused. A null or empty page has
-    the empty text and a null title. Every row is kept, repeated or not.
+    Menus and footers are visible, so they stay. Broken markup is repaired, never refused, and what is hidden stays
+    hidden at any depth. A null or empty page has the empty text and a null title. Every row is kept, repeated or not,
+    and no rows give no rows.
     """
     return with_fields(pages, _render_pages, "title string, text string", text_of("html"))
 

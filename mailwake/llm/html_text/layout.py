@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import count, repeat
 
-from mailwake.llm.html_text.styles import Styles
+from mailwake.llm.html_text.styles import Matched, Styles
 from mailwake.llm.html_text.tree import HEADINGS, ROW_GROUPS, Element, Page
 
 _LISTS = frozenset(("menu", "ol", "ul"))
@@ -15,8 +15,11 @@ _LISTS = frozenset(("menu", "ol", "ul"))
 _SPACED = HEADINGS | _LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
-# A longer line in a cell is written whole, but does not widen its column for all other rows.
+# A longer line in a cell is written whole, but does not widen its column. The rest of its row goes on below it.
 _MAX_ALIGNED_WIDTH = 80
+# Beyond this many indents, or tables within tables, the page has no width left: text moves no further right, and
+# cells stand below each other. What is shown and what is hidden does not change.
+_MAX_SIDEWAYS = 40
 _MAX_COLSPAN = 1000
 
 _SPACES = re.compile("  +")
@@ -24,8 +27,14 @@ _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 def render(page: Page) -> str:
+    """Laying an element out yields the layouts of its content. They wait on a stack, so pages may be of any depth."""
     lines = _Lines()
-    _Layout(Styles(page.style_sheets)).add_content(page.root.children, lines, _Inherited())
+    waiting = [_Layout(Styles(page.style_sheets)).add_content(page.root.children, lines, _Inherited())]
+    while waiting:
+        if inner := next(waiting[-1], None):
+            waiting.append(inner)
+        else:
+            waiting.pop()
     return "\n".join(lines.finish())
 
 
@@ -34,6 +43,8 @@ class _Inherited:
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    tables: int = 0
+    matched: Matched = Matched()
 
 
 class _Lines:
@@ -56,6 +67,13 @@ class _Lines:
             self.break_line()
         self._add(rest)
 
+    def indent(self, margin: str) -> int:
+        """Put a margin before the coming lines, and return how many margins there were."""
+        before = len(self.margins)
+        if margin:
+            self.margins[min(before, _MAX_SIDEWAYS) :] = [margin]
+        return before
+
     def break_line(self) -> None:
         self.finished.append("".join(self.line).replace("\xa0", " ").rstrip(" "))
         self.line = []
@@ -88,57 +106,63 @@ class _Cell:
     to_the_right: bool
 
 
+type _Work = Iterator[_Work]
+
+
 class _Layout:
     def __init__(self, styles: Styles):
         self.styles = styles
 
     def add_content(
         self, nodes: list[Element | str], out: _Lines, inherited: _Inherited, markers: Iterator[str] = repeat("* ")
-    ) -> None:
+    ) -> _Work:
         for node in nodes:
             if isinstance(node, Element):
-                self._add_element(node, out, inherited, markers)
+                yield from self._add_element(node, out, inherited, markers)
             elif inherited.visible:
                 (out.add_verbatim if inherited.preformatted else out.add_flowing)(node)
 
-    def _add_element(self, element: Element, out: _Lines, inherited: _Inherited, markers: Iterator[str]) -> None:
-        tag, style = element.tag, self.styles.of(element)
+    def _add_element(self, element: Element, out: _Lines, inherited: _Inherited, markers: Iterator[str]) -> _Work:
+        tag, (style, inherited) = element.tag, self._styled(element, inherited)
         display = style.get("display", "inline")
         if display == "none":
             return
         if tag == "br":
             out.break_line()
             return
-        inherited = _inherit(inherited, style)
         if display.startswith(("inline", "contents")) and tag != "table":
             gap = "" if display in ("inline", "contents") and tag != "li" else " "
-            self.add_content([gap, *element.children, gap], out, inherited, markers)
+            yield self.add_content([gap, *element.children, gap], out, inherited, markers)
             return
         spaced = tag in _SPACED and not (tag in _LISTS and inherited.in_list)
         out.break_block(spaced)
-        out.margins.append(next(markers) if tag == "li" else _INDENTS.get(tag, ""))
+        outer_margins = out.indent(next(markers) if tag == "li" else _INDENTS.get(tag, ""))
         if tag == "table":
-            self._add_table(element, out, inherited)
+            yield self._add_table(element, out, replace(inherited, tables=inherited.tables + 1))
         elif tag in _LISTS:
-            self.add_content(element.children, out, replace(inherited, in_list=True), _markers(element))
+            yield self.add_content(element.children, out, replace(inherited, in_list=True), _markers(element))
         else:
-            self.add_content(_shown_children(element), out, inherited, markers)
-        out.margins.pop()
+            yield self.add_content(_shown_children(element), out, inherited, markers)
+        del out.margins[outer_margins:]
         out.break_block(spaced)
 
-    def _add_table(self, table: Element, out: _Lines, inherited: _Inherited) -> None:
-        groups, others = [], []
+    def _add_table(self, table: Element, out: _Lines, inherited: _Inherited) -> _Work:
+        groups, others, rows = [], [], []
         for child in table.children:
             (groups if isinstance(child, Element) and child.tag in ROW_GROUPS else others).append(child)
-        self.add_content(others, out, inherited)
+        yield self.add_content(others, out, inherited)
         out.break_block(spaced=False)
         groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group.tag))
-        rows = [row for group, _, passed in self._shown(groups, inherited) for row in self._rows(group, passed)]
+        for group, _, in_group in self._shown(groups, inherited):
+            if inherited.tables > _MAX_SIDEWAYS:
+                yield self._add_cells_as_blocks(group, out, in_group)
+            else:
+                yield self._add_rows(group, rows, in_group)
         for line in _aligned(rows):
             out.add_verbatim(line + "\n")
 
-    def _rows(self, group: Element, inherited: _Inherited) -> Iterator[list[_Cell]]:
-        """The rendered cells of each row, placed around those that reach down from rows above."""
+    def _add_rows(self, group: Element, rows: list[list[_Cell]], inherited: _Inherited) -> _Work:
+        """Render the cells of each row, placed around those that reach down from rows above."""
         taken_until: dict[int, tuple[int, int]] = {}
         for number, (row, _, in_row) in enumerate(self._shown(group.children, inherited)):
             cells, column = [], 0
@@ -147,16 +171,34 @@ class _Layout:
                     column += above[1]
                 span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLSPAN)
                 taken_until[column] = (number + (_number(cell, "rowspan", 1) or len(group.children)), span)
-                self.add_content(cell.children, content := _Lines(), in_cell)
+                yield self.add_content(cell.children, content := _Lines(), in_cell)
                 if lines := content.finish():
                     cells.append(_Cell(lines, column, span, style.get("text-align") == "right"))
                 column += span
-            yield cells
+            rows.append(cells)
+
+    def _add_cells_as_blocks(self, group: Element, out: _Lines, inherited: _Inherited) -> _Work:
+        for row, _, in_row in self._shown(group.children, inherited):
+            for cell, _, in_cell in self._shown(row.children, in_row):
+                yield self.add_content(cell.children, out, in_cell)
+                out.break_block(spaced=False)
 
     def _shown(self, elements: list[Element], inherited: _Inherited) -> Iterator[tuple[Element, dict, _Inherited]]:
         for element in elements:
-            if (style := self.styles.of(element)).get("display") != "none":
-                yield element, style, _inherit(inherited, style)
+            style, passed_on = self._styled(element, inherited)
+            if style.get("display") != "none":
+                yield element, style, passed_on
+
+    def _styled(self, element: Element, inherited: _Inherited) -> tuple[dict[str, str], _Inherited]:
+        """An element's style, and what its content inherits."""
+        style, matched = self.styles.of(element, inherited.matched)
+        if matched is not inherited.matched:
+            inherited = replace(inherited, matched=matched)
+        if style.get("visibility") in ("visible", "hidden", "collapse"):
+            inherited = replace(inherited, visible=style["visibility"] == "visible")
+        if "white-space" in style:
+            inherited = replace(inherited, preformatted=style["white-space"].startswith(("pre", "break")))
+        return style, inherited
 
 
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
@@ -178,9 +220,11 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
                 begin, width = begins[cell.column], _width(text)
                 if cell.to_the_right:
                     begin = max(begin, begins[cell.column + cell.span] - _COLUMN_GAP - width)
-                padding = max(begin - filled[number], _COLUMN_GAP if lines[number] else 0)
-                lines[number] += (" " * padding, text)
-                filled[number] += padding + width
+                if lines[number] and begin - filled[number] < _COLUMN_GAP:
+                    lines[number].append("\n")
+                    filled[number] = 0
+                lines[number] += (" " * (begin - filled[number]), text)
+                filled[number] = begin + width
         yield from map("".join, lines)
 
 
@@ -191,14 +235,6 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(sign) in "WF") for sign in text if not unicodedata.combining(sign))
 
 
-def _inherit(inherited: _Inherited, style: dict[str, str]) -> _Inherited:
-    if style.get("visibility") in ("visible", "hidden", "collapse"):
-        inherited = replace(inherited, visible=style["visibility"] == "visible")
-    if "white-space" in style:
-        inherited = replace(inherited, preformatted=style["white-space"].startswith(("pre", "break")))
-    return inherited
-
-
 def _shown_children(element: Element) -> list[Element | str]:
     """A folded <details> shows only its summary, and a line break right after <pre> is only there for the author."""
     children = element.children

@@ -1,8 +1,10 @@
-"""How each element is displayed: by default, by the page's simple style rules, and by its own attributes."""
+"""How each element is displayed: by default, by the page's style rules, and by its own attributes."""
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from operator import attrgetter
 
 from mailwake.llm.html_text.tree import BLOCKS, Element
 
@@ -17,34 +19,86 @@ _DEFAULTS = {
 }
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
+_COMPOUND = re.compile(r"(\*|[A-Za-z][\w-]*+)?((?:[.#][\w-]++)*+)")
+_NAME = re.compile(r"[.#][\w-]+")
+# Every element lies inside these, which the tree leaves out.
+_PAGE_FRAME = re.compile(r"\A(?:(?:html|body)\s++(?!>))++")
+
+
+@dataclass(frozen=True, slots=True, eq=False)
+class _Step:
+    """One part of a selector: the ``names`` that an element must have, and the part that must have matched above it.
+
+    Only a selector's last part has ``declarations``. Those of a higher ``rank`` win.
+    """
+
+    names: frozenset[str]
+    previous: "_Step | None"
+    of_parent: bool
+    declarations: dict[str, str]
+    rank: tuple[int, ...]
+
+
+@dataclass(frozen=True, slots=True)
+class Matched:
+    """The parts of selectors that an element's parent has matched, and those that any of its ancestors has."""
+
+    by_parent: frozenset[_Step] = frozenset()
+    by_ancestors: frozenset[_Step] = frozenset()
 
 
 class Styles:
-    """Selectors of one tag, class or id, or of a tag with a class, are understood. Others never hide anything."""
+    """Selectors of tags, classes and ids, also of descendants and children, are understood. Others never hide anything.
+
+    What has matched is handed down the tree, so an element costs the same at any depth.
+    """
 
     def __init__(self, style_sheets: Iterable[str]):
-        self.rules: dict[str, dict[str, str]] = defaultdict(dict)
-        self.last_seen: dict[str, int] = {}
+        self.steps: dict[str, list[_Step]] = defaultdict(list)
         for number, (selectors, body) in enumerate(rule for sheet in style_sheets for rule in _top_level_rules(sheet)):
             if declarations := _declarations(body):
-                for selector in map(str.strip, selectors.split(",")):
-                    self.rules[selector] |= declarations
-                    self.last_seen[selector] = number
+                for step in (step for text in selectors.split(",") for step in _steps(text, declarations, number)):
+                    self.steps[min(step.names, default="*")].append(step)
 
-    def of(self, element: Element) -> dict[str, str]:
+    def of(self, element: Element, above: Matched) -> tuple[dict[str, str], Matched]:
+        """An element's style, and what has matched from its children's point of view."""
         tag, attributes = element.tag, element.attributes
         style = dict(_DEFAULTS.get(tag, ()))
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             style["display"] = "none"
         if "align" in attributes:
             style["text-align"] = attributes["align"].lower()
-        if self.rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            by_id = f"#{attributes.get('id', '')}"
-            for equally_specific in ([tag], classes, [tag + name for name in classes], [by_id]):
-                for selector in sorted(self.rules.keys() & equally_specific, key=self.last_seen.get):
-                    style |= self.rules[selector]
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
+        if self.steps and ((matching := self._matching(element, above)) or above.by_parent):
+            for step in sorted(matching, key=attrgetter("rank")):
+                style |= step.declarations
+            above = Matched(matching, above.by_ancestors | matching)
+        return (style | _declarations(attributes["style"]) if "style" in attributes else style), above
+
+    def _matching(self, element: Element, above: Matched) -> frozenset[_Step]:
+        classes = (f".{name}" for name in element.attributes.get("class", "").split())
+        names = {"*", element.tag, f"#{element.attributes.get('id', '')}", *classes}
+        return frozenset(
+            step
+            for name in names & self.steps.keys()
+            for step in self.steps[name]
+            if step.names <= names
+            and (step.previous is None or step.previous in (above.by_parent if step.of_parent else above.by_ancestors))
+        )
+
+
+def _steps(selector: str, declarations: dict[str, str], number: int) -> list[_Step]:
+    """The parts of a selector from left to right; none if any is not understood."""
+    parts = re.findall(r"(>?)\s*+([^\s>]++)", _PAGE_FRAME.sub("", selector.strip()))
+    steps, rank = [], (0, 0, 0, number)
+    for combinator, text in parts:
+        if not (compound := _COMPOUND.fullmatch(text)):
+            return []
+        tags = {(compound[1] or "*").lower()} - {"*"}
+        rank = (rank[0] + text.count("#"), rank[1] + text.count("."), rank[2] + len(tags), number)
+        names, is_last = frozenset((*tags, *_NAME.findall(compound[2]))), len(steps) == len(parts) - 1
+        previous = steps[-1] if steps else None
+        steps.append(_Step(names, previous, bool(combinator), declarations if is_last else {}, rank))
+    return steps
 
 
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:

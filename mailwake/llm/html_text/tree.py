@@ -1,7 +1,8 @@
 """Building a tree from HTML as it is found on the web, with the tags that authors may leave out put back."""
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -34,8 +35,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, {"table", "template"})),
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (ROW_GROUPS | {"caption"}, {"table", "template"})),
 }
-# As in browsers, elements nested deeper than this become siblings. Their text is kept.
-MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<(?: (?P<slash>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<attributes>(?:=\s*+"[^"]*+" | =\s*+'[^']*+' | [^>])*+) >?
@@ -83,7 +82,10 @@ def parse(source: str) -> Page:
 class _Builder:
     def __init__(self) -> None:
         self.page = Page(Element("#page"))
-        self.open = [self.page.root]
+        # An element that has ended while one inside it goes on leaves a gap. The last is never a gap.
+        self.open: list[Element | None] = [self.page.root]
+        # Where the open elements of each tag are, so that finding one takes no longer on a deep page.
+        self.depths: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, attributes: str) -> None:
         # What belongs in the head is invisible wherever it stands, so the frame of a page needs no elements.
@@ -94,13 +96,13 @@ class _Builder:
         if tag in BLOCKS:
             self._close(("p",), _SCOPES)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         if tag in _TABLE_PARTS and not self._make_place_in_table(tag):
             self.add_text(" ")
             return
-        self._insert(element := Element(tag, _attributes(attributes)))
+        self._insert(Element(tag, _attributes(attributes)))
         if tag in VOID or self.is_self_closed(attributes):
-            self.open.remove(element)
+            self._close_from(len(self.open) - 1)
 
     def end(self, tag: str) -> None:
         if tag == "table" or tag in _TABLE_PARTS:
@@ -112,9 +114,9 @@ class _Builder:
                 self._attach(Element(tag))
         elif tag == "br":
             self._attach(Element(tag))
-        elif not self._close((tag,), _STRUCTURAL) and (depth := self._find((tag,), _SCOPES)):
+        elif not self._close((tag,), _STRUCTURAL) and self._find((tag,), _SCOPES):
             # Misnested, as in <b><p></b>: the inline element ends, and the block inside it goes on.
-            del self.open[depth]
+            self.open[self.depths[tag].pop()] = None
 
     def add_text(self, text: str) -> None:
         if text and not (self.open[-1].tag in _TABLE_FRAME and text.isspace()):
@@ -136,7 +138,7 @@ class _Builder:
         """Open the row and the row group that a table part needs. Outside any table there is no place."""
         if not (depth := self._find(_TABLE_FRAME, ("template",))):
             return False
-        del self.open[depth + 1 :]
+        self._close_from(depth + 1)
         if self.open[-1].tag == "table" and (tag == "tr" or tag in CELLS):
             self._insert(Element("tbody"))
         if self.open[-1].tag in ROW_GROUPS and tag in CELLS:
@@ -144,9 +146,8 @@ class _Builder:
         return True
 
     def _insert(self, element: Element) -> None:
-        if element.tag not in _TABLE_PARTS:
-            del self.open[MAX_DEPTH:]
         self._attach(element, in_frame=element.tag in _TABLE_PARTS)
+        self.depths[element.tag].append(len(self.open))
         self.open.append(element)
 
     def _attach(self, child: Element | str, in_frame: bool = False) -> None:
@@ -154,20 +155,26 @@ class _Builder:
         is_astray = self.open[-1].tag in _TABLE_FRAME and not in_frame
         self.open[self._find(("table",), ()) if is_astray else -1].children.append(child)
 
-    def _find(self, tags: Container[str], barriers: Container[str]) -> int:
+    def _find(self, tags: Collection[str], barriers: Collection[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if a barrier or the root comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in barriers:
-                break
-        return 0
-
-    def _close(self, tags: Container[str], barriers: Container[str]) -> bool:
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self.depths.get(tag))), default=0)
+
+    def _close(self, tags: Collection[str], barriers: Collection[str]) -> bool:
         if depth := self._find(tags, barriers):
-            del self.open[depth:]
+            self._close_from(depth)
         return bool(depth)
 
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth or self.open[-1] is None:
+            if element := self.open.pop():
+                self.depths[element.tag].pop()
+
 
 def _attributes(source: str) -> dict[str, str]:
     """Of a repeated attribute, the first counts."""

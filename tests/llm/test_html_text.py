@@ -32,6 +32,13 @@ PAGES = {
         "<u class='w x'>x</u><u id=y>x</u><i>a</i><b class=x>b</b><ul><li>c<li>d</ul>",
         "ab\n\nc d",
     ),
+    "selectors": (
+        "<style>body .nav .sub,p>b,.x.y,#z i.x{display:none} i.x.y{display:inline} a:hover,u+u{display:none}</style>"
+        "<div class=nav><div><s class=sub>x</s>a</div></div><s class=sub>b</s><p><b>x</b><u><b>c</b></u>"
+        "<u class=x>d</u><u class='y x'>x</u><i class='x y'>e</i><a id=z>f<i class='x y'>x</i></a>",
+        "a\nb\n\ncdef",
+    ),
+    "wide cell": (f"<table><tr><td>{'a' * 90}<td>b<tr><td>c<td>d", f"{'a' * 90}\n{'':82}b\n{'c':82}d"),
     "misnested": ("<b hidden><p>x</b></p>a</div></p>b<h2>c</h3>d", "a\n\nb\n\nc\n\nd"),
     "table": (
         "<table><caption>Sales<tr><th>item<th>count<tr><td>green tea<td align=right>7<tr><td>緑茶<td>1<br>2</table>",
@@ -59,6 +66,39 @@ def test_tag_soup_loses_no_word():
         assert sorted(map(int, re.findall(r"w(\d+)", render(parse("".join(pieces)))))) == list(range(length))
 
 
+@pytest.mark.parametrize("depth", [127, 200, 50_000])
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<ul><li>", "<table><td>"])
+def test_hidden_text_stays_hidden_at_any_depth(opening, depth):
+    text = render(parse(f"{opening}word " * depth + "<div hidden><p>unseen</p></div>end"))
+    assert re.findall(r"\w+", text) == [*["word"] * depth, "end"]
+
+
+def test_random_trees_show_the_words_that_checking_every_rule_against_every_ancestor_does():
+    random = Random(2)
+    compounds = ["div", "span", ".a", ".b", ".a.b", "span.a", "*"]
+
+    def matches(selector: list[str], path: list[set[str]]) -> bool:
+        *above, combinator, compound = selector
+        if not path or not set(re.findall(r"\.?\w+", compound)) <= path[-1]:
+            return False
+        ends = [len(path) - 1] if combinator == ">" else range(len(path))
+        return not above or any(matches(above, path[:end]) for end in ends)
+
+    def grown(rules: list[list[str]], path: list[set[str]]) -> tuple[str, list[str]]:
+        tag, classes = random.choice(["div", "span"]), random.sample("ab", random.randrange(3))
+        word, path = f"w{random.getrandbits(32)}", [*path, {tag, *(f".{name}" for name in classes)}]
+        inner = [grown(rules, path) for _ in range(random.randrange(1, 3) * (len(path) < 6))]
+        source = f"<{tag} class='{' '.join(classes)}'> {word} {''.join(text for text, _ in inner)}</{tag}>"
+        is_hidden = any(matches(rule, path) for rule in rules)
+        return source, [] if is_hidden else [word, *(shown for _, words in inner for shown in words)]
+
+    for _ in range(300):
+        rules = [list(map(random.choice, [" ", compounds, *[" >", compounds] * links])) for links in (1, 2, 3)]
+        source, expected = grown(rules, [])
+        sheet = f"<style>{','.join(map(''.join, rules))} {{display: none}}</style>"
+        assert render(parse(sheet + source)).split() == expected
+
+
 def test_odd_rows(spark):
     sources = [None, "", "<div>" * 50_000 + "deep", "<table><td>" * 5000 + "deep", "<p>line" * 100_000]
     sources += ["cut<a href='" + "<" * 500_000, "cut<!--" * 100_000, "&#" + "9" * 9000, "<title> a\nb </title>"]

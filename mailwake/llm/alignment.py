@@ -34,10 +34,11 @@ def align(item: Sequence[str], passage: Sequence[str], at_least: int = 1) -> Ali
     return Alignment(score, end - length, end)
 
 
-def best_scores(items: pa.Array, passages: pa.Array) -> np.ndarray:
+def best_scores(items: pa.Array, passages: pa.Array, at_least: np.ndarray | int = 1) -> np.ndarray:
     """The score of the best local alignment of each pair of texts, whose words are separated by single spaces.
 
-    The matrices of all items of one length are filled together, which is much faster than one :func:`align` each.
+    A pair that shares too few stems to reach ``at_least`` gets 0 without a matrix. The matrices of pairs of about one
+    shape are filled together, which is much faster than one :func:`align` each.
     """
     texts = pc.split_pattern(pa.concat_arrays([items, passages]), " ")
     coded = texts.flatten().dictionary_encode()
@@ -45,10 +46,13 @@ def best_scores(items: pa.Array, passages: pa.Array) -> np.ndarray:
     stems = pc.utf8_slice_codeunits(coded.dictionary, 0, STEM_CHARS).dictionary_encode().indices.to_numpy()[words]
     offsets = texts.offsets.to_numpy()
     (item_starts, starts), (heights, widths) = offsets[:-1].reshape(2, -1), np.diff(offsets).reshape(2, -1)
-    heights = heights * (pc.binary_length(items).to_numpy() > 0)
-    scores = np.zeros(len(items), np.int64)
-    for height in np.unique(heights).tolist():
-        pairs = np.flatnonzero(heights == height)
+    owners = np.repeat(np.tile(np.arange(len(items)), 2), np.diff(offsets))
+    in_items, in_passages = np.split(owners << 32 | stems, [offsets[len(items)]])
+    shared = np.bincount(in_items[np.isin(in_items, in_passages)] >> 32, minlength=len(items))
+    hopeful = (MATCH * shared >= at_least) & (pc.binary_length(items).to_numpy() > 0)
+    width_classes, scores = np.frexp(widths)[1], np.zeros(len(items), np.int64)
+    for height, width_class in set(zip(heights[hopeful], width_classes[hopeful])):
+        pairs = np.flatnonzero(hopeful & (heights == height) & (width_classes == width_class))
         columns = np.arange(widths[pairs].max())[:, None]
         padded_words, padded_stems = (
             np.where(columns < widths[pairs], codes.take(starts[pairs] + columns, mode="clip"), -1)

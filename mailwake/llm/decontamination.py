@@ -4,11 +4,14 @@ Short word n-grams of the items, the *seeds*, are looked for in the corpus. A pa
 aligned with that item, and the alignment's score decides.
 
 A seed's frequency is the number of different surroundings in which it occurs. A stock phrase has thousands, but so
-has a widespread leak whose copies differ, so no seed is dropped. The words around a frequent seed are scored where
-they are read, and only the passages that score enough are stored and shuffled along with those of the rare seeds.
+has a widespread leak whose copies differ, so no seed is dropped. Work is saved in ways that cannot lose a copy. A
+passage is aligned with an item once, however many seeds they share and however often the passage occurs, and only if
+they share enough stems to reach the required score. A seed that many items share, such as a question's template, joins
+a passage only to those of them of whose rarest stems it holds one.
 """
 
 import unicodedata
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailwake.llm.alignment import MATCH, align, best_scores
+from mailwake.llm.alignment import MATCH, STEM_CHARS, align, best_scores
 from mailwake.llm.support.arrays import Words, as_lists, hash_columns, offsets_of, ranges
 from mailwake.llm.support.sieve import build_sieve, may_contain
 from mailwake.llm.support.steps import side_table, store, store_measured, text_of
@@ -31,7 +34,10 @@ _NOT_A_WORD = r"[^\pL\pN\pM \n]+"
 # Scripts that are written without spaces, in which each character counts as a word.
 _WORD_CHARACTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 
-_PASSAGES = "doc_id long, first_word long, words string, seeds array<long>, places array<long>"
+# Items of up to 64 words, of up to four times as many, and so on, each get passages of their own length.
+_LENGTH_CLASS = "ceil(log(4, greatest(length - 0.5, 63)))"
+
+_PASSAGES = "doc_id long, first_word long, reach long, words string, seeds array<long>, places array<long>"
 _ALIGNED = pa.struct({"score": pa.int64(), "start": pa.int64(), "end": pa.int64(), "copy": pa.string()})
 
 
@@ -42,7 +48,8 @@ class Matching:
     It must reach ``min_similarity`` of the score of a verbatim copy. Whatever the item's length, the score of
     ``enough_words`` equal words suffices, and less than that of ``min_words`` does so only if it is the whole item.
     A seed is rare if it has at most ``rare_contexts`` surroundings, or at most ``rare_ratio`` times as many as its
-    item's median seed. A passage without a rare seed must also score more than one seed does by itself.
+    item's median seed. A passage without a rare seed must also score more than one seed does by itself. A seed in
+    more than ``template_items`` items is a template, which changes no result.
     """
 
     seed_words: int = 3
@@ -51,6 +58,7 @@ class Matching:
     enough_words: int = 20
     rare_contexts: int = 10
     rare_ratio: float = 4.0
+    template_items: int = 8
 
     def required_score(self, item_words: Column) -> Column:
         share = F.greatest(item_words * self.min_similarity, F.lit(self.min_words))
@@ -64,30 +72,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     A row has the alignment ``score``, its ``similarity`` (1 for a verbatim copy), and the ``copy`` itself with its
     ``start_word`` and exclusive ``end_word``. Texts are compared as words, without case or punctuation. Null and
     empty texts, and items shorter than a seed, match nothing. Rows that share an id, null included, are reported
-    together. Other columns are not read.
+    together. Other columns are not read, and an empty table gives no rows. Texts and items may be of any length;
+    aligning an item takes time in proportion to its length times that of the passage.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     spelled = with_fields(
         benchmark, partial(_item_fields, matching), "item_words string, length long, seeds array<long>", text_of("text")
     )
-    items, longest = store_measured(
-        spelled.select("item_id", F.xxhash64("item_words").alias("item"), "item_words", "length", "seeds"),
-        length=F.max("length"),
-    )
+    items = store(spelled.select("item_id", F.xxhash64("item_words").alias("item"), "item_words", "length", "seeds"))
     distinct_items = items.drop("item_id").dropDuplicates(["item"])
-    item_texts = side_table(distinct_items.drop("seeds"), row_bytes=F.octet_length("item_words") + 32)
-    any_seed = build_sieve(items.select(F.explode("seeds").alias("seed")), "seed")
-    seeds = side_table(_rated_seeds(distinct_items, texts, any_seed, matching), row_bytes=40)
-    cut = partial(_cut_passages, any_seed, matching.seed_words, 2 * longest["length"])
-    passages = map_batches(texts, cut, _PASSAGES).withColumn("passage", F.xxhash64("words", "places"))
-    leads = store(_leads(passages, seeds, item_texts, matching))
-    copies = _aligned(leads, item_texts, matching)
+    distinct_items = distinct_items.withColumn("reach", F.expr(f"bigint(2 * pow(4, {_LENGTH_CLASS}))"))
+    item_texts = side_table(distinct_items.drop("seeds", "reach"), row_bytes=F.octet_length("item_words") + 32)
+    seeds = distinct_items.select("item", "reach", F.posexplode("seeds").alias("item_place", "seed"))
+    seeds, found = store_measured(seeds, reaches=F.collect_set("reach"))
+    sieves = {reach: build_sieve(seeds.where(F.col("reach") == reach), "seed") for reach in found["reaches"] or [1]}
+    cut = map_batches(texts, partial(_cut_passages, sieves, matching.seed_words), _PASSAGES)
+    passages = store(cut.withColumn("passage", F.xxhash64("reach", "words", "places")))
+    seeds = _rated_seeds(seeds, texts.select("text").union(distinct_items.select("item_words")), sieves, matching)
+    copies = _aligned(_candidates(passages, seeds, item_texts, matching), passages, item_texts, matching)
 
     start, end = (F.col("first_word") + F.col("skipped") + F.col(name) for name in ("start", "end"))
     details = F.struct("score", "similarity", start.alias("start_word"), end.alias("end_word"), "copy")
     return (
-        leads.select("doc_id", "first_word", "passage")
-        .distinct()
+        passages.select("doc_id", "first_word", "passage")
         .join(store(copies.join(items.select("item", "item_id").distinct(), "item")), "passage")
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(details, F.struct("score", -start, "copy")).alias("best"))
@@ -119,12 +126,11 @@ def _item_fields(matching: Matching, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-def _rated_seeds(items: DataFrame, texts: DataFrame, sieve: Broadcast, matching: Matching) -> DataFrame:
-    """Each item's seeds with ``item_place`` and ``is_rare``. Items count as corpus, so their templates are frequent."""
-    seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
-    corpus = texts.select("text").union(items.select("item_words"))
-    contexts = partial(_contexts, sieve, matching.seed_words)
-    seen = map_batches(corpus, contexts, "seed long, context long")
+def _rated_seeds(seeds: DataFrame, corpus: DataFrame, sieves: Mapping[int, Broadcast], matching: Matching) -> DataFrame:
+    """Add ``is_rare`` and ``is_template`` to each item's seeds."""
+    seen = map_batches(corpus, partial(_contexts, sieves, matching.seed_words), "seed long, context long")
+    is_template = (F.count_distinct("item") > matching.template_items).alias("is_template")
+    seeds = lookup(seeds, seeds.groupBy("seed").agg(is_template), "seed")
     typical = F.median("count").over(Window.partitionBy("item"))
     return (
         lookup(seeds, seen.distinct().groupBy("seed").count(), "seed")
@@ -140,27 +146,32 @@ def _hits(sieve: Broadcast, width: int, words: Words) -> tuple[np.ndarray, np.nd
     return hashes[passing], starts[passing], np.searchsorted(words.offsets, starts[passing], side="right") - 1
 
 
-def _contexts(sieve: Broadcast, width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _contexts(sieves: Mapping[int, Broadcast], width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = normalized_words(batch["text"])
-    seeds, starts, rows = _hits(sieve, width, words)
+    seeds, starts, rows = map(np.concatenate, zip(*(_hits(sieve, width, words) for sieve in sieves.values())))
     before = words.hashes[np.maximum(starts - 1, words.offsets[rows])]
     after = words.hashes[np.minimum(starts + width, words.offsets[rows + 1] - 1)]
     return pa.record_batch({"seed": seeds.view(np.int64), "context": hash_columns([before, after]).view(np.int64)})
 
 
-def _cut_passages(sieve: Broadcast, width: int, reach: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_passages(sieves: Mapping[int, Broadcast], width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    doc_ids, words = batch["doc_id"], normalized_words(batch["text"])
+    return pa.concat_batches([_passages(sieve, width, reach, doc_ids, words) for reach, sieve in sieves.items()])
+
+
+def _passages(sieve: Broadcast, width: int, reach: int, doc_ids: pa.Array, words: Words) -> pa.RecordBatch:
     """One passage per stretch of ``reach`` words that holds seeds, with up to ``reach`` more words on either side."""
-    words = normalized_words(batch["text"])
     seeds, starts, rows = _hits(sieve, width, words)
-    stretches = starts - (starts - words.offsets[rows]) % max(reach, 1)
+    stretches = starts - (starts - words.offsets[rows]) % reach
     _, firsts, counts = np.unique(stretches, return_index=True, return_counts=True)
     rows = rows[firsts]
     begins = np.maximum(starts[firsts] - reach, words.offsets[rows])
     lengths = np.minimum(starts[firsts + counts - 1] + reach, words.offsets[rows + 1]) - begins
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"].take(rows),
+            "doc_id": doc_ids.take(rows),
             "first_word": begins - words.offsets[rows],
+            "reach": np.full(len(rows), reach),
             "words": pc.binary_join(as_lists(words.spellings.take(ranges(begins, lengths)), offsets_of(lengths)), " "),
             "seeds": as_lists(seeds.view(np.int64), offsets_of(counts)),
             "places": as_lists(starts - np.repeat(begins, counts), offsets_of(counts)),
@@ -176,52 +187,59 @@ def _window(low: Column, high: Column) -> tuple[Column, Column]:
     return skipped, F.array_join(words, " ")
 
 
-def _leads(passages: DataFrame, seeds: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Where in a passage an item would start, for each of its seeds there that is rare or lies in or near a copy."""
-    item_start, is_frequent = F.col("place") - F.col("item_place"), ~F.col("is_rare")
-    kept = "doc_id", "first_word", "passage", "words"
-    hits = (
-        passages.select(*kept, F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
-        .join(seeds, "seed")
-        .transform(lookup, items, "item")
-    )
-    _, window = _window(item_start, item_start)
-    inputs = (F.when(is_frequent, text).otherwise("") for text in (F.col("item_words"), window))
-    required = F.greatest(matching.required_score(F.col("length")), F.lit(MATCH * matching.seed_words + 1))
-    return (
-        with_fields(hits, _score_pairs, "score long", *inputs)
-        .where(F.col("is_rare") | (F.col("score") >= required))
-        .select(*kept, "item", item_start.alias("item_start"))
-    )
+def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``passage`` and ``item`` worth comparing. By its seeds the item starts from ``low`` to ``high``."""
+    seeds, counted = store_measured(seeds, templates=F.count_if("is_template"))
+    hit = F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place")
+    hits = passages.select("passage", "reach", hit).distinct()
+    joined = hits.join(seeds.where("NOT is_template"), ["reach", "seed"])
+    if counted["templates"]:
+        templates = seeds.where("is_template")
+        hits = hits.join(templates.select("reach", "seed").distinct(), ["reach", "seed"], "left_semi")
+        words = _distinct_words(passages.join(hits.select("passage").distinct(), "passage", "left_semi"))
+        telling = _rarest_stems(items.join(templates, "item", "left_semi"), matching)
+        stems = words.select("passage", F.explode(F.array_distinct(_stems("words"))).alias("stem"))
+        allowed = hits.join(stems.join(telling, "stem").select("passage", "item").distinct(), "passage")
+        joined = joined.unionByName(allowed.join(templates, ["item", "reach", "seed"]))
+    start = F.col("place") - F.col("item_place")
+    extent = F.min(start).alias("low"), F.max(start).alias("high"), F.bool_or("is_rare").alias("is_rare")
+    return joined.groupBy("passage", "item").agg(*extent)
+
+
+def _rarest_stems(items: DataFrame, matching: Matching) -> DataFrame:
+    """So many of each item's stems, rarest among the items first, that the rest cannot reach the required score."""
+    stems = items.select("item", "length", F.explode(_stems("item_words")).alias("stem"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("count", "stem"))
+    ranked = lookup(stems, stems.groupBy("stem").count(), "stem").withColumn("place", place)
+    from_here = MATCH * (F.col("length") - F.col("place") + 1)
+    return ranked.where(from_here >= matching.required_score(F.col("length"))).select("item", "stem").distinct()
+
 
+def _stems(words: str) -> Column:
+    return F.transform(F.split(words, " "), lambda word: F.substring(word, 1, STEM_CHARS))
 
-def _score_pairs(items: pa.Array, passages: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"score": best_scores(items, passages)})
 
+def _distinct_words(passages: DataFrame) -> DataFrame:
+    return passages.select("passage", "words").distinct()
 
-def _aligned(leads: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Align each distinct passage with the items whose seeds it holds, around the places that the seeds point to."""
+
+def _aligned(candidates: DataFrame, passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Align each candidate around the places that its seeds point to, and keep the copies."""
     length = F.col("length")
     skipped, window = _window(F.col("low"), F.col("high"))
-    candidates = (
-        leads.groupBy("passage", "item")
-        .agg(F.min("item_start").alias("low"), F.max("item_start").alias("high"))
-        .join(leads.select("passage", "words").distinct(), "passage")
-        .transform(lookup, items, "item")
-        .withColumns({"skipped": skipped, "words": window})
-        .repartition("passage", "item")
-    )
-    inputs = F.col("item_words"), F.col("words"), matching.required_score(length)
-    scored = with_fields(candidates, _align_pairs, "score long, start long, end long, copy string", *inputs)
+    pairs = lookup(lookup(candidates, _distinct_words(passages), "passage"), items, "item")
+    pairs = pairs.withColumns({"skipped": skipped, "words": window}).repartition("passage", "item")
+    beyond_a_seed = F.when(~F.col("is_rare"), MATCH * matching.seed_words + 1)
+    inputs = F.col("item_words"), F.col("words"), F.greatest(matching.required_score(length), beyond_a_seed)
+    scored = with_fields(pairs, _align_pairs, "score long, start long, end long, copy string", *inputs)
     copies = store(scored.drop("words", "item_words")).where(F.isnotnull("score"))
     return copies.withColumn("similarity", F.col("score") / (MATCH * length))
 
 
 def _align_pairs(items: pa.Array, passages: pa.Array, required: pa.Array) -> pa.RecordBatch:
-    def best_copy(item: str, passage: str, at_least: int) -> dict:
-        words = passage.split(" ")
-        found = align(item.split(" "), words, at_least)
-        return {**found._asdict(), "copy": " ".join(words[found.start : found.end])} if found else {}
-
-    copies = map(best_copy, items.tolist(), passages.tolist(), required.tolist())
-    return pa.RecordBatch.from_struct_array(pa.array(list(copies), _ALIGNED))
+    copies, required = [{}] * len(items), required.to_numpy()
+    for number in np.flatnonzero(best_scores(items, passages, required) >= required):
+        words = passages[number].as_py().split(" ")
+        found = align(items[number].as_py().split(" "), words)
+        copies[number] = {**found._asdict(), "copy": " ".join(words[found.start : found.end])}
+    return pa.RecordBatch.from_struct_array(pa.array(copies, _ALIGNED))

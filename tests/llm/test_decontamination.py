@@ -4,7 +4,7 @@ from random import Random
 
 import pyarrow as pa
 
-from mailwake.llm import alignment
+from mailwake.llm import alignment, decontamination
 from mailwake.llm.decontamination import Matching, find_leaks, remove_contaminated
 from tests.builders import values
 from tests.llm.corpus import documents, edited, prose, records, table, with_clashes
@@ -106,6 +106,32 @@ def test_a_stock_phrase_alone_makes_no_candidate(spark):
     ) == [0]
 
 
+def test_a_template_that_all_items_share_joins_few_pairs_and_still_finds_a_copy_without_other_seeds(spark, monkeypatch):
+    def counted(*given):
+        pairs.append(candidates(*given).count())
+        return candidates(*given)
+
+    random, candidates, pairs = Random(9), decontamination._candidates, []
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    own_words = (" ".join(f"{number}{sign}" for sign in "abcdefghijkl") for number in range(2000))
+    items = [f"which of the following is {words}" for words in own_words]
+    texts = [f"{prose(random, 9)} which of the following is {prose(random, 9)}" for _ in range(400)]
+    copy = " ".join("changed" if place > 4 and place % 3 == 2 else word for place, word in enumerate(items[7].split()))
+    leaks = find_leaks(documents(spark, [*texts, copy]), benchmark(spark, items))
+    assert values(leaks, "doc_id", "item_id", "score") == [(400, 7, full_matrix_score(items[7].split(), copy.split()))]
+    assert pairs == [1]
+
+
+def test_a_very_long_item_beside_a_short_one(spark):
+    random = Random(10)
+    long, short = " of the same ".join(prose(random, 17) for _ in range(100)), prose(random, 12)
+    texts = [" of the same ".join(prose(random, 30) for _ in range(10)) for _ in range(200)]
+    texts += [f"{prose(random, 9000)} {long} {short}", " ".join(long.split()[900:930])]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [long, short]))
+    expected = [(200, 0, 9000, 2 * 1997), (200, 1, 10_997, 24), (201, 0, 0, 60)]
+    assert values(leaks, "doc_id", "item_id", "start_word", "score") == expected
+
+
 def test_odd_rows(spark):
     random = Random(5)
     item = "What is the boiling point of Water, in degrees?"

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailwake.llm.pii.labelers import evidence_for
+from mailwake.llm.pii.labelers import Gazetteers, evidence_for
 from mailwake.llm.pii.spans import KINDS, spans_in
 from mailwake.llm.pii.weak_supervision import EVIDENCE_WIDTH, SpanClassifier
 from mailwake.llm.support.steps import text_of
@@ -22,13 +23,17 @@ _FINDING = pa.struct(
 )
 
 
-def train_classifier(documents: DataFrame) -> SpanClassifier:
-    """Learn from the votes on all candidate spans of every ``text``. Without any, all labelers count alike."""
-    tallies = map_batches(documents.select(text_of("text").alias("text")), _tally, "evidence array<byte>, count long")
+def train_classifier(documents: DataFrame, gazetteers: Gazetteers = Gazetteers()) -> SpanClassifier:
+    """Learn from the votes on all candidate spans of every whole ``text``. Without any, all labelers count alike.
+
+    Null and empty texts have no spans, repeated rows count each time, and other columns are not read.
+    """
+    texts = documents.select(text_of("text").alias("text"))
+    tallies = map_batches(texts, partial(_tally, gazetteers), "evidence array<byte>, count long")
     patterns = tallies.groupBy("evidence").agg(F.sum("count").alias("count")).toArrow()
     evidence = patterns["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, EVIDENCE_WIDTH)
     order = np.lexsort(evidence.T)
-    return SpanClassifier.fit(evidence[order], patterns["count"].to_numpy()[order])
+    return SpanClassifier.fit(evidence[order], patterns["count"].to_numpy()[order], gazetteers)
 
 
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier, threshold: float = THRESHOLD) -> DataFrame:
@@ -46,32 +51,36 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, thresho
     return with_fields(documents, find, _FINDINGS, text_of("text"))
 
 
-def redact(documents: DataFrame, classifier: SpanClassifier, threshold: float = THRESHOLD) -> DataFrame:
+def redact(
+    documents: DataFrame, classifier: SpanClassifier, threshold: float = THRESHOLD, secrets: Column | None = None
+) -> DataFrame:
     """Replace the spans of :func:`find_personal_data` in ``text`` by tags such as ``<EMAIL>``.
 
-    Overlapping spans become the first one's tag. Null texts stay null, and other columns are left alone.
+    ``secrets`` lists further spans, each with a ``start`` and an ``end``, which become ``<SECRET>``. Overlapping spans
+    become the first one's tag. Null texts stay null, and other columns are left alone.
     """
 
-    def without_spans(text: str) -> str:
+    def without_spans(text: str, further: list[dict]) -> str:
+        spans = [*_findings(classifier, threshold, text), *(("secret", span["start"], span["end"]) for span in further)]
         pieces, done = [], 0
-        for kind, start, end, *_ in _findings(classifier, threshold, text):
+        for kind, start, end, *_ in sorted(spans, key=itemgetter(1)):
             if start >= done:
                 pieces += (text[done:start], f"<{kind.upper()}>")
             done = max(done, end)
         return "".join((*pieces, text[done:]))
 
-    def rewrite(texts: pa.Array) -> pa.RecordBatch:
-        redacted = [text and without_spans(text) for text in texts.tolist()]
+    def rewrite(texts: pa.Array, further: pa.Array) -> pa.RecordBatch:
+        redacted = [text and without_spans(text, spans or []) for text, spans in zip(texts.tolist(), further.tolist())]
         return pa.record_batch({"text": pa.array(redacted, pa.string())})
 
-    return with_fields(documents, rewrite, "text string", F.make_valid_utf8("text"))
+    return with_fields(documents, rewrite, "text string", F.make_valid_utf8("text"), F.lit(secrets))
 
 
-def _tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _tally(gazetteers: Gazetteers, batch: pa.RecordBatch) -> pa.RecordBatch:
     patterns = Counter()
     for text in batch["text"].tolist():
         base, others = spans_in(text)
-        patterns.update(evidence_for(text, base + others))
+        patterns.update(evidence_for(text, base + others, gazetteers))
     counts = pa.array(patterns.values(), pa.int64())
     return pa.record_batch({"evidence": pa.array(list(patterns), pa.list_(pa.int8())), "count": counts})
 
@@ -80,7 +89,7 @@ def _findings(classifier: SpanClassifier, threshold: float, text: str) -> list[t
     base, others = spans_in(text)
     if not (spans := base + others):
         return []
-    chances = classifier.probabilities(np.array(list(evidence_for(text, spans)))).tolist()
+    chances = classifier.probabilities(np.array(list(evidence_for(text, spans, classifier.gazetteers)))).tolist()
     judged = [(*span, number < len(base), chance) for number, (span, chance) in enumerate(zip(spans, chances))]
     covered, kept = np.zeros(len(text), bool), []
     for kind, start, end, is_base, chance in sorted(judged, key=lambda finding: finding[3:], reverse=True):

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from mailwake.llm.pii.spans import KINDS, Span, is_card_number, is_ip_address, is_phone_number
+from mailwake.llm.pii.spans import KINDS, NAME_CUES, Span, is_card_number, is_ip_address, is_phone_number
 
 YES, ABSTAIN, NO = 1, 0, -1
 _CONTEXT_CHARS = 40
@@ -21,13 +21,14 @@ _NAMES = frozenset(
     martin martínez meyer miller moreau müller pérez rodríguez sánchez schmidt schneider smith taylor wagner weber
     williams wilson""".split()
 )
-# Kinds of street, and other words that make a run of capitalised words a place, a body or a product.
+# Kinds of street, and other words that make a run of capitalised words a place, a body, a product or just anybody.
 _STREETS = frozenset(
     "avenue ave boulevard blvd calle court drive lane place rd road rue square street straße way".split()
 )
 _IMPERSONAL = _STREETS | frozenset(
     """airport bank church city college company corporation county foundation hospital inc institute island lake
-    licence license ltd museum park press public river saint san school states university""".split()
+    licence license ltd museum park press public river saint san school states university
+    all customer everyone friend friends madam number service services sir support team us world""".split()
 )
 # Words that announce a value of each kind, and words that announce a number of no person.
 _CUES = {
@@ -39,7 +40,7 @@ _CUES = {
     "national_id": frozenset("passport security ssn taxpayer".split()),
     "birth_date": frozenset("birth birthday born dob geboren nacida nacido né née".split()),
     "address": frozenset("address adresse deliver dirección live lives resides ship wohnt".split()),
-    "person": frozenset("contact customer dear name named patient regards signed sincerely".split()),
+    "person": NAME_CUES,
 }
 _COUNTER_CUES = frozenset(
     "build invoice isbn order part published release released serial sku tracking updated version".split()
@@ -63,9 +64,19 @@ def _is_iban(value: str) -> bool:
 _CHECKS = {"ip": is_ip_address, "card": is_card_number, "phone": is_phone_number, "iban": _is_iban}
 
 
+@dataclass(frozen=True)
+class Gazetteers:
+    """Lower-case words of persons' names, of streets, and of names that are no person's. Every task gets a copy."""
+
+    names: frozenset[str] = _NAMES
+    streets: frozenset[str] = _STREETS
+    impersonal: frozenset[str] = _IMPERSONAL
+
+
 @dataclass
 class Document:
     text: str
+    gazetteers: Gazetteers
 
     @cached_property
     def words(self) -> frozenset[str]:
@@ -97,16 +108,26 @@ def checksum(candidate: Candidate) -> int:
 
 
 def gazetteer(candidate: Candidate) -> int:
-    known = {"person": _NAMES, "address": _STREETS}.get(candidate.kind)
-    if known is None:
-        return ABSTAIN
-    if not known.isdisjoint(candidate.words):
-        return YES
-    return ABSTAIN if strict_form(candidate) == YES else NO
+    """No list holds all names, so one that is missing counts for nothing."""
+    lists = candidate.document.gazetteers
+    if candidate.kind == "address":
+        return NO if lists.streets.isdisjoint(candidate.words) else YES
+    return YES if candidate.kind == "person" and not lists.names.isdisjoint(candidate.words) else ABSTAIN
 
 
 def impersonal_gazetteer(candidate: Candidate) -> int:
-    return NO if candidate.kind == "person" and not _IMPERSONAL.isdisjoint(candidate.words) else ABSTAIN
+    is_listed = not candidate.document.gazetteers.impersonal.isdisjoint(candidate.words)
+    return NO if candidate.kind == "person" and is_listed else ABSTAIN
+
+
+def introduction(candidate: Candidate) -> int:
+    """Capitalised words are a name if a greeting or a role leads straight to them, and seldom without any hint."""
+    if candidate.kind != "person":
+        return ABSTAIN
+    leading = [word for word in candidate.words_before[-2:] if word != "is"][-1:]
+    if not NAME_CUES.isdisjoint(leading) and not candidate.before.rstrip().endswith((".", "!", "?")):
+        return impersonal_gazetteer(candidate) or YES
+    return ABSTAIN if YES in (strict_form(candidate), gazetteer(candidate)) else NO
 
 
 def cue_before(candidate: Candidate) -> int:
@@ -130,7 +151,16 @@ def ordinary_words(candidate: Candidate) -> int:
     return NO if repeats or 2 * len(also_in_lower_case) >= len(words) else ABSTAIN
 
 
-LABELERS = (strict_form, checksum, gazetteer, impersonal_gazetteer, cue_before, counter_cue_before, ordinary_words)
+LABELERS = (
+    strict_form,
+    checksum,
+    gazetteer,
+    impersonal_gazetteer,
+    introduction,
+    cue_before,
+    counter_cue_before,
+    ordinary_words,
+)
 
 # Plain facts on which no labeler votes. The classifier learns what they mean from the votes on other spans.
 TRAITS = (
@@ -141,9 +171,9 @@ TRAITS = (
 )
 
 
-def evidence_for(text: str, spans: Sequence[Span]) -> Iterator[tuple[int, ...]]:
+def evidence_for(text: str, spans: Sequence[Span], gazetteers: Gazetteers) -> Iterator[tuple[int, ...]]:
     """For each span: the number of its kind, every labeler's vote, and its traits."""
-    document = Document(text)
+    document = Document(text, gazetteers)
     for span in spans:
         candidate = Candidate(document, span)
         yield KINDS.index(span.kind), *(int(observe(candidate)) for observe in (*LABELERS, *TRAITS))

@@ -9,6 +9,12 @@ import regex
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "birth_date", "address", "person")
 
+# Words that stand right before a name. They are often capitalised as well, and are no part of it.
+NAME_CUES = frozenset(
+    """bonjour cher chère client colleague contact customer dear employee estimada estimado hallo hello hi liebe lieber
+    name named patient regards signed sincerely thanks""".split()
+)
+
 
 class Span(NamedTuple):
     kind: str
@@ -46,6 +52,12 @@ class _Finder(NamedTuple):
 
 _AT, _DIGIT, _CAPITAL, _MASKED_AT = map(re.compile, ("@", "[0-9]", "[A-ZÀ-Þ]", r"[\[({](?:at|AT)[\])}]"))
 _NAME = r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}+(?:-[A-ZÀ-Þ][a-zß-ÿ]{1,20}+)?"
+# English month names, whole or cut to three letters, and a day of the month that may be an ordinal.
+_MONTH = (
+    r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
+    r"|Nov(?:ember)?|Dec(?:ember)?)\.?"
+)
+_ORDINAL = r"(?:st|nd|rd|th)?"
 _REST_OF_TITLE = r"(?:(?<=[MD])r|(?<=M)r?s|(?<=P)rof)\."
 
 # The skip and the look-behind change no match. They keep a long run of letters or digits from taking quadratic time.
@@ -68,9 +80,13 @@ _LOOSE_PATTERNS = {
     "address": rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: {_NAME}){{2,4}}(?!\w)",
     "person": rf"[A-ZÀ-Þ](?<![\w-].)(?:[a-zß-ÿ]{{1,20}}+|{_REST_OF_TITLE})(?: (?:[A-Z]\. )?{_NAME}){{1,3}}(?!\w)",
 }
+_SPELLED_DATES = (
+    rf"[0-9](?<!\w.)[0-9]?{_ORDINAL}\.? (?:of )?{_MONTH},? [0-9]{{4}}(?!\w)",
+    rf"{_MONTH} [0-9]{{1,2}}{_ORDINAL},? [0-9]{{4}}(?!\w)",
+)
 _LOOSE = tuple(
     _Finder(kind, {"email": _MASKED_AT, "person": _CAPITAL}.get(kind, _DIGIT), re.compile(pattern))
-    for kind, pattern in _LOOSE_PATTERNS.items()
+    for kind, pattern in (*_LOOSE_PATTERNS.items(), *(("birth_date", pattern) for pattern in _SPELLED_DATES))
 )
 
 
@@ -84,4 +100,11 @@ def spans_in(text: str) -> tuple[list[Span], list[Span]]:
                 yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if accepts(match[0]))
 
     base = list(found(_BASE))
-    return base, sorted(set(found(_LOOSE)).difference(base))
+    return base, sorted({_without_cues(text, span) for span in found(_LOOSE)}.difference(base))
+
+
+def _without_cues(text: str, span: Span) -> Span:
+    first, _, rest = text[span.start : span.end].partition(" ")
+    if span.kind == "person" and rest and first.lower() in NAME_CUES:
+        return _without_cues(text, span._replace(start=span.end - len(rest)))
+    return span

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from mailwake.llm.pii.labelers import LABELERS, TRAITS
+from mailwake.llm.pii.labelers import LABELERS, TRAITS, Gazetteers
 from mailwake.llm.pii.spans import KINDS
 
 EVIDENCE_WIDTH = 1 + len(LABELERS) + len(TRAITS)
@@ -19,7 +19,9 @@ _VOTES = slice(1, 1 + len(LABELERS))
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
 # Labelers are taken to beat chance, which is what tells the two classes apart, and none is taken to be perfect.
 _RELIABILITY_RANGE = (0.55, 0.99)
-_RIDGE = 1.0
+# A corpus may hold only false candidates of some kind. The stronger pull on kinds and traits has the votes explain
+# that, so that the classifier still believes the votes for a true one.
+_RIDGE = np.repeat([10.0, 1.0, 10.0], [len(KINDS), len(LABELERS), len(TRAITS)])
 _MAX_STEPS, _TOLERANCE = 500, 1e-7
 
 
@@ -29,9 +31,10 @@ class SpanClassifier:
 
     reliabilities: dict[str, float]
     weights: tuple[float, ...]
+    gazetteers: Gazetteers
 
     @classmethod
-    def fit(cls, evidence: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
+    def fit(cls, evidence: np.ndarray, counts: np.ndarray, gazetteers: Gazetteers) -> "SpanClassifier":
         votes = evidence[:, _VOTES]
         reliabilities = estimate_reliabilities(votes, counts)
         voted = votes.any(axis=1)
@@ -39,7 +42,7 @@ class SpanClassifier:
         soft_labels = _sigmoid(votes[voted] @ _log_odds(reliabilities))
         weights = _fit_logistic(_features(evidence[voted]), soft_labels, counts[voted], prior / 2)
         names = (labeler.__name__ for labeler in LABELERS)
-        return cls(dict(zip(names, reliabilities.tolist())), tuple(weights.tolist()))
+        return cls(dict(zip(names, reliabilities.tolist())), tuple(weights.tolist()), gazetteers)
 
     def probabilities(self, evidence: np.ndarray) -> np.ndarray:
         return _sigmoid(_features(evidence) @ np.array(self.weights))
@@ -73,7 +76,7 @@ def _fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray,
     for _ in range(_MAX_STEPS):
         chances = _sigmoid(features @ weights)
         slope = features.T @ (counts * (chances - targets)) + _RIDGE * (weights - prior)
-        curvature = (features.T * (counts * chances * (1 - chances))) @ features + _RIDGE * np.eye(len(weights))
+        curvature = (features.T * (counts * chances * (1 - chances))) @ features + np.diag(_RIDGE)
         step = np.linalg.solve(curvature, slope)
         weights -= step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < _TOLERANCE:

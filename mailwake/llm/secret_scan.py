@@ -87,6 +87,11 @@ def find_secrets(
     )
 
 
+def secret_spans(text: Column, rules: Sequence[SecretRule] = RULES) -> Column:
+    """The ``start`` and ``end`` of every match, in no order. For a single pass, which no index would repay."""
+    return let(text, lambda bound: F.concat(*(_matches(bound, *entry) for entry in enumerate(rules))))
+
+
 @frees_scratch
 def _search_once(documents: DataFrame, queries: Sequence[Query]) -> DataFrame:
     return search(build_index(documents), queries)

@@ -1,13 +1,14 @@
 """Encoding in chunks against tiktoken on whole texts, and exact round trips."""
 
 from base64 import b64decode
+from hashlib import sha256
 from pathlib import Path
 from random import Random
 
 import pytest
 import tiktoken
 
-from mailwake.llm import byte_bpe
+from mailwake.llm import byte_bpe, queries
 from tests.builders import values
 from tests.llm.corpus import documents, records, table, with_clashes
 
@@ -35,6 +36,13 @@ def test_chunks_change_no_token_and_decoding_restores_every_byte(spark, ranks, w
     assert [row["decoded"] for row in rows] == [text.encode() for text in texts]
 
 
+def test_the_report_on_the_sample_digests_the_ids_of_whole_texts(spark, sample_folder, whole_texts):
+    texts = values(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text")
+    encoded = ((doc_id, list(map(str, whole_texts.encode_ordinary(text)))) for doc_id, text in texts)
+    expected = [(doc_id, len(ids), sha256(",".join(ids).encode()).hexdigest()) for doc_id, ids in encoded]
+    assert values(queries.token_round_trip(spark, sample_folder), "doc_id", "n_tokens", "ids_sha256") == expected
+
+
 def test_odd_rows_and_very_long_texts_make_the_round_trip(spark, ranks):
     rows = [(None, None), (1, ""), (1, ""), (2, " " * 2_000_000 + "x"), (3, "a" * 1_200_000), (4, "so on " * 300_000)]
     odd = with_clashes(table(spark, "doc_id long, text string", rows), "token_ids", "n_tokens", "decoded")

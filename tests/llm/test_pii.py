@@ -1,6 +1,7 @@
 """Base spans against plain patterns, and what weak supervision learns. All persons and numbers are made up."""
 
 import re
+from hashlib import sha256
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from mailwake.llm import pii
 from mailwake.llm.pii.spans import spans_in
 from mailwake.llm.pii.weak_supervision import estimate_reliabilities
-from mailwake.llm.queries import read_table
+from mailwake.llm.queries import personal_data_findings, read_table
 from tests.builders import values
 from tests.llm.corpus import documents, prose, records, table, with_clashes
 
@@ -83,6 +84,40 @@ def test_the_classifier_is_accurate_on_sentences_that_it_never_saw(spark):
     assert len(set(classifier.reliabilities.values())) > 3
 
 
+def test_unlisted_names_and_spelled_dates_are_found_by_a_classifier_that_saw_none(spark, large_sample_folder):
+    random, cases = Random(5), []
+    names = ("Dear {}, thank you", "the patient {} was seen", "my name is {}", "Kind regards,\n{}", "Customer {} rang")
+    for _ in range(30):
+        name, day, year = prose(random, 2).title(), random.randint(4, 20), random.randint(1950, 1999)
+        dates = (f"{day} March {year}", f"Oct. {day}th, {year}")
+        cases += [(template.format(name), [name]) for template in names]
+        cases += [(f"she was born on {date} at home", [date]) for date in dates]
+        cases += [(f"the customer saw {name} twice", []), (f"it rained on {dates[0]}", []), ("Dear Support Team", [])]
+    classifier = pii.train_classifier(read_table(spark, large_sample_folder, "documents"))
+    rows = records(pii.find_personal_data(documents(spark, [text for text, _ in cases]), classifier), "doc_id")
+    found = {(row["doc_id"], row["text"][x["start"] : x["end"]]) for row in rows for x in row["personal_data"]}
+    wanted = {(number, value) for number, (_, values) in enumerate(cases) for value in values}
+    assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
+
+
+def test_own_gazetteers_find_names_without_any_cue(spark):
+    texts = documents(spark, ["we met Priya Raman there"])
+    for gazetteers, shown in ((pii.Gazetteers(), "Priya Raman"), (pii.Gazetteers(frozenset(["priya"])), "<PERSON>")):
+        assert values(pii.redact(texts, pii.train_classifier(texts, gazetteers)), "text") == [f"we met {shown} there"]
+
+
+def test_the_report_on_the_sample_counts_and_digests_the_plain_spans(spark, sample_folder):
+    texts = dict(values(read_table(spark, sample_folder, "documents"), "doc_id", "text"))
+    rows = records(personal_data_findings(spark, sample_folder), "doc_id")
+    assert [row["doc_id"] for row in rows] == list(texts)
+    for row in rows:
+        spans = sorted(plain_spans(texts[row["doc_id"]]), key=lambda span: span[1])
+        listed = [":".join(map(str, span)) for span in spans]
+        assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(","))
+        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in pii.BASE_KINDS)
+
+
 def test_clean_sample_documents_are_left_alone(spark, large_sample_folder):
     docs = read_table(spark, large_sample_folder, "documents")
     found = pii.find_personal_data(

@@ -1,11 +1,12 @@
 """The indexed scan against running every pattern on every text. All credentials here are made up for the tests."""
 
 import re
+from hashlib import sha256
 from random import Random
 
 import pytest
 
-from mailwake.llm import trigram_index
+from mailwake.llm import queries, trigram_index
 from mailwake.llm.secret_scan import BASE_RULES, RULES, SecretRule, find_secrets
 from mailwake.llm.trigram_index import EVERYTHING, AllOf, AnyOf, query_for
 from tests.builders import values
@@ -118,3 +119,15 @@ def test_odd_rows(spark):
     assert found.columns == odd.columns
     assert spans(find_secrets(documents(spark, ["0" * 32]), BASE_RULES[2:])) == [[("hex", 0, 32)]]
     assert find_secrets(documents(spark, [])).isEmpty()
+
+
+def test_the_report_on_the_sample_digests_the_base_spans(spark, sample_folder):
+    texts = dict(values(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text"))
+    rows = records(queries.secret_findings(spark, sample_folder), "doc_id")
+    assert [row["doc_id"] for row in rows] == list(texts)
+    for row in rows:
+        found = ((rule, match) for rule in BASE_RULES for match in re.finditer(rule.pattern, texts[row["doc_id"]]))
+        kept = [(rule.kind, *match.span()) for rule, match in found if len(match[rule.group]) >= rule.min_chars]
+        listed = [":".join(map(str, span)) for span in sorted(kept, key=lambda span: span[1])]
+        assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(","))

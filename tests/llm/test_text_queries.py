@@ -1,5 +1,6 @@
 """The text queries give the rows of their SQL, and the pipeline's decisions take effect."""
 
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -65,8 +66,8 @@ def test_the_pipeline_drops_and_redacts_what_was_planted_and_frees_its_scratch(s
         101: clean[1],
         102: edited(random, clean[2], 1),
         103: f"{prose(random, 90)} {edited(random, item, 3)}",
-        # The address is made up for the test.
-        104: f"{personal} nobody@shop.example",
+        # The address and the password are made up for the test.
+        104: f"{personal} nobody@shop.example password=not-a-real-one",
         105: None,
         106: "",
         107: long,
@@ -77,12 +78,33 @@ def test_the_pipeline_drops_and_redacts_what_was_planted_and_frees_its_scratch(s
     write_tables(spark, tmp_path, rows, [(number, 1) for number in range(100)], [(1, item)])
     monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    expected = [(None, unnamed), *enumerate(clean), (104, f"{personal} <EMAIL>"), (107, long)]
+    expected = [(None, unnamed), *enumerate(clean), (104, f"{personal} <EMAIL> <SECRET>"), (107, long)]
     decoded = byte_bpe.decode(tokens, byte_bpe.default_rank_file())
     assert values(decoded, "doc_id", "decoded", "n_chars") == [(n, text.encode(), len(text)) for n, text in expected]
     assert len(list((tmp_path / "shared").iterdir())) == 1
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [None, 3, 4, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("decontamination", [None, 1, 2, 4, 4]),
+        ("personal_data", [None, 1, 2, 3, 4, 4]),
+        ("byte_bpe", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_alone_takes_awkward_rows(spark, tmp_path, name, kept):
+    random = Random(2)
+    item, twice = prose(random, 30), prose(random, 60)
+    texts = [(None, prose(random, 60)), (1, None), (2, ""), (3, f"{prose(random, 50_000)} {item}"), *[(4, twice)] * 2]
+    write_tables(spark, tmp_path, [(*row, None, None, None) for row in texts], [(None, None)], [(1, item), (2, None)])
+    docs = queries.read_table(spark, str(tmp_path), "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).toArrow()
+    assert Counter(result["doc_id"].to_pylist()) == Counter(kept)
+    assert result.column_names == docs.columns or name == "byte_bpe"
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -2,14 +2,16 @@
 
 ``folder`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all that the one
 before it kept, and all but the last return the columns that they were given. No rows in gives no rows out.
+Texts are read whole however long they are, and further columns pass through whatever they are called, except that the
+last two stages replace ``n_chars``, ``token_ids`` and ``n_tokens``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwake.llm import byte_bpe, decontamination, jaccard, pii, quality
+from mailwake.llm import byte_bpe, decontamination, jaccard, pii, quality, secret_scan
 from mailwake.llm.queries import read_table
-from mailwake.llm.support.steps import configure_for_text, store
+from mailwake.llm.support.steps import configure_for_text, store, text_of
 from mailwake.scratch import owned_scratch, scratch_path, temporary_folder
 
 
@@ -30,9 +32,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Every row stays, and a null text has a null length."""
+    """Replace personal data and credentials by tags, and count ``n_chars`` anew. Every row stays; null stays null."""
     configure_for_text(spark)
-    return pii.redact(docs, pii.train_classifier(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = pii.redact(docs, pii.train_classifier(docs), secrets=secret_scan.secret_spans(text_of("text")))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ A contact is looked up once, when it is first seen. Its campaign values then sta
 response is always reported under the campaign that the contact was recruited for.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -54,7 +54,12 @@ def known_contact_ids(contacts: DataFrame) -> DataFrame:
 
 def missing_contact_ids(contacts: DataFrame, *fact_tables: DataFrame) -> DataFrame:
     """The contacts that the fact tables mention and ``contacts`` lacks, with their numbers of ``fact_rows``."""
-    return contact_mentions(*fact_tables).join(known_contact_ids(contacts), "contact_id", "left_anti")
+    return without_contact(contact_mentions(*fact_tables), contacts)
+
+
+def without_contact(ids: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Of rows with distinct contact ids, those that still need a lookup."""
+    return ids.join(known_contact_ids(contacts), "contact_id", "left_anti")
 
 
 def unresolved_contact_ids(requested: DataFrame, returned: DataFrame) -> DataFrame:
@@ -62,9 +67,23 @@ def unresolved_contact_ids(requested: DataFrame, returned: DataFrame) -> DataFra
     return _distinct_ids(requested).join(_distinct_ids(returned), "contact_id", "left_anti")
 
 
-def page_contact_ids(ids: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """One page of contact ids in ascending order. For all pages at once see :func:`with_page_numbers`."""
-    return ids.orderBy("contact_id").offset(offset).limit(limit)
+def page_contact_ids(ids: DataFrame, limit: int = PAGE_SIZE, after: str | None = None) -> DataFrame:
+    """The page of distinct contact ids that follows the id ``after``, or the first page, in ascending order.
+
+    The bound is a filter that reaches the scan, and every task keeps only ``limit`` rows, so a late page costs no more
+    than the first. Ids that come or go in between shift no page. For all pages at once see :func:`with_page_numbers`.
+    """
+    if limit < 1:
+        raise ValueError("a page must hold at least one id")
+    later = F.isnotnull("contact_id") if after is None else F.col("contact_id") > after
+    return ids.where(later).orderBy("contact_id").limit(limit)
+
+
+def contact_id_pages(ids: DataFrame, limit: int = PAGE_SIZE, after: str | None = None) -> Iterator[list[str]]:
+    """One page after another, for a consumer outside Spark. It resumes ``after`` the last id that it has had."""
+    while page := [row.contact_id for row in page_contact_ids(ids.select("contact_id"), limit, after).collect()]:
+        yield page
+        after = page[-1]
 
 
 def with_page_numbers(ids: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

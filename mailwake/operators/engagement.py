@@ -75,6 +75,12 @@ def merge_engagement(rollup: DataFrame, activities: DataFrame, keys: Sequence[st
     return upsert(rollup, engagement_rollup(activities, keys), keys, ROLLUP_RULES)
 
 
+def merge_reading_totals(totals: DataFrame, activities: DataFrame, keys: Sequence[str] = MAIL_KEY) -> DataFrame:
+    """Bring :func:`reading_totals` up to date with events that they do not hold yet."""
+    rules = {name: rule for name, rule in ROLLUP_RULES.items() if name in totals.columns}
+    return upsert(totals, reading_totals(activities, keys), keys, rules)
+
+
 def engagement_summary(activities: DataFrame, contacts: DataFrame) -> DataFrame:
     """The reporting table: address, message name, first times and counts per contact and message."""
     figures = (rule.fold(name) for name, rule in MESSAGE_TOTAL_RULES.items())

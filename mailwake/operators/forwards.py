@@ -16,6 +16,9 @@ from mailwake.vocabulary import FORWARD, SUBSCRIBER
 FORWARD_KEY = ("delivery_id", "contact_id")
 FORWARD_RULES = {"start_ts": Rule.OVERWRITE}
 
+# ``pull_seq`` is the ``seq`` of the pull that gave a forward its start, if that pull may have come out of turn.
+STORED_FORWARDS = schemas.extended(schemas.DELIVERIES, pull_seq=schemas.NUMBER)
+
 
 def filter_forwards(
     feed: DataFrame, window: DateWindow | None = None, statuses: Sequence[str] | None = None
@@ -52,3 +55,22 @@ def to_deliveries(feed: DataFrame, window: DateWindow | None = None, first_recip
     """The ``deliveries`` table that a feed gives on its own."""
     recipients = explode_recipients(filter_forwards(feed, window))
     return upsert_deliveries(no_rows(feed.sparkSession, schemas.DELIVERIES), recipients, first_recipient_only)
+
+
+def to_numbered_deliveries(feed: DataFrame) -> DataFrame:
+    """Like :func:`to_deliveries`, with the ``pull_seq`` of each row's start."""
+    recipients = explode_recipients(filter_forwards(feed)).withColumn("pull_seq", F.col("seq"))
+    rules = {**FORWARD_RULES, "pull_seq": Rule.GREATEST}
+    return upsert(no_rows(feed.sparkSession, STORED_FORWARDS), recipients, FORWARD_KEY, rules, order_by=["seq"])
+
+
+def upsert_stored_forwards(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert rows with distinct keys. A new start wins, unless its ``pull_seq`` is below the stored one's."""
+    old, new = (
+        rows.selectExpr(*FORWARD_KEY, f"struct({', '.join(STORED_FORWARDS.names)}) AS {side}")
+        for rows, side in ((stored, "old"), (changes, "new"))
+    )
+    changing = dict.fromkeys(("start_ts", "pull_seq"), "if(new IS NULL OR old.pull_seq > new.pull_seq, old, new)")
+    return old.join(new, list(FORWARD_KEY), "full").selectExpr(
+        *(f"{changing.get(name, 'coalesce(old, new)')}.{name} AS {name}" for name in STORED_FORWARDS.names)
+    )

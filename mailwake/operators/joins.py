@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailwake.scratch import materialize
+
 # A key filter has at most 2 ** 21 rows of two numbers each.
 _FILTER_WORD_BITS = 21
 
@@ -22,6 +24,17 @@ def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     return facts.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def partitions_touched_by(table: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The rows of a table that share their value of its partition ``column`` with some row of ``changes``.
+
+    Dynamic partition pruning keeps the files of all other partitions from being opened. What is broadcast has one
+    row per partition. Spark prunes only by a side that has a filter and does not come from a cache, so that side is
+    a scratch table, with a filter that every row passes.
+    """
+    touched = materialize(changes.groupBy(column).count()).where("count > 0")
+    return table.join(F.broadcast(touched), column, "left_semi")
+
+
 class KeyFilter:
     """A Bloom filter of the keys of some rows, which splits a much larger table in two without shuffling it.
 

@@ -83,6 +83,17 @@ def hard_bounced_contacts(contacts: DataFrame) -> DataFrame:
     )
 
 
+def compare_feeds(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Each distinct line that two feeds hold unequally often, with its ``published_lines`` and ``current_lines``.
+
+    Both go through one aggregation, so a line with very many copies is counted before it is shuffled.
+    """
+    line = schemas.RESPONSE_FEED.names
+    both = published.selectExpr(*line, "true AS was_sent").union(current.selectExpr(*line, "false"))
+    counts = F.count_if("was_sent").alias("published_lines"), F.count_if(~F.col("was_sent")).alias("current_lines")
+    return both.groupBy(*line).agg(*counts).where("published_lines <> current_lines")
+
+
 def slice_name(window: DateWindow, prefix: str = FILE_PREFIX) -> str:
     """The name of the output that holds a window: the prefix and the first day."""
     return f"{prefix}_{window.start:%Y_%m_%d}"

@@ -26,6 +26,10 @@ class DateWindow:
     def of(cls, start: Day, end: Day) -> "DateWindow":
         return cls(parse_day(start), parse_day(end))
 
+    @classmethod
+    def of_day(cls, day: date) -> "DateWindow":
+        return cls(day, day + timedelta(days=1))
+
     @property
     def length(self) -> int:
         """The number of days."""

@@ -9,7 +9,6 @@ from mailwake.plans.quarantine import set_aside
 from mailwake.plans.warehouse import Warehouse
 from mailwake.session import concurrently
 from mailwake.sources.tables import TableFolder
-from mailwake.sources.versioned import VersionedTable
 
 
 def import_history(warehouse: Warehouse, activities: DataFrame) -> int:
@@ -26,10 +25,6 @@ def adopt_tables(warehouse: Warehouse, tables: TableFolder) -> None:
     if not warehouse.load_log.read().isEmpty():
         raise ValueError(f"the warehouse at {warehouse.root} is already in use")
     import_history(warehouse, tables.activities)
-    _fill(warehouse.deliveries, tables.deliveries)
-    _fill(warehouse.contacts, tables.contacts)
-    _fill(warehouse.load_log.table, tables.load_log)
-
-
-def _fill(table: VersionedTable, rows: DataFrame) -> None:
-    table.rewrite(lambda _: rows)
+    warehouse.deliveries.adopt(tables.deliveries)
+    warehouse.contacts.rewrite(lambda _: tables.contacts)
+    warehouse.load_log.table.rewrite(lambda _: tables.load_log)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from mailwake.operators.contacts import (
     LOOKED_UP_COLUMNS,
+    contact_mentions,
     look_up_contacts,
     missing_contact_ids,
     new_contacts,
     upsert_contacts,
+    without_contact,
 )
 from mailwake.periods import DateWindow
 from mailwake.plans.warehouse import Warehouse
@@ -39,18 +41,28 @@ def resolve_contacts(warehouse: Warehouse, profiles: DataFrame | Fetch, window:
     return store_contacts_of(warehouse, profiles, warehouse.activities.read(window), warehouse.read_forwards(window))
 
 
+def unknown_contacts(warehouse: Warehouse, *fact_tables: DataFrame) -> DataFrame:
+    """The contacts that facts mention and the warehouse lacks, with their numbers of ``fact_rows``.
+
+    Facts are reduced to distinct ids, so a busy contact weighs nothing, and the ids go to the contacts' buckets.
+    """
+    return without_contact(warehouse.contacts.aligned(contact_mentions(*fact_tables)), warehouse.contacts.read())
+
+
 def store_contacts_of(warehouse: Warehouse, profiles: DataFrame | Fetch, *fact_tables: DataFrame) -> Resolution:
     """Look up and store the contacts that the facts mention and the warehouse lacks. Stored rows never change."""
     resolution = Resolution()
 
-    def look_up_missing(stored: DataFrame) -> DataFrame | None:
+    def look_up_missing(_: DataFrame) -> DataFrame | None:
         nonlocal resolution
-        missing = missing_contact_ids(stored, *fact_tables)
+        missing = unknown_contacts(warehouse, *fact_tables)
         wanted, backlog = materialize_measured(missing, fact_rows=F.sum("fact_rows"))
         logger.info("%d fact rows lack a contact", backlog["fact_rows"] or 0)
         if not backlog["fact_rows"]:
             return None
-        known = profiles if isinstance(profiles, DataFrame) else lookup_in_batches(wanted, profiles).where("found")
+        known = profiles
+        if not isinstance(profiles, DataFrame):
+            known = lookup_in_batches(wanted, profiles, policy=warehouse.requests).where("found")
         answers, outcome = materialize_measured(
             look_up_contacts(wanted, known, warehouse.campaign_fields),
             found=F.count_if("found"),

@@ -1,240 +1,128 @@
-"""Carrying out loads once they have been chosen: fetch their rows, store them, and keep the log in step.
+"""Carrying out loads once they have been chosen. Events are added by id and forwards upserted by key, step by step."""
 
-A load goes through its window in steps of some days. A step's rows are written out of sight and made visible only
-once the log confirms that the load is still this run's; then its progress is saved. Storing is repeatable, as events
-are added by id and forwards upserted by key, so a load that died at any point just goes on from its last save.
-"""
-
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import partial
-from itertools import batched, zip_longest
+from itertools import batched
 
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailwake.functions.text import has_value
-from mailwake.functions.times import whole_seconds
-from mailwake.operators.events import has_mail_key, profiles_of_bounces, to_activities, validate_activities
+from mailwake.operators.events import (
+    accept_events,
+    attach_message_names,
+    has_mail_key,
+    normalize_activities,
+    profiles_of_bounces,
+    validate_activities,
+)
 from mailwake.operators.forwards import FORWARD_KEY, explode_recipients, filter_forwards, to_deliveries
-from mailwake.periods import DateWindow
-from mailwake.plans.load_log import ACTIVITY_FEED, DELIVERY_FEED, Load, LoadLost, Save
+from mailwake.plans.load_log import ACTIVITY_FEED, Load
 from mailwake.plans.quarantine import set_aside
+from mailwake.plans.stepping import (
+    Outcome,
+    Pace,
+    Slice,
+    Step,
+    Store,
+    any_holds,
+    count_stored,
+    joined,
+    run_feeds,
+    run_steps,
+    span,
+    tally,
+)
 from mailwake.plans.warehouse import Warehouse
-from mailwake.session import cached, concurrently, overlapping
+from mailwake.session import cached, concurrently
 from mailwake.sources.tables import Provider
+from mailwake.sources.versioned import Change, Check
 
-logger = logging.getLogger(__name__)
-
-# Event loads share one scan per step, filtered by their time ranges. A longer list takes several passes.
+# Event loads share one scan of the feed and of the profiles, filtered by their time ranges, for up to so many steps.
+# A longer list of loads takes several passes.
+STEPS_PER_SCAN = 8
 LOADS_PER_PASS = 100
 
-# So many steps of an event load are prepared at once, so that the cluster is not idle while one is being saved.
+# So many steps of an event load are written at once, so that the cluster is not idle while one is being saved.
 STEPS_AT_ONCE = 3
 
-# The columns that hold a row's type and time, in each feed and in its stored table.
-_FEED_COLUMNS = {ACTIVITY_FEED: ("activity_type", "activity_ts"), DELIVERY_FEED: ("delivery_type", "start_ts")}
-_STORED_COLUMNS = {ACTIVITY_FEED: ("activity_type", "sent_at"), DELIVERY_FEED: ("delivery_type", "start_ts")}
-
-
-@dataclass(frozen=True)
-class Pace:
-    """After how many days of its window a load saves, and after how many saves a run stops, if it is to stop early.
-
-    Six weeks of forwards are usually fewer rows than one week of events, and each of their steps searches all stored
-    keys, so they save less often.
-    """
-
-    event_days: int = 7
-    forward_days: int = 42
-    stop_after: int | None = None
-
-    def __post_init__(self) -> None:
-        if min(self.event_days, self.forward_days) < 1:
-            raise ValueError("a load must cover at least a day between two saves")
-
-    @classmethod
-    def every(cls, days: int | None, stop_after: int | None = None) -> "Pace":
-        return cls(stop_after=stop_after) if days is None else cls(days, days, stop_after)
-
-
-@dataclass(frozen=True)
-class _Slice:
-    """The stretch of one load's window that one step covers."""
-
-    load: Load
-    start: date | datetime
-    end: date
-
-    @property
-    def days(self) -> DateWindow:
-        """Days that hold the slice in any time zone."""
-        is_instant = isinstance(self.start, datetime)
-        return DateWindow(self.start.date() - timedelta(days=1) if is_instant else self.start, self.end)
-
-    @property
-    def stored_within(self) -> "_Slice":
-        """Where the slice's rows end up. A forward takes the start of its last pull, which may lie in any slice."""
-        load = self.load
-        return _Slice(load, load.window.start, load.window.end) if load.feed == DELIVERY_FEED else self
-
-    def may_overlap(self, other: "_Slice") -> bool:
-        rivals = self.load != other.load and self.load.event_type == other.load.event_type
-        return rivals and self.days.start < other.end and other.days.start < self.end
-
-    def holds(self, columns: dict[str, tuple[str, str]] = _FEED_COLUMNS) -> str:
-        kind, time = columns[self.load.feed]
-        return f"{kind} = '{self.load.event_type}' AND {time} >= '{self.start.isoformat()}' AND {time} < '{self.end}'"
-
-
-# Stores a step, given the slices of earlier steps and what to call before publishing; returns its tallies by log id.
-_Store = Callable[[list[_Slice], list[_Slice], Callable[[], None]], dict[int, Row]]
-
 
 def carry_out(warehouse: Warehouse, provider: Provider, loads: Sequence[Load], pace: Pace = Pace()) -> list[Load]:
     """Run loads from where they stand to their window ends, and return them as they were last logged."""
-    if not loads:
-        return []
-    started = warehouse.load_log.start(loads)
-    jobs = {ACTIVITY_FEED: _load_events, DELIVERY_FEED: _load_forwards}
-    by_feed = {feed: [load for load in started if load.feed == feed] for feed in jobs}
-    with warehouse.load_log.kept_alive(started):
-        actions = [partial(jobs[feed], warehouse, provider, own, pace) for feed, own in by_feed.items() if own]
-        return [load for done in concurrently(warehouse.spark, actions) for load in done]
+
+    def run(own: list[Load]) -> list[Load]:
+        return (_load_events if own[0].feed == ACTIVITY_FEED else _load_forwards)(warehouse, provider, own, pace)
+
+    return run_feeds(warehouse.load_log, loads, run)
 
 
 def covered_rows(feed: DataFrame, loads: Sequence[Load]) -> DataFrame:
     """The rows of a feed that any of its loads has yet to read, each once. The filter reaches the scan."""
-    return feed.where(_any_holds([_Slice(load, load.read_from, load.window.end) for load in loads]))
+    return feed.where(any_holds([Slice(load, load.read_from, load.window.end) for load in loads]))
 
 
 def _load_events(warehouse: Warehouse, provider: Provider, loads: Sequence[Load], pace: Pace) -> list[Load]:
     feed, messages, profiles = provider.activity_feed, provider.messages, provider.contact_profiles
-
-    def store(step: list[_Slice], earlier: list[_Slice], before_publishing: Callable[[], None]) -> dict[int, Row]:
-        with cached(feed.where(_any_holds(step))) as fetched:
-            if tallies := _tally(fetched.withColumn("skipped", ~has_mail_key()), step):
-                shared = [other for other in earlier if any(map(other.may_overlap, step))]
-                new = fetched.where(f"NOT ({_any_holds(shared)})")
-                rows = to_activities(new, messages, profiles_of_bounces(new, profiles))
-                ids = min(row.first_seq for row in tallies.values()), max(row.last_seq for row in tallies.values())
-                add = partial(warehouse.activities.add, rows, _span(step), ids, before_publishing)
-                skipped = validate_activities(new.where(~has_mail_key()))
-                concurrently(warehouse.spark, [add, partial(_report, warehouse, "events", skipped, tallies)])
-        return tallies
-
-    passes = batched(loads, LOADS_PER_PASS)
-    steps = (_steps(some, pace.event_days)[: pace.stop_after] for some in passes)
-    return [load for some in steps for load in _run(warehouse, some, store, warehouse.activities.read, STEPS_AT_ONCE)]
+    lacks_id, seqs = ~has_mail_key(), (F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
+    @contextmanager
+    def prepare(slices: list[Slice]) -> Iterator[Store]:
+        fetched = feed.where(any_holds(joined(slices)))
+        accepted = attach_message_names(accept_events(fetched, profiles_of_bounces(fetched, profiles)), messages)
+        with ExitStack() as until_stored:
+            with cached(fetched):
+                count = partial(tally, until_stored.enter_context(cached(accepted)), slices)
+                review = partial(_review, warehouse, "events", fetched, slices, lacks_id, seqs, validate_activities)
+                tallies, kept = concurrently(warehouse.spark, [review, count])
+            yield partial(store, accepted, Outcome(tallies, {piece: row.total for piece, row in kept.items()}))
+
+    def store(accepted: DataFrame, outcome: Outcome, step: Step, earlier: list[Slice], check: Check) -> Outcome:
+        if tallies := [outcome.tallies[piece] for piece in step if piece in outcome.stored]:
+            shared = [other for other in earlier if any(map(other.may_overlap, step))]
+            rows = normalize_activities(accepted.where(f"({any_holds(step)}) AND NOT ({any_holds(shared)})"))
+            ids = min(row.first_seq for row in tallies), max(row.last_seq for row in tallies)
+            warehouse.activities.add(rows, span(step), ids, check)
+        return outcome
+
+    run = partial(run_steps, warehouse.load_log, prepare=prepare, together=STEPS_PER_SCAN, at_once=STEPS_AT_ONCE)
+    return [load for some in batched(loads, LOADS_PER_PASS) for load in run(pace.steps(some))]
 
 
 def _load_forwards(warehouse: Warehouse, provider: Provider, loads: Sequence[Load], pace: Pace) -> list[Load]:
     """Which pull of a forward came last can only be told among all of them, so every step draws on the whole window."""
-    feed = provider.delivery_feed
-    pulls = feed.where(_any_holds([_Slice(load, load.first_read_from, load.window.end) for load in loads]))
+    feed, whole = provider.delivery_feed, [Slice(load, load.first_read_from, load.window.end) for load in loads]
 
-    def store(step: list[_Slice], _: list[_Slice], before_publishing: Callable[[], None]) -> dict[int, Row]:
-        with cached(feed.where(_any_holds(step))) as fetched:
-            if tallies := _tally(fetched.withColumn("skipped", ~has_value("delivery_id")), step):
-                mentioned = explode_recipients(filter_forwards(fetched)).select(*FORWARD_KEY).distinct()
-                changes = settled.join(mentioned, list(FORWARD_KEY), "left_semi")
-                upsert = partial(warehouse.upsert_deliveries, changes, before_publishing)
-                skipped = fetched.where(~has_value("delivery_id"))
-                concurrently(warehouse.spark, [upsert, partial(_report, warehouse, "forwards", skipped, tallies)])
-        return tallies
+    def store(step: Step, _: list[Slice], before_publishing: Check) -> Outcome:
+        fetched = feed.where(any_holds(step))
+        changes = settled if step == whole else _mentioned_in(fetched, settled)
+        review = partial(_review, warehouse, "forwards", fetched, step, ~has_value("delivery_id"))
+        upsert = partial(warehouse.deliveries.upsert, changes, before_publishing)
+        tallies, _ = concurrently(warehouse.spark, [review, upsert])
+        windows = [Slice(piece.load, piece.load.window.start, piece.load.window.end) for piece in step]
+        stored = count_stored(warehouse.read_forwards(span(windows)), windows)
+        return Outcome(tallies, {piece: stored.get(window, 0) for piece, window in zip(step, windows)})
 
-    with cached(to_deliveries(pulls)) as settled:
-        return _run(warehouse, _steps(loads, pace.forward_days)[: pace.stop_after], store, warehouse.read_forwards, 1)
+    with cached(to_deliveries(feed.where(any_holds(whole)))) as settled:
+        return run_steps(warehouse.load_log, pace.steps(loads), lambda _: nullcontext(store))
 
 
-def _steps(loads: Sequence[Load], days: int) -> list[list[_Slice]]:
-    """The first slices of all loads, then their second slices, and so on."""
+def _mentioned_in(pulls: DataFrame, forwards: DataFrame) -> DataFrame:
+    keys = explode_recipients(filter_forwards(pulls)).select(*FORWARD_KEY).distinct()
+    return forwards.join(keys, list(FORWARD_KEY), "left_semi")
 
-    def slices(load: Load) -> list[_Slice]:
-        # A position is an instant, whose day depends on the time zone. The day after it is safely later.
-        done = load.read_from.date() + timedelta(days=1) if isinstance(load.read_from, datetime) else load.read_from
-        ends = [*(day for day in load.window.days()[days::days] if day > done), load.window.end]
-        return [_Slice(load, start, end) for start, end in zip([load.read_from, *ends], ends)]
 
-    return [[piece for piece in step if piece] for step in zip_longest(*map(slices, loads))]
-
-
-def _run(
+def _review(
     warehouse: Warehouse,
-    steps: list[list[_Slice]],
-    store: _Store,
-    read: Callable[[DateWindow], DataFrame],
-    at_once: int,
-) -> list[Load]:
-    log = warehouse.load_log
-    progress = {piece.load.log_id: piece.load for step in steps for piece in step}
-
-    def run_step(number: int, wait_for_turn: Callable[[], object]) -> None:
-        def before_publishing() -> None:
-            wait_for_turn()
-            log.confirm([piece.load for piece in step])
-
-        step = steps[number]
-        tallies = store(step, [piece for earlier in steps[:number] for piece in earlier], before_publishing)
-        wait_for_turn()
-        counted = [piece.stored_within for piece in step]
-        stored = dict(_by_load(read(_span(counted)), counted, _STORED_COLUMNS).count().collect())
-        saved = [_advanced(progress[piece.load.log_id], piece, tallies, stored) for piece in step]
-        log.save([load for load in saved if not load.is_through])
-        log.finish([load for load in saved if load.is_through])
-        for load in saved:
-            progress[load.log_id] = load
-            logger.info("loaded %s up to %s: %d rows fetched", load, load.read_from, load.total)
-
-    try:
-        overlapping(warehouse.spark, [partial(run_step, number) for number in range(len(steps))], at_once)
-    except LoadLost:
-        raise
-    except Exception as error:
-        log.fail([load for load in progress.values() if not load.is_through], error)
-        raise
-    return list(progress.values())
-
-
-def _report(warehouse: Warehouse, kind: str, skipped: DataFrame, tallies: dict[int, Row]) -> None:
+    kind: str,
+    fetched: DataFrame,
+    slices: list[Slice],
+    lacks_id: Column,
+    figures: Sequence[Column] = (),
+    explain: Change = lambda rows: rows,
+) -> dict[Slice, Row]:
+    """Tally raw rows, and set aside those that lack an id."""
+    tallies = tally(fetched, slices, F.count_if(lacks_id).alias("skipped"), *figures)
     if any(row.skipped for row in tallies.values()):
-        set_aside(skipped, warehouse.quarantine_path(f"{kind}_without_ids"))
-
-
-def _any_holds(slices: Sequence[_Slice]) -> str:
-    return " OR ".join(piece.holds() for piece in slices) or "false"
-
-
-def _span(step: Sequence[_Slice]) -> DateWindow:
-    return DateWindow(min(piece.days.start for piece in step), max(piece.end for piece in step))
-
-
-def _by_load(rows: DataFrame, step: Sequence[_Slice], columns: dict[str, tuple[str, str]]) -> GroupedData:
-    """The rows grouped by log id. One that lies in the slices of two loads counts for both."""
-    log_ids = ", ".join(f"if({piece.holds(columns)}, {piece.load.log_id}, NULL)" for piece in step)
-    return rows.selectExpr("*", f"explode(array({log_ids})) AS log_id").where("log_id IS NOT NULL").groupBy("log_id")
-
-
-def _tally(fetched: DataFrame, step: Sequence[_Slice]) -> dict[int, Row]:
-    _, time_column = _FEED_COLUMNS[step[0].load.feed]
-    tallies = _by_load(fetched, step, _FEED_COLUMNS).agg(
-        F.count("*").alias("total"),
-        F.count_if("skipped").alias("skipped"),
-        whole_seconds(F.max(time_column)).alias("last_event_at"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-    )
-    return {row.log_id: row for row in tallies.collect()}
-
-
-def _advanced(load: Load, piece: _Slice, tallies: dict[int, Row], stored: dict[int, int]) -> Load:
-    total, position = load.total, load.position
-    if tally := tallies.get(load.log_id):
-        total, position = total + tally.total, tally.last_event_at.astimezone(UTC)
-    stored_rows = stored.get(load.log_id, 0)
-    if load.saves and load.feed == ACTIVITY_FEED:
-        stored_rows += load.saves[-1].stored_rows
-    save = Save(piece.start, piece.end, total, position, stored_rows)
-    return replace(load, total=total, position=position, saves=(*load.saves, save))
+        set_aside(explain(fetched.where(lacks_id)), warehouse.quarantine_path(f"{kind}_without_ids"))
+    return tallies

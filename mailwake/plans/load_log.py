@@ -3,8 +3,8 @@
 Jobs plan their work from log rows held in Python. There is at most one such row per type and window, so their number
 follows the calendar and not the volume of events.
 
-Besides the public columns, a stored row has the run that owns it, the saves made so far, and whether it is a top-up
-of days that were loaded before.
+Besides the public columns, a stored row has the run that owns it, the saves made so far, whether it is a top-up of days
+that were loaded before, and, if a stream keeps it, the last batch that it includes.
 """
 
 import logging
@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import UTC, date, datetime, timedelta
-from itertools import count
+from itertools import count, product
 from threading import Event, Lock
 from uuid import uuid4
 
@@ -24,11 +24,11 @@ from pyspark.sql.types import ArrayType
 from mailwake import schemas
 from mailwake.operators import audit
 from mailwake.operators.audit import LoadState
-from mailwake.operators.upsert import stamped_if
+from mailwake.operators.upsert import Rule, stamped_if, upsert
 from mailwake.periods import DateWindow
 from mailwake.schemas import DAY, FLAG, NUMBER, TEXT, TIME
 from mailwake.session import literal, literal_rows
-from mailwake.sources.versioned import ConcurrentChange, VersionedTable
+from mailwake.sources.versioned import VersionedTable, despite_rivals
 from mailwake.vocabulary import FORWARD
 
 logger = logging.getLogger(__name__)
@@ -37,15 +37,15 @@ ACTIVITY_FEED = "activity"
 DELIVERY_FEED = "delivery"
 
 _SAVE = schemas.record(loaded_from=TIME, loaded_to=DAY, total=NUMBER, last_event_at=TIME, stored_rows=NUMBER)
-STORED_LOG = schemas.extended(schemas.LOAD_LOG, owner=TEXT, saves=ArrayType(_SAVE), is_topup=FLAG)
+STORED_LOG = schemas.extended(schemas.LOAD_LOG, owner=TEXT, saves=ArrayType(_SAVE), is_topup=FLAG, batch_id=NUMBER)
 
 _PROGRESS = ("last_event_at", "total", "message", "modified_at", "finished_at", "owner", "saves")
 
 # A live load touches its rows this many times within the span after which it would be taken for dead.
 _BEATS = 8
 
-# Jobs on other windows write the log too. A change that loses the race to one of them is made again.
-_ATTEMPTS = 5
+# The owner of the rows that streams keep.
+_STREAM = "stream"
 
 
 class LoadBlocked(Exception):
@@ -139,9 +139,10 @@ class LoadLog:
         return {load.event_type: (load, state) for load, state in _logged(governing, self._state(wanted_end))}
 
     def unfinished(self, types: Sequence[str]) -> list[tuple[Load, LoadState]]:
-        """The governing loads of these types that did not complete, oldest first."""
+        """The governing loads of these types that did not complete, oldest first. A stream's open days are none."""
         state = self._state(F.col("window_to"))
-        return _logged(audit.governing_loads(self._of_types(types)).where(state != LoadState.COMPLETED.value), state)
+        is_left = (state != LoadState.COMPLETED.value) & ~F.col("owner").eqNullSafe(_STREAM)
+        return _logged(audit.governing_loads(self._of_types(types)).where(is_left), state)
 
     def never_attempted(self, feed: str, types: Sequence[str]) -> list[Load]:
         """A load for each of these types that a logged window of the feed lacks, oldest first."""
@@ -221,6 +222,43 @@ class LoadLog:
         """Record an error on loads, which keeps them from being restarted unasked."""
         self.save(loads, error=f"{type(error).__name__}: {error}")
 
+    def advance_stream(
+        self, types: Sequence[str], period: DateWindow, batch_id: int, arrived: Sequence[Load], open_from: date
+    ) -> None:
+        """Add what ``arrived`` for single days to their rows, and finish one per type and day before ``open_from``.
+
+        A batch that the rows include already changes nothing. Neither does one change a finished row, or log a day that
+        some other load of the type covers.
+        """
+        news = {(load.event_type, load.window): load for load in arrived}
+        overlaps = (F.col("window_from") < period.end) & (F.col("window_to") > period.start)
+        related = F.col("event_type").isin(*types) & overlaps & F.expr("is_topup IS NOT TRUE")
+        is_open = related & F.col("owner").eqNullSafe(_STREAM) & F.isnull("finished_at")
+
+        def advanced(log: DataFrame) -> DataFrame:
+            last_id, last_batch = log.agg(F.max("id"), F.max(F.when(related, F.col("batch_id")))).first()
+            if last_batch is not None and batch_id < last_batch:
+                raise LoadBlocked("these days were streamed from another checkpoint")
+            if batch_id == last_batch:
+                return log
+            state = F.when(is_open, LoadState.RUNNING.value).otherwise(LoadState.COMPLETED.value)
+            logged = _logged(log.where(related), state)
+            running = {(load.event_type, load.window): load for load, state in logged if state is LoadState.RUNNING}
+            covered = {(load.event_type, day) for load, _ in logged for day in load.window.days()}
+            new_ids, rows = count((last_id or 0) + 1), []
+            for day, name in product(period.days(), types):
+                key = name, DateWindow.of_day(day)
+                if key in running or ((name, day) not in covered and (key in news or day < open_from)):
+                    load = running.get(key) or Load(*key, next(new_ids), owner=_STREAM)
+                    if new := news.get(key):
+                        position = max(load.position or new.position, new.position)
+                        load = replace(load, total=load.total + new.total, position=position)
+                    rows.append(self._row(load, finished=day < open_from) | {"batch_id": batch_id})
+            fresh = literal_rows(log.sparkSession, rows, STORED_LOG)
+            return upsert(log, fresh, ["id"], dict.fromkeys((*_PROGRESS, "batch_id"), Rule.OVERWRITE))
+
+        self._rewrite(advanced)
+
     def stamp_export(self, window: DateWindow, phase: str) -> None:
         """Record on all rows of a window that its export has now ``"started"`` or ``"finished"``."""
         self._rewrite(lambda log: audit.mark_exported(log, [window], phase, self.clock()))
@@ -292,24 +330,17 @@ class LoadLog:
     def _rewrite(
         self, change: Callable[[DataFrame], DataFrame], owner: str | None = None, owned: Sequence[Load] = ()
     ) -> None:
-        based_on = []
+        """Jobs on other windows write the log too. A change that loses the race to one of them is made again."""
 
         def checked(log: DataFrame) -> DataFrame:
-            based_on.append(self.table.version())
             if owned:
                 self._check_owner(lambda: log, owned)
             return change(log).coalesce(1)
 
         with self._writing:
-            for attempts_left in reversed(range(_ATTEMPTS)):
-                try:
-                    self.table.rewrite(checked)
-                    break
-                except ConcurrentChange:
-                    if not attempts_left:
-                        raise
+            version = despite_rivals(lambda: self.table.rewrite(checked))
             if owner:
-                self._published[owner] = based_on[-1] + 1
+                self._published[owner] = version
 
 
 def _is_one_of(columns: Sequence[str], values: Sequence[tuple]) -> Column:

@@ -8,8 +8,9 @@ from mailwake.operators.audit import LoadState
 from mailwake.operators.events import check_types, filter_load_window, to_activities
 from mailwake.periods import DEFAULT_LOAD_LENGTH, DateWindow, Day, load_window
 from mailwake.plans.contacts import resolve_contacts
-from mailwake.plans.fetching import Pace, carry_out
-from mailwake.plans.load_log import ACTIVITY_FEED, Load, LoadBlocked
+from mailwake.plans.fetching import carry_out
+from mailwake.plans.load_log import ACTIVITY_FEED, Load, LoadBlocked, LoadLog
+from mailwake.plans.stepping import Pace
 from mailwake.plans.warehouse import Warehouse
 from mailwake.sources.tables import Provider
 from mailwake.vocabulary import EVENT_TYPES, FORWARD, LOADED_TYPES
@@ -70,7 +71,12 @@ def load(
         return catch_up(warehouse, provider, types, pace)
     window = load_window(start, end, today=warehouse.clock().date())
     wanted = [Load(event_type, window) for event_type in check_types(types, LOADED_TYPES)]
-    earlier = warehouse.load_log.earlier_attempts(wanted)
+    return _run(warehouse, provider, choose_loads(warehouse.load_log, wanted, retry_failed), pace)
+
+
+def choose_loads(log: LoadLog, wanted: Sequence[Load], retry_failed: bool) -> LoadReport:
+    """Set loads against the log: begin new ones, go on with dead ones and pass finished ones over, or refuse all."""
+    earlier = log.earlier_attempts(wanted)
     report = LoadReport()
     for new in wanted:
         logged, state = earlier.get(new.event_type, (new, None))
@@ -82,8 +88,8 @@ def load(
             report.pass_over(logged, state)
         else:
             raise LoadBlocked(f"cannot load {new}: log row {logged.log_id} for {logged.window} is {state}")
-    _close_completed(warehouse, report)
-    return _run(warehouse, provider, report, pace)
+    _close_completed(log, report)
+    return report
 
 
 def load_backlog(warehouse: Warehouse, provider: Provider, start: Day, end: Day, pace: Pace = Pace()) -> LoadReport:
@@ -130,7 +136,7 @@ def resume(
             report.chosen.append(logged)
         else:
             report.pass_over(logged, state)
-    _close_completed(warehouse, report)
+    _close_completed(warehouse.load_log, report)
     return _run(warehouse, provider, report, pace)
 
 
@@ -159,10 +165,10 @@ def reload_days(warehouse: Warehouse, provider: Provider, start: Day, end: Day)
     warehouse.activities.replace_window(to_activities(fetched, provider.messages, provider.contact_profiles), window)
 
 
-def _close_completed(warehouse: Warehouse, report: LoadReport) -> None:
+def _close_completed(log: LoadLog, report: LoadReport) -> None:
     """Log as finished the loads that died after their last row."""
     states = report.passed_over.items()
-    warehouse.load_log.finish([logged for logged, state in states if state == LoadState.STALE_COMPLETE])
+    log.finish([logged for logged, state in states if state == LoadState.STALE_COMPLETE])
 
 
 def _run(warehouse: Warehouse, provider: Provider, report: LoadReport, pace: Pace = Pace()) -> LoadReport:

@@ -1,21 +1,26 @@
-"""The job that keeps the per-contact, per-message totals up to date."""
+"""The jobs that keep the stored totals up to date. Each takes a batch of stored events under a name of its own."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from mailwake.operators.engagement import merge_message_totals
+from mailwake.operators.engagement import merge_engagement, merge_message_totals
 from mailwake.plans.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def merge_batch(warehouse: Warehouse, events: DataFrame, name: str) -> bool:
-    """Add a batch of stored events to the totals, unless a batch of that name is already in them.
+    """Add events to the totals per contact and message, unless a batch of that name is already in them."""
+    return _reported(warehouse.message_totals.merge(events, merge_message_totals, name), name)
 
-    Counts add up, so a batch must not be merged twice. Its name is published in the same step as the new totals.
-    """
-    merged = warehouse.message_totals.rewrite(lambda totals: merge_message_totals(totals, events), batch=name)
+
+def merge_rollup(warehouse: Warehouse, events: DataFrame, name: str) -> bool:
+    """Add events to the totals per contact, message and delivery, unless a batch of that name is already in them."""
+    return _reported(warehouse.mail_rollup.merge(events, merge_engagement, name), name)
+
+
+def _reported(merged: bool, name: str) -> bool:
     if not merged:
         logger.info("the batch %r is already in the totals", name)
     return merged

@@ -1,29 +1,24 @@
 """The stored tables and output folders that the jobs share."""
 
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailwake import schemas
 from mailwake.operators.audit import STALE_AFTER
-from mailwake.operators.forwards import FORWARD_KEY, FORWARD_RULES, to_deliveries
-from mailwake.operators.upsert import upsert
+from mailwake.operators.forwards import to_deliveries
 from mailwake.periods import DateWindow
 from mailwake.plans.load_log import STORED_LOG, LoadLog
+from mailwake.sources.catalog import BucketedTable
+from mailwake.sources.forwards import ForwardTable
 from mailwake.sources.partitioned import EventTable
-from mailwake.sources.versioned import Split, VersionedTable
+from mailwake.sources.remote import RequestPolicy
+from mailwake.sources.totals import KeyGroups, TotalsTable
+from mailwake.sources.versioned import VersionedTable
 from mailwake.vocabulary import CAMPAIGN_FIELDS
 
-BY_START_DAY = Split(
-    {
-        "start_month": "coalesce(date_format(start_ts, 'yyyy-MM'), 'unknown')",
-        "start_date": "coalesce(date_format(start_ts, 'yyyy-MM-dd'), 'unknown')",
-    }
-)
-
 
 class Warehouse:
     """Everything under one ``root`` on a shared file system.
@@ -31,7 +26,8 @@ class Warehouse:
     The table arguments adopt existing data, which is only ever read. ``activities`` stays attached as history; the
     others are what their tables hold until first changed. ``clock`` gives the present time in the session's zone,
     ``campaign_fields`` the provider account's ids of the three campaign fields, and ``stale_after`` the time without
-    a sign of life after which a load counts as dead.
+    a sign of life after which a load counts as dead. ``requests`` says how the provider's services are called, and
+    ``key_groups`` how finely new tables of totals are partitioned.
     """
 
     def __init__(
@@ -47,17 +43,24 @@ class Warehouse:
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
         campaign_fields: Mapping[str, str] = CAMPAIGN_FIELDS,
         stale_after: timedelta = STALE_AFTER,
+        requests: RequestPolicy = RequestPolicy(),
+        key_groups: KeyGroups = KeyGroups(),
     ):
         self.spark = spark
         self.root = root = str(root).rstrip("/")
         self.clock = clock
         self.campaign_fields = campaign_fields
+        self.requests = requests
+        self.key_groups = key_groups
         self.activities = EventTable(spark, f"{root}/activities", activities)
-        self.deliveries = VersionedTable(spark, f"{root}/deliveries", schemas.DELIVERIES, deliveries, BY_START_DAY)
-        self.contacts = VersionedTable(spark, f"{root}/contacts", schemas.CONTACTS, contacts)
-        self.message_totals = VersionedTable(spark, f"{root}/message_totals", schemas.MESSAGE_TOTALS, message_totals)
-        log_table = VersionedTable(spark, f"{root}/load_log", STORED_LOG, load_log)
-        self.load_log = LoadLog(log_table, clock, stale_after)
+        self.deliveries = ForwardTable(spark, f"{root}/deliveries", deliveries)
+        self.contacts = BucketedTable(spark, f"{root}/contacts", schemas.CONTACTS, "contact_id", contacts)
+        self.message_totals = TotalsTable(
+            spark, f"{root}/message_totals", schemas.MESSAGE_TOTALS, message_totals, key_groups
+        )
+        self.mail_rollup = TotalsTable(spark, f"{root}/mail_rollup", schemas.MAIL_ROLLUP, groups=key_groups)
+        self.load_log = LoadLog(VersionedTable(spark, f"{root}/load_log", STORED_LOG, load_log), clock, stale_after)
+        self.pull_log = LoadLog(VersionedTable(spark, f"{root}/pull_log", STORED_LOG), clock, stale_after)
         self.exports = f"{root}/exports"
 
     def quarantine_path(self, kind: str) -> str:
@@ -66,21 +69,19 @@ class Warehouse:
 
     def read_forwards(self, window: DateWindow | None = None) -> DataFrame:
         """All stored forwards, or those of a window, read from its days alone."""
-        if window is None:
-            return self.deliveries.read()
-        days = (f"start_month={day:%Y-%m}/start_date={day}" for day in window.days())
-        return self.deliveries.read_parts(days).where(window.holds("start_ts"))
+        return self.deliveries.read(window)
 
     def upsert_forwards(self, delivery_feed: DataFrame) -> None:
         """Store the forwards among raw deliveries."""
-        self.upsert_deliveries(to_deliveries(delivery_feed))
+        self.deliveries.upsert(to_deliveries(delivery_feed))
 
-    def upsert_deliveries(self, changes: DataFrame, before_publishing: Callable[[], object] = lambda: None) -> None:
-        """Store rows with distinct keys, rewriting only the days that gain, change or lose one."""
-        fold = partial(upsert, keys=FORWARD_KEY, rules=FORWARD_RULES)
-        self.deliveries.merge(changes, fold, FORWARD_KEY, moving=True, before_publishing=before_publishing)
+    def compact(self, first_open_day: date) -> None:
+        """Merge the small files that frequent loads leave: in closed days of events, the contacts and the index."""
+        self.activities.compact(first_open_day)
+        self.contacts.compact()
+        self.deliveries.compact_index()
 
     def leftovers(self) -> list[str]:
-        """The folders that earlier runs wrote and no table uses any more. The library never deletes these itself."""
-        tables = (self.activities, self.deliveries, self.contacts, self.message_totals, self.load_log.table)
-        return [folder for table in tables for folder in table.leftovers()]
+        """The folders that no table uses any more. The library never deletes these itself."""
+        facts = self.activities, self.deliveries, self.contacts, self.message_totals, self.mail_rollup
+        return [folder for table in (*facts, self.load_log.table, self.pull_log.table) for folder in table.leftovers()]

@@ -68,7 +68,9 @@ WITH {sql.MISSING} SELECT contact_id FROM missing ANTI JOIN contact_profiles USI
 
 def page_contact_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The second page of a hundred in the sorted list of all contacts with stored events."""
-    return contacts.page_contact_ids(contacts.contact_mentions(open_tables(spark, folder).activities), offset=100)
+    mentions = contacts.contact_mentions(open_tables(spark, folder).activities)
+    first_page = next(contacts.contact_id_pages(mentions), [None])
+    return contacts.page_contact_ids(mentions, after=first_page[-1])
 
 
 PAGE_CONTACT_IDS_SQL = """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mailwake.operators import engagement
 from mailwake.operators.upsert import Rule, upsert
-from mailwake.plans.totals import merge_batch
+from mailwake.plans.totals import merge_batch, merge_rollup
 from mailwake.queries.common import new_warehouse, open_tables
 
 _MAIL = "contact_id, message_id, delivery_id"
@@ -74,8 +74,10 @@ ENGAGEMENT_ROLLUP_SQL = f"SELECT {_MAIL}, {_FIRST_SEND}, {_OPENS}, {_CLICKS}, {_
 
 def merge_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """The old year's rollup brought up to date with the later events, which must equal one rollup of them all."""
-    earlier, later = _yearly_batches(open_tables(spark, folder).activities).values()
-    return engagement.merge_engagement(engagement.engagement_rollup(earlier), later)
+    batches, warehouse = _yearly_batches(open_tables(spark, folder).activities), new_warehouse(spark)
+    for name, batch in batches.items():
+        merge_rollup(warehouse, batch, name)
+    return warehouse.mail_rollup.read()
 
 
 MERGE_ENGAGEMENT_SQL = ENGAGEMENT_ROLLUP_SQL

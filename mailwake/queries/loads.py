@@ -11,7 +11,8 @@ from mailwake.operators.joins import lookup
 from mailwake.periods import DateWindow
 from mailwake.plans import loads
 from mailwake.plans.adoption import import_history
-from mailwake.plans.fetching import Pace, covered_rows
+from mailwake.plans.fetching import covered_rows
+from mailwake.plans.stepping import Pace
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries import shared_sql as sql
 from mailwake.queries.common import BACKLOG, HISTORY, NOW, new_warehouse, open_tables

@@ -129,6 +129,21 @@ MESSAGE_TOTALS = record(
     clicked_count=NUMBER,
 )
 
+MAIL_TOTALS = record(
+    contact_id=TEXT,
+    message_id=TEXT,
+    delivery_id=TEXT,
+    first_sent_at=TIME,
+    opened_count=NUMBER,
+    opened_at_first=TIME,
+    opened_at_last=TIME,
+    clicked_count=NUMBER,
+    clicked_at_first=TIME,
+    clicked_at_last=TIME,
+)
+
+MAIL_ROLLUP = extended(MAIL_TOTALS, last_opt_out_at=TIME, last_bounce_at=TIME, bounced=FLAG)
+
 LEGACY_REPORTING = extended(MESSAGE_TOTALS, contact_email=TEXT, message_name=TEXT, added_at=TIME, modified_at=TIME)
 
 # ``message`` is the error text of a failed load. ``last_event_at`` is the load's saved position.
@@ -161,3 +176,6 @@ RESPONSE_FEED = text_record(
         "action_date",
     ]
 )
+
+# A line of the feed, and how often the receiver has it and should have it.
+FEED_CORRECTIONS = extended(RESPONSE_FEED, published_lines=NUMBER, current_lines=NUMBER)

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Up to this many values of an IN list are each compared with the range of every Parquet page.
+PUSHED_VALUES = 200
+
 SQL_SETTINGS = {
     # Adaptive execution splits the partitions that a hot contact blows up and sizes output files.
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +30,11 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
+    # The catalog adds the size of every new partition to that of its table, by which joins are then planned.
+    "spark.sql.statistics.size.autoUpdate.enabled": "true",
+    # Filters on type and time reach the provider's page function.
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 CONCURRENT_JOBS = 8
@@ -98,9 +106,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return literal_rows(spark, [], schema).limit(0)
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows behind a condition that always holds, and that the optimizer moves no filter or join across."""
+    return rows.where(F.spark_partition_id() >= 0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost partitions are computed again."""
+    """Keep ``rows`` on the executors for at least the length of a block. Lost partitions are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

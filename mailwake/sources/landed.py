@@ -35,7 +35,7 @@ def read_options(file_format: str) -> dict[str, object]:
 
 def read_landed(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Landed files under a declared schema. A record that does not fit it stops the job."""
-    return spark.read.options(**read_options(file_format)).load(path, file_format, schema)
+    return spark.read.options(**read_options(file_format)).load(path, file_format, schema).selectExpr(*schema.names)
 
 
 def read_activity_feed(

@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is configured for, be it local, HDFS or an object store."""
 
+import re
 import shutil
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -31,6 +32,15 @@ class Location:
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @cached_property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -41,8 +51,14 @@ class Location:
         """The sorted names in this folder, without the hidden ones that Spark ignores; none if it is absent."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = self._ends_of(self.file_system.listStatus(self.hadoop_path), levels=1)
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a pattern such as ``a=*/b=*``."""
+        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self.file_system.globStatus(self._hadoop("fs.Path")(f"{root}/{pattern}"))
+        return self._ends_of(found, levels=pattern.count("/") + 1)
 
     def size(self) -> int:
         """The number of bytes in this file, or in all files under this folder."""
@@ -104,6 +120,12 @@ class Location:
 
         self.spark.range(len(files)).mapInArrow(copy, "id long").write.format("noop").mode("overwrite").save()
 
+    def _ends_of(self, statuses: JavaObject, levels: int) -> list[str]:
+        """All paths come over from the JVM as one text, which is far cheaper than asking for each."""
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self.spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-levels:]) for path in joined.split("\0") if path)
+
     def _mounted_path(self) -> str:
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
 

@@ -1,31 +1,34 @@
 """Parquet tables split by event month and day, and the event table that is kept that way."""
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from datetime import date
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwake import schemas
 from mailwake.functions.times import month_of
 from mailwake.periods import DateWindow
-from mailwake.scratch import temporary_folder
-from mailwake.session import cached, literal, no_rows
+from mailwake.schemas import DAY, NUMBER, TEXT
+from mailwake.session import literal, no_rows
+from mailwake.sources.catalog import REGISTERING, CatalogEntry
 from mailwake.sources.locations import Location
+from mailwake.sources.versioned import Check, Versions, number_of
 
 PARTITION_COLUMNS = ("event_month", "event_date")
 ROWS_PER_FILE = 1_000_000
 
+_DAYS = dict.fromkeys(PARTITION_COLUMNS, DAY)
+
 
 def write_partitioned(rows: DataFrame, path: str, time_column: str, *sort_by: str) -> None:
     """Store rows under their month and day, in place of whatever those days held. Other days are not touched.
 
     Rows without a time share one partition, which no window reads.
     """
-    writer = _day_writer(rows, time_column, *sort_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = _by_day(rows, time_column).sortWithinPartitions(*PARTITION_COLUMNS, *sort_by).write
+    writer.partitionBy(*PARTITION_COLUMNS).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, window: DateWindow | None = None) -> DataFrame:
@@ -33,7 +36,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, window:
 
     Only the window's months are listed, and only its days' files are opened.
     """
-    schema = schemas.extended(schema, **dict.fromkeys(PARTITION_COLUMNS, schemas.DAY))
+    schema = schemas.extended(schema, **_DAYS)
     months = set(Location(spark, path).names())
     if window:
         months &= {_month_folder(part.start) for part in window.month_slices()}
@@ -44,7 +47,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, window:
 
 
 class EventTable:
-    """The ``activities`` table, which one job at a time may write.
+    """The ``activities`` table: a table of Spark's catalog, with a registered partition for each write and day.
+
+    A write is published by one rename, however many files it has. Its ``mode`` tells whether it adds to its days
+    (``append``) or stands in for all that they held before (``replace`` and ``compact``). Reads are planned from the
+    catalog, which also keeps the table's size and the row counts of compacted days.
 
     ``history`` is an existing table of events that is read as part of this one and never written, which spares a
     new warehouse from copying its largest table before the first load.
@@ -55,13 +62,12 @@ class EventTable:
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
-        self.path = path
         self.history = history
-        self.location = Location(spark, path)
-        # A compacted day waits here for the moment between the old folder's leaving and its own arrival.
-        self._incoming = self.location / "_incoming"
-        self._replaced = self.location / "_replaced"
-        self._added_files: set[str] = set()
+        self.versions = Versions(spark, path)
+        partitions = schemas.record(version=NUMBER, mode=TEXT, **_DAYS)
+        self.entry = CatalogEntry(self.versions.location, schemas.ACTIVITIES, partitions)
+        self._registered = 0
+        self._own_versions: set[int] = set()
 
     def read(self, window: DateWindow | None = None) -> DataFrame:
         """All events, or those of a window."""
@@ -72,71 +78,69 @@ class EventTable:
 
     def read_own(self, window: DateWindow | None = None) -> DataFrame:
         """The events that were written here, with their month and day, and without the attached history."""
-        rows = read_partitioned(self.spark, self.path, schemas.ACTIVITIES, window)
-        for day in _day_folders(self._incoming):
-            if not (self.location / day).exists():
-                waiting = self._scan(self._incoming, [day])
-                rows = rows.unionByName(waiting.where(window.holds("event_date")) if window else waiting)
-        return rows
+        if not self.register():
+            return no_rows(self.spark, schemas.extended(schemas.ACTIVITIES, **_DAYS))
+        rows = self.entry.read().drop("version", "mode")
+        return rows.where(window.holds("event_date")) if window else rows
 
     def add(
         self,
         rows: DataFrame,
         window: DateWindow | None = None,
         ids: tuple[int, int] | None = None,
-        before_publishing: Callable[[], object] = lambda: None,
+        before_publishing: Check = lambda: None,
     ) -> None:
-        """Append the rows whose id is not stored yet, which makes it safe to offer rows again.
+        """Append the rows whose id is not stored yet, which makes it safe to offer rows again, one job at a time.
 
         The ``window`` in which the rows lie, and their lowest and highest ``ids``, narrow the search for stored
-        ones to a sliver of the table. The files are written out of sight; if ``before_publishing`` raises an error,
-        none of them appears.
+        ones to a sliver of the table. If ``before_publishing`` raises an error, no row appears.
         """
-        self._complete_swaps()
-        stored = self.read_own(window).select("id")
+        stored = self.read_own()
+        if window:
+            stored = stored.where(window.holds("event_date") | F.isnull("event_date"))
+        stored = stored.select("id")
         if self.history is not None:
             stored = stored.union(self.history.select("id"))
         if ids:
             stored = stored.where(F.col("id").between(*ids))
-        with temporary_folder(self.spark, "_staging", parent=self.path) as staging:
-            staged = staging / "rows"
-            _day_writer(rows.join(stored, "id", "left_anti"), "sent_at", *self.FILE_ORDER).parquet(staged.path)
-            files = {day: (staged / day).names() for day in _day_folders(staged)}
-            before_publishing()
-            for day, names in files.items():
-                (self.location / day).make_folder()
-                for file in (f"{day}/{name}" for name in names):
-                    (staged / file).rename(self.location / file)
-                    self._added_files.add(file)
+        new = _by_day(rows.join(stored, "id", "left_anti"), "sent_at")
+        self._publish(new, "append", before_publishing=before_publishing)
+
+    def put_days(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+        """Replace every day that occurs in ``rows`` or is named as ``emptied``."""
+        if self.history is not None:
+            raise ValueError("attached history cannot be changed; import it before replacing days")
+        self._publish(_by_day(rows, "sent_at"), "replace", emptied)
+
+    def replace_window(self, rows: DataFrame, window: DateWindow) -> None:
+        """Make ``rows`` the whole content of the window's days, so that a day without rows ends up empty."""
+        self.put_days(rows.where(window.holds("sent_at")), window.days())
 
     def compact(self, first_open_day: date, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
         """Merge the files of each earlier day that has more than its rows need, and return those days.
 
-        No row changes, and a stop at any point loses and doubles none. Of the replaced files, those that this object
-        added are freed; the others are kept among the :meth:`leftovers`. Nothing should read these days meanwhile.
+        No row changes, and a stop at any point loses and doubles none. The compaction is refused if another job has
+        written the table meanwhile. Of the replaced files, those that this object added are freed; the others join
+        the :meth:`leftovers`.
         """
-        self._complete_swaps()
-        closed = (day for day in _day_folders(self.location) if _label(day) < first_open_day.isoformat())
-        file_counts = {day: count for day in closed if (count := len((self.location / day).names())) > 1}
-        if not file_counts:
+        if not (version := self.register()):
             return []
-        label = F.col("event_date").cast("string")
-        row_counts = self._scan(self.location, list(file_counts)).groupBy(label).count().collect()
-        needed = {name: -(-count // rows_per_file) for name, count in row_counts}
-        if not (days := [day for day, count in file_counts.items() if count > needed.get(_label(day), count)]):
+        untidy = self.entry.partitions().where("spec.mode <> 'compact'")
+        candidates = untidy.selectExpr("try_cast(spec.event_date AS date) AS day").where(f"day < '{first_open_day}'")
+        sizes = self._days(day for (day,) in candidates.distinct().collect()).withColumn("file", F.input_file_name())
+        sizes = sizes.groupBy("event_date").agg(F.ceil(F.count("*") / rows_per_file), F.count_distinct("file"))
+        if not (needed := {day: enough for day, enough, files in sizes.collect() if files > enough}):
             return []
-        file_number = F.pmod(F.xxhash64("id"), literal(needed, "map<string, long>")[label])
-        dealt = self._scan(self.location, days).repartition(
-            sum(needed[_label(day)] for day in days), label, file_number
-        )
-        with temporary_folder(self.spark, "_staging", parent=self.path) as staging:
-            writer = dealt.sortWithinPartitions(*PARTITION_COLUMNS, *self.FILE_ORDER).write
-            writer.option("maxRecordsPerFile", 0).partitionBy(*PARTITION_COLUMNS).parquet((staging / "rows").path)
-            for day in days:
-                _move_day(day, staging / "rows", self._incoming)
-                self._retire(day, self.location)
-                _move_day(day, self._incoming, self.location)
-        return [date.fromisoformat(_label(day)) for day in days]
+        files = literal({str(day): count for day, count in needed.items()}, "map<string, long>")
+        file_number = F.pmod(F.xxhash64("id"), files[F.col("event_date").cast("string")])
+        before = self._partition_names()
+        dealt = self._days(needed).repartition(sum(needed.values()), "event_date", file_number)
+        self._publish(dealt, "compact", after=version)
+        for folder in before - self._partition_names():
+            if number_of(folder) in self._own_versions:
+                (self.versions.location / folder).remove()
+        self.entry.sql(f"ANALYZE TABLE PARTITION (version = {version + 1}) COMPUTE STATISTICS")
+        return sorted(needed)
 
     def describe_days(self) -> DataFrame:
         """Each stored day with its rows, distinct contacts, range of ids and number of ``files``."""
@@ -150,69 +154,73 @@ class EventTable:
         )
 
     def leftovers(self) -> list[str]:
-        """The folders of files that compaction has replaced. Nothing reads them, and they may be deleted."""
-        return [(self._replaced / name).path for name in self._replaced.names()]
-
-    def put_days(self, rows: DataFrame) -> None:
-        """Replace every day that occurs in ``rows``."""
-        if self.history is not None:
-            raise ValueError("attached history cannot be changed; import it before replacing days")
-        self._complete_swaps()
-        write_partitioned(rows, self.path, "sent_at", *self.FILE_ORDER)
-
-    def replace_window(self, rows: DataFrame, window: DateWindow) -> None:
-        """Make ``rows`` the whole content of the window's days, so that a day without rows ends up empty."""
-        with cached(rows.where(window.holds("sent_at"))) as fresh:
-            filled = {day for (day,) in fresh.select(F.to_date("sent_at")).distinct().collect()}
-            self.put_days(fresh)
-        for day in set(window.days()) - filled:
-            folder = f"{self.path}/{_month_folder(day)}/event_date={day}"
-            if Location(self.spark, folder).exists():
-                no_rows(self.spark, schemas.ACTIVITIES).write.mode("overwrite").parquet(folder)
-
-    def _scan(self, root: Location, days: list[str]) -> DataFrame:
-        schema = schemas.extended(schemas.ACTIVITIES, **dict.fromkeys(PARTITION_COLUMNS, schemas.DAY))
-        return self.spark.read.schema(schema).option("basePath", root.path).parquet(
-            *((root / day).path for day in days)
-        )
-
-    def _complete_swaps(self) -> None:
-        """Finish the swap that a compaction was stopped in, or call it off if the old folder had not left yet."""
-        for day in _day_folders(self._incoming):
-            if (self.location / day).exists():
-                self._retire(day, self._incoming)
-            else:
-                _move_day(day, self._incoming, self.location)
-
-    def _retire(self, day: str, root: Location) -> None:
-        self._replaced.make_folder()
-        retired = self._replaced / f"{_label(day)}-{uuid4().hex}"
-        (root / day).rename(retired)
-        own = [file for file in self._added_files if file.startswith(f"{day}/")]
-        for file in own:
-            (retired / file.rpartition("/")[2]).remove()
-        self._added_files.difference_update(own)
-
-
-def _day_folders(root: Location) -> list[str]:
-    return [f"{month}/{day}" for month in root.names() for day in (root / month).names()]
+        """The folders that reloads and compactions have replaced. Nothing reads them, and they may be deleted."""
+        version = self.register()
+        return self.versions.unused(_day_folders("*"), self._partition_names(), version) if version else []
+
+    def register(self) -> int:
+        """Bring the catalog up to the latest version, and return that. SQL can then use the table as ``entry.name``."""
+        with REGISTERING:
+            latest = self.versions.latest()
+            if latest in (0, self._registered):
+                return latest
+            if not self._registered:
+                self.entry.create()
+                self.entry.sql("REFRESH TABLE")
+                properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.entry.name}").collect())
+                self._registered = int(properties.get("registered_version", 0))
+            if latest == self._registered + 1:
+                new = self.versions.location.glob(_day_folders(latest))
+                self.entry.add_partitions(new)
+                if any("/mode=append/" not in folder for folder in new):
+                    self._drop_superseded()
+            elif latest != self._registered:
+                self.entry.sql("REPAIR TABLE SYNC PARTITIONS")
+                self._drop_superseded()
+                self.entry.sql("ANALYZE TABLE COMPUTE STATISTICS NOSCAN")
+            self.entry.sql(f"ALTER TABLE SET TBLPROPERTIES (registered_version = {latest})")
+            self._registered = latest
+            return latest
+
+    def _publish(
+        self,
+        dated: DataFrame,
+        mode: str,
+        emptied: Iterable[date] = (),
+        after: int | None = None,
+        before_publishing: Check = lambda: None,
+    ) -> None:
+        def write(folder: Location) -> None:
+            writer = dated.sortWithinPartitions(*PARTITION_COLUMNS, *self.FILE_ORDER).write
+            writer.option("maxRecordsPerFile", 0).partitionBy(*PARTITION_COLUMNS).parquet(f"{folder.path}/mode={mode}")
+            for day in emptied:
+                (folder / f"mode={mode}/{_month_folder(day)}/event_date={day}").make_folder()
 
+        self._own_versions.add(self.versions.publish(write, after, before_publishing=before_publishing))
+        self.register()
 
-def _label(day_folder: str) -> str:
-    """The day as text. That of the rows without a time sorts after every date."""
-    return day_folder.rpartition("=")[2]
+    def _drop_superseded(self) -> None:
+        version = F.expr("bigint(spec.version)")
+        replacing = F.when(F.expr("spec.mode <> 'append'"), version)
+        replaced_at = F.max(replacing).over(Window.partitionBy("spec.event_date"))
+        judged = self.entry.partitions().select("partition", (version < replaced_at).alias("superseded"))
+        self.entry.drop_partitions(name for name, _ in judged.where("superseded").collect())
 
+    def _partition_names(self) -> set[str]:
+        return {row.partition for row in self.entry.partitions().select("partition").collect()}
 
-def _move_day(day: str, source: Location, target: Location) -> None:
-    (target / day.partition("/")[0]).make_folder()
-    (source / day).rename(target / day)
+    def _days(self, days: Iterable[date]) -> DataFrame:
+        return self.read_own().where(F.col("event_date").isin(list(days)))
 
 
-def _day_writer(rows: DataFrame, time_column: str, *sort_by: str) -> DataFrameWriter:
+def _by_day(rows: DataFrame, time_column: str) -> DataFrame:
     """Rebalancing gives a quiet day one file and splits a heavy day over as many tasks as it needs."""
     dated = rows.withColumns({"event_month": month_of(time_column), "event_date": F.to_date(time_column)})
-    arranged = dated.hint("rebalance", "event_date").sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
-    return arranged.write.partitionBy(*PARTITION_COLUMNS)
+    return dated.hint("rebalance", "event_date")
+
+
+def _day_folders(version: int | str) -> str:
+    return f"version={version}/mode=*/event_month=*/event_date=*"
 
 
 def _month_folder(day: date) -> str:

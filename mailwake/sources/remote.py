@@ -1,50 +1,111 @@
-"""Looking contacts up through a service, for when the provider's profiles are not available as a table."""
+"""Calling the provider's services from executors: patiently, at a bounded rate, and for many contacts at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched
+from dataclasses import dataclass
+from itertools import batched, count
+from random import uniform
+from time import monotonic, sleep
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailwake import schemas
+from mailwake.session import ship_library
 
 # The most ids that the provider answers in one request.
 REQUEST_SIZE = 100
 
+T = TypeVar("T")
 Fetch = Callable[[list[str]], Iterable[Mapping[str, object]]]
 
 
+class RequestFailed(Exception):
+    """A request failed every time that it was sent."""
+
+
+@dataclass(frozen=True)
+class RequestPolicy:
+    """How a service is called.
+
+    A request that raises one of the errors ``retry_on`` is sent again, up to ``attempts`` times in all. The pause
+    before that starts at ``first_pause`` seconds and doubles up to ``longest_pause``, plus up to half at random so
+    that workers do not come back in step; an error with a ``retry_after`` in seconds gets at least that. ``workers``
+    tasks, by default one per core, call at the same time. Each keeps to its share of ``per_second``, repeats included.
+    """
+
+    attempts: int = 5
+    first_pause: float = 0.5
+    longest_pause: float = 30.0
+    per_second: float | None = None
+    workers: int | None = None
+    retry_on: tuple[type[Exception], ...] = (Exception,)
+
+    def __post_init__(self) -> None:
+        if any(value is not None and value <= 0 for value in (self.attempts, self.per_second, self.workers)):
+            raise ValueError("the attempts, the rate and the number of workers must be positive")
+
+    def workers_on(self, spark: SparkSession) -> int:
+        return self.workers or spark.sparkContext.defaultParallelism
+
+
+class Caller:
+    """Sends the requests of one of so many ``workers``, one after another."""
+
+    def __init__(self, policy: RequestPolicy, workers: int):
+        self.policy = policy
+        self._gap = workers / policy.per_second if policy.per_second else 0.0
+        self._ready_at = monotonic() + uniform(0, self._gap)
+
+    def send(self, name: str, request: Callable[[], T]) -> T:
+        """The answer to a request, which must read all of it before it returns."""
+        pause = self.policy.first_pause
+        for attempt in count(1):
+            sleep(max(self._ready_at - monotonic(), 0))
+            self._ready_at = monotonic() + self._gap
+            try:
+                return request()
+            except self.policy.retry_on as error:
+                if attempt == self.policy.attempts:
+                    raise RequestFailed(f"request {name} failed {attempt} times, last with {error!r}") from error
+                sleep(max(pause * uniform(1, 1.5), getattr(error, "retry_after", None) or 0))
+                pause = min(2 * pause, self.policy.longest_pause)
+
+
 def lookup_in_batches(
     ids: DataFrame,
     fetch: Fetch,
     schema: StructType = schemas.CONTACT_PROFILES,
     batch_size: int = REQUEST_SIZE,
     workers: int | None = None,
+    policy: RequestPolicy = RequestPolicy(),
 ) -> DataFrame:
     """One row per distinct ``contact_id`` with the columns of ``schema``, ``found`` and ``request_id``.
 
     ``fetch`` runs on the executors. It gets up to ``batch_size`` ids and returns a mapping for each profile it has;
-    order, repeats and profiles that nobody asked for do not matter. A lost task sends its requests again, so
-    ``fetch`` must be safe to repeat. ``workers`` is the number of requests in flight, by default one per core.
-    A request is named after its first id.
+    order, repeats and profiles that nobody asked for do not matter. A request that fails is the only one to be sent
+    again, as ``policy`` says. A lost task sends all of its own again, so ``fetch`` must be safe to repeat. ``workers``
+    overrides the policy's number of requests in flight. A request is named after its first id.
     """
     if batch_size < 1:
         raise ValueError("a request must hold at least one id")
     answer_schema = schemas.extended(schema, found=schemas.FLAG, request_id=schemas.TEXT)
     arrow_schema = to_arrow_schema(answer_schema)
+    workers = workers or policy.workers_on(ids.sparkSession)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        caller = Caller(policy, workers)
         wanted = (contact for batch in batches for contact in batch.column(0).to_pylist())
         for request in batched(wanted, batch_size):
-            profiles = {profile["contact_id"]: profile for profile in fetch(list(request))}
+            profiles = caller.send(request[0], lambda: {row["contact_id"]: row for row in fetch(list(request))})
             answers = [
                 dict(profiles.get(contact, {}), contact_id=contact, found=contact in profiles, request_id=request[0])
                 for contact in request
             ]
             yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-    workers = workers or ids.sparkSession.sparkContext.defaultParallelism
+    ship_library(ids.sparkSession)
     shares = ids.select("contact_id").dropna().distinct().repartitionByRange(workers, "contact_id")
     return shares.sortWithinPartitions("contact_id").mapInArrow(ask, answer_schema)

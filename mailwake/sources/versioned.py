@@ -1,65 +1,102 @@
-"""Parquet tables whose rows change: contacts, forwards, totals and the load log.
+"""Parquet tables that change all at once or not at all.
 
-Spark cannot overwrite a folder that it is reading, and an overwrite that stops half way loses rows. So every change
-writes a new folder and then publishes a small numbered file that lists the folders making up the table. Until that
-file exists, readers and reruns see the table as it was.
+Spark cannot overwrite a folder that it is reading, and an overwrite that stops half way loses rows. So a change is
+written to a hidden folder and published by a single rename, to ``version=<n>``. There is nothing else to it: no log of
+files, and no clean-up. What a change contains is up to the job, which works it out with ordinary joins.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import timedelta
-from itertools import accumulate, count
-from time import monotonic
-from uuid import uuid4
-
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import suppress
+from threading import Lock
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mailwake import schemas
 from mailwake.operators.columns import conform
-from mailwake.operators.joins import KeyFilter, lookup
-from mailwake.session import cached, no_rows
+from mailwake.scratch import temporary_folder
+from mailwake.session import no_rows
 from mailwake.sources.locations import Location
 
-# Appending beyond this many folders joins them, so that small files do not pile up.
-MAX_APPENDED_FOLDERS = 32
-
-# How long a superseded folder stays for the readers that may still be using it.
-READER_GRACE = timedelta(hours=6)
-
+T = TypeVar("T")
 Change = Callable[[DataFrame], DataFrame]
+Check = Callable[[], object]
+
+_ATTEMPTS = 5
+_RENAMING = Lock()
 
 
 class ConcurrentChange(Exception):
     """Another job published a version first. Nothing was changed, and the work can be repeated."""
 
 
-@dataclass(frozen=True)
-class Split:
-    """How a table is split into nested folders: each level's name, and SQL for a row's label there as plain text."""
+def despite_rivals(change: Callable[[], T]) -> T:
+    """Make a change, and make it again a few times if other jobs get in first."""
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentChange):
+            return change()
+    return change()
 
-    levels: dict[str, str]
 
-    def part(self) -> Column:
-        return F.concat_ws("/", *(F.expr(f"concat('{name}=', {label})") for name, label in self.levels.items()))
+class Versions:
+    """The numbered folders under one path."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.location = Location(spark, path)
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
-    last_batch_id: int = -1
+    def latest(self) -> int:
+        """The highest number that was published, or 0."""
+        names = self.location.names()
+        if foreign := [name for name in names if not name.startswith("version=")]:
+            raise ValueError(f"{self.location.path} is not a folder of versions; it holds {foreign[0]!r}")
+        return max(map(number_of, names), default=0)
+
+    def note(self, number: int) -> dict:
+        """What the job that published a version wanted the next job to know."""
+        return json.loads((self.location / f"version={number}/_note.json").read_text()) if number else {}
+
+    def publish(
+        self,
+        write: Callable[[Location], None],
+        after: int | None = None,
+        note: Mapping | None = None,
+        before_publishing: Check = lambda: None,
+    ) -> int:
+        """Have a new folder written, and publish it unless ``before_publishing`` raises an error. Returns its number.
+
+        A change that was worked out from version ``after`` is refused if that is no longer the latest.
+        """
+        with temporary_folder(self.location.spark, "_staging", parent=self.location.path) as staging:
+            staged = staging / staging.name
+            write(staged)
+            if note:
+                (staged / "_note.json").write_text(json.dumps(note))
+            before_publishing()
+            with _RENAMING:
+                number = self.latest() + 1
+                if after in (None, number - 1):
+                    final = self.location / f"version={number}"
+                    staged.rename(final)
+                    # A folder that is renamed to a taken name lands inside that one, where it stays hidden.
+                    if not (final / staged.name).exists():
+                        return number
+        raise ConcurrentChange(f"{self.location.path} was changed by another job")
+
+    def unused(self, pattern: str, used: Iterable[str], latest: int) -> list[str]:
+        """The matching folders from before ``latest`` that are not ``used``, or their whole version if none is."""
+        used = set(used)
+        in_use = set(map(number_of, used))
+        rest = (folder for folder in self.location.glob(pattern) if folder not in used and number_of(folder) < latest)
+        folders = {folder if number_of(folder) in in_use else f"version={number_of(folder)}" for folder in rest}
+        return [f"{self.location.path}/{folder}" for folder in sorted(folders)]
 
 
 class VersionedTable:
-    """A table that changes all at once or not at all. Before its first change it holds the ``initial`` rows.
+    """A table in which each partition is read from the last version that has it. At first it is the ``initial`` rows.
 
-    Folders that this object wrote and later superseded are freed by it after ``READER_GRACE``. Those of other runs
-    are never removed, only listed by :meth:`leftovers`.
+    A partition is named as its folder is, ``column=value/...``. A table without ``partitions`` has a single one.
     """
 
     def __init__(
@@ -68,174 +105,78 @@ class VersionedTable:
         path: str,
         schema: StructType,
         initial: DataFrame | None = None,
-        split: Split | None = None,
+        partitions: StructType = StructType(),
     ):
         self.spark = spark
-        self.schema = schema
+        self.schema = StructType(schema.fields + partitions.fields)
         self.initial = initial
-        self.split = split
-        self.location = Location(spark, path)
-        # For each data folder that this object wrote, when it was superseded; None while it is in use.
-        self._written: dict[str, float | None] = {}
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not disturb the frame."""
-        return self._rows(self._latest())
-
-    def read_parts(self, parts: Iterable[str]) -> DataFrame:
-        """At least the rows of these parts (``level=label/...``) of a split table. Other parts are not opened."""
-        latest = self._latest()
-        return self._rows(replace(latest, folders=self._folders_of(latest, parts)))
-
-    def read_compacted_and_appended(self) -> tuple[DataFrame, DataFrame]:
-        """The table's first folder, and all that was appended to it."""
-        folders = self._latest().folders
-        return self._scan(folders[:1]), self._scan(folders[1:])
+        self.versions = Versions(spark, path)
+        self._levels = partitions.names
+        self._pattern = "/".join(f"{level}=*" for level in ("version", *self._levels))
 
     def version(self) -> int:
         """A number that rises with every change."""
-        return self._latest().number
-
-    def rewrite(self, change: Change, batch: str | None = None) -> bool:
-        """Replace the table by ``change`` of it. A named ``batch`` is applied once; False means it already was."""
-        latest = self._latest()
-        if batch in latest.batches:
-            return False
-        batches = latest.batches if batch is None else [*latest.batches, batch]
-        self._publish(replace(latest, folders=[], batches=batches), change(self._rows(latest)))
-        return True
-
-    def append(
-        self,
-        additions: Callable[[DataFrame], DataFrame | None],
-        compact: Change = lambda rows: rows,
-        batch_id: int | None = None,
-    ) -> None:
-        """Add the ``additions`` to the table, if there are any, and write only those.
-
-        A stream passes its ``batch_id``, so that a retried batch is not added again. Now and then the small folders
-        are joined into one, which ``compact`` may shrink. The first and largest folder is only rewritten once the
-        others have outgrown it.
+        return self.versions.latest()
+
+    def read(self, version: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The table as of a version, by default the latest. Later changes do not disturb the frame.
+
+        With ``only``, other stored partitions are not opened.
         """
-        latest = self._latest()
-        if batch_id is not None and batch_id < latest.last_batch_id:
-            raise ValueError(f"{self.location.path} was filled from another checkpoint")
-        if batch_id == latest.last_batch_id or (added := additions(self._rows(latest))) is None:
-            return
-        if batch_id is not None:
-            latest = replace(latest, last_batch_id=batch_id)
-        if 0 < len(latest.folders) < MAX_APPENDED_FOLDERS:
-            self._publish(latest, added)
-            return
-        sizes = [(self.location / folder).size() for folder in latest.folders]
-        spared = 1 if sum(sizes[:1]) > sum(sizes[1:]) else 0
-        joined = self._rows(replace(latest, folders=latest.folders[spared:]))
-        self._publish(replace(latest, folders=latest.folders[:spared]), compact(joined.unionByName(added)))
-
-    def merge(
+        version = self.version() if version is None else version
+        if not version and self.initial is not None:
+            return conform(self.initial, self.schema)
+        root = self.versions.location.path
+        paths = [f"{root}/{folder}" for name, folder in self._folders(version).items() if only is None or name in only]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(schemas.extended(self.schema, version=schemas.NUMBER))
+        return reader.option("basePath", root).parquet(*paths).drop("version")
+
+    def rewrite(self, change: Change) -> int:
+        """Replace the whole table by ``change`` of it, and return the new version."""
+        version = self.version()
+        return self.replace_partitions(change(self.read(version)), version, emptied=self._folders(version))
+
+    def replace_partitions(
         self,
-        changes: DataFrame,
-        apply: Callable[[DataFrame, DataFrame], DataFrame],
-        keys: Sequence[str],
-        moving: bool = False,
-        before_publishing: Callable[[], object] = lambda: None,
-    ) -> None:
-        """In the parts of a split table that ``changes`` touch, replace rows by ``apply(those rows, changes)``.
-
-        A Bloom filter of the changes' ``keys`` lets nearly all other rows pass by without a join or an aggregation.
-        If rows may be ``moving`` to another part, it also finds their old parts, from the table's key columns alone.
-        Adopted rows are laid out by the first merge.
-        """
-        latest = self._latest()
-        with cached(changes), cached((changed := KeyFilter(changes, keys)).words):
-            rows, touched = self._rows(latest), []
-            if latest.number:
-                parts = changes.select(self.split.part())
-                if moving:
-                    stored = lookup(changed.maybe_in(rows), changes.select(*keys).distinct(), keys, "left_semi")
-                    parts = parts.union(stored.select(self.split.part()))
-                if not (names := [name for (name,) in parts.distinct().collect()]):
-                    return
-                touched = self._folders_of(latest, names)
-                rows = self._scan(touched)
-            merged = changed.not_in(rows).unionByName(apply(changed.maybe_in(rows), changes))
-            kept = [folder for folder in latest.folders if folder not in touched]
-            self._publish(replace(latest, folders=kept), merged, before_publishing)
+        rows: DataFrame,
+        after: int,
+        emptied: Iterable[str] = (),
+        note: Mapping | None = None,
+        before_publishing: Check = lambda: None,
+    ) -> int:
+        """Make ``rows`` the whole content of their partitions and of those ``emptied``. Others stay as they are."""
+
+        def write(folder: Location) -> None:
+            arranged = conform(rows, self.schema)
+            if self._levels:
+                arranged = arranged.hint("rebalance", *self._levels)
+            arranged.write.partitionBy(*self._levels).parquet(folder.path)
+            for name in emptied:
+                (folder / name).make_folder()
+
+        return self.versions.publish(write, after, note, before_publishing)
+
+    def partitions(self, version: int) -> set[str]:
+        return set(self._folders(version))
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the table now."""
-        return [f"{self.location.path}/{folder}" for folder in self._latest().folders]
+        """The folders that hold the table now, in the order of their partitions."""
+        return [f"{self.versions.location.path}/{path}" for _, path in sorted(self._folders(self.version()).items())]
 
     def leftovers(self) -> list[str]:
-        """The superseded or abandoned folders, which may be deleted once nothing reads an older version."""
-        latest = self._latest()
-        names = (name for name in self.location.names() if name.startswith("data-"))
-        settled = (name for name in names if int(name.split("-")[1]) <= latest.number)
-        folders = {folder for name in settled for folder in self._folders_in(name)}
-        return [f"{self.location.path}/{folder}" for folder in sorted(folders.difference(latest.folders))]
-
-    def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so the last is found by bisection instead of listing them all."""
-        beyond = next(2**power for power in count() if not self._version_file(2**power).exists())
-        number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._version_file(n).exists())
-        return _Version(**json.loads(self._version_file(number).read_text())) if number else _Version()
-
-    def _version_file(self, number: int) -> Location:
-        return self.location / f"versions/{number:010d}.json"
-
-    def _folders_of(self, version: _Version, parts: Iterable[str]) -> list[str]:
-        """A table that was once split more coarsely still has folders that hold several parts."""
-        wanted = {folder for part in parts for folder in accumulate(part.split("/"), "{}/{}".format)}
-        return [folder for folder in version.folders if folder.partition("/")[2] in wanted]
-
-    def _folders_in(self, name: str) -> list[str]:
-        folders = [name]
-        for level in self.split.levels if self.split else ():
-            inside = ((folder, part) for folder in folders for part in (self.location / folder).names())
-            folders = [f"{folder}/{part}" for folder, part in inside if part.startswith(f"{level}=")]
-        return folders
-
-    def _rows(self, version: _Version) -> DataFrame:
-        if not version.number and self.initial is not None:
-            return conform(self.initial, self.schema)
-        return self._scan(version.folders)
+        """The superseded folders, which may be deleted once nothing reads an older version."""
+        version = self.version()
+        return self.versions.unused(self._pattern, self._folders(version).values(), version)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.location.path}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
-        levels = self.split.levels if self.split else {}
-        rows = conform(rows, self.schema)
-        if levels:
-            rows = rows.withColumns(
-                {level: F.expr(label) for level, label in levels.items()}
-            ).hint("rebalance", *levels)
-        rows.write.partitionBy(*levels).parquet((self.location / name).path)
-        return self._folders_in(name)
-
-    def _publish(self, base: _Version, rows: DataFrame, before_publishing: Callable[[], object] = lambda: None) -> None:
-        """Publish the version after ``base``: its folders, and a new one with ``rows``."""
-        number = base.number + 1
-        name = f"data-{number:010d}-{uuid4().hex}"
-        version = replace(base, number=number, folders=base.folders + self._write(rows, name))
-        before_publishing()
-        draft, final = self.location / f"versions/_{name}", self._version_file(number)
-        draft.write_text(json.dumps(asdict(version)))
-        try:
-            draft.move_to(final)
-        except Py4JJavaError as error:
-            if not final.exists():
-                raise
-            raise ConcurrentChange(f"version {number} of {self.location.path} was published by another job") from error
-        self._written[name] = None
-        self._free_superseded(version)
-
-    def _free_superseded(self, version: _Version) -> None:
-        now = monotonic()
-        for name in self._written.keys() - {folder.partition("/")[0] for folder in version.folders}:
-            self._written[name] = self._written[name] or now
-            if now - self._written[name] >= READER_GRACE.total_seconds():
-                (self.location / name).remove()
-                del self._written[name]
+    def _folders(self, version: int) -> dict[str, str]:
+        if not (version and self._levels):
+            return {"": f"version={version}"} if version else {}
+        oldest_first = sorted(self.versions.location.glob(self._pattern), key=number_of)
+        return {folder.partition("/")[2]: folder for folder in oldest_first if number_of(folder) <= version}
+
+
+def number_of(folder: str) -> int:
+    """The version that a folder ``version=<n>/...`` lies in."""
+    return int(folder.partition("/")[0].removeprefix("version="))

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from mailwake import schemas
+from mailwake.functions.actions import is_type
 from mailwake.functions.times import is_plausible
 from mailwake.operators.contacts import attach_contacts
-from mailwake.operators.engagement import ROLLUP_RULES, reading_totals
+from mailwake.operators.engagement import merge_reading_totals
 from mailwake.operators.events import (
     accept_events,
     has_mail_key,
@@ -19,7 +20,7 @@ from mailwake.operators.events import (
     profiles_of_bounces,
     to_activities,
 )
-from mailwake.operators.joins import KeyFilter
+from mailwake.operators.joins import KeyFilter, partitions_touched_by
 from mailwake.operators.responses import project_response_rows
 from mailwake.periods import DateWindow
 from mailwake.plans.contacts import contacts_of_batch
@@ -29,20 +30,10 @@ from mailwake.scratch import owned_scratch
 from mailwake.session import cached
 from mailwake.sources.delimited import PIPE_DELIMITED, read_delimited
 from mailwake.sources.tables import Provider
-from mailwake.sources.versioned import Split, VersionedTable
+from mailwake.sources.totals import KeyGroups, TotalsTable
+from mailwake.sources.versioned import VersionedTable
 from mailwake.streaming import events
-from mailwake.vocabulary import MAIL_KEY
-
-MAIL_TOTALS = schemas.extended(
-    schemas.text_record(MAIL_KEY),
-    first_sent_at=TIME,
-    opened_count=NUMBER,
-    opened_at_first=TIME,
-    opened_at_last=TIME,
-    clicked_count=NUMBER,
-    clicked_at_first=TIME,
-    clicked_at_last=TIME,
-)
+from mailwake.vocabulary import CLICK, OPEN, SEND
 
 BOUNCE_ALERTS = schemas.record(message_id=TEXT, window_start=TIME, sends=NUMBER, hard_bounces=NUMBER, alert=FLAG)
 
@@ -55,16 +46,21 @@ def ingest_activities(feed: DataFrame, warehouse: Warehouse, provider: Provider)
     """Add accepted events, however late, to the warehouse's event table. Ids that it already holds are passed over."""
 
     def store(batch: DataFrame, _: int) -> None:
-        day = F.to_date("activity_ts")
         with cached(batch):
-            first, last, start, end = batch.agg(F.min("seq"), F.max("seq"), F.min(day), F.max(day) + 1).first()
-            if first is not None:
-                rows = to_activities(batch, provider.messages, profiles_of_bounces(batch, provider.contact_profiles))
-                warehouse.activities.add(rows, DateWindow(start, end), ids=(first, last))
+            add_events(warehouse, batch, provider.messages, profiles_of_bounces(batch, provider.contact_profiles))
 
     return feed.where(is_plausible("activity_ts")).writeStream.foreachBatch(store)
 
 
+def add_events(warehouse: Warehouse, batch: DataFrame, messages: DataFrame, profiles: DataFrame) -> None:
+    """Store a batch of raw events, looking for its ids only among the stored ones of its days."""
+    day = F.to_date("activity_ts")
+    first, last, start, end = batch.agg(F.min("seq"), F.max("seq"), F.min(day), F.max(day) + 1).first()
+    if first is not None:
+        rows = to_activities(batch, messages, profiles)
+        warehouse.activities.add(rows, start and DateWindow(start, end), ids=(first, last))
+
+
 def upsert_forwards(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert the forwards of a delivery stream, which must come in the order of ``seq``, into the warehouse."""
     return feed.writeStream.foreachBatch(lambda batch, _: warehouse.upsert_forwards(batch))
@@ -112,50 +108,44 @@ def append_send_click_matches(feed: DataFrame, path: str, spread: int = events.S
     return _append_to(events.send_click_matches(feed, spread=spread), path)
 
 
-def update_engagement_totals(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Add each batch's sends, opens and clicks to the stored totals of their mails, once. No state is kept.
+def update_engagement_totals(feed: DataFrame, path: str, groups: KeyGroups = KeyGroups()) -> DataStreamWriter:
+    """Merge each batch's sends, opens and clicks, once, into the partitions of stored totals that hold their mails.
 
-    Late opens are scattered over the whole table, so rewriting what they touch would mean rewriting all of it. A
-    batch writes only what it adds to each mail, and those rows are folded into the table now and then.
+    The table has one row per mail after every batch, and the stream keeps no state.
     """
-    table = VersionedTable(feed.sparkSession, path, MAIL_TOTALS)
+    table = TotalsTable(feed.sparkSession, path, schemas.MAIL_TOTALS, groups=groups)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(lambda _: reading_totals(normalize_activities(batch)), _folded_totals, batch_id)
+        table.merge(normalize_activities(batch), merge_reading_totals, batch_id)
 
-    return feed.where(has_mail_key() & F.isnotnull("activity_ts")).writeStream.foreachBatch(store)
+    counted = is_type(SEND, OPEN, CLICK) & has_mail_key() & F.isnotnull("activity_ts")
+    return feed.where(counted).writeStream.foreachBatch(store)
 
 
 def read_engagement_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The present totals of every mail. Only mails that changed since the last full fold are aggregated again."""
-    folded, added = VersionedTable(spark, path, MAIL_TOTALS).read_compacted_and_appended()
-    changed = KeyFilter(added, MAIL_KEY)
-    return changed.not_in(folded).unionByName(_folded_totals(changed.maybe_in(folded).union(added)))
+    """The present totals of every mail."""
+    return TotalsTable(spark, path, schemas.MAIL_TOTALS).read()
 
 
 def update_bounce_alerts(feed: DataFrame, path: str) -> DataStreamWriter:
     """Replace the windows that each batch changed in a table of alerts. Only the last few days are ever rewritten."""
-    table, key = bounce_alert_table(feed.sparkSession, path), ["message_id", "window_start"]
-
-    def replace_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, key, "left_anti").unionByName(changed)
+    table = bounce_alert_table(feed.sparkSession, path)
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.merge(changed, replace_windows, key)
+    def store(batch: DataFrame, _: int) -> None:
+        version = table.version()
+        with cached(batch.withColumn("day", F.to_date("window_start"))) as changed, owned_scratch(table.spark):
+            stored = partitions_touched_by(table.read(version), changed, "day")
+            unchanged = stored.join(changed, ["message_id", "window_start"], "left_anti")
+            table.replace_partitions(unchanged.unionByName(changed), version)
 
     return events.bounce_alerts(feed).writeStream.outputMode("update").foreachBatch(store)
 
 
 def bounce_alert_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored alerts, split by the day on which their window starts."""
-    return VersionedTable(spark, path, BOUNCE_ALERTS, split=Split({"day": "string(to_date(window_start))"}))
+    """The stored alerts, split by the ``day`` on which their window starts."""
+    return VersionedTable(spark, path, BOUNCE_ALERTS, partitions=schemas.record(day=DAY))
 
 
 def _append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink lists each batch's files in a log, so readers see every row exactly once."""
     return rows.writeStream.outputMode("append").format("parquet").option("path", path)
-
-
-def _folded_totals(rows: DataFrame) -> DataFrame:
-    figures = (ROLLUP_RULES[name].fold(name) for name in MAIL_TOTALS.names if name not in MAIL_KEY)
-    return rows.groupBy(*MAIL_KEY).agg(*figures)

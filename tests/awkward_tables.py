@@ -151,7 +151,8 @@ class _Maker(Random):
             if self.random() < 0.03:
                 row |= {"opened_count": 300, "opened_at_last": self.time(STORED_BOUNDS)}
             rows.append({**row, "message_name": self.choice(TEXTS)})
-        return rows
+        around_the_clock = (f"2023-11-15 {hour:02}:30:00" for hour in range(0, 24, 6))
+        return [*rows, *(event(-number, "send", time, "c1", "m1") for number, time in enumerate(around_the_clock, 1))]
 
     def deliveries(self) -> list[dict]:
         pairs = [(f"w{number}", who) for number in range(20, 50) for who in self.sample(CONTACTS, 12)]

@@ -1,8 +1,8 @@
 """Comparing a DataFrame with what DuckDB makes of the same tables, and watching how Spark computes it."""
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 from math import isclose
 from pathlib import Path
@@ -39,9 +39,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def shuffled_rows_per_task(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows_per_task(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds the number of shuffled rows that each of its tasks has read."""
+    return _per_task(spark, lambda metrics: metrics.shuffleReadMetrics().recordsRead())
+
+
+def scanned_rows_per_task(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """The same for the rows that tasks have read from files."""
+    return _per_task(spark, lambda metrics: metrics.inputMetrics().recordsRead())
+
+
+@contextmanager
+def _per_task(spark: SparkSession, figure: Callable[[object], int]) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -52,7 +61,7 @@ def shuffled_rows_per_task(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = store.taskList(stage, 0, 10_000)
-        counts += (tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size()))
+        counts += (figure(tasks.apply(n).taskMetrics().get()) for n in range(tasks.size()))
 
 
 class ReadCounter:

@@ -7,11 +7,11 @@ import pytest
 
 from mailwake.periods import DateWindow
 from mailwake.plans import fetching, loads
-from mailwake.plans.fetching import Pace
 from mailwake.plans.load_log import Load, LoadBlocked, LoadLog, LoadLost
+from mailwake.plans.stepping import Pace
 from mailwake.plans.warehouse import Warehouse
+from mailwake.sources.forwards import ForwardTable
 from mailwake.sources.partitioned import EventTable
-from mailwake.sources.versioned import VersionedTable
 from tests.builders import NOW, at, data_files, event, log_row, profile, raw_event, raw_forward, values
 
 
@@ -122,6 +122,15 @@ def test_a_load_killed_after_storing_is_taken_over_without_doubling(open_warehou
     assert values(warehouse.activities.read(), "id") == [1, 2]
     assert values(warehouse.deliveries.read(), "contact_id") == ["C1", "C2"]
     assert values(warehouse.load_log.read(), "total", "started_at", "finished_at") == [(2, NOW, later), (3, NOW, later)]
+    assert values(warehouse.load_log.read_saves(), "stored_rows") == [2, 2]
+
+
+def test_a_step_whose_rows_are_all_refused_stores_and_counts_nothing(frames, open_warehouse):
+    warehouse = open_warehouse()
+    refused = raw_event(1, "send", "2024-02-01", ""), raw_event(2, "bounce", "2024-02-08", bounce_type="sub_perm")
+    loads.load_activities(warehouse, frames.provider(refused), "2024-02-01", "2024-02-09", ["send", "bounce"])
+    assert values(warehouse.load_log.read_saves(), "total", "stored_rows") == [(0, 0), *[(1, 0)] * 3]
+    assert warehouse.activities.read().isEmpty()
 
 
 def test_two_jobs_cannot_start_the_same_load(open_warehouse):
@@ -192,7 +201,7 @@ def test_a_repair_logs_every_missing_type_and_adds_shared_rows_once(open_warehou
 @pytest.mark.parametrize("job", [loads.resume, lambda *given, types: loads.load(*given, "2024-02", types=types)])
 @pytest.mark.parametrize("event_type", ["send", "forwardtoafriend"])
 def test_a_live_load_that_is_taken_over_publishes_nothing_more(open_warehouse, provider, monkeypatch, job, event_type):
-    later, add, merge = NOW + timedelta(seconds=7201), EventTable.add, VersionedTable.merge
+    later, add, upsert = NOW + timedelta(seconds=7201), EventTable.add, ForwardTable.upsert
 
     def after_takeover(before_publishing):
         def overtaken() -> None:
@@ -202,11 +211,8 @@ def test_a_live_load_that_is_taken_over_publishes_nothing_more(open_warehouse, p
 
         return overtaken
 
-    def slow_merge(*given, moving, before_publishing):
-        merge(*given, moving, after_takeover(before_publishing))
-
     monkeypatch.setattr(EventTable, "add", lambda *given: add(*given[:-1], after_takeover(given[-1])))
-    monkeypatch.setattr(VersionedTable, "merge", slow_merge)
+    monkeypatch.setattr(ForwardTable, "upsert", lambda *given: upsert(*given[:-1], after_takeover(given[-1])))
     warehouse = open_warehouse()
     with pytest.raises(LoadLost):
         loads.load(warehouse, provider, "2024-02", types=[event_type])

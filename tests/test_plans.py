@@ -6,16 +6,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailwake.operators.contacts import contact_id_pages, page_contact_ids
 from mailwake.operators.joins import lookup
+from mailwake.periods import DateWindow
 from mailwake.plans import loads
+from mailwake.plans.contacts import unknown_contacts
+from mailwake.plans.exports import stored_responses
+from mailwake.plans.totals import merge_batch
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.reports.timing import engagement_sessions
 from mailwake.session import settings
 from mailwake.sources.delimited import write_compressed_feed
 from mailwake.sources.partitioned import write_partitioned
-from tests.builders import data_files, raw_event, raw_forward, values
-from tests.comparing import ReadCounter, plan_of, shuffled_rows_per_task
+from tests.builders import contact, data_files, event, raw_event, raw_forward, values
+from tests.comparing import ReadCounter, plan_of, scanned_rows_per_task, shuffled_rows_per_task
 
 # Under these settings a few megabytes behave as terabytes do under the defaults.
 AS_IF_HUGE = {
@@ -115,12 +120,74 @@ def test_no_task_gets_the_whole_of_a_busy_contacts_sessions(spark):
     assert longest == [(ROWS / 3, 200)] and max(tasks) < ROWS / 12
 
 
-def test_an_upsert_does_not_shuffle_the_keys_of_the_history(spark, frames, tmp_path):
+@pytest.fixture
+def with_forwards(spark, tmp_path) -> Warehouse:
+    """60,000 made-up forwards, 2,160 a day."""
     history = spark.range(60_000).selectExpr(
         "concat('W', id) AS delivery_id", "'C1' AS contact_id", "timestamp_seconds(1700000000 + id * 40) AS start_ts"
     )
     warehouse = Warehouse(spark, tmp_path)
-    warehouse.deliveries.rewrite(lambda _: history)
-    with settings(spark, AS_IF_HUGE), shuffled_rows_per_task(spark) as tasks:
-        warehouse.upsert_forwards(frames.delivery_feed(raw_forward(1, "W30000", "2024-02-01", "C1")))
-    assert 2000 < sum(tasks) < 2500 and warehouse.deliveries.read().count() == 60_000
+    warehouse.deliveries.upsert(history)
+    return warehouse
+
+
+def test_a_small_upsert_neither_reads_nor_shuffles_the_keys_of_the_history(spark, frames, with_forwards):
+    with settings(spark, AS_IF_HUGE):
+        with shuffled_rows_per_task(spark) as shuffled:
+            with_forwards.upsert_forwards(frames.delivery_feed(raw_forward(1, "W30000", "2024-02-01", "C1")))
+        with scanned_rows_per_task(spark) as scanned:
+            with_forwards.upsert_forwards(frames.delivery_feed(raw_forward(2, "W40000", "2024-02-01", "C1")))
+    assert 2000 < sum(shuffled) < 2500 and 2000 < sum(scanned) < 6000
+    assert with_forwards.deliveries.read().count() == 60_000
+    moved = with_forwards.read_forwards(DateWindow.of("2024-02", "2024-03"))
+    assert values(moved, "delivery_id") == ["W30000", "W40000"]
+
+
+def test_a_large_upsert_joins_the_index_without_shuffling_it(spark, frames, with_forwards):
+    pulls = (raw_forward(number, f"W{number}", "2024-02-01", "C1") for number in range(30_000, 30_300))
+    with settings(spark, AS_IF_HUGE), shuffled_rows_per_task(spark) as shuffled:
+        with_forwards.upsert_forwards(frames.delivery_feed(*pulls))
+    assert sum(shuffled) < 6000 and with_forwards.deliveries.read().count() == 60_000
+
+
+def test_a_small_batch_leaves_the_other_partitions_of_the_totals_unread_and_unwritten(spark, frames, tmp_path):
+    earlier = spark.range(64_000).selectExpr(
+        "concat('C', id div 200) AS contact_id", "concat('M', id % 200) AS message_id", "1L AS opened_count"
+    )
+    warehouse = Warehouse(spark, tmp_path, message_totals=earlier)
+    merge_batch(warehouse, frames.activities(), "adoption")
+    before, opens = set(warehouse.message_totals.table.current_folders()), frames.activities(event(1, "open", None))
+    with settings(spark, AS_IF_HUGE):
+        with scanned_rows_per_task(spark) as scanned:
+            merge_batch(warehouse, opens, "monday")
+        with shuffled_rows_per_task(spark) as shuffled:
+            merge_batch(warehouse, opens, "tuesday")
+    assert sum(scanned) < 4000 and sum(shuffled) < 8000
+    assert len(before) == 32 and len(before - set(warehouse.message_totals.table.current_folders())) == 1
+    assert values(warehouse.message_totals.read().groupBy("opened_count").count()) == [(1, 63_999), (3, 1)]
+
+
+def test_contacts_are_joined_in_their_buckets_and_an_export_still_splits_the_hot_one(spark, frames, lopsided, tmp_path):
+    known = spark.range(4990).selectExpr("string(id) AS contact_id", "'' AS contact_email")
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.contacts.rewrite(lambda _: known)
+    warehouse.contacts.append(lambda _: frames.contacts(contact("4990", "late@shop.example")))
+    events = lopsided.selectExpr("contact_id", "timestampadd(SECOND, pmod(hash(id), 86400), sent_at) AS sent_at")
+    warehouse = Warehouse(spark, tmp_path, activities=frames.activities().unionByName(events, allowMissingColumns=True))
+    with settings(spark, AS_IF_HUGE):
+        unknown = unknown_contacts(warehouse, lopsided)
+        assert sorted(row.contact_id for row in unknown.collect()) == [str(number) for number in range(4991, 5000)]
+        contact_side = "".join(re.findall(r"\n *\+-.*", plan_of(unknown).partition("LeftAnti")[2]))
+        assert "Bucketed: true" in contact_side and "Exchange" not in contact_side
+        rows = stored_responses(warehouse, DateWindow.of("2023-11", "2024-01"))
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("event_time")).collect()
+    assert max(task.rows for task in per_task) < ROWS / 10
+
+
+def test_a_page_of_ids_is_a_pushed_filter_and_the_pages_make_up_the_list(spark, sample_folder):
+    ids = spark.read.parquet(f"{sample_folder}/contacts.parquet").select("contact_id")
+    plan = plan_of(page_contact_ids(ids, after="8"))
+    assert "GreaterThan(contact_id,8)" in plan and "TakeOrderedAndProject(limit=100," in plan
+    pages = list(contact_id_pages(ids, limit=300))
+    assert sum(pages, []) == values(ids) and {len(page) for page in pages[:-1]} == {300}
+    assert list(contact_id_pages(ids, limit=300, after=pages[1][-1])) == pages[2:]

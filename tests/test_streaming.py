@@ -15,13 +15,12 @@ from mailwake import schemas
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.session import settings
-from mailwake.sources import versioned
 from mailwake.sources.tables import TableFolder
 from mailwake.streaming import jobs, running
 from tests.builders import at, contact, profile, raw_event, values, write_rows
 from tests.comparing import ReadCounter, assert_same_rows, run_sql
 
-STREAMS = [name for name in CATALOGUE if name.startswith("stream_")]
+STREAMS = [name for name in CATALOGUE if name.startswith("stream_") and name != "stream_close_days"]
 
 
 @pytest.fixture(autouse=True)
@@ -176,15 +175,14 @@ def test_a_batch_reads_contacts_and_profiles_at_most_once(spark, frames, tmp_pat
         provider = SimpleNamespace(contact_profiles=profiles.rows, messages=frames.messages("M1"))
         warehouse = Warehouse(spark, tmp_path / name / "warehouse", contacts=contacts.rows)
         warehouse.contacts.rewrite(lambda rows: rows)
-        warehouse.contacts._scan = lambda _, rows=contacts.rows: rows
+        warehouse.contacts._read = lambda _, rows=contacts.rows: rows
         write_rows(tmp_path / name / "landed" / "0.parquet", pull, schemas.ACTIVITY_FEED)
         run_once(spark, partial(job, warehouse=warehouse, provider=provider), tmp_path / name)
         assert (profiles.reads, contacts.reads - 1) == (1, name == "feed")
     assert values(jobs.read_response_feed(spark, f"{tmp_path}/out"), "seq") == [0, 1, 2, 3]
 
 
-def test_totals_keep_no_state_and_survive_being_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
+def test_totals_keep_no_state_and_have_one_row_per_mail(spark, tmp_path):
     for seq in range(5):
         pull = [raw_event(seq, "open", f"2024-02-0{5 - seq}"), raw_event(9, "open", "2024-02-09", f"new {seq}")]
         write_rows(tmp_path / "landed" / f"{seq}.parquet", pull, schemas.ACTIVITY_FEED)

@@ -1,7 +1,7 @@
 """The stored tables change safely and touch no more files than they must."""
 
-from datetime import date, timedelta
-from itertools import count
+import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,10 +15,12 @@ from mailwake.plans.adoption import import_history
 from mailwake.plans.totals import merge_batch
 from mailwake.plans.warehouse import Warehouse
 from mailwake.scratch import frees_scratch, materialize, owned_scratch, shared_folder, temporary_folder
-from mailwake.sources import versioned
+from mailwake.session import settings
+from mailwake.sources.catalog import BucketedTable, CatalogEntry
 from mailwake.sources.locations import Location
 from mailwake.sources.partitioned import EventTable
-from mailwake.sources.versioned import ConcurrentChange, VersionedTable
+from mailwake.sources.totals import KeyGroups
+from mailwake.sources.versioned import ConcurrentChange, VersionedTable, Versions
 from tests.builders import at, data_files, event, forward, raw_forward, values, write_rows
 
 TEXTS = schemas.text_record(["text"])
@@ -26,7 +28,7 @@ TEXTS = schemas.text_record(["text"])
 
 def test_a_change_that_fails_leaves_the_table_as_it_was(spark, frames, tmp_path):
     table = VersionedTable(spark, tmp_path, TEXTS, frames.texts("a"))
-    table.append(lambda _: frames.texts("b"))
+    table.rewrite(lambda rows: rows.union(frames.texts("b")))
     with pytest.raises(PySparkException):
         table.rewrite(lambda rows: rows.withColumn("text", F.raise_error("text").cast("string")))
     assert values(VersionedTable(spark, tmp_path, TEXTS).read()) == ["a", "b"]
@@ -34,7 +36,7 @@ def test_a_change_that_fails_leaves_the_table_as_it_was(spark, frames, tmp_path)
 
 def test_of_two_simultaneous_changes_the_second_is_refused(spark, frames, tmp_path):
     def overtaken(rows):
-        VersionedTable(spark, tmp_path, TEXTS).append(lambda _: frames.texts("first"))
+        VersionedTable(spark, tmp_path, TEXTS).rewrite(lambda _: frames.texts("first"))
         return frames.texts("second")
 
     table = VersionedTable(spark, tmp_path, TEXTS)
@@ -43,26 +45,42 @@ def test_of_two_simultaneous_changes_the_second_is_refused(spark, frames, tmp_pa
     assert values(table.read()) == ["first"]
 
 
-def test_appends_are_compacted_now_and_then(spark, frames, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
+def test_a_rival_that_wins_in_the_moment_of_the_rename_is_noticed(spark, frames, tmp_path, monkeypatch):
     table = VersionedTable(spark, tmp_path, TEXTS)
-    folder_counts = []
-    for letter in "abacdefgh":
-        table.append(lambda _, letter=letter: frames.texts(letter), compact=lambda rows: rows.distinct())
-        folder_counts.append(len(table.current_folders()))
-    assert folder_counts == [1, 2, 3] * 3
-    assert values(table.read()) == list("abcdefgh")
+    table.rewrite(lambda _: frames.texts("first"))
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentChange):
+        patch.setattr(Versions, "latest", lambda _: 0)
+        table.rewrite(lambda _: frames.texts("second"))
+    assert values(table.read()) == ["first"]
+
+
+def test_a_folder_of_something_else_is_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "event_month=2024-01-01").mkdir()
+    with pytest.raises(ValueError):
+        EventTable(spark, str(tmp_path)).read()
 
 
-def test_compaction_spares_a_first_folder_that_outweighs_the_rest(spark, frames, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
-    table = VersionedTable(spark, tmp_path, TEXTS, spark.range(5000).select(F.md5(F.bin("id")).alias("text")))
-    table.append(lambda _: frames.texts("z"))
-    (first,) = table.current_folders()
-    for _ in range(3):
-        table.append(lambda _: frames.texts("z"))
-    assert len(table.current_folders()) == 2 and first in table.current_folders()
-    assert table.read().count() == 5004
+def test_buckets_grow_by_appends_despite_a_rival_and_are_compacted_on_request(spark, frames, tmp_path):
+    def opened() -> BucketedTable:
+        return BucketedTable(spark, f"{tmp_path}/it's here", TEXTS, "text", initial=frames.texts("a"))
+
+    def missing(stored):
+        if rivals:
+            rivals.pop().append(lambda _: frames.texts("c"))
+        return frames.texts("c", "d").subtract(stored)
+
+    table, rivals = opened(), [opened()]
+    table.append(lambda _: frames.texts("b"))
+    earlier = table.read()
+    table.append(missing)
+    assert values(table.read()) == list("abcd") and table.leftovers() == []
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        opened().compact()
+    opened().compact()
+    assert values(earlier) == ["a", "b"] and len(table.leftovers()) == 3
+    for folder in table.leftovers():
+        shutil.rmtree(folder)
+    assert values(table.read()) == list("abcd") and values(table.read().where("text = 'c'")) == ["c"]
 
 
 def test_a_batch_offered_again_is_not_counted_twice(spark, frames, tmp_path):
@@ -72,16 +90,23 @@ def test_a_batch_offered_again_is_not_counted_twice(spark, frames, tmp_path):
     assert values(Warehouse(spark, tmp_path).message_totals.read(), "opened_count") == [2]
 
 
+def test_totals_keep_the_partitions_that_they_were_first_written_with(spark, frames, tmp_path):
+    opens = frames.activities(*(event(n, "open", "2024-01-01", f"C{n}", f"M{n}") for n in range(9)))
+    for name, groups in (("monday", KeyGroups(2, 2)), ("tuesday", KeyGroups(3, 1))):
+        merge_batch(Warehouse(spark, tmp_path, key_groups=groups), opens, name)
+    assert values(Warehouse(spark, tmp_path).message_totals.read(), "opened_count") == [2] * 9
+
+
 def test_a_forward_moves_to_its_new_month_and_other_months_stay_put(spark, frames, tmp_path):
     starts = {"W1": "2023-11-05", "W2": "2023-12-05", "W3": None}
     stored = frames.deliveries(*(forward(delivery, start, "C1") for delivery, start in starts.items()))
     warehouse = Warehouse(spark, tmp_path, deliveries=stored)
     warehouse.upsert_forwards(frames.delivery_feed())
-    november, december, undated = warehouse.deliveries.current_folders()
+    november, december, undated = warehouse.deliveries.table.current_folders()
 
     warehouse.upsert_forwards(frames.delivery_feed(raw_forward(1, "W2", "2024-01-09", "C1", status="skipped")))
-    *kept, january = warehouse.deliveries.current_folders()
-    assert kept == [november, undated]
+    first, emptied, january, last = warehouse.deliveries.table.current_folders()
+    assert [first, last] == [november, undated] and not data_files(emptied) and warehouse.leftovers() == [december]
     assert values(warehouse.deliveries.read(), "delivery_id", "start_ts", "status") == [
         ("W1", at("2023-11-05"), "sent"),
         ("W2", at("2024-01-09"), "sent"),
@@ -94,12 +119,12 @@ def test_a_forward_moves_to_its_new_month_and_other_months_stay_put(spark, frame
 def test_a_one_day_upsert_rewrites_only_the_days_that_gain_change_or_lose_a_row(spark, frames, tmp_path):
     starts = {"W1": "2023-12-05", "W2": "2023-12-05", "W3": "2023-12-06", "W4": "2024-01-08", "W5": "2024-01-09"}
     stored = frames.deliveries(*(forward(delivery, start, "C1") for delivery, start in starts.items()))
-    warehouse = Warehouse(spark, tmp_path, deliveries=stored)
-    warehouse.upsert_forwards(frames.delivery_feed())
-    before = set(warehouse.deliveries.current_folders())
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.deliveries.upsert(stored)
+    before = set(warehouse.deliveries.table.current_folders())
     pulls = (raw_forward(seq, name, "2024-01-09 12:00:00", "C1") for seq, name in enumerate(["W1", "W5", "W6"]))
     warehouse.upsert_forwards(frames.delivery_feed(*pulls))
-    after = set(warehouse.deliveries.current_folders())
+    after = set(warehouse.deliveries.table.current_folders())
     assert sorted(folder[-10:] for folder in after - before) == ["2023-12-05", "2024-01-09"]
     assert sorted(folder[-10:] for folder in after & before) == ["2023-12-06", "2024-01-08"]
     assert set(warehouse.leftovers()) == before - after
@@ -108,25 +133,35 @@ def test_a_one_day_upsert_rewrites_only_the_days_that_gain_change_or_lose_a_row(
     ) == ["W1", "W5", "W6"]
 
 
-def test_forwards_that_were_split_by_month_alone_are_still_read_and_upserted(spark, frames, tmp_path):
-    by_month = versioned.Split({"start_month": "date_format(start_ts, 'yyyy-MM')"})
-    stored = frames.deliveries(forward("W1", "2023-11-05", "C1"), forward("W2", "2023-12-05", "C1"))
-    VersionedTable(spark, tmp_path / "deliveries", schemas.DELIVERIES, split=by_month).rewrite(lambda _: stored)
+def test_an_adopted_month_is_split_when_first_touched_and_in_any_time_zone_loses_nothing(spark, frames, tmp_path):
+    starts = {"W1": "2023-11-05", "W2": "2023-12-05", "W3": "2023-12-05 23:30:00", "W4": "2023-12-09"}
     warehouse = Warehouse(spark, tmp_path)
-    assert warehouse.leftovers() == []
-    warehouse.upsert_forwards(frames.delivery_feed(raw_forward(1, "W2", "2024-01-09", "C1")))
-    assert values(warehouse.read_forwards(DateWindow.of("2023-11", "2024-02")), "delivery_id") == ["W1", "W2"]
-
-
-def test_a_run_frees_the_versions_that_it_wrote_itself_and_lists_the_others(spark, frames, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "READER_GRACE", timedelta(0))
-    earlier_run, table = (VersionedTable(spark, tmp_path, TEXTS) for _ in range(2))
-    earlier_run.rewrite(lambda _: frames.texts("a"))
-    inherited = table.current_folders()
-    for letter in "bcd":
-        table.rewrite(lambda rows, letter=letter: rows.union(frames.texts(letter)))
-    assert table.leftovers() == inherited and len(list(tmp_path.glob("data-*"))) == 2
-    assert values(table.read()) == list("abcd")
+    warehouse.deliveries.adopt(frames.deliveries(*(forward(name, start, "C1") for name, start in starts.items())))
+    assert len(data_files(tmp_path / "deliveries")) == 2
+    moves = {"W5": "2023-12-09", "W2": "2024-01-09", "W4": "2023-12-04"}
+    for (name, start), zone in zip(moves.items(), ["UTC", "Asia/Tokyo", "America/Lima"]):
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            warehouse.upsert_forwards(frames.delivery_feed(raw_forward(1, name, start, "C1")))
+    for folder in warehouse.leftovers():
+        shutil.rmtree(folder)
+    expected = [(name, at(start)) for name, start in sorted((starts | moves).items())]
+    assert values(warehouse.read_forwards(DateWindow.of("2023-11", "2024-02")), "delivery_id", "start_ts") == expected
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert values(warehouse.read_forwards(DateWindow.of("2023-12-06", "2023-12-07")), "delivery_id") == ["W3"]
+
+
+def test_an_upsert_that_stops_after_its_index_is_written_can_be_repeated(spark, frames, tmp_path):
+    def die() -> None:
+        raise OSError("made-up crash")
+
+    table = Warehouse(spark, tmp_path).deliveries
+    table.upsert(frames.deliveries(forward("W1", "2023-11-05", "C1")))
+    with pytest.raises(OSError):
+        table.upsert(frames.deliveries(forward("W1", "2023-12-05", "C1")), before_publishing=die)
+    assert values(table.read(), "start_ts") == [at("2023-11-05")]
+    table.compact_index()
+    table.upsert(frames.deliveries(forward("W1", "2024-01-05", "C1")))
+    assert values(table.read(), "start_ts") == [at("2024-01-05")]
 
 
 @pytest.fixture
@@ -140,27 +175,26 @@ def fragmented(spark, frames, tmp_path) -> EventTable:
 
 
 def test_closed_days_are_compacted_once_and_their_own_files_freed(fragmented, tmp_path):
-    rows, open_day = values(fragmented.read()), data_files(tmp_path / "event_month=2024-02-01/event_date=2024-02-02")
+    rows, open_day = values(fragmented.read()), set(tmp_path.rglob("event_date=2024-02-02/part-*"))
     assert fragmented.compact(date(2024, 2, 2), rows_per_file=1) == []
     assert fragmented.compact(date(2024, 2, 2)) == [date(2024, 1, 31), date(2024, 2, 1)]
     assert values(fragmented.read()) == rows and values(fragmented.describe_days(), "files") == [1, 1, 3]
     files = data_files(tmp_path)
-    assert len(files) == 8 and open_day < files
+    assert len(files) == 8 and len(open_day & files) == 3
     assert fragmented.compact(date(2024, 2, 2)) == [] and data_files(tmp_path) == files
 
 
-@pytest.mark.parametrize("renames", [1, 2, 3])
-def test_a_compaction_that_is_killed_loses_and_doubles_no_row(spark, fragmented, tmp_path, monkeypatch, renames):
+@pytest.mark.parametrize(
+    "owner, step", [(Location, "rename"), (CatalogEntry, "add_partitions"), (CatalogEntry, "drop_partitions")]
+)
+def test_a_compaction_that_is_killed_loses_and_doubles_no_row(spark, fragmented, tmp_path, monkeypatch, owner, step):
     rows, old_names = values(fragmented.read()), {file.name for file in data_files(tmp_path)}
-    rename, calls = Location.rename, count()
 
-    def rename_or_die(source: Location, target: Location) -> None:
-        if next(calls) == renames:
-            raise KeyboardInterrupt
-        rename(source, target)
+    def die(*_) -> None:
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Location, "rename", rename_or_die)
+        patch.setattr(owner, step, die)
         EventTable(spark, str(tmp_path)).compact(date(2024, 2, 2))
     table = EventTable(spark, str(tmp_path))
     assert values(table.read()) == rows
@@ -169,6 +203,31 @@ def test_a_compaction_that_is_killed_loses_and_doubles_no_row(spark, fragmented,
     assert old_names <= {file.name for file in data_files(tmp_path)} and len(table.leftovers()) >= 2
 
 
+def test_a_write_is_one_rename_and_enters_the_catalog_with_its_size(spark, frames, tmp_path, monkeypatch):
+    def size() -> int:
+        details = spark.sql(f"DESCRIBE EXTENDED {table.entry.name}").where("col_name = 'Statistics'")
+        return int(details.first().data_type.split()[0])
+
+    rename, renamed, table = Location.rename, [], EventTable(spark, str(tmp_path))
+    monkeypatch.setattr(Location, "rename", lambda *paths: renamed.append(rename(*paths)))
+    for load in (0, 100):
+        table.add(frames.activities(*(event(load + day, "open", f"2024-01-{day}") for day in range(10, 20))))
+        assert size() >= sum(file.stat().st_size for file in data_files(tmp_path)) > size() * 0.9
+    assert len(renamed) == 2 and table.entry.partitions().count() == 20
+    assert values(spark.sql(f"SELECT id FROM {table.entry.name} WHERE event_date = '2024-01-12'")) == [12, 112]
+
+
+def test_a_lost_catalog_is_rebuilt_from_the_folders_with_or_without_leftovers(spark, frames, fragmented, tmp_path):
+    fragmented.replace_window(frames.activities(event(50, "send", "2024-02-01")), DateWindow.of("2024-02", "2024-03"))
+    fragmented.add(frames.activities(event(51, "send", "2024-02-02")))
+    for _ in range(2):
+        spark.sql(f"DROP TABLE {fragmented.entry.name}")
+        table = EventTable(spark, str(tmp_path))
+        assert values(table.read(), "id") == [*range(6), 50, 51]
+        for folder in table.leftovers():
+            shutil.rmtree(folder)
+
+
 def test_scratch_tables_last_as_long_as_their_owner(spark, frames):
     def folders(rows) -> set[Path]:
         return {Path(file.removeprefix("file:")).parent for file in rows.inputFiles()}
@@ -198,8 +257,8 @@ def test_reading_a_window_opens_no_other_days_files(spark, frames, tmp_path):
     table = EventTable(spark, str(tmp_path))
     table.put_days(frames.activities(*(event(number, "send", day) for number, day in enumerate(days))))
     for day in (days[0], days[1], days[4]):
-        for file in tmp_path.glob(f"*/event_date={day}/part-*"):
-            file.write_text("ruined on purpose, so that opening it fails the test")
+        (file,) = tmp_path.rglob(f"event_date={day}/part-*")
+        file.write_text("ruined on purpose, so that opening it fails the test")
     rows = table.read_own(DateWindow.of("2023-12-31", "2024-01-02"))
     assert values(rows, "id", "event_month") == [(2, date(2023, 12, 1)), (3, date(2024, 1, 1))]
 
@@ -214,6 +273,8 @@ def test_replacing_a_window_empties_days_without_rows_and_spares_the_rest(spark,
         fresh = frames.activities(event(20, "open", "2024-01-02"), event(40, "open", "2024-01-04"))
         table.replace_window(fresh, window)
         assert values(table.read(), "id") == [0, 1, 4, 20]
+    for folder in table.leftovers():
+        shutil.rmtree(folder)
     assert len(before & data_files(tmp_path)) == 3
     table.replace_window(table.read().where("id = 99"), window)
     assert values(table.read(), "id") == [0, 1, 4]

@@ -104,6 +104,9 @@ INQUIRIES: dict[str, Callable[[Scope], DataFrame]] = {
     "exportable_windows": lambda s: audit.exportable_windows(s.log),
     "high_water_marks": lambda s: audit.high_water_marks(s.log),
     "load_coverage_gaps": lambda s: audit.coverage_gaps(s.log, s.period),
+    "finished_days": lambda s: completeness.finished_days(
+        s.log.where(s.period.holds("window_from")), s.events, s.forwards
+    ),
     "load_saves": lambda s: s.warehouse.load_log.read_saves(),
     "topups": lambda s: s.warehouse.load_log.read_topups(),
     # Control figures.

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mailwake.queries import shared_sql as sql
-from mailwake.queries.common import new_warehouse, open_tables
+from mailwake.queries.common import BACKLOG, new_warehouse, open_tables
+from mailwake.reports.completeness import finished_days
 from mailwake.scratch import scratch_path
-from mailwake.streaming import jobs
+from mailwake.streaming import days, jobs
 from mailwake.streaming.running import Job, replay
 from mailwake.vocabulary import MAIL_KEY
 
@@ -116,6 +117,38 @@ def stream_forward_upserts(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_FORWARD_UPSERTS_SQL = f"WITH {sql.upserted_forwards()} SELECT * FROM upserted"
 
 
+def stream_close_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both feeds into a warehouse that holds only contacts, and list the days that this closes in its log."""
+    tables = open_tables(spark, folder)
+    warehouse = new_warehouse(spark, contacts=tables.contacts)
+    for feed, job in ((tables.activity_feed, days.load_event_days), (tables.delivery_feed, days.load_forward_days)):
+        _stream(feed, partial(job, warehouse=warehouse, provider=tables, period=BACKLOG))
+    stored = warehouse.activities.read(BACKLOG), warehouse.read_forwards(BACKLOG)
+    return finished_days(warehouse.load_log.read(), *stored)
+
+
+STREAM_CLOSE_DAYS_SQL = f"""
+WITH {sql.ACCEPTED}, {sql.upserted_forwards()},
+fetched AS (
+    SELECT false AS is_delivery, activity_type AS event_type, activity_ts AS moment, received_at FROM activity_feed
+    UNION ALL SELECT true, delivery_type, start_ts, received_at FROM delivery_feed),
+stored AS (
+    SELECT event_type, moment::DATE AS window_from, count(*) AS stored_rows
+    FROM (SELECT activity_type, sent_at FROM accepted UNION ALL SELECT delivery_type, start_ts FROM pairs)
+         AS facts(event_type, moment) GROUP BY ALL),
+closed AS (
+    SELECT event_type, event_type = 'forwardtoafriend' AS is_delivery, DATE '2024-01-22' + day::INTEGER AS window_from
+    FROM {sql.LOADED_TYPES}, range(42) days(day))
+SELECT c.event_type, window_from, count(moment) AS total, date_trunc('second', max(moment)) AS last_event_at,
+       coalesce(max(stored_rows), 0) AS stored_rows
+FROM closed c JOIN (SELECT is_delivery, max(received_at) AS newest FROM fetched GROUP BY ALL) USING (is_delivery)
+LEFT JOIN stored USING (event_type, window_from)
+LEFT JOIN fetched f ON f.is_delivery = c.is_delivery AND f.event_type = c.event_type AND moment::DATE = window_from
+                   AND received_at <= window_from + 3
+WHERE newest > window_from + 3 GROUP BY c.event_type, window_from
+"""
+
+
 def stream_send_click_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into pairs of a send and a click that answers it within a day."""
     feed = open_tables(spark, folder).activity_feed
@@ -138,7 +171,7 @@ def stream_bounce_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw events into sliding six-hour bounce figures per message, with an alert from 5% on."""
     path = scratch_path(spark, "bounce-alerts")
     _stream(open_tables(spark, folder).activity_feed, partial(jobs.update_bounce_alerts, path=path))
-    return jobs.bounce_alert_table(spark, path).read()
+    return jobs.bounce_alert_table(spark, path).read().drop("day")
 
 
 STREAM_BOUNCE_ALERTS_SQL = f"""

@@ -9,6 +9,7 @@ from mailwake import schemas
 from mailwake.functions.text import has_value
 from mailwake.operators.audit import STALE_AFTER
 from mailwake.operators.events import accept_events
+from mailwake.operators.responses import union_responses
 from mailwake.periods import DateWindow
 from mailwake.session import literal_rows
 from mailwake.vocabulary import EVENT_TYPES
@@ -41,6 +42,16 @@ def audit_event_days(
     )
 
 
+def finished_days(log: DataFrame, activities: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each finished load of a single day with its logged ``total`` and position, beside its ``stored_rows`` now."""
+    key = ["event_type", "window_from"]
+    stored = union_responses(activities, deliveries).groupBy("event_type", F.to_date("event_time")).count()
+    days = log.where(F.isnotnull("finished_at") & (F.col("window_to") == F.col("window_from") + 1))
+    return days.join(stored.toDF(*key, "stored_rows"), key, "left").select(
+        *key, "total", "last_event_at", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")
+    )
+
+
 def _claims(log: DataFrame, period: DateWindow, alive_since: datetime) -> DataFrame:
     first, end = F.greatest("window_from", F.lit(period.start)), F.least("window_to", F.lit(period.end))
     sound = ~has_value("message")

@@ -9,7 +9,8 @@ from mailwake.operators.responses import response_feed
 from mailwake.periods import DateWindow
 from mailwake.plans import exports
 from mailwake.plans.archives import archive_months
-from mailwake.plans.contacts import Resolution
+from mailwake.plans.contacts import Resolution, upsert_profiles
+from mailwake.plans.corrections import correct_exports, read_corrections
 from mailwake.plans.daily import run_daily
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.extracts import compressed_monthly_extracts
@@ -204,3 +205,28 @@ def test_a_month_that_is_refused_on_a_restart_loses_its_old_archive_to_the_quara
     for restart in (True, False):
         assert values(archive_months(emptied, "2023-12", restart=restart)) == [(date(2023, 12, 1), "refused", 0, 0)]
     assert not data_files(stocked.exports) and data_files(f"{stocked.root}/quarantine/withdrawn_archives")
+
+
+def test_corrections_name_just_the_lines_that_changed_and_leave_the_published_files_alone(spark, frames, tmp_path):
+    awkward = contact(" C1", 'a|"b"\r\n@shop.example ', campaign_cd="\\", cell_cd=None)
+    warehouse = Warehouse(spark, tmp_path, contacts=frames.contacts(awkward, contact("C2", "old@shop.example")))
+    stored = [event(1, "open", "2024-01-31", " C1"), event(2, "open", "2024-02-01", "C2")]
+    warehouse.activities.add(frames.activities(*stored, event(3, "open", "2024-02-20", "C2")))
+    published = [output.path for output in exports.export(warehouse, "2024-01", "2024-03")]
+    sent = {file: file.read_bytes() for file in data_files(warehouse.exports)}
+
+    unchanged = correct_exports(warehouse, published, "2024-01", "2024-02-10")
+    assert [file.read_text() for file in data_files(unchanged.path)] == [f"{HEADER}|published_lines|current_lines\n"]
+
+    warehouse.activities.add(frames.activities({**stored[0], "id": 4}))
+    upsert_profiles(warehouse, frames.profiles(profile("C2", "new@shop.example")))
+    corrections = correct_exports(warehouse, published, "2024-01", "2024-02-10")
+    assert (corrections.added, corrections.withdrawn) == (2, 1)
+    assert values(read_corrections(spark, corrections.path), "contact_email", "published_lines", "current_lines") == [
+        (awkward["contact_email"], 1, 2),
+        ("new@shop.example", 0, 1),
+        ("old@shop.example", 1, 0),
+    ]
+    assert {file: file.read_bytes() for file in sent} == sent
+    with pytest.raises(ValueError):
+        correct_exports(warehouse, [f"{published[0]}_mistyped"], "2024-01")

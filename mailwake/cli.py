@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import date, datetime, timedelta
 from functools import cached_property, partial
+from pkgutil import resolve_name
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
@@ -13,19 +14,24 @@ from pyspark.sql import SparkSession
 from mailwake.operators import extracts
 from mailwake.operators.audit import STALE_AFTER
 from mailwake.periods import DateWindow, load_window, parse_day
-from mailwake.plans import adoption, archives, contacts, exports, learning, loads
+from mailwake.plans import adoption, archives, contacts, exports, learning, loads, pulls
+from mailwake.plans.corrections import correct_exports
 from mailwake.plans.daily import run_daily
-from mailwake.plans.fetching import Pace
 from mailwake.plans.inquiries import INQUIRIES, ask
 from mailwake.plans.load_log import LoadBlocked
+from mailwake.plans.stepping import Pace
+from mailwake.plans.totals import merge_batch, merge_rollup
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.scratch import owned_scratch
 from mailwake.session import build_session
 from mailwake.sources.delimited import write_quoted_extract
+from mailwake.sources.paged import PAGE_SIZE, PagedService
+from mailwake.sources.remote import RequestPolicy
 from mailwake.sources.tables import TableFolder
 from mailwake.sources.versioned import ConcurrentChange
 from mailwake.streaming import jobs, running
+from mailwake.streaming.days import load_event_days, load_forward_days
 from mailwake.streaming.events import SPREAD
 from mailwake.vocabulary import CAMPAIGN_FIELDS, LOADED_TYPES
 
@@ -63,6 +69,12 @@ class Run(ExitStack):
     def pace(self) -> Pace:
         return Pace.every(self.options.save_every, self.options.stop_after)
 
+    @property
+    def period(self) -> DateWindow:
+        if not (self.options.start and self.options.end):
+            raise ValueError("this job needs --from and --to")
+        return load_window(self.options.start, self.options.end)
+
     @property
     def as_of(self) -> datetime:
         given = self.options.as_of
@@ -81,6 +93,14 @@ def daily(run: Run) -> None:
     run_daily(run.warehouse, run.tables, run.options.run_date, run.style)
 
 
+def pull(run: Run) -> None:
+    """Pull a window from the provider's paged service, and land it in the table folder."""
+    options = run.options
+    policy = RequestPolicy(options.attempts, per_second=options.requests_per_second, workers=options.workers)
+    service = PagedService(resolve_name(options.service), options.page_size, policy=policy)
+    pulls.pull(run.warehouse, service, options.tables, options.start, options.end, options.types, run.pace)
+
+
 def load(run: Run) -> None:
     """Load a window of events and forwards, or without dates each type's next week."""
     options = run.options
@@ -135,6 +155,18 @@ def export(run: Run) -> None:
         exports.export_next_ready(run.warehouse, run.style)
 
 
+def corrections(run: Run) -> None:
+    """Write the lines that the receiver of published response files must add or withdraw."""
+    style = exports.FeedStyle(run.options.prefix, run.options.clock)
+    correct_exports(run.warehouse, run.options.published, run.options.start, run.options.end, style)
+
+
+def totals(run: Run) -> None:
+    """Merge a window's stored events, once, into the totals per message and per mail. Windows must not overlap."""
+    for merge in (merge_batch, merge_rollup):
+        merge(run.warehouse, run.warehouse.activities.read(run.period), str(run.period))
+
+
 def backfill(run: Run) -> None:
     """Write the response feed of a long window straight from the raw data."""
     exports.backfill(run.warehouse, run.tables, run.options.start, run.options.end, run.style)
@@ -176,7 +208,7 @@ def stream(run: Run) -> None:
     if run.options.batch_bytes and name not in ("events", "response-feed", "engagement-totals"):
         raise ValueError(f"{name} needs each pull whole and in order, so its batches cannot be limited by size")
     folder = f"{run.warehouse.root}/streams/{name}"
-    source = "delivery_feed" if name == "forwards" else "activity_feed"
+    source = "delivery_feed" if name in ("forwards", "forward-days") else "activity_feed"
     schema = getattr(tables, source).schema
     feed = running.read_pulls(run.spark, tables.path_of(source), schema, tables.file_format, run.options.batch_bytes)
     writer = _STREAMS[name](feed, run, f"{folder}/output")
@@ -184,8 +216,8 @@ def stream(run: Run) -> None:
 
 
 def compact(run: Run) -> None:
-    """Merge the small files of the stored events of each day before a given one."""
-    run.warehouse.activities.compact(run.options.before)
+    """Merge the small files of the contacts, the forwards' index and the events of each day before a given one."""
+    run.warehouse.compact(run.options.before)
 
 
 def leftovers(run: Run) -> None:
@@ -225,6 +257,8 @@ def queries(run: Run) -> None:
 _STREAMS = {
     "events": lambda feed, run, path: jobs.ingest_activities(feed, run.warehouse, run.tables),
     "forwards": lambda feed, run, path: jobs.upsert_forwards(feed, run.warehouse),
+    "event-days": lambda feed, run, path: load_event_days(feed, run.warehouse, run.tables, run.period),
+    "forward-days": lambda feed, run, path: load_forward_days(feed, run.warehouse, run.tables, run.period),
     "response-feed": lambda feed, run, path: jobs.write_response_feed(feed, run.warehouse, run.tables, path),
     "distinct-events": lambda feed, run, path: jobs.append_distinct_events(feed, path),
     "daily-totals": lambda feed, run, path: jobs.append_daily_totals(feed, path),
@@ -277,9 +311,22 @@ _STYLE = {
     "--clock": {"choices": ["24h", "12h"], "default": exports.STANDARD.clock},
     "--single-file": {"action": "store_true", "help": "write one unescaped text file"},
 }
+_SERVICE = {
+    "--service": {"required": True, "metavar": "MODULE:FUNCTION", "help": "the function that reads one page"},
+    "--tables": {"required": True, "help": "folder in which the feeds are landed"},
+    "--page-size": {"type": int, "default": PAGE_SIZE},
+    "--attempts": {"type": int, "default": RequestPolicy.attempts, "help": "how often a failing request is sent"},
+    "--requests-per-second": {"type": float, "help": "the most that all workers send together"},
+    "--workers": {"type": int, "help": "requests in flight, by default one per core"},
+}
+_PUBLISHED = {
+    "--published": {"nargs": "+", "required": True, "metavar": "FOLDER", "help": "the outputs that were sent"},
+    **{flag: _STYLE[flag] for flag in ("--prefix", "--clock")},
+}
 
 _COMMANDS: dict[Callable[[Run], None], dict[str, dict]] = {
     daily: _WAREHOUSE | _TABLES | _STYLE | {"--run-date": _DAY},
+    pull: _WAREHOUSE | _SERVICE | _FULL_WINDOW | _TYPES | _PACE,
     load: _WAREHOUSE | _TABLES | _WINDOW | _TYPES | _PACE | {"--retry-failed": {"action": "store_true"}},
     backlog: _WAREHOUSE | _TABLES | _FULL_WINDOW | _PACE,
     resume: _WAREHOUSE | _TABLES | _TYPES | _PACE,
@@ -289,11 +336,13 @@ _COMMANDS: dict[Callable[[Run], None], dict[str, dict]] = {
     resolve: _WAREHOUSE | _TABLES | _WINDOW,
     refresh: _WAREHOUSE | _TABLES,
     export: _WAREHOUSE | _WINDOW | _STYLE,
+    corrections: _WAREHOUSE | _FULL_WINDOW | _PUBLISHED,
+    totals: _WAREHOUSE | _FULL_WINDOW,
     backfill: _WAREHOUSE | _TABLES | _FULL_WINDOW | _STYLE,
     extract: _WAREHOUSE | _WINDOW,
     archive: _WAREHOUSE | _FULL_WINDOW | {"--restart": {"action": "store_true", "help": "write finished months again"}},
     adopt: _WAREHOUSE | _TABLES,
-    stream: _STREAM | _WAREHOUSE | _TABLES,
+    stream: _STREAM | _WAREHOUSE | _TABLES | _WINDOW,
     compact: _WAREHOUSE | {"--before": {**_DAY, "required": True, "help": "the first day that is not closed"}},
     leftovers: _WAREHOUSE,
     learn: _WAREHOUSE | _AS_OF,

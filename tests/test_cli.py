@@ -1,8 +1,10 @@
 """The command line, taken through the life of a warehouse."""
 
+import sys
 from datetime import date
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -14,13 +16,14 @@ from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.session import concurrently
 from mailwake.sources.tables import TableFolder
-from tests.builders import NOW, data_files, values
+from tests.builders import NOW, data_files, raw_event, values
 from tests.comparing import assert_same_rows, run_sql
 
 
 def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_path):
     root = ["--warehouse", str(tmp_path)]
     both = [*root, "--tables", sample_folder]
+    daily = f"{tmp_path}/exports/daily_response_file"
     for command in (
         ["adopt", *both],
         ["resume", *both],
@@ -30,6 +33,8 @@ def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_pat
         ["load", *both, "--from", "2024-02", "--types", "open", "click"],
         ["daily", *both, "--run-date", "2024-03-04"],
         ["stream", "events", *both],
+        ["stream", "forward-days", *both, "--from", "2024-02-20", "--to", "2024-03"],
+        ["totals", *root, "--from", "2023-10", "--to", "2023-11"],
         ["compact", *root, "--before", "2024-01-10"],
         ["resolve", *both, "--from", "2024-02"],
         ["resolve", *both],
@@ -39,6 +44,7 @@ def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_pat
         ["export", *root, "--prefix", "queued"],
         ["export", *root, "--from", "2024-02", "--single-file", "--clock", "12h"],
         ["backfill", *both, "--from", "2024-02-10", "--to", "2024-02-12"],
+        ["corrections", *root, "--from", "2024-03-03", "--to", "2024-03-04", "--published", f"{daily}_2024_03_03"],
         ["extract", *root],
         ["archive", *root, "--from", "2023-12", "--to", "2024-01"],
     ):
@@ -52,6 +58,7 @@ def test_an_old_system_is_adopted_repaired_and_run(spark, sample_folder, tmp_pat
     assert {path.name for path in Path(warehouse.exports).glob("[!.q]*")} == {
         *("daily_response_file_2024_03_03", "daily_response_file_2024_02_01.txt", "daily_response_file_2024_02_10"),
         *("activities_extract_all", "deliveries_extract_all", "contacts_extract_all", "activities_2023_12"),
+        "daily_response_file_corrections_2024_03_03_2024_03_04",
     }
     assert list(Path(warehouse.exports).glob("queued_*"))
 
@@ -79,6 +86,16 @@ def test_an_export_that_was_cut_off_is_listed_by_the_live_warehouse(spark, sampl
     assert main(["query", "audit_event_days", *root]) == 1
 
 
+def test_a_pull_calls_the_named_page_function(spark, tmp_path, monkeypatch):
+    rows = [raw_event(1, "open", "2024-02-01")]
+    service = SimpleNamespace(read_page=lambda event_type, start, page, size: rows * (page == 1))
+    monkeypatch.setitem(sys.modules, "made_up_provider", service)
+    places = ["--warehouse", f"{tmp_path}/own", "--tables", str(tmp_path), "--service", "made_up_provider:read_page"]
+    command = ["pull", *places, "--from", "2024-02-01", "--to", "2024-02-02", "--types", "open"]
+    assert (main([*command, "--page-size", "999"]), main(command)) == (1, 0)
+    assert values(TableFolder(spark, tmp_path).activity_feed, "seq") == [1]
+
+
 def test_a_query_can_be_listed_and_stored(spark, sample_folder, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(CATALOGUE)

@@ -11,7 +11,8 @@ by a word or a context, so frequent ones make no large task.
 
 import json
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial
+from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Where a trained model lies, and its few global figures."""
+    """Where a trained model lies, and its few global figures. ``tag`` ends the names of its folders."""
 
     path: str
     order: int
@@ -60,6 +61,7 @@ class KneserNeyModel:
     vocabulary_size: int
     vocabulary_shards: int
     ngram_shards: int
+    tag: str = ""
     discounts: tuple[tuple[float, float, float], ...] = ()
     empty_context: tuple[int, int, int, int] = (0, 0, 0, 0)
 
@@ -68,19 +70,15 @@ class KneserNeyModel:
         figures = json.loads((Location(spark, path) / "model.json").read_text())
         return cls(**{**figures, "path": qualified(spark, path)})
 
-    @cached_property
+    @property
     def vocabulary(self) -> HashArrays:
         """From a word's hash to its id and count."""
-        return HashArrays(f"{self.path}/vocabulary", self.vocabulary_shards, 2)
+        return HashArrays(f"{self.path}/vocabulary{self.tag}", self.vocabulary_shards, 2, exact=True)
 
     def ngrams(self, width: int) -> HashArrays:
         """From the hash of ``width`` ids to their counts."""
-        return self._tables[width - 1]
-
-    @cached_property
-    def _tables(self) -> list[HashArrays]:
-        fields = [_LOWER_ORDER_FIELDS] * (self.order - 1) + [1]
-        return [HashArrays(f"{self.path}/{n}-grams", self.ngram_shards, count) for n, count in enumerate(fields, 1)]
+        fields = 1 if width == self.order else _LOWER_ORDER_FIELDS
+        return HashArrays(f"{self.path}/{width}-grams{self.tag}", self.ngram_shards, fields)
 
 
 def train(documents: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
@@ -102,7 +100,8 @@ def train(documents: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
             tallies.groupBy("token").agg(F.sum("count").alias("count")), tokens=F.sum("count"), distinct=F.count("*")
         )
         tokens, distinct = sizes["tokens"], sizes["distinct"]
-        model = KneserNeyModel(path, order, tokens, distinct, parts_for(spark, distinct), parts_for(spark, tokens))
+        shards = parts_for(spark, distinct), parts_for(spark, tokens)
+        model = KneserNeyModel(path, order, tokens, distinct, *shards, tag=f"-{uuid4().hex}")
         _write_vocabulary(model, counts)
     with owned_scratch(spark):
         _write_ngrams(model, texts)
@@ -118,7 +117,9 @@ def score(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     add-one model. A null or empty text is its end mark alone. Every row is scored, and columns of these names are
     replaced.
     """
-    scored = with_fields(documents, partial(_score_texts, model), _SCORES, text_of("text"))
+    tables = model.vocabulary, *map(model.ngrams, range(1, model.order + 1))
+    vocabulary, *ngrams = (table.for_lookups(documents.sparkSession) for table in tables)
+    scored = with_fields(documents, partial(_score_texts, model, vocabulary, ngrams), _SCORES, text_of("text"))
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -159,7 +160,7 @@ def _write_vocabulary(model: KneserNeyModel, counts: DataFrame) -> None:
 
 
 def _write_ngrams(model: KneserNeyModel, texts: DataFrame) -> None:
-    blocks = map_batches(texts, partial(_send_ngrams, model), BLOCKS)
+    blocks = map_batches(texts, partial(_send_ngrams, model, model.vocabulary.for_lookups(texts.sparkSession)), BLOCKS)
     for width in range(model.order, 1, -1):
         blocks = _exchange(model, width).receive(blocks, partial(_write_and_send_on, model, width), BLOCKS)
 
@@ -176,9 +177,9 @@ def _exchange(model: KneserNeyModel, width: int) -> Exchange:
     return Exchange(width + table.fields, table.shards, lambda records: hash_columns(records[:width]))
 
 
-def _send_ngrams(model: KneserNeyModel, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _send_ngrams(model: KneserNeyModel, vocabulary: HashArrays, batch: pa.RecordBatch) -> pa.RecordBatch:
     tokens, offsets = _tokens(batch["text"])
-    padded, positions = _with_start_marks(model.vocabulary.lookup(tokens)[0], offsets, model.order - 1)
+    padded, positions = _with_start_marks(vocabulary.lookup(tokens)[0], offsets, model.order - 1)
     ids = [padded[positions - back] for back in reversed(range(model.order))]
     _, records = _summed(np.stack([*ids, np.ones_like(tokens)]), model.order)
     return _exchange(model, model.order).send(records)
@@ -246,14 +247,16 @@ def _discounts(*seen: int) -> tuple[float, float, float]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _score_texts(model: KneserNeyModel, texts: pa.Array) -> pa.RecordBatch:
+def _score_texts(
+    model: KneserNeyModel, vocabulary: HashArrays, ngrams: list[HashArrays], texts: pa.Array
+) -> pa.RecordBatch:
     tokens, offsets = _tokens(texts)
-    ids, frequencies = model.vocabulary.lookup(tokens)
+    ids, frequencies = vocabulary.lookup(tokens)
     padded, positions = _with_start_marks(ids, offsets, model.order - 1)
     chances = np.full(len(tokens), 1 / (model.vocabulary_size + 1))
     context = np.array(model.empty_context)
     for width, discounts in enumerate(model.discounts, start=1):
-        found = model.ngrams(width).lookup(hash_columns(windows(padded, width))).view(np.int64)
+        found = ngrams[width - 1].lookup(hash_columns(windows(padded, width))).view(np.int64)
         counts = found[0, positions - width + 1]
         total, *followers = context
         kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]

@@ -2,13 +2,16 @@
 
 The leading half of a hash chooses a shard and a small bucket in it. Only the trailing half is stored, in ascending
 order within the bucket, beside a code for the entry's values. That takes five to seven bytes per entry, a lookup
-touches three pages, and about one absent key in 250 million is mistaken for a present one.
+touches three pages, and about one absent key in 250 million is mistaken for a present one. An ``exact`` map stores
+whole hashes instead.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from mailwake.llm.support.arrays import as_lists, distinct_values, hash_columns, offsets_of, run_starts, sort_order
 from mailwake.llm.support.packed import part_of
@@ -21,18 +24,27 @@ _MAX_KEPT_MAPPED = 8192
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The shards under ``path``. On a store that is not mounted, a shard is read for each use instead of mapped."""
+    """The shards in the folder ``path``, whose name no other map of the application may have."""
 
     path: str
     shards: int
     fields: int
+    exact: bool = False
+    is_distributed: bool = False
     _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def for_lookups(self, spark: SparkSession) -> "HashArrays":
+        """The finished map, where workers can map it. Unless its store is mounted, each executor fetches it once."""
+        if is_mounted(self.path):
+            return self
+        spark.sparkContext.addFile(self.path, recursive=True)
+        return replace(self, is_distributed=True)
+
     def write_shard(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Inside a task, store all distinct keys of one shard. ``values`` has one line per field."""
         bucket_count = len(keys) // _ENTRIES_PER_BUCKET + 1
-        buckets, tails = self._bucket_of(keys, bucket_count), keys.astype(np.uint32)
-        order, _ = sort_order((buckets << 32 | tails).view(np.uint64))
+        buckets, tails = self._bucket_of(keys, bucket_count), keys if self.exact else keys.astype(np.uint32)
+        order, _ = sort_order(keys if self.exact else (buckets << 32 | tails).view(np.uint64))
         distinct, codes = distinct_values(hash_columns(values))
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(keys))
@@ -66,7 +78,7 @@ class HashArrays:
         bucket_starts, tails, codes, values = self._open(shard)
         if not len(tails):
             return 0
-        buckets, wanted = self._bucket_of(keys, len(bucket_starts) - 1), keys.astype(np.uint32)
+        buckets, wanted = self._bucket_of(keys, len(bucket_starts) - 1), keys.astype(tails.dtype)
         place, last = bucket_starts[buckets].astype(np.int64), bucket_starts[buckets + 1].astype(np.int64) - 1
         for power in reversed(range(int((last - place).max()).bit_length())):
             probe = place + (1 << power)
@@ -83,9 +95,10 @@ class HashArrays:
         with open_file(self._file(shard), mapped=True) as file:
             *arrays, values = (column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
         opened = *arrays, values.reshape(self.fields, -1)
-        if is_mounted(self.path) and len(self._mapped) < _MAX_KEPT_MAPPED:
+        if is_mounted(self._file(shard)) and len(self._mapped) < _MAX_KEPT_MAPPED:
             self._mapped[shard] = opened
         return opened
 
     def _file(self, shard: int) -> str:
-        return f"{self.path}/shard-{shard:06}.arrow"
+        folder = SparkFiles.get(self.path.rpartition("/")[2]) if self.is_distributed else self.path
+        return f"{folder}/shard-{shard:06}.arrow"

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from mailwake.llm import kneser_ney
+from mailwake.llm.support import hash_arrays
 from tests.builders import values
 from tests.llm.corpus import documents, table, with_clashes
 
@@ -91,6 +92,18 @@ def test_held_out_text_is_likelier_than_by_unigrams_and_than_when_reversed(spark
     assert forwards > 0.8 * unigrams > backwards
 
 
+def test_a_model_on_a_store_that_is_not_mounted_is_scored_from_the_executors_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "is_mounted", lambda _: False)
+    texts = chain_texts(5, 40)
+    docs, textbook = documents(spark, texts), TextbookModel(texts, 3)
+    scored = kneser_ney.score(docs, kneser_ney.train(docs, str(tmp_path)))
+    expected = [(number, pytest.approx(textbook.score(text))) for number, text in enumerate(texts)]
+    assert values(scored, "doc_id", "score") == expected
+    for shard in tmp_path.rglob("shard-*"):
+        shard.write_text("ruined on purpose, so that opening it again fails the test")
+    assert values(scored, "doc_id", "score") == expected
+
+
 def test_odd_rows_are_all_scored(spark, tmp_path):
     rows = [(None, None), (1, " \n"), (1, " \n"), (2, "over and " * 200_000)]
     odd = with_clashes(table(spark, "doc_id long, text string", rows), "score", "n_tokens", "token", "part")

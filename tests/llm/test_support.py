@@ -65,6 +65,13 @@ def test_hash_arrays_act_as_a_dictionary(tmp_path, size):
     assert (arrays.lookup(keys[asked]) == stored[:, asked]).all()
 
 
+def test_exact_hash_arrays_tell_apart_keys_that_share_a_bucket_and_their_trailing_half(tmp_path):
+    arrays = HashArrays(str(tmp_path), shards=1, fields=1, exact=True)
+    keys = np.array([3 << 32 | 7, 1 << 32 | 7, 2 << 32 | 7], np.uint64)
+    arrays.write_shard(0, keys[:2], np.array([[30, 10]], np.uint64))
+    assert arrays.lookup(keys).tolist() == [[30, 10, 0]]
+
+
 def test_a_file_of_a_failed_task_never_appears(tmp_path):
     with pytest.raises(OSError), publish_file(f"{tmp_path}/file") as stream:
         stream.write(b"half")

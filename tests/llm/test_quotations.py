@@ -1,6 +1,7 @@
 """Threads rebuilt from quotations. All messages are made up for the tests."""
 
 import textwrap
+from collections import Counter
 from random import Random
 
 import pytest
@@ -51,6 +52,31 @@ def test_a_forest_is_recovered_from_trimmed_and_rewrapped_quotations(spark):
     assert values(linked.where("conversation_id = 0"), "turn", "message_id") == list(enumerate(in_order))
 
 
+def test_parents_are_those_that_comparing_each_message_with_every_earlier_one_finds(spark):
+    random = Random(3)
+    stock = [prose(random, random.randint(1, 6)) for _ in range(25)]
+    mails = [[random.sample(stock, random.randint(1, 3)) for _ in range(random.randint(1, 3))] for _ in range(300)]
+
+    def written(levels: list[list[str]]) -> str:
+        return f"{quoted(written(levels[1:])) if levels[1:] else ''}\n{'. '.join(levels[0])}."
+
+    def weights(levels: list[list[str]]) -> dict:
+        shares = {part: (len(part) + 1) / (len(" ".join(levels[0])) + 1) for part in levels[0]}
+        return {**shares, str(levels[:2]): 3, str(levels[:1]): 1}
+
+    def parent(number: int) -> int | None:
+        for level in range(1, len(mails[number])):
+            votes = Counter()
+            for passage, weight in weights(mails[number][level:]).items():
+                votes[max((n for n in range(number) if passage in weights(mails[n])), default=-1)] += weight
+            if best := [(round(share, 9), n) for n, share in votes.items() if n >= 0 and round(share, 9) >= 0.5]:
+                return max(best)[1]
+        return None
+
+    linked = link_replies(table(spark, MESSAGES, ((n, n, "someone", written(mail)) for n, mail in enumerate(mails))))
+    assert values(linked, "message_id", "parent_id") == [(number, parent(number)) for number in range(len(mails))]
+
+
 def test_ambiguous_and_lost_originals(spark):
     texts = [
         "Shall we meet?",

@@ -1,3 +1,3 @@
 """E-mail response analytics on Spark: load a mail provider's events, store them, export and analyse them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Up to this many values of an IN list are each compared with the range of every Parquet page.
-PUSHED_VALUES = 200
+PUSHED_VALUES = 500
 
 SQL_SETTINGS = {
     # Adaptive execution splits the partitions that a hot contact blows up and sizes output files.

@@ -51,6 +51,9 @@ class CatalogEntry:
     def read(self) -> DataFrame:
         return self.location.spark.table(self.name)
 
+    def properties(self) -> dict[str, str]:
+        return dict(self.location.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
     def partitions(self) -> DataFrame:
         """Each registered ``partition``, and its values as the map ``spec``. No file is looked at."""
         listed = self.location.spark.sql(f"SHOW PARTITIONS {self.name}")

@@ -26,7 +26,7 @@ _PLACE = schemas.text_record(["start_month", "start_date"])
 _INDEX = schemas.extended(_PLACE, delivery_hash=schemas.NUMBER)
 
 # The index is sorted, so with short pages a pushed-down list of deliveries reads a few kilobytes for each.
-_INDEX_OPTIONS = {"parquet.page.row.count.limit": 512}
+_INDEX_OPTIONS = {"parquet.page.row.count.limit": 256}
 
 
 class ForwardTable:

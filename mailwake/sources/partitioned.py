@@ -51,7 +51,8 @@ class EventTable:
 
     A write is published by one rename, however many files it has. Its ``mode`` tells whether it adds to its days
     (``append``) or stands in for all that they held before (``replace`` and ``compact``). Reads are planned from the
-    catalog, which also keeps the table's size and the row counts of compacted days.
+    catalog, which also keeps the table's size and the row counts of compacted days. It takes two statements to swap
+    a day's partitions, so nothing should read a day while it is being replaced.
 
     ``history`` is an existing table of events that is read as part of this one and never written, which spares a
     new warehouse from copying its largest table before the first load.
@@ -162,26 +163,30 @@ class EventTable:
         """Bring the catalog up to the latest version, and return that. SQL can then use the table as ``entry.name``."""
         with REGISTERING:
             latest = self.versions.latest()
-            if latest in (0, self._registered):
-                return latest
-            if not self._registered:
-                self.entry.create()
-                self.entry.sql("REFRESH TABLE")
-                properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.entry.name}").collect())
-                self._registered = int(properties.get("registered_version", 0))
-            if latest == self._registered + 1:
-                new = self.versions.location.glob(_day_folders(latest))
-                self.entry.add_partitions(new)
-                if any("/mode=append/" not in folder for folder in new):
-                    self._drop_superseded()
-            elif latest != self._registered:
-                self.entry.sql("REPAIR TABLE SYNC PARTITIONS")
-                self._drop_superseded()
-                self.entry.sql("ANALYZE TABLE COMPUTE STATISTICS NOSCAN")
-            self.entry.sql(f"ALTER TABLE SET TBLPROPERTIES (registered_version = {latest})")
-            self._registered = latest
+            if latest not in (0, self._registered):
+                self._register_up_to(latest)
+                self._registered = latest
             return latest
 
+    def _register_up_to(self, latest: int) -> None:
+        """Only new versions are looked at, unless the catalog knows none. Then Spark recovers all partitions."""
+        self.entry.create()
+        registered = int(self.entry.properties().get("registered_version", 0))
+        if registered == latest:
+            self.entry.sql("REFRESH TABLE")
+            return
+        if 0 < registered < latest or (registered, latest) == (0, 1):
+            numbers = range(registered + 1, latest + 1)
+            new = [folder for number in numbers for folder in self.versions.location.glob(_day_folders(number))]
+            self.entry.add_partitions(new)
+            if any("/mode=append/" not in folder for folder in new):
+                self._drop_superseded()
+        else:
+            self.entry.sql("REPAIR TABLE SYNC PARTITIONS")
+            self._drop_superseded()
+            self.entry.sql("ANALYZE TABLE COMPUTE STATISTICS NOSCAN")
+        self.entry.sql(f"ALTER TABLE SET TBLPROPERTIES (registered_version = {latest})")
+
     def _publish(
         self,
         dated: DataFrame,

@@ -22,8 +22,8 @@ class KeyGroups:
     a merge leave partitions alone. Use more of them as the table grows.
     """
 
-    messages: int = 16
-    contacts: int = 2
+    messages: int = 64
+    contacts: int = 4
 
     def number(self) -> Column:
         of_message = F.pmod(F.xxhash64("message_id"), F.lit(self.messages))

@@ -85,12 +85,12 @@ class Versions:
         raise ConcurrentChange(f"{self.location.path} was changed by another job")
 
     def unused(self, pattern: str, used: Iterable[str], latest: int) -> list[str]:
-        """The matching folders from before ``latest`` that are not ``used``, or their whole version if none is."""
+        """Of the versions before ``latest``, those without a ``used`` folder, and the others' unused ones."""
         used = set(used)
         in_use = set(map(number_of, used))
-        rest = (folder for folder in self.location.glob(pattern) if folder not in used and number_of(folder) < latest)
-        folders = {folder if number_of(folder) in in_use else f"version={number_of(folder)}" for folder in rest}
-        return [f"{self.location.path}/{folder}" for folder in sorted(folders)]
+        whole = (name for name in self.location.names() if number_of(name) not in in_use)
+        parts = (folder for folder in self.location.glob(pattern) if folder not in used and number_of(folder) in in_use)
+        return [f"{self.location.path}/{folder}" for folder in sorted((*whole, *parts)) if number_of(folder) < latest]
 
 
 class VersionedTable:

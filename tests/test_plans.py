@@ -16,9 +16,10 @@ from mailwake.plans.totals import merge_batch
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.reports.timing import engagement_sessions
-from mailwake.session import settings
+from mailwake.session import PUSHED_VALUES, settings
 from mailwake.sources.delimited import write_compressed_feed
 from mailwake.sources.partitioned import write_partitioned
+from mailwake.sources.totals import KeyGroups
 from tests.builders import contact, data_files, event, raw_event, raw_forward, values
 from tests.comparing import ReadCounter, plan_of, scanned_rows_per_task, shuffled_rows_per_task
 
@@ -143,18 +144,19 @@ def test_a_small_upsert_neither_reads_nor_shuffles_the_keys_of_the_history(spark
     assert values(moved, "delivery_id") == ["W30000", "W40000"]
 
 
-def test_a_large_upsert_joins_the_index_without_shuffling_it(spark, frames, with_forwards):
-    pulls = (raw_forward(number, f"W{number}", "2024-02-01", "C1") for number in range(30_000, 30_300))
+@pytest.mark.parametrize("size", [PUSHED_VALUES, PUSHED_VALUES + 1])
+def test_a_larger_upsert_does_not_shuffle_the_index_whether_pushed_down_or_joined(spark, frames, with_forwards, size):
+    pulls = (raw_forward(number, f"W{number}", "2024-02-01", "C1") for number in range(30_000, 30_000 + size))
     with settings(spark, AS_IF_HUGE), shuffled_rows_per_task(spark) as shuffled:
         with_forwards.upsert_forwards(frames.delivery_feed(*pulls))
-    assert sum(shuffled) < 6000 and with_forwards.deliveries.read().count() == 60_000
+    assert sum(shuffled) < 20 * size and with_forwards.deliveries.read().count() == 60_000
 
 
 def test_a_small_batch_leaves_the_other_partitions_of_the_totals_unread_and_unwritten(spark, frames, tmp_path):
     earlier = spark.range(64_000).selectExpr(
         "concat('C', id div 200) AS contact_id", "concat('M', id % 200) AS message_id", "1L AS opened_count"
     )
-    warehouse = Warehouse(spark, tmp_path, message_totals=earlier)
+    warehouse = Warehouse(spark, tmp_path, message_totals=earlier, key_groups=KeyGroups(16, 2))
     merge_batch(warehouse, frames.activities(), "adoption")
     before, opens = set(warehouse.message_totals.table.current_folders()), frames.activities(event(1, "open", None))
     with settings(spark, AS_IF_HUGE):

@@ -8,6 +8,7 @@ from mailwake.llm.warc.files import RECORD, payload_at, read_archives
 from mailwake.operators.components import connected_components
 from mailwake.operators.joins import lookup
 from mailwake.scratch import frees_scratch
+from mailwake.session import fenced
 
 # The types of record that hold what was fetched, those that accompany one, and the profile of a deduplicated one.
 CONTENT_TYPES = ("response", "revisit", "resource")
@@ -58,7 +59,9 @@ def read_captures(spark: SparkSession, path: str, companions_per_row: int = 1000
     captures = assemble_captures(records.withColumn("payload", companion_payload), companions_per_row)
     reader = F.coalesce("content.file", F.concat_ws(" ", "capture_id", "part", "problem"))
     in_file_order = captures.repartition(reader).sortWithinPartitions("content.file", "content.payload_offset")
-    return in_file_order.withColumn("content", F.col("content").withField("payload", payload_at(F.col("content"))))
+    # Under a later join the optimizer would drop the sort, and every step back would unpack the file from its start.
+    content = F.col("content")
+    return fenced(in_file_order).withColumn("content", content.withField("payload", payload_at(content)))
 
 
 @frees_scratch

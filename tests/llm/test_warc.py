@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mailwake.llm.warc import RECORD, assemble_captures, mark_revisits, read_archives, read_captures, write_archives
 from tests.builders import values
+from tests.comparing import plan_of
 from tests.llm.corpus import records, with_clashes
 
 
@@ -68,6 +69,7 @@ def test_captures_get_their_bodies_from_the_archives_and_revisits_stay_without(s
     found = captures.selectExpr("string(metadata[0].payload) AS name", "content.payload", "original.payload_bytes")
     expected = [(name, b"", 9000) if name == "r01" else (name, body, None) for name, body in bodies.items()]
     assert values(found) == [("gone", None, None), *expected]
+    assert "payload_offset ASC" in plan_of(found.join(spark.range(1).selectExpr("string(id) AS name"), "name", "left"))
 
 
 def test_random_ties_give_the_captures_that_following_them_one_by_one_does(frames):

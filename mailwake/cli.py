@@ -63,7 +63,12 @@ class Run(ExitStack):
         clock = partial(datetime.now, ZoneInfo(self.options.time_zone))
         fields = dict(zip(CAMPAIGN_FIELDS, self.options.field_ids))
         patience = timedelta(seconds=self.options.stale_after)
-        return Warehouse(self.spark, self.options.warehouse, clock=clock, campaign_fields=fields, stale_after=patience)
+        policy = RequestPolicy(self.options.attempts, per_second=self.options.rate, workers=self.options.workers)
+        chosen = {"clock": clock, "campaign_fields": fields, "stale_after": patience, "requests": policy}
+        return Warehouse(self.spark, self.options.warehouse, **chosen)
+
+    def stream_folder(self, name: str) -> str:
+        return f"{self.warehouse.root}/streams/{name}"
 
     @property
     def pace(self) -> Pace:
@@ -96,8 +101,7 @@ def daily(run: Run) -> None:
 def pull(run: Run) -> None:
     """Pull a window from the provider's paged service, and land it in the table folder."""
     options = run.options
-    policy = RequestPolicy(options.attempts, per_second=options.requests_per_second, workers=options.workers)
-    service = PagedService(resolve_name(options.service), options.page_size, policy=policy)
+    service = PagedService(resolve_name(options.service), options.page_size, policy=run.warehouse.requests)
     pulls.pull(run.warehouse, service, options.tables, options.start, options.end, options.types, run.pace)
 
 
@@ -137,7 +141,8 @@ def resolve(run: Run) -> None:
     if run.options.end and not run.options.start:
         raise ValueError("a window with an end needs a start")
     window = run.options.start and load_window(run.options.start, run.options.end)
-    contacts.resolve_contacts(run.warehouse, run.tables.contact_profiles, window)
+    profiles = resolve_name(run.options.lookup) if run.options.lookup else run.tables.contact_profiles
+    contacts.resolve_contacts(run.warehouse, profiles, window)
 
 
 def refresh(run: Run) -> None:
@@ -207,7 +212,7 @@ def stream(run: Run) -> None:
     name, tables = run.options.job, run.tables
     if run.options.batch_bytes and name not in ("events", "response-feed", "engagement-totals"):
         raise ValueError(f"{name} needs each pull whole and in order, so its batches cannot be limited by size")
-    folder = f"{run.warehouse.root}/streams/{name}"
+    folder = run.stream_folder(name)
     source = "delivery_feed" if name in ("forwards", "forward-days") else "activity_feed"
     schema = getattr(tables, source).schema
     feed = running.read_pulls(run.spark, tables.path_of(source), schema, tables.file_format, run.options.batch_bytes)
@@ -222,7 +227,11 @@ def compact(run: Run) -> None:
 
 def leftovers(run: Run) -> None:
     """List the folders that no table uses any more, for a retention job to delete."""
-    for folder in run.warehouse.leftovers():
+    streamed = (
+        jobs.engagement_table(run.spark, f"{run.stream_folder('engagement-totals')}/output"),
+        jobs.bounce_alert_table(run.spark, f"{run.stream_folder('bounce-alerts')}/output"),
+    )
+    for folder in (folder for owner in (run.warehouse, *streamed) for folder in owner.leftovers()):
         print(folder)
 
 
@@ -267,6 +276,7 @@ _STREAMS = {
     "bounce-alerts": lambda feed, run, path: jobs.update_bounce_alerts(feed, path),
 }
 
+_DEFAULTS = {"time_zone": "UTC", "attempts": RequestPolicy.attempts, "rate": None, "workers": None}
 _DAY = {"type": parse_day, "metavar": "YYYY-MM[-DD]"}
 _TABLES = {
     "--tables": {"required": True, "help": "folder that holds the input tables as <name>.<format>"},
@@ -315,8 +325,11 @@ _SERVICE = {
     "--service": {"required": True, "metavar": "MODULE:FUNCTION", "help": "the function that reads one page"},
     "--tables": {"required": True, "help": "folder in which the feeds are landed"},
     "--page-size": {"type": int, "default": PAGE_SIZE},
-    "--attempts": {"type": int, "default": RequestPolicy.attempts, "help": "how often a failing request is sent"},
-    "--requests-per-second": {"type": float, "help": "the most that all workers send together"},
+}
+_LOOKUP = {"--lookup": {"metavar": "MODULE:FUNCTION", "help": "fetches profiles by id, in place of their table"}}
+_REQUESTS = {
+    "--attempts": {"type": int, "help": "how often a failing request is sent"},
+    "--rate": {"type": float, "help": "the most requests a second that all workers send together"},
     "--workers": {"type": int, "help": "requests in flight, by default one per core"},
 }
 _PUBLISHED = {
@@ -326,14 +339,14 @@ _PUBLISHED = {
 
 _COMMANDS: dict[Callable[[Run], None], dict[str, dict]] = {
     daily: _WAREHOUSE | _TABLES | _STYLE | {"--run-date": _DAY},
-    pull: _WAREHOUSE | _SERVICE | _FULL_WINDOW | _TYPES | _PACE,
+    pull: _WAREHOUSE | _SERVICE | _REQUESTS | _FULL_WINDOW | _TYPES | _PACE,
     load: _WAREHOUSE | _TABLES | _WINDOW | _TYPES | _PACE | {"--retry-failed": {"action": "store_true"}},
     backlog: _WAREHOUSE | _TABLES | _FULL_WINDOW | _PACE,
     resume: _WAREHOUSE | _TABLES | _TYPES | _PACE,
     repair: _WAREHOUSE | _TABLES,
     topup: _WAREHOUSE | _TABLES | _FULL_WINDOW | _PACE,
     reload: _WAREHOUSE | _TABLES | _FULL_WINDOW,
-    resolve: _WAREHOUSE | _TABLES | _WINDOW,
+    resolve: _WAREHOUSE | _TABLES | _WINDOW | _LOOKUP | _REQUESTS,
     refresh: _WAREHOUSE | _TABLES,
     export: _WAREHOUSE | _WINDOW | _STYLE,
     corrections: _WAREHOUSE | _FULL_WINDOW | _PUBLISHED,
@@ -356,7 +369,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, arguments in _COMMANDS.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, time_zone="UTC")
+        subparser.set_defaults(command=command, **_DEFAULTS)
         for flag, details in arguments.items():
             subparser.add_argument(flag, **details)
     return parser

@@ -25,7 +25,7 @@ from mailwake.functions.times import MICROSECOND
 from mailwake.operators.events import check_types
 from mailwake.periods import DateWindow
 from mailwake.session import fenced, ship_library
-from mailwake.sources.remote import Caller, RequestPolicy
+from mailwake.sources.remote import Caller, RequestFailed, RequestPolicy
 from mailwake.vocabulary import EVENT_TYPES, FORWARD
 
 # The provider's usual and smallest numbers of rows in a page.
@@ -139,18 +139,22 @@ class _Listing:
     def _read_stretch(self, caller: Caller, name: str, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
         """Only an empty page ends a listing, as a provider may give fewer rows than it is asked for.
 
-        Rows that reach the provider meanwhile push others on to the next page, where they are not taken again.
+        Rows that reach the provider meanwhile push others on to the next page, where they are not taken again. A
+        service that is out of order, or ignores the page number, could only be read incompletely and is refused.
         """
         time, seq = pc.field(self.feed.time), pc.field("seq")
-        last_time, last_seq = start - MICROSECOND, 2**63 - 1
+        last_time, last_seq = reached = start - MICROSECOND, 2**63 - 1
         for number in count(1):
             request_id = f"{name}/{start.isoformat()}/{number}"
             page = caller.send(request_id, partial(self._page, name, start, number))
             if not len(page):
                 return
+            keys = page.select([self.feed.time, "seq"])
+            before, reached = reached, tuple(column[-1].as_py() for column in keys.columns)
+            if reached == before or keys != keys.sort_by([(key, "ascending") for key in keys.column_names]):
+                raise RequestFailed(f"the answer to request {request_id} is out of order or repeats the one before")
             new = page.filter(((time > last_time) | ((time == last_time) & (seq > last_seq))) & (time < end))
             yield from new.append_column("request_id", pa.repeat(request_id, len(new))).to_batches()
-            reached = page[self.feed.time][-1].as_py(), page["seq"][-1].as_py()
             last_time, last_seq = max(reached, (last_time, last_seq))
             if last_time >= end:
                 return

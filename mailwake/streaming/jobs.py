@@ -113,7 +113,7 @@ def update_engagement_totals(feed: DataFrame, path: str, groups: KeyGroups = Key
 
     The table has one row per mail after every batch, and the stream keeps no state.
     """
-    table = TotalsTable(feed.sparkSession, path, schemas.MAIL_TOTALS, groups=groups)
+    table = engagement_table(feed.sparkSession, path, groups)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.merge(normalize_activities(batch), merge_reading_totals, batch_id)
@@ -122,9 +122,13 @@ def update_engagement_totals(feed: DataFrame, path: str, groups: KeyGroups = Key
     return feed.where(counted).writeStream.foreachBatch(store)
 
 
+def engagement_table(spark: SparkSession, path: str, groups: KeyGroups = KeyGroups()) -> TotalsTable:
+    return TotalsTable(spark, path, schemas.MAIL_TOTALS, groups=groups)
+
+
 def read_engagement_totals(spark: SparkSession, path: str) -> DataFrame:
     """The present totals of every mail."""
-    return TotalsTable(spark, path, schemas.MAIL_TOTALS).read()
+    return engagement_table(spark, path).read()
 
 
 def update_bounce_alerts(feed: DataFrame, path: str) -> DataStreamWriter:

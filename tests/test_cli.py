@@ -86,15 +86,24 @@ def test_an_export_that_was_cut_off_is_listed_by_the_live_warehouse(spark, sampl
     assert main(["query", "audit_event_days", *root]) == 1
 
 
-def test_a_pull_calls_the_named_page_function(spark, tmp_path, monkeypatch):
+def test_a_pull_and_a_lookup_call_the_named_functions(spark, frames, tmp_path, monkeypatch):
     rows = [raw_event(1, "open", "2024-02-01")]
-    service = SimpleNamespace(read_page=lambda event_type, start, page, size: rows * (page == 1))
+    service = SimpleNamespace(
+        read_page=lambda event_type, start, page, size: rows * (page == 1),
+        fetch=lambda ids: [{"contact_id": name, "email": f"{name}@shop.example"} for name in ids],
+    )
     monkeypatch.setitem(sys.modules, "made_up_provider", service)
     places = ["--warehouse", f"{tmp_path}/own", "--tables", str(tmp_path), "--service", "made_up_provider:read_page"]
     command = ["pull", *places, "--from", "2024-02-01", "--to", "2024-02-02", "--types", "open"]
     assert (main([*command, "--page-size", "999"]), main(command)) == (1, 0)
     assert values(TableFolder(spark, tmp_path).activity_feed, "seq") == [1]
 
+    frames.messages("M1").write.parquet(f"{tmp_path}/messages.parquet")
+    frames.profiles().write.parquet(f"{tmp_path}/contact_profiles.parquet")
+    assert main(["load", *places[:4], *command[-6:]]) == 0
+    assert main(["resolve", *places[:4], "--lookup", "made_up_provider:fetch", "--rate", "100"]) == 0
+    assert values(Warehouse(spark, f"{tmp_path}/own").contacts.read(), "contact_email") == ["C1@shop.example"]
+
 
 def test_a_query_can_be_listed_and_stored(spark, sample_folder, tmp_path, capsys):
     assert main(["queries"]) == 0

@@ -76,6 +76,12 @@ def test_pages_that_overlap_double_nothing_and_one_use_of_a_frame_does_not_filte
     assert_same_rows(rows.where(is_send).union(rows.where("activity_type = 'open'")), frames.activity_feed(*EVENTS))
 
 
+@pytest.mark.parametrize("page", [EVENTS[:2], EVENTS[1::-1]], ids=["never turned", "out of order"])
+def test_a_service_that_breaks_its_promises_is_refused(spark, page):
+    with pytest.raises(PySparkException, match="out of order or repeats"):
+        read_pages(spark, PagedService(lambda *_: page), ["open"], DateWindow.of_day(DAYS.start)).count()
+
+
 def test_a_stream_of_pages_goes_on_from_its_offset(spark, frames, tmp_path):
     service, path = provider(tmp_path / "calls"), f"{tmp_path}/rows"
     for settled in (at("2024-02-02"), at("2024-02-04")):

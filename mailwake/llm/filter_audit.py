@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mailwake.llm.support.steps import store, text_of
 from mailwake.llm.term_matrix import build_matrix
 from mailwake.operators.joins import lookup
-from mailwake.scratch import frees_scratch, scratch_path
+from mailwake.scratch import frees_scratch
 from mailwake.session import literal
 
 # The five standard filters: too short, repetitive, shouting, markup, and a copy of an earlier document.
@@ -45,7 +45,7 @@ def standard_failures(docs: DataFrame) -> DataFrame:
         _exceeds(F.regexp_count(text, F.lit("[A-Z]")), MAX_CAPITALS_PERCENT, F.length(text)).alias("C"),
         text.rlike(MARKUP).alias("D"),
     )
-    totals = build_matrix(docs, label, scratch_path(docs.sparkSession, "term-matrix")).row_totals()
+    totals = build_matrix(docs, label).row_totals()
     words = F.col("row_sum")
     is_repetitive = _exceeds(words - F.col("nonzeros"), 100 - MIN_DISTINCT_PERCENT, words)
     flags = store(totals.select("label.*", (words < MIN_WORDS).alias("A"), is_repetitive.alias("B")))

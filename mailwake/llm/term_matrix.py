@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from mailwake.llm.support.arrays import as_lists
 from mailwake.llm.support.steps import store, text_of
 from mailwake.operators.ordering import number_rows
-from mailwake.scratch import owned_scratch
+from mailwake.scratch import frees_scratch
 from mailwake.session import settings, ship_library
 
 # How much text goes into one shard. A worker needs about ten times as much memory to build it.
@@ -46,6 +46,12 @@ class TermMatrix:
     dictionary: DataFrame
     shards: DataFrame
 
+    def save(self, path: str) -> "TermMatrix":
+        """Write both tables to the new folder ``path``, and return the matrix as read from there."""
+        dictionary = store(self.dictionary, f"{path}/dictionary")
+        with settings(self.shards.sparkSession, _WIDE_ROWS):
+            return TermMatrix(dictionary, store(self.shards, f"{path}/shards"))
+
     def row_totals(self) -> DataFrame:
         """Each row's ``label``, its ``row_sum``, which is its number of words, and its number of ``nonzeros``."""
 
@@ -58,8 +64,8 @@ class TermMatrix:
         return self.shards.select(F.inline(F.transform("labels", totals)))
 
 
-def build_matrix(docs: DataFrame, label: Column, path: str, shard_bytes: int = SHARD_BYTES) -> TermMatrix:
-    """Write the matrix of the column ``text`` to the new folder ``path``. Every input row gives a row with its label.
+def build_matrix(docs: DataFrame, label: Column, shard_bytes: int = SHARD_BYTES) -> TermMatrix:
+    """The matrix of the column ``text``. Every input row gives a row of it, which carries its ``label``.
 
     Words are cut at ASCII white space and keep their case. A null or empty text is a row of zeros, and a text longer
     than ``shard_bytes`` makes its shard that much larger. Repeated rows stay repeated, columns that the label does
@@ -70,17 +76,19 @@ def build_matrix(docs: DataFrame, label: Column, path: str, shard_bytes: int = S
     texts = docs.select(label.alias("label"), text_of("text").alias("text"))
     local_schema = _shard_schema("indices array<int>, terms array<string>", ArrayType(texts.schema["label"].dataType))
     local = texts.mapInArrow(partial(_local_shards, shard_bytes), local_schema)
-    with owned_scratch(spark):
-        with settings(spark, _WIDE_ROWS):
-            local = store(local.withColumn("shard", F.monotonically_increasing_id()))
-        used = local.select("shard", F.posexplode("terms").alias("local_id", "term"))
-        terms = store(used.select("term").distinct())
-        dictionary = store(number_rows(terms, ["term"], "term_id"), f"{path}/dictionary")
-        ids = store(used.join(dictionary, "term").drop("term"))
-        paired = local.drop("terms").groupBy("shard").cogroup(ids.groupBy("shard"))
-        shards = paired.applyInArrow(_renumber, _shard_schema("indices array<long>", local.schema["labels"].dataType))
-        with settings(spark, _WIDE_ROWS):
-            return TermMatrix(dictionary, store(shards, f"{path}/shards"))
+    with settings(spark, _WIDE_ROWS):
+        local = store(local.withColumn("shard", F.monotonically_increasing_id()))
+    used = local.select("shard", F.posexplode("terms").alias("local_id", "term"))
+    dictionary = _dictionary(used)
+    ids = store(used.join(dictionary, "term").drop("term"))
+    paired = local.drop("terms").groupBy("shard").cogroup(ids.groupBy("shard"))
+    shards = paired.applyInArrow(_renumber, _shard_schema("indices array<long>", local.schema["labels"].dataType))
+    return TermMatrix(dictionary, shards)
+
+
+@frees_scratch
+def _dictionary(used: DataFrame) -> DataFrame:
+    return number_rows(store(used.select("term").distinct()), ["term"], "term_id")
 
 
 def _shard_schema(fields: str, labels: DataType) -> StructType:

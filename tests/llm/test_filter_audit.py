@@ -64,7 +64,7 @@ def test_the_matrix_holds_every_word_count_under_one_dictionary(spark, tmp_path)
     texts += [None, "", " \t\n", "a A a\x0ba\x0cé\xa0é\r\x00", prose(random, 200_000), texts[3]]
     docs = with_clashes(documents(spark, texts), "label", "shard", "term")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        matrix = build_matrix(docs, F.col("doc_id"), str(tmp_path / "matrix"), shard_bytes=2000)
+        matrix = build_matrix(docs, F.col("doc_id"), shard_bytes=2000).save(f"{tmp_path}/matrix")
     terms = sorted({word for text in texts for word in words_of(text)}, key=str.encode)
     assert values(matrix.dictionary, "term_id", "term") == list(enumerate(terms))
     shards, stored = matrix.shards.toArrow().to_pylist(), {}

@@ -3,6 +3,7 @@
 from collections import Counter
 from functools import partial
 from operator import itemgetter
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,10 @@ def redact(
         redacted = [text and without_spans(text, spans or []) for text, spans in zip(texts.tolist(), further.tolist())]
         return pa.record_batch({"text": pa.array(redacted, pa.string())})
 
-    return with_fields(documents, rewrite, "text string", F.make_valid_utf8("text"), F.lit(secrets))
+    # Spark cannot plan a Python function whose argument has nested lambdas, so a generator makes it a column.
+    holder = f"_{uuid4().hex}"
+    listed = documents.withColumn(holder, F.explode_outer(F.array(F.lit(secrets))))
+    return with_fields(listed, rewrite, "text string", F.make_valid_utf8("text"), F.col(holder)).drop(holder)
 
 
 def _tally(gazetteers: Gazetteers, batch: pa.RecordBatch) -> pa.RecordBatch:

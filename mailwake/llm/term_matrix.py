@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from mailwake.llm.support.arrays import as_lists
 from mailwake.llm.support.steps import store, text_of
@@ -24,6 +24,10 @@ from mailwake.session import settings, ship_library
 # How much text goes into one shard. A worker needs about ten times as much memory to build it.
 SHARD_BYTES = 16 << 20
 
+_SHARD = "indptr array<int>, counts array<int>, indices array<long>"
+# Spark only carries these numbers from one Python task to the next, which is far cheaper as raw 32-bit integers.
+_LOCAL_SHARD = "indptr array<int>, counts binary, indices binary, terms array<string>"
+
 # A shard is a row of several megabytes, so Parquet is told to buffer and read only one or two at a time.
 _WIDE_ROWS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -74,7 +78,7 @@ def build_matrix(docs: DataFrame, label: Column, shard_bytes: int = SHARD_BYTES)
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(label.alias("label"), text_of("text").alias("text"))
-    local_schema = _shard_schema("indices array<int>, terms array<string>", ArrayType(texts.schema["label"].dataType))
+    local_schema = StructType.fromDDL(_LOCAL_SHARD).add("labels", ArrayType(texts.schema["label"].dataType))
     local = texts.mapInArrow(partial(_local_shards, shard_bytes), local_schema)
     with settings(spark, _WIDE_ROWS):
         local = store(local.withColumn("shard", F.monotonically_increasing_id()))
@@ -82,7 +86,7 @@ def build_matrix(docs: DataFrame, label: Column, shard_bytes: int = SHARD_BYTES)
     dictionary = _dictionary(used)
     ids = store(used.join(dictionary, "term").drop("term"))
     paired = local.drop("terms").groupBy("shard").cogroup(ids.groupBy("shard"))
-    shards = paired.applyInArrow(_renumber, _shard_schema("indices array<long>", local.schema["labels"].dataType))
+    shards = paired.applyInArrow(_renumber, StructType.fromDDL(_SHARD).add(local.schema["labels"]))
     return TermMatrix(dictionary, shards)
 
 
@@ -91,10 +95,6 @@ def _dictionary(used: DataFrame) -> DataFrame:
     return number_rows(store(used.select("term").distinct()), ["term"], "term_id")
 
 
-def _shard_schema(fields: str, labels: DataType) -> StructType:
-    return StructType.fromDDL(f"indptr array<int>, counts array<int>, {fields}").add("labels", labels)
-
-
 def _local_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -116,8 +116,8 @@ def _local_shard(texts: pa.RecordBatch) -> pa.RecordBatch:
     cells, counts = np.unique(rows << 32 | words.indices.to_numpy(), return_counts=True)
     return _as_one_row(
         indptr=np.searchsorted(cells, np.arange(len(texts) + 1) << 32).astype(np.int32),
-        counts=counts.astype(np.int32),
-        indices=cells.astype(np.int32),
+        counts=counts.astype(np.int32).tobytes(),
+        indices=cells.astype(np.int32).tobytes(),
         terms=words.dictionary,
         labels=texts["label"],
     )
@@ -125,13 +125,12 @@ def _local_shard(texts: pa.RecordBatch) -> pa.RecordBatch:
 
 def _renumber(shard: pa.Table, ids: pa.Table) -> pa.Table:
     """Give a shard the dictionary's ids, and put each row's cells in their order."""
-    indptr, counts, indices, labels = (
-        shard[name].combine_chunks().flatten() for name in ("indptr", "counts", "indices", "labels")
-    )
+    indptr, labels = (shard[name].combine_chunks().flatten() for name in ("indptr", "labels"))
+    counts, indices = (np.frombuffer(shard[name][0].as_buffer(), np.int32) for name in ("counts", "indices"))
     ids = ids.sort_by("term_id")
     ranks = np.empty(len(ids), np.int64)
     ranks[ids["local_id"].to_numpy()] = np.arange(len(ids))
-    columns = ranks[indices.to_numpy()]
+    columns = ranks[indices]
     order = np.argsort(np.repeat(np.arange(len(labels)), np.diff(indptr)) << 32 | columns)
     renumbered = _as_one_row(
         indptr=indptr, counts=counts.take(order), indices=ids["term_id"].to_numpy()[columns[order]], labels=labels
@@ -139,5 +138,8 @@ def _renumber(shard: pa.Table, ids: pa.Table) -> pa.Table:
     return pa.Table.from_batches([renumbered])
 
 
-def _as_one_row(**arrays: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({name: as_lists(values, np.array([0, len(values)])) for name, values in arrays.items()})
+def _as_one_row(**columns: np.ndarray | pa.Array | bytes) -> pa.RecordBatch:
+    def cell(values: np.ndarray | pa.Array | bytes) -> pa.Array:
+        return pa.array([values]) if isinstance(values, bytes) else as_lists(values, np.array([0, len(values)]))
+
+    return pa.record_batch({name: cell(values) for name, values in columns.items()})

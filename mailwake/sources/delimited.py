@@ -11,8 +11,11 @@ from mailwake.scratch import temporary_folder
 from mailwake.session import cached
 from mailwake.sources.locations import Location
 
-# Quotes are doubled, lines end in LF, and white space is data. A file with line breaks inside its values cannot be
-# split among readers, so files are kept moderate in length.
+# A file with line breaks inside its values cannot be split, so one task reads all of it. This many lines of the widest
+# extract, about 200 bytes each, stay within the 128 MB that Spark gives a task of any other input.
+LINES_PER_FILE = 500_000
+
+# Quotes are doubled, lines end in LF, and white space is data.
 LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
@@ -21,7 +24,7 @@ LOSSLESS_CSV = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": 2_000_000,
+    "maxRecordsPerFile": LINES_PER_FILE,
 }
 
 PIPE_DELIMITED = {**LOSSLESS_CSV, "sep": DELIMITER, "emptyValue": ""}

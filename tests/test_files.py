@@ -113,3 +113,11 @@ def test_the_single_file_joins_all_parts_and_replaces_its_predecessor(spark, fra
     assert header == "a|b|c\n"
     assert sorted(lines) == sorted(f'{number}||p|"q" \n' for number in range(100))
     assert [file.name for file in tmp_path.glob("[!.]*")] == ["feed.txt"]
+
+
+def test_a_long_extract_has_no_file_beyond_one_tasks_share(spark, tmp_path):
+    """Made-up lines of 200 bytes, as wide as those of the event extract, which all come from one task."""
+    lines = spark.range(700_000, numPartitions=1).selectExpr("lpad(id, 197, '0') AS line")
+    delimited.write_quoted_extract(lines, str(tmp_path))
+    assert max(file.stat().st_size for file in data_files(tmp_path)) <= 128 << 20
+    assert delimited.read_delimited(spark, str(tmp_path), lines.schema).count() == 700_000

@@ -58,8 +58,12 @@ def missing_contact_ids(contacts: DataFrame, *fact_tables: DataFrame) -> DataFra
 
 
 def without_contact(ids: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Of rows with distinct contact ids, those that still need a lookup."""
-    return ids.join(known_contact_ids(contacts), "contact_id", "left_anti")
+    """Of rows with distinct contact ids, those that still need a lookup.
+
+    An anti join can only broadcast the stored side, and Spark takes one column of a wide, compressed table for far
+    smaller than it is. Every batch of a stream would bring all stored ids to the driver, so they are merged instead.
+    """
+    return ids.join(known_contact_ids(contacts).hint("merge"), "contact_id", "left_anti")
 
 
 def unresolved_contact_ids(requested: DataFrame, returned: DataFrame) -> DataFrame:

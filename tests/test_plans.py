@@ -186,6 +186,18 @@ def test_contacts_are_joined_in_their_buckets_and_an_export_still_splits_the_hot
     assert max(task.rows for task in per_task) < ROWS / 10
 
 
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_finding_new_contacts_never_broadcasts_the_stored_ones(spark, frames, sample_folder, tmp_path, bucketed):
+    stored = spark.read.parquet(f"{sample_folder}/contacts.parquet")
+    warehouse = Warehouse(spark, tmp_path, contacts=stored)
+    if bucketed:
+        warehouse.contacts.rewrite(lambda rows: rows)
+    batch = frames.activities(event(1, "open", None, stored.first().contact_id), event(2, "open", None, "C2"))
+    unknown = unknown_contacts(warehouse, batch)
+    assert unknown.collect() == [("C2", 1)]
+    assert "Broadcast" not in plan_of(unknown)
+
+
 def test_a_page_of_ids_is_a_pushed_filter_and_the_pages_make_up_the_list(spark, sample_folder):
     ids = spark.read.parquet(f"{sample_folder}/contacts.parquet").select("contact_id")
     plan = plan_of(page_contact_ids(ids, after="8"))

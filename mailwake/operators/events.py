@@ -9,7 +9,7 @@ from mailwake import schemas
 from mailwake.functions.actions import is_type, time_if
 from mailwake.functions.text import has_value
 from mailwake.functions.times import is_plausible, whole_seconds
-from mailwake.operators.joins import lookup
+from mailwake.operators.joins import KeyFilter, lookup
 from mailwake.periods import DateWindow
 from mailwake.vocabulary import BOUNCE, CLICK, EVENT_TYPES, HARD_BOUNCE_TYPES, MAIL_KEY, OPEN
 
@@ -111,11 +111,15 @@ def dedupe_activities(activities: DataFrame) -> DataFrame:
     """Keep the lowest-id row of every event that was stored more than once, and count its ``copies``.
 
     Real repeats at one instant cannot be told from double loads and merge as well, so no load does this unasked.
+    Most events are stored once, so only hashes are counted at first, and a row is shuffled only if its hash may repeat.
     """
+    hashed = activities.withColumn("_event_hash", F.xxhash64(*EVENT_KEY))
+    repeated = KeyFilter(hashed.groupBy("_event_hash").count().where("count > 1"), ["_event_hash"])
     others = [name for name in activities.columns if name not in EVENT_KEY]
     survivors = (F.min_by(name, "id").alias(name) for name in others)
-    groups = activities.groupBy(*EVENT_KEY).agg(*survivors, F.count("*").alias("copies"))
-    return groups.select(*activities.columns, "copies")
+    groups = repeated.maybe_in(hashed).groupBy(*EVENT_KEY).agg(*survivors, F.count("*").alias("copies"))
+    singles = repeated.not_in(hashed).select(*activities.columns, F.lit(1).cast("long").alias("copies"))
+    return singles.unionByName(groups)
 
 
 def has_mail_key() -> Column:

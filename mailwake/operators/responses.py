@@ -11,8 +11,9 @@ from mailwake.operators.columns import format_feed_times, with_action_codes
 from mailwake.operators.contacts import LOOKED_UP_COLUMNS, attach_contacts, contact_directory
 from mailwake.operators.events import accept_events, filter_load_window
 from mailwake.operators.forwards import to_deliveries
-from mailwake.operators.joins import lookup
+from mailwake.operators.joins import KeyFilter, lookup
 from mailwake.periods import DateWindow
+from mailwake.session import fenced
 from mailwake.vocabulary import BOUNCE, CAMPAIGN_FIELDS
 
 FILE_PREFIX = "daily_response_file"
@@ -86,12 +87,22 @@ def hard_bounced_contacts(contacts: DataFrame) -> DataFrame:
 def compare_feeds(published: DataFrame, current: DataFrame) -> DataFrame:
     """Each distinct line that two feeds hold unequally often, with its ``published_lines`` and ``current_lines``.
 
-    Both go through one aggregation, so a line with very many copies is counted before it is shuffled.
+    The feeds are read twice, so that the text of unchanged lines need not be shuffled. First each line adds a checksum
+    to the balance of its hash, or takes it away, and unchanged lines cancel out; two different lines would have to
+    agree in 96 bits to do so. Then the lines that may have an open balance are counted by their text. In both passes
+    a line with very many copies is summed up before it is shuffled.
     """
     line = schemas.RESPONSE_FEED.names
     both = published.selectExpr(*line, "true AS was_sent").union(current.selectExpr(*line, "false"))
+    # Spark's hashes pass over nulls, so their places are hashed too.
+    fields = [*line, *map(F.isnull, line)]
+    hashed = both.withColumn("line_hash", F.xxhash64(*fields))
+    checksum = F.hash(*fields).cast("long") * 2 + 1
+    balance = F.sum(checksum * F.when(F.col("was_sent"), 1).otherwise(-1))
+    unbalanced = hashed.groupBy("line_hash").agg(balance.alias("balance")).where("balance <> 0")
+    suspects = KeyFilter(unbalanced, ["line_hash"]).maybe_in(fenced(hashed))
     counts = F.count_if("was_sent").alias("published_lines"), F.count_if(~F.col("was_sent")).alias("current_lines")
-    return both.groupBy(*line).agg(*counts).where("published_lines <> current_lines")
+    return suspects.groupBy(*line).agg(*counts).where("published_lines <> current_lines")
 
 
 def slice_name(window: DateWindow, prefix: str = FILE_PREFIX) -> str:

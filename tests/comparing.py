@@ -49,6 +49,11 @@ def scanned_rows_per_task(spark: SparkSession) -> AbstractContextManager[list[in
     return _per_task(spark, lambda metrics: metrics.inputMetrics().recordsRead())
 
 
+def shuffled_bytes_per_task(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """The same for the bytes that tasks have written to shuffles."""
+    return _per_task(spark, lambda metrics: metrics.shuffleWriteMetrics().bytesWritten())
+
+
 @contextmanager
 def _per_task(spark: SparkSession, figure: Callable[[object], int]) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid4().hex, []

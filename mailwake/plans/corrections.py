@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mailwake import schemas
@@ -44,10 +44,11 @@ def correct_exports(
     sent = read_delimited(spark, sorted(set(published)), schemas.RESPONSE_FEED).where(window.holds("action_date"))
     current = project_response_rows(stored_responses(warehouse, window), clock=style.clock)
     path = f"{warehouse.exports}/{style.prefix}_corrections_{window.start:%Y_%m_%d}_{window.end:%Y_%m_%d}"
-    write_response_feed(compare_feeds(sent, current), path)
-    change = F.col("current_lines") - F.col("published_lines")
-    sums = read_corrections(spark, path).agg(*(F.sum(F.greatest(lines, F.lit(0))) for lines in (change, -change)))
-    added, withdrawn = (total or 0 for total in sums.first())
+    written, change = Observation(), F.col("current_lines") - F.col("published_lines")
+    changes = {"added": change, "withdrawn": -change}
+    sums = (F.sum(F.greatest(lines, F.lit(0))).alias(name) for name, lines in changes.items())
+    write_response_feed(compare_feeds(sent, current).observe(written, *sums), path)
+    added, withdrawn = (written.get[name] or 0 for name in changes)
     logger.info("%s adds %d lines and withdraws %d", path, added, withdrawn)
     return Corrections(window, path, added, withdrawn)
 

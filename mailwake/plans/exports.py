@@ -1,25 +1,33 @@
 """Jobs that write the response feed, one output per calendar month of the window."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched, product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mailwake import schemas
+from mailwake.functions.times import month_of
 from mailwake.operators import responses
 from mailwake.operators.contacts import attach_contacts, contact_directory
 from mailwake.operators.forwards import to_deliveries
 from mailwake.periods import DateWindow, Day, export_window, load_window
 from mailwake.plans.warehouse import Warehouse
 from mailwake.session import cached, concurrently
-from mailwake.sources.delimited import read_delimited, write_response_feed, write_unescaped_file
+from mailwake.sources.delimited import read_delimited, write_response_feed, write_response_feeds, write_unescaped_file
+from mailwake.sources.locations import Location
 from mailwake.sources.tables import Provider
 
 logger = logging.getLogger(__name__)
 
+# A task has a file open for every month of its job, so a longer window is written a year at a time.
+MONTHS_PER_JOB = 12
+
+_FACT_TABLES = ("activities", "deliveries")
+
 
 @dataclass(frozen=True)
 class FeedStyle:
@@ -74,7 +82,7 @@ def backfill(
 ) -> list[Output]:
     """Write the feed of a long window straight from the provider's raw data, storing no table.
 
-    Each month scans only its own events. Forwards and contacts are settled once, across the whole window.
+    Each job scans only its own months' events. Forwards and contacts are settled once, across the whole window.
     """
     window = load_window(start, end)
     forwards = responses.forward_responses(to_deliveries(provider.delivery_feed, window))
@@ -101,23 +109,46 @@ def write_feed_slices(
     window: DateWindow,
     style: FeedStyle = STANDARD,
 ) -> list[Output]:
-    """Write each month of the window in place of its earlier output. A month without rows gets the header alone."""
+    """Write each month of the window in place of its earlier output. A month without rows gets the header alone.
+
+    New folders share a job, so that the contacts are not read and shuffled again for every month. Single files take a
+    job each, and so do the months of a window that was written before, as only Spark's overwrite replaces an output.
+    """
 
-    def write_slice(part: DateWindow) -> Output:
+    def name_of(part: DateWindow) -> str:
+        return responses.slice_name(part, style.prefix) + (".txt" if style.single_file else "")
+
+    def path_of(part: DateWindow) -> str:
+        return f"{folder}/{name_of(part)}"
+
+    def write_slices(parts: Sequence[DateWindow]) -> list[Output]:
         written = Observation()
-        counts = (F.count_if(F.col("fact_table") == name).alias(name) for name in ("activities", "deliveries"))
-        rows = responses.project_response_rows(responses_in(part).observe(written, *counts), clock=style.clock)
-        name = responses.slice_name(part, style.prefix)
-        if style.single_file:
-            name += ".txt"
-            write_unescaped_file(rows, folder, name)
+        counts = (
+            F.count_if(part.holds("event_time") & (F.col("fact_table") == table)).alias(f"{table} {part.start}")
+            for part, table in product(parts, _FACT_TABLES)
+        )
+        facts = responses_in(DateWindow(parts[0].start, parts[-1].end)).observe(written, *counts)
+        dated = facts.withColumn("month", month_of("event_time"))
+        rows = responses.project_response_rows(dated, "month", clock=style.clock)
+        if len(parts) > 1:
+            write_response_feeds(rows, "month", {str(part.start.replace(day=1)): path_of(part) for part in parts})
+        elif style.single_file:
+            write_unescaped_file(rows.drop("month"), folder, name_of(parts[0]))
         else:
-            write_response_feed(rows, f"{folder}/{name}")
-        output = Output(part, name, f"{folder}/{name}", written.get["activities"], written.get["deliveries"])
-        logger.info("wrote %d event rows and %d forward rows to %s", output.event_rows, output.forward_rows, name)
-        return output
-
-    return concurrently(spark, [partial(write_slice, part) for part in window.month_slices() or [window]])
+            write_response_feed(rows.drop("month"), path_of(parts[0]))
+        return [describe(part, written.get) for part in parts]
+
+    def describe(part: DateWindow, counts: Mapping[str, int]) -> Output:
+        event_rows, forward_rows = (counts[f"{table} {part.start}"] for table in _FACT_TABLES)
+        logger.info("wrote %d event rows and %d forward rows to %s", event_rows, forward_rows, name_of(part))
+        return Output(part, name_of(part), path_of(part), event_rows, forward_rows)
+
+    months = window.month_slices() or [window]
+    if style.single_file or any(Location(spark, path_of(part)).exists() for part in months):
+        by_job = concurrently(spark, [partial(write_slices, [part]) for part in months])
+    else:
+        by_job = [write_slices(parts) for parts in batched(months, MONTHS_PER_JOB)]
+    return [output for outputs in by_job for output in outputs]
 
 
 def read_outputs(spark: SparkSession, outputs: Sequence[Output]) -> DataFrame:

@@ -3,12 +3,15 @@
 An output is a folder of part files, written in parallel, each of which starts with the header.
 """
 
+from collections.abc import Mapping
+from posixpath import dirname
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailwake.operators.columns import DELIMITER, to_delimited_lines
 from mailwake.scratch import temporary_folder
-from mailwake.session import cached
+from mailwake.session import cached, no_rows, settings
 from mailwake.sources.locations import Location
 
 # A file with line breaks inside its values cannot be split, so one task reads all of it. This many lines of the widest
@@ -39,6 +42,25 @@ def write_response_feed(rows: DataFrame, path: str, compression: str = "none") -
     _replace_output(rows, path, compression=compression)
 
 
+def write_response_feeds(rows: DataFrame, column: str, paths: Mapping[str, str]) -> None:
+    """Write several new outputs of one folder in a single pass. ``paths`` has one for each value of ``column``.
+
+    Each output appears when it is complete. A task keeps a file open for each, so that it need not sort its rows.
+    """
+    spark = rows.sparkSession
+    with temporary_folder(spark, "_staging", parent=dirname(min(paths.values()))) as staging:
+        # Spark falls back to sorting as soon as this many files are open.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(paths) + 1)}):
+            rows.write.partitionBy(column).options(**PIPE_DELIMITED).csv((staging / "parts").path, compression="none")
+        for value, path in paths.items():
+            staged = staging / f"parts/{column}={value}"
+            if staged.exists():
+                (staged / "_SUCCESS").write_text("")
+            else:
+                write_response_feed(no_rows(spark, rows.drop(column).schema), staged.path)
+            staged.move_to(Location(spark, path))
+
+
 def write_quoted_extract(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write rows with every value in double quotes."""
     _replace_output(rows, path, compression=compression, quoteAll=True)

@@ -14,6 +14,7 @@ from mailwake.plans.corrections import correct_exports, read_corrections
 from mailwake.plans.daily import run_daily
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.extracts import compressed_monthly_extracts
+from mailwake.sources.delimited import is_complete
 from mailwake.vocabulary import LOADED_TYPES
 from tests.builders import (
     NOW,
@@ -28,7 +29,7 @@ from tests.builders import (
     raw_forward,
     values,
 )
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import ReadCounter, assert_same_rows, run_sql, scanned_rows_per_task
 
 HEADER = "contact_id|contact_email|campaign_cd|cell_cd|rundate|action_type_desc|action_type_code|action_date"
 
@@ -163,6 +164,43 @@ def test_a_window_without_rows_gives_the_header_alone(stocked, window):
     assert (lines_of(output), output.event_rows, output.forward_rows) == ([], 0, 0)
 
 
+def test_an_export_of_several_months_reads_each_table_once(spark, frames, tmp_path):
+    events = ReadCounter(frames.activities(*(event(month, "open", f"2024-0{month}-05") for month in (1, 2, 3))))
+    contacts = ReadCounter(frames.contacts(KNOWN_CONTACT))
+    warehouse = Warehouse(spark, tmp_path, activities=events.rows, contacts=contacts.rows)
+    assert [output.event_rows for output in exports.export(warehouse, "2024-01", "2024-04")] == [1, 1, 1]
+    assert (events.reads, contacts.reads) == (1, 1)
+
+
+def test_months_written_together_equal_those_that_replace_them_one_by_one(spark, frames, tmp_path):
+    """Made-up rows with a null contact, a null time, a repeated event and a repeated contact."""
+    twice = event(1, "open", "2023-01-31 23:59:59")
+    warehouse = Warehouse(
+        spark,
+        tmp_path,
+        activities=frames.activities(twice, twice, event(2, "send", "2023-02-01", None), event(3, "send", None)),
+        deliveries=frames.deliveries(forward("W1", "2023-01-14", "C1"), forward("W2", "2024-02-09", "C1")),
+        contacts=frames.contacts(KNOWN_CONTACT, KNOWN_CONTACT, contact(None, ' "a|b" ')),
+    )
+    together = exports.export(warehouse, "2023-01-15", "2024-02-10")
+    lines = list(map(lines_of, together))
+    assert [(output.event_rows, output.forward_rows) for output in together] == [(4, 0), (1, 0), *[(0, 0)] * 11, (0, 2)]
+    assert lines[1] == ['|" ""a|b"" "||||Sent|SE|2023-02-01 00:00:00']
+    assert all(is_complete(spark, output.path) for output in together)
+    assert {folder.name for folder in Path(warehouse.exports).iterdir()} == {output.name for output in together}
+
+    assert exports.export(warehouse, "2023-01-15", "2024-02-10") == together
+    assert list(map(lines_of, together)) == lines
+
+
+def test_months_of_an_empty_warehouse_each_get_the_header_and_need_no_corrections(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    outputs = exports.export(warehouse, "2024-01", "2024-03")
+    assert [(lines_of(output), output.event_rows, output.forward_rows) for output in outputs] == [([], 0, 0)] * 2
+    corrections = correct_exports(warehouse, [output.path for output in outputs], "2024-01", "2024-03")
+    assert (corrections.added, corrections.withdrawn) == (0, 0)
+
+
 def test_the_legacy_style_is_one_unescaped_file(stocked):
     (output,) = exports.export(stocked, "2023-12", style=exports.LEGACY)
     assert output.name == "daily_response_file_2023_12_01.txt"
@@ -230,3 +268,14 @@ def test_corrections_name_just_the_lines_that_changed_and_leave_the_published_fi
     assert {file: file.read_bytes() for file in sent} == sent
     with pytest.raises(ValueError):
         correct_exports(warehouse, [f"{published[0]}_mistyped"], "2024-01")
+
+
+def test_corrections_are_totalled_without_being_read_back(spark, frames, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, contacts=frames.contacts(KNOWN_CONTACT))
+    (published,) = exports.export(warehouse, "2024-01")
+    late = [event(day, "open", f"2024-01-{day:02}") for day in range(1, 31)]
+    warehouse.activities.add(frames.activities(*late))
+    with scanned_rows_per_task(spark) as scanned:
+        corrections = correct_exports(warehouse, [published.path], "2024-01")
+    assert (corrections.added, corrections.withdrawn) == (len(late), 0)
+    assert sum(scanned) < 3 * len(late)

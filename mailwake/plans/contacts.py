stream_response_feed: compute each step of a batch once

Symptom: Every batch accepted its events three times, built its contact filter and its list of missing contacts twice, and scanned the profiles from three branches that raced to fill one cache.
Evidence: At 10 x sf0.1 the query read 5,468,132 rows in 32 file scans and 95 stages, shuffled 289 MB and needed up to 172 MB in a task.
Fix: The filter, the accepted events and the stored contacts of a batch are kept until it is written, and the missing ids are settled before the lookup. The batch is cached up front, without two unused columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 877 s, shuffle 2.76 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 7.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 349 -> 268 MB; at 6 GB of input CPU 2733 -> 2482 s, shuffle 16.49 -> 11.39 GB, spill 0.00 -> 0.00 GB, read 71.05 -> 42.70 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 816 -> 738 s, shuffle 2.49 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 6.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 349 -> 235 MB.

@@ -1,7 +1,8 @@
 """Jobs that change the stored contacts."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from mailwake.operators.contacts import (
 from mailwake.periods import DateWindow
 from mailwake.plans.warehouse import Warehouse
 from mailwake.scratch import materialize, materialize_measured, owned_scratch
+from mailwake.session import cached
 from mailwake.sources.remote import Fetch, lookup_in_batches
 
 logger = logging.getLogger(__name__)
@@ -77,25 +79,31 @@ def store_contacts_of(warehouse: Warehouse, profiles: DataFrame | Fetch, *fact_t
     return resolution
 
 
+@contextmanager
 def contacts_of_batch(
     warehouse: Warehouse, profiles: DataFrame, facts: DataFrame, narrow: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store the new contacts of a small batch of facts, and return the looked-up columns of all its contacts.
+) -> Iterator[DataFrame]:
+    """Store the new contacts of a small batch of facts, and give a block the looked-up columns of all its contacts.
 
-    ``narrow`` keeps at least the batch's rows of a table. The stored contacts are scanned once, through it.
+    ``narrow`` keeps at least the batch's rows of a table. The stored contacts are scanned once, through it. The lookup
+    uses the missing ids twice, so they are settled before it.
     """
     columns = ["contact_id", *LOOKED_UP_COLUMNS]
-    parts = []
+    caches, contacts = ExitStack(), None
 
     def look_up_missing(stored: DataFrame) -> DataFrame | None:
-        known = materialize(narrow(stored).where(F.isnotnull("contact_email")).select(columns))
-        answers = look_up_contacts(missing_contact_ids(known, facts), profiles, warehouse.campaign_fields)
-        answers, found = materialize_measured(answers, contacts=F.count("*"))
-        parts[:] = known, answers.select(columns)
-        return new_contacts(answers, warehouse.clock()) if found["contacts"] else None
-
-    warehouse.contacts.append(look_up_missing)
-    return DataFrame.union(*parts)
+        nonlocal contacts
+        contacts = caches.enter_context(cached(narrow(stored).where(F.isnotnull("contact_email")).select(columns)))
+        wanted, missing = materialize_measured(missing_contact_ids(contacts, facts), contacts=F.count("*"))
+        if not missing["contacts"]:
+            return None
+        answers = materialize(look_up_contacts(wanted, profiles, warehouse.campaign_fields).select(columns))
+        contacts = contacts.union(answers)
+        return new_contacts(answers, warehouse.clock())
+
+    with caches:
+        warehouse.contacts.append(look_up_missing)
+        yield contacts
 
 
 def upsert_profiles(warehouse: Warehouse, profiles: DataFrame) -> None:

@@ -123,6 +123,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but filled at once. Branches of one plan that meet an empty cache each start to fill it."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that one's last tasks do not leave the cluster idle.
 

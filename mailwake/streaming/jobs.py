@@ -27,7 +27,7 @@ from mailwake.plans.contacts import contacts_of_batch
 from mailwake.plans.warehouse import Warehouse
 from mailwake.schemas import DAY, FLAG, NUMBER, TEXT, TIME
 from mailwake.scratch import owned_scratch
-from mailwake.session import cached
+from mailwake.session import cached, cached_now
 from mailwake.sources.delimited import PIPE_DELIMITED, read_delimited
 from mailwake.sources.tables import Provider
 from mailwake.sources.totals import KeyGroups, TotalsTable
@@ -69,23 +69,32 @@ def upsert_forwards(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def write_response_feed(feed: DataFrame, warehouse: Warehouse, provider: Provider, path: str) -> DataStreamWriter:
     """Store each batch's new contacts and write its feed rows, led by ``seq``, under their event date and batch.
 
-    Contacts and profiles are each scanned once per batch, and only the batch's own rows of them are used again.
+    Contacts and profiles are each scanned once per batch, through the same filter, and only the batch's own rows of
+    them are used again. The events are accepted once, for both the search for new contacts and the feed.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        mentioned = KeyFilter(batch, ["contact_id"]).maybe_in
-        with cached(batch), cached(mentioned(provider.contact_profiles)) as profiles, owned_scratch(warehouse.spark):
-            responses = accept_events(batch, profiles).selectExpr(
-                "seq", "contact_id", "activity_type AS event_type", "activity_ts AS event_time"
-            )
-            rows = attach_contacts(responses, contacts_of_batch(warehouse, profiles, responses, mentioned)).withColumns(
+        mentioned = KeyFilter(batch, ["contact_id"])
+        profiles = mentioned.maybe_in(provider.contact_profiles)
+        responses = accept_events(batch, profiles).selectExpr(
+            "seq", "contact_id", "activity_type AS event_type", "activity_ts AS event_time"
+        )
+        with (
+            cached_now(batch),
+            cached(mentioned.words),
+            cached(profiles),
+            cached(responses),
+            owned_scratch(warehouse.spark),
+            contacts_of_batch(warehouse, profiles, responses, mentioned.maybe_in) as contacts,
+        ):
+            rows = attach_contacts(responses, contacts).withColumns(
                 {"event_date": F.to_date("event_time"), "batch_id": F.lit(batch_id)}
             )
             writer = project_response_rows(rows, "seq", "event_date", "batch_id").hint("rebalance", "event_date").write
             writer.options(**PIPE_DELIMITED, partitionOverwriteMode="dynamic")
             writer.partitionBy("event_date", "batch_id").csv(path, mode="overwrite")
 
-    return feed.where(is_plausible("activity_ts")).writeStream.foreachBatch(publish)
+    return feed.where(is_plausible("activity_ts")).drop("activity_id", "received_at").writeStream.foreachBatch(publish)
 
 
 def read_response_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwake import schemas
+from mailwake.operators.events import accept_events
 from mailwake.plans.warehouse import Warehouse
 from mailwake.queries.catalogue import CATALOGUE
 from mailwake.session import settings
@@ -182,6 +183,45 @@ def test_a_batch_reads_contacts_and_profiles_at_most_once(spark, frames, tmp_pat
     assert values(jobs.read_response_feed(spark, f"{tmp_path}/out"), "seq") == [0, 1, 2, 3]
 
 
+def test_a_batch_of_the_feed_is_accepted_once(spark, frames, tmp_path, monkeypatch):
+    accepted = []
+
+    def counted(batch: DataFrame, profiles: DataFrame) -> DataFrame:
+        accepted.append(ReadCounter(accept_events(batch, profiles)))
+        return accepted[-1].rows
+
+    monkeypatch.setattr(jobs, "accept_events", counted)
+    pull = [raw_event(1, "open", "2024-02-01"), raw_event(2, "bounce", "2024-02-01", "C2", bounce_type="sub_perm")]
+    write_rows(tmp_path / "landed" / "0.parquet", pull, schemas.ACTIVITY_FEED)
+    warehouse, path = Warehouse(spark, tmp_path / "warehouse"), str(tmp_path / "feed")
+    provider = frames.provider(profiles=[profile("C2", "new@shop.example")])
+    run_once(spark, partial(jobs.write_response_feed, warehouse=warehouse, provider=provider, path=path), tmp_path)
+    assert values(jobs.read_response_feed(spark, path), "contact_email") == ["NOT FOUND", "new@shop.example"]
+    assert [counter.reads for counter in accepted] == [1]
+
+
+def test_the_feed_copes_with_nulls_repeats_and_batches_that_bring_nothing_new(spark, frames, tmp_path):
+    """Made-up contacts: C1 is stored twice and C2 without an address; C3 has two profiles and C4 no address."""
+    stored = frames.contacts(*[contact("C1", "old@shop.example")] * 2, contact("C2", None))
+    profiles = [*(profile(who, "new@shop.example") for who in ("C2", "C3", "C3", None)), profile("C4", None)]
+    hard = partial(raw_event, time="2024-02-01", bounce_type="sub_perm")
+    pulls = [
+        [],
+        [hard(1, "open", contact=None), hard(2, "bounce", contact="C4"), hard(3, None), hard(4, "open", time=None)],
+        [hard(5, "open"), hard(6, "open", contact="C2"), *[hard(7, "bounce", contact="C3")] * 2],
+        [hard(8, "click", contact="C3")],
+    ]
+    warehouse, path = Warehouse(spark, tmp_path / "warehouse", contacts=stored), str(tmp_path / "feed")
+    job = partial(jobs.write_response_feed, warehouse=warehouse, provider=frames.provider(profiles=profiles), path=path)
+    for number, pull in enumerate(pulls):
+        write_rows(tmp_path / "landed" / f"{number}.parquet", pull, schemas.ACTIVITY_FEED)
+        run_once(spark, job, tmp_path)
+    lines = [*[(5, "old@shop.example")] * 2, *((seq, "new@shop.example") for seq in (6, 7, 7, 8))]
+    assert values(jobs.read_response_feed(spark, path), "seq", "contact_email") == lines
+    assert values(warehouse.contacts.read(), "contact_id") == ["C1", "C1", "C2", "C2", "C3"]
+    assert warehouse.contacts.versions.latest() == 1
+
+
 def test_totals_keep_no_state_and_have_one_row_per_mail(spark, tmp_path):
     for seq in range(5):
         pull = [raw_event(seq, "open", f"2024-02-0{5 - seq}"), raw_event(9, "open", "2024-02-09", f"new {seq}")]

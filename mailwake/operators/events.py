@@ -60,10 +60,14 @@ def profiles_of_bounces(feed: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(profiles, feed.where(_is_bounce()).select("contact_id").distinct(), "contact_id", "left_semi")
 
 
+def screen_events(feed: DataFrame, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """The raw events that pass every rule for which no profile is needed."""
+    return filter_hard_bounces(filter_activity_types(feed, types).where(has_mail_key()))
+
+
 def accept_events(feed: DataFrame, profiles: DataFrame, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """The raw events worth storing: tracked types with all three ids, and of bounces the hard, addressable ones."""
-    complete = filter_activity_types(feed, types).where(has_mail_key())
-    return keep_addressable_bounces(filter_hard_bounces(complete), profiles)
+    return keep_addressable_bounces(screen_events(feed, types), profiles)
 
 
 def reject_events(feed: DataFrame, profiles: DataFrame) -> DataFrame:

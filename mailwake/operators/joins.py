@@ -39,12 +39,13 @@ class KeyFilter:
     """A Bloom filter of the keys of some rows, which splits a much larger table in two without shuffling it.
 
     It is a table of 64-bit ``words`` whose size has a fixed bound, so it can always be broadcast. With ten million
-    keys it wrongly passes about one row in a hundred; with more it passes more, and stays correct.
+    keys it wrongly passes about one row in a hundred; with more it passes more, and stays correct. Each one
+    less of ``word_bits`` halves both that bound and that number of keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], word_bits: int = _FILTER_WORD_BITS):
         key = f"xxhash64({', '.join(keys)})"
-        self._place = F.expr(f"shiftrightunsigned({key}, {64 - _FILTER_WORD_BITS})")
+        self._place = F.expr(f"shiftrightunsigned({key}, {64 - word_bits})")
         self._mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12)))
         self.words = rows.groupBy(self._place.alias("_place")).agg(F.bit_or(self._mask).alias("_word"))
 

@@ -17,7 +17,7 @@ from threading import Event, Lock
 from uuid import uuid4
 
 from pyspark import InheritableThread
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -236,13 +236,16 @@ class LoadLog:
         is_open = related & F.col("owner").eqNullSafe(_STREAM) & F.isnull("finished_at")
 
         def advanced(log: DataFrame) -> DataFrame:
-            last_id, last_batch = log.agg(F.max("id"), F.max(F.when(related, F.col("batch_id")))).first()
+            # The log is written by one task in any case. Read by one, it needs no shuffle either.
+            log, latest = log.coalesce(1), Observation()
+            marks = F.max("id").alias("id"), F.max(F.when(related, F.col("batch_id"))).alias("batch_id")
+            state = F.when(is_open, LoadState.RUNNING.value).otherwise(LoadState.COMPLETED.value)
+            logged = _logged(log.observe(latest, *marks).where(related), state)
+            last_id, last_batch = latest.get["id"], latest.get["batch_id"]
             if last_batch is not None and batch_id < last_batch:
                 raise LoadBlocked("these days were streamed from another checkpoint")
             if batch_id == last_batch:
                 return log
-            state = F.when(is_open, LoadState.RUNNING.value).otherwise(LoadState.COMPLETED.value)
-            logged = _logged(log.where(related), state)
             running = {(load.event_type, load.window): load for load, state in logged if state is LoadState.RUNNING}
             covered = {(load.event_type, day) for load, _ in logged for day in load.window.days()}
             new_ids, rows = count((last_id or 0) + 1), []

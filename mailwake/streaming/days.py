@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from mailwake.functions.actions import is_type
+from mailwake.functions.text import has_value
 from mailwake.functions.times import MICROSECOND, shifted, whole_seconds
-from mailwake.operators.events import accept_events, profiles_of_bounces
-from mailwake.operators.forwards import explode_recipients, filter_forwards, to_numbered_deliveries
+from mailwake.operators.events import profiles_of_bounces, screen_events
+from mailwake.operators.forwards import to_numbered_deliveries
+from mailwake.operators.joins import KeyFilter
 from mailwake.periods import DateWindow
 from mailwake.plans.contacts import store_contacts_of
 from mailwake.plans.load_log import ACTIVITY_FEED, DELIVERY_FEED, Load
@@ -25,21 +28,30 @@ from mailwake.session import cached
 from mailwake.sources.tables import Provider
 from mailwake.streaming.events import MAX_DELAY
 from mailwake.streaming.jobs import add_events
-from mailwake.vocabulary import EVENT_TYPES, FORWARD
+from mailwake.vocabulary import BOUNCE, EVENT_TYPES, FORWARD
+
+# Every batch broadcasts a filter of its contacts, so that is held to a few megabytes. Exact joins follow it.
+_CONTACT_FILTER_BITS = 16
 
 
 def load_event_days(
     feed: DataFrame, warehouse: Warehouse, provider: Provider, period: DateWindow, delay: timedelta = MAX_DELAY
 ) -> DataStreamWriter:
-    """Store accepted events and their new contacts, and log the days of ``period``, which close ``delay`` late."""
+    """Store accepted events and their new contacts, and log the days of ``period``, which close ``delay`` late.
+
+    The profiles are scanned once per batch, and only those of its contacts are kept for its bounces and its lookup.
+    """
 
     def store(batch: DataFrame) -> None:
-        profiles = provider.contact_profiles
-        with cached(profiles_of_bounces(batch, profiles.select("contact_id", "email"))) as bounced:
+        events = screen_events(batch)
+        profiles = KeyFilter(events, ["contact_id"], _CONTACT_FILTER_BITS).maybe_in(provider.contact_profiles)
+        bounced = profiles_of_bounces(events, profiles.select("contact_id", "email").where(has_value("email")))
+        with cached(profiles), cached(bounced):
             add_events(warehouse, batch, provider.messages, bounced)
-            store_contacts_of(warehouse, profiles, accept_events(batch, bounced))
+            # These profiles name just the contacts of the accepted bounces, which need not be joined a second time.
+            store_contacts_of(warehouse, profiles, events.where(~is_type(BOUNCE)), bounced)
 
-    return _logging_days(feed, store, warehouse, ACTIVITY_FEED, EVENT_TYPES, period, delay)
+    return _logging_days(feed.drop("activity_id"), store, warehouse, ACTIVITY_FEED, EVENT_TYPES, period, delay)
 
 
 def load_forward_days(
@@ -48,8 +60,9 @@ def load_forward_days(
     """The same for forwards, each of which keeps the start of its pull with the highest ``seq``."""
 
     def store(batch: DataFrame) -> None:
-        warehouse.deliveries.upsert(to_numbered_deliveries(batch))
-        store_contacts_of(warehouse, provider.contact_profiles, explode_recipients(filter_forwards(batch)))
+        with cached(to_numbered_deliveries(batch)) as forwards:
+            warehouse.deliveries.upsert(forwards)
+            store_contacts_of(warehouse, provider.contact_profiles, forwards)
 
     return _logging_days(feed, store, warehouse, DELIVERY_FEED, [FORWARD], period, delay)
 

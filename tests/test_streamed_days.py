@@ -10,10 +10,11 @@ from mailwake import schemas
 from mailwake.operators.audit import exportable_windows
 from mailwake.periods import DateWindow
 from mailwake.plans import exports, loads
-from mailwake.plans.load_log import LoadLog
+from mailwake.plans.load_log import Load, LoadLog
 from mailwake.plans.warehouse import Warehouse
 from mailwake.streaming import days
-from tests.builders import NOW, at, log_row, profile, raw_event, raw_forward, values, write_rows
+from tests.builders import NOW, at, contact, log_row, profile, raw_event, raw_forward, values, write_rows
+from tests.comparing import ReadCounter, shuffled_rows_per_task
 from tests.test_streaming import lose_last_commit, run_once
 
 PERIOD = DateWindow.of("2024-02-01", "2024-02-10")
@@ -86,3 +87,64 @@ def test_a_stop_before_the_log_counts_nothing_twice_and_loaded_days_are_left_alo
     assert values(warehouse.activities.read(), "id") == [1, 2, 3, 4]
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         stream(warehouse, raw_event(4, "send", "2024-02-02 01:00:00"), name="anew")
+
+
+def test_a_batch_of_events_reads_the_profiles_once(spark, frames, tmp_path):
+    provider = frames.provider(profiles=[profile(who, "new@shop.example") for who in ("C1", "C2", "C3")])
+    profiles = ReadCounter(provider.contact_profiles)
+    provider.contact_profiles = profiles.rows
+    pull = [raw_event(1, "open", "2024-02-01"), raw_event(2, "bounce", "2024-02-01", "C2", bounce_type="sub_perm")]
+    write_rows(tmp_path / "landed" / "0.parquet", pull, schemas.ACTIVITY_FEED)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    run_once(spark, partial(days.load_event_days, warehouse=warehouse, provider=provider, period=PERIOD), tmp_path)
+    assert values(warehouse.contacts.read(), "contact_id") == ["C1", "C2"]
+    assert profiles.reads == 1
+
+
+def test_only_the_contacts_of_stored_events_are_stored(spark, frames, tmp_path):
+    """Made-up contacts, each named after what is odd about its events or its profile."""
+    addressed = ("twice", "twice", "soft", "untyped", "no message", "stored", "0", None)
+    profiles = [profile(who, "new@shop.example") for who in addressed]
+    profiles += [profile("blank", ""), profile("zero", "0"), profile("opened too", None)]
+    bouncing = ("twice", "twice", "stored", "opened too", "blank", "zero", "no profile", "0", None)
+    hard = partial(raw_event, activity_type="bounce", time="2024-02-01", bounce_type="sub_perm")
+    pull = [
+        *(hard(seq, contact=who) for seq, who in enumerate(bouncing)),
+        hard(10, contact="soft", bounce_type="soft"),
+        hard(11, contact="untyped", bounce_type=None),
+        hard(12, contact="untyped", activity_type=None),
+        hard(13, contact="no message", message_id=None),
+        raw_event(14, "open", "2024-02-01", "opened too"),
+        *[raw_event(15, "send", None, "undated")] * 2,
+    ]
+    write_rows(tmp_path / "landed" / "0.parquet", pull, schemas.ACTIVITY_FEED)
+    provider, stored = frames.provider(profiles=profiles), frames.contacts(contact("stored", "old@shop.example"))
+    warehouse = Warehouse(spark, tmp_path / "warehouse", contacts=stored)
+    run_once(spark, partial(days.load_event_days, warehouse=warehouse, provider=provider, period=PERIOD), tmp_path)
+    assert values(warehouse.activities.read(), "id") == [0, 1, 2, 14, 15, 15]
+    assert values(warehouse.contacts.read(), "contact_id", "contact_email") == [
+        ("opened too", ""),
+        ("stored", "old@shop.example"),
+        ("twice", "new@shop.example"),
+        ("undated", "NOT FOUND"),
+    ]
+
+
+def test_only_the_recipients_of_stored_forwards_are_stored(spark, stream, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    repeated = raw_forward(1, "W1", "2024-02-01", "C1", "C1", None, "0")
+    refused = raw_forward(3, None, "2024-02-01", "C3"), raw_forward(4, "W2", None, "C4")
+    empty = raw_forward(5, "W3", "2024-02-01", recipients=None)
+    stream(warehouse, repeated, repeated, raw_forward(2, "W1", "2024-02-02", "C2"), *refused, empty)
+    assert values(warehouse.contacts.read(), "contact_id") == ["C1", "C2"]
+
+
+def test_advancing_the_log_shuffles_nothing(spark, frames, tmp_path):
+    loaded = frames.load_log(log_row(9, "open", "2023-01-01", None))
+    warehouse = Warehouse(spark, tmp_path, load_log=loaded, clock=lambda: NOW)
+    arrived = [Load("send", DateWindow.of_day(PERIOD.start), position=at("2024-02-01 10:00:00"), total=2)]
+    with shuffled_rows_per_task(spark) as shuffled:
+        for batch_id in (0, 1, 1):
+            warehouse.load_log.advance_stream(["send"], PERIOD, batch_id, arrived, PERIOD.start)
+    assert values(warehouse.load_log.read(), "id", "total") == [(9, 0), (10, 4)]
+    assert sum(shuffled) == 0
